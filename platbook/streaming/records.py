@@ -1,0 +1,40 @@
+"""Following the record archive as runs append to it."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from platbook.operators.profiling import COLUMN, column_values
+from platbook.records.cleaning import typed
+from platbook.schema import AMOUNT_COLUMNS
+from platbook.sources.tables import Tables
+from platbook.sources.workspace import output_folder
+from platbook.streaming.runner import BYTES_PER_BATCH, KeyedTable, run_stream
+
+
+def stream_running_profile(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
+    poll_seconds: int | None = None,
+) -> DataFrame:
+    """Keep the table ``running_profile`` of every amount's statistics per tax year, reading each record only once."""
+    folder = output_folder(spark, output_dir)
+    records = typed(Tables(spark, data_dir).stream("record_archive", bytes_per_batch))
+    statistics = (
+        column_values(records, AMOUNT_COLUMNS, "double", ["year"])
+        .groupBy("year", COLUMN)
+        .agg(
+            F.count("value").alias("count"),
+            F.count_if(F.isnull("value")).alias("nulls"),
+            F.avg("value").alias("mean"),
+            F.stddev_samp("value").alias("std"),
+            F.min("value").alias("min"),
+            F.max("value").alias("max"),
+        )
+    )
+    # Neither count ever falls, so together they tell the newest row of a year and column.
+    table = KeyedTable(spark, f"{folder}/running_profile", statistics.schema, ["year", COLUMN], ["count", "nulls"])
+    run_stream(spark, statistics.writeStream.outputMode("update").foreachBatch(table.upsert), folder, poll_seconds)
+    return table.read()
