@@ -58,7 +58,8 @@ def projection(records: DataFrame, classes: DataFrame, steps: int) -> DataFrame:
     )
     cells = F.sort_array(F.collect_list(F.struct("from_use", "land_use", "pairs", "present")))
     uses = classes.agg(F.sort_array(F.collect_set("land_use"))).scalar()
-    chains = counts.groupBy("township").agg(cells.alias("cells")).withColumn("uses", uses)
+    chains = counts.groupBy("township").agg(cells.alias("cells"), F.sum("present").alias("parcels"))
+    chains = chains.where("parcels > 0").withColumn("uses", uses)
     mix = F.transform("uses", lambda use: _sum_of("present", lambda cell: cell["land_use"] == use))
     inflow = F.transform("uses", lambda to_use: F.transform("uses", lambda from_use: _rate(from_use, to_use)))
     path = F.aggregate(

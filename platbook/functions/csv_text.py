@@ -28,4 +28,8 @@ def csv_value(field: Column) -> Column:
     """The value of one written field: enclosing quotes are removed and doubled quotes become single."""
     parts = r'(?s)\A"((?:[^"]++|"")*+)"?+(.*)'
     inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, parts, 2))).otherwise(field)
+    return (
+        F.when(~field.startswith('"'), field)
+        .when(field.rlike(r'\A"[^"]*+"\z'), F.replace(field, F.lit('"')))
+        .otherwise(F.concat(inside, F.regexp_extract(field, parts, 2)))
+    )

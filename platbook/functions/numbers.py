@@ -14,7 +14,9 @@ _AMOUNT = r"(?=[^0-9]*+[0-9])[$,]*+[+-]?[0-9$,]*+\.?[0-9$,]*+"
 
 def parse_amount(text: Column | str, decimal_type: str = MONEY) -> Column:
     """An amount such as ``1,234.50`` or ``-$5`` as an exact decimal; null if it is unreadable or too large."""
-    return drop_commas(F.replace(matching(text, _AMOUNT), F.lit("$"))).try_cast(decimal_type)
+    # Nearly all amounts are bare digits, commas and a point, which a much cheaper test recognizes.
+    bare = F.when(F.rlike(text, F.lit(r"\A[0-9][0-9,.]*+\z")), drop_commas(text))
+    return bare.when(matches(text, _AMOUNT), F.regexp_replace(text, r"(?U)[\s$,]", "")).try_cast(decimal_type)
 
 
 def is_numeral(text: Column | str) -> Column:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from platbook.schema import MISSING_MARKERS
 
-_ANY_MARKER = "|".join(map(re.escape, MISSING_MARKERS))
+_EXACT_MARKER = "|".join(map(re.escape, MISSING_MARKERS))
+_SPACED_MARKER = _EXACT_MARKER.replace(re.escape(" "), r"\s++")
 
 
 def matches(text: Column | str, pattern: str) -> Column:
@@ -26,8 +27,8 @@ def squeeze(text: Column | str) -> Column:
 
 
 def has_value(text: Column | str) -> Column:
-    """Whether the text is more than null, white space or a (perhaps padded) missing marker."""
-    return F.isnotnull(text) & ~matches(text, f"{_ANY_MARKER}|")
+    """Whether the text is more than null, white space or a missing marker, however that is spaced."""
+    return F.isnotnull(text) & ~matches(text, f"{_SPACED_MARKER}|")
 
 
 def clean_text(text: Column | str) -> Column:
@@ -37,7 +38,7 @@ def clean_text(text: Column | str) -> Column:
 
 def null_if_missing(text: Column) -> Column:
     """Null for empty text and for an exact, unpadded missing marker; any other text is left as it is."""
-    return F.when(~text.rlike(rf"\A(?:{_ANY_MARKER}|)\z"), text)
+    return F.when(~text.rlike(rf"\A(?:{_EXACT_MARKER}|)\z"), text)
 
 
 def after_label(text: Column | str, label: str) -> Column:

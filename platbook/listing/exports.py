@@ -8,6 +8,7 @@ from platbook.functions.csv_text import csv_fields, csv_records, csv_value
 from platbook.functions.keys import DEFAULT_SITE, normalize_parcel_id, parse_year
 from platbook.functions.text import null_if_missing
 from platbook.listing.worklist import with_key
+from platbook.operators.columns import with_columns_once
 
 # Each listing column and its heading in a download.
 HEADINGS = {
@@ -27,18 +28,30 @@ def _file_columns(exports: DataFrame) -> list[str]:
     return [name for name in exports.columns if name != "csv_text"]
 
 
+def _one_row_per_record(files: DataFrame) -> DataFrame:
+    """Replace the array ``records`` by a row for each ``record``, with its ``position`` from 0.
+
+    A file has to be cut into records by one task, but one file can hold much of the data. So the records are dealt
+    out over all tasks before their fields are read.
+    """
+    others = [name for name in files.columns if name != "records"]
+    records = files.select(*others, F.posexplode_outer("records").alias("position", "record"))
+    return records.where("position is not null").repartition(*others, "position")
+
+
 def read_positional(exports: DataFrame, skip: int) -> DataFrame:
     """Each record after a file's first ``skip``: its ``record_pos`` from 1, and its ``fields`` as written."""
     files = _file_columns(exports)
-    records = exports.select(*files, F.posexplode(csv_records("csv_text")).alias("pos", "record"))
-    wanted = records.where(F.col("pos") >= skip)
-    return wanted.select(*files, F.expr("pos + 1L as record_pos"), csv_fields("record").alias("fields"))
+    records = _one_row_per_record(exports.select(*files, csv_records("csv_text").alias("records")))
+    wanted = with_columns_once(records.where(F.col("position") >= skip), {"fields": csv_fields("record")})
+    return wanted.selectExpr(*files, "position + 1L as record_pos", "fields")
 
 
 def export_keys(exports: DataFrame, skip: int = LEADING_RECORDS, site: str = DEFAULT_SITE) -> DataFrame:
     """The key and page address of each record, by position: the year comes first and the account number second."""
     records = read_positional(exports, skip).where(F.size("fields") >= 2)
-    keyed = with_key(records, csv_value(F.get("fields", 1)), csv_value(F.get("fields", 0)), site)
+    values = {"year": csv_value(F.get("fields", 0)), "account_number": csv_value(F.get("fields", 1))}
+    keyed = with_key(with_columns_once(records, values), site)
     return keyed.select(*_file_columns(exports), "record_pos", "parcel", "year", "url")
 
 
@@ -46,17 +59,17 @@ def export_rows(exports: DataFrame) -> DataFrame:
     """Each record as a listing row, by the header of its own file. ``field_count`` shows up damaged records."""
     files = _file_columns(exports)
     records = F.array_remove(csv_records(F.regexp_replace("csv_text", r"\A\x{FEFF}", "")), "")
-    header = F.transform(csv_fields(F.get("records", 0)), csv_value)
-    places = F.array(*(position_of("header", heading) for heading in HEADINGS.values()))
+    headed = (
+        exports.select(*files, records.alias("records"))
+        .withColumn("header", F.transform(csv_fields(F.get("records", 0)), csv_value))
+        .select(*files, F.array(*(position_of("header", text) for text in HEADINGS.values())).alias("places"), "records")
+    )
     values = [csv_value(F.get("fields", F.get("places", at))).alias(name) for at, name in enumerate(HEADINGS)]
     return (
-        exports.select(*files, records.alias("records"))
-        .withColumn("header", header)
-        .withColumn("places", places)
-        .select(*files, "places", F.posexplode("records").alias("row_no", "record"))
-        .where("row_no > 0")
+        _one_row_per_record(headed)
+        .where("position > 0")
         .withColumn("fields", csv_fields("record"))
-        .select(*files, F.col("row_no").cast("bigint"), *values, F.size("fields").alias("field_count"))
+        .select(*files, F.expr("bigint(position) as row_no"), *values, F.size("fields").alias("field_count"))
         .withColumns({name: null_if_missing(F.col(name)) for name in HEADINGS})
     )
 

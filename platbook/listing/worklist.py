@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platbook.functions.keys import DEFAULT_SITE, normalize_parcel_id, parcel_url, parse_year
@@ -27,15 +27,15 @@ def normalize_listing(listing: DataFrame) -> DataFrame:
     return listing.withColumn("account_number", normalize_parcel_id("account_number"))
 
 
-def with_key(frame: DataFrame, account_number: Column | str, year: Column | str, site: str) -> DataFrame:
-    """Add ``parcel``, ``year`` and ``url``. None is null, so that an unusable row still gets an outcome."""
-    parcel, year = normalize_parcel_id(F.coalesce(account_number, F.lit(""))), F.coalesce(year, F.lit(""))
+def with_key(frame: DataFrame, site: str) -> DataFrame:
+    """Add ``parcel`` and ``url`` to listing rows. Nulls count as empty text, so that every row gets an outcome."""
+    parcel, year = normalize_parcel_id(F.coalesce("account_number", F.lit(""))), F.coalesce("year", F.lit(""))
     return frame.withColumns({"parcel": parcel, "year": year}).withColumn("url", parcel_url("parcel", "year", site))
 
 
 def build_worklist(listing: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
     """The key and page address of each listing row. A key that is listed twice stays twice."""
-    return with_key(listing, "account_number", "year", site).select("line_no", "township_code", "parcel", "year", "url")
+    return with_key(listing, site).select("line_no", "township_code", "parcel", "year", "url")
 
 
 def worklist_for(listing: DataFrame, townships: Sequence[str], site: str = DEFAULT_SITE) -> DataFrame:

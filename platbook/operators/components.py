@@ -1,17 +1,24 @@
 """Connected components by randomized contraction.
 
-Every pass merges each node into the neighbour, or itself, that comes first in a random order, which removes
-a constant share of the nodes. The number of passes is therefore logarithmic even for a long chain, and the graph
-only ever shrinks. See Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020.
+Every pass merges each node into the first, in a random order, of the nodes that it is seen to be connected with.
+Its neighbours alone would remove a constant share of the nodes (Bögeholz, Brand and Todor, "In-database connected
+component analysis", ICDE 2020), so the number of passes is logarithmic even for a long chain, and the graph only
+ever shrinks. Each task also follows the chains among the edges that it happens to hold, which saves most passes.
 """
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import count, islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platbook.operators.sizing import Measured, lookup, measure
 
+# How many Arrow batches of edges a task holds in memory at a time.
+BATCHES_AT_A_TIME = 64
+
 
 def edges_within(frame: DataFrame, group: str, node: str) -> DataFrame:
     """Edges that connect all nodes of each group: one from each to the least, in place of one for every pair."""
@@ -45,10 +52,27 @@ def _simple(edges: DataFrame) -> Measured:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> Measured:
-    """For each node, the first in this pass's order among itself and its neighbours."""
-    first_end = f"least(struct(xxhash64({seed}, a) as draw, a as node), struct(xxhash64({seed}, b) as draw, b as node))"
-    offers = edges.selectExpr("explode(array(a, b)) as node", f"{first_end} as offer")
-    return measure(offers.groupBy("node").agg(F.min("offer")["node"].alias("target")))
+    """For each node, the first in this pass's order of the nodes that some task finds it connected with."""
+
+    def first_connected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while held := list(islice(batches, BATCHES_AT_A_TIME)):
+            ends = pa.concat_arrays([batch[end] for end in "ab" for batch in held]).dictionary_encode()
+            draws = np.empty(len(ends.dictionary), np.int64)
+            draws[ends.indices.to_numpy()] = np.concatenate([batch[f"draw_{end}"] for end in "ab" for batch in held])
+            order = np.argsort(draws)
+            a, b = np.argsort(order)[ends.indices.to_numpy()].reshape(2, -1)
+            first = np.arange(len(order))
+            while (first[a] != first[b]).any():
+                np.minimum.at(first, np.maximum(first[a], first[b]), np.minimum(first[a], first[b]))
+                while (first[first] != first).any():
+                    first = first[first]
+            found = [ends.dictionary.take(order), pa.array(draws[order[first]]), ends.dictionary.take(order[first])]
+            yield pa.record_batch(found, ["node", "draw", "target"])
+
+    kind = edges.schema["a"].dataType.simpleString()
+    drawn = edges.selectExpr("a", "b", f"xxhash64({seed}, a) as draw_a", f"xxhash64({seed}, b) as draw_b")
+    offers = drawn.mapInArrow(first_connected, f"node {kind}, draw bigint, target {kind}")
+    return measure(offers.groupBy("node").agg(F.min(F.struct("draw", "target"))["target"].alias("target")))
 
 
 def _renamed(frame: DataFrame, column: str, merges: Measured) -> DataFrame:

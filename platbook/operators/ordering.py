@@ -54,23 +54,19 @@ def with_previous(frame: DataFrame, keys: Sequence[str], order: Sequence[str], n
     return together.withColumn(name, F.lag(row).over(within_range)).where("_own").select(*frame.columns, name)
 
 
-def latest(frame: DataFrame, keys: Sequence[str], order: str, *aggregates: Column) -> DataFrame:
-    """For each key, its row with the greatest ``order``, and any further aggregates over all of its rows.
+def latest(frame: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column) -> DataFrame:
+    """For each key, its last row in the given order, and any further aggregates over all of its rows.
 
-    Unlike a ranking window this aggregates before the shuffle, so a key with many rows costs no more than others.
-    Each column is an aggregate of its own, which lets Spark prune those not used. ``order`` must have no ties.
+    Every task keeps only its own last row of each key before the shuffle, so a key with many rows costs no more than
+    any other. Rows of one key that are equal in ``order`` must be copies of each other.
     """
-    winners = [F.expr(f"max_by(`{name}`, `{order}`) as `{name}`") for name in frame.columns if name not in keys]
-    return frame.groupBy(*keys).agg(*winners, *aggregates)
-
-
-def latest_whole(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Like ``latest``, for an order of several columns and for callers that use the whole row.
-
-    Rows of one key that are equal in ``order`` must be copies of each other.
-    """
-    row = F.struct(*(name for name in frame.columns if name not in keys))
-    return frame.groupBy(*keys).agg(F.max_by(row, F.struct(*order)).alias("_row")).select(*keys, "_row.*")
+    if aggregates:
+        row = F.max_by(F.struct(*(name for name in frame.columns if name not in keys)), F.struct(*order))
+        grouped = frame.groupBy(*keys).agg(row.alias("_row"), *aggregates)
+        return grouped.select(*keys, "_row.*", *grouped.columns[len(keys) + 1 :])
+    # Spark plans "rank = 1" as a partial group limit below the exchange. Unlike a struct, it can be pruned.
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, order)))
+    return frame.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
 def assign_batches(frame: DataFrame, order: Sequence[str], batches: int) -> DataFrame:

@@ -5,8 +5,9 @@ from those counts, so a value that fills a column costs no more than any other.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platbook.functions.numbers import is_numeral, parse_integer, parse_numeral, total
@@ -23,6 +24,11 @@ def column_values(frame: DataFrame, columns: Sequence[str], as_type: str, by: Se
     return alike.unpivot(list(by), None, COLUMN, "value")
 
 
+def column_names(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
+    """A row for each column, so that it can be reported on even if its table has no rows."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.split(F.lit("\n".join(columns)), "\n")).alias(COLUMN))
+
+
 def commonest(value: str, frequency: str) -> Column:
     """Aggregate over counted values: the commonest that is not null, ties going to the smallest."""
     return F.expr(f"min(if(`{value}` is null, null, struct(-`{frequency}`, `{value}`))).`{value}`")
@@ -54,13 +60,12 @@ def count_texts(datasets: dict[str, DataFrame]) -> Measured:
 
     Empty text and the missing markers are counted under null. Every column has a row, even in an empty dataset.
     """
-    values = None
+    parts = []
     for name, frame in datasets.items():
-        columns = F.explode(F.split(F.lit("\n".join(frame.columns)), "\n")).alias(COLUMN)
-        anchors = frame.sparkSession.range(1, numPartitions=1).select(columns, F.expr("string(null)"), F.lit(0))
-        rows = column_values(frame, frame.columns, "string").selectExpr("*", "1 as n").union(anchors)
-        rows = rows.withColumn("dataset", F.lit(name))
-        values = rows if values is None else values.union(rows)
+        anchors = column_names(frame.sparkSession, frame.columns).selectExpr(COLUMN, "string(null)", "0")
+        rows = column_values(frame, frame.columns, "string").selectExpr("*", "1 as n")
+        parts.append(rows.union(anchors).withColumn("dataset", F.lit(name)))
+    values = reduce(lambda left, right: left.union(right), parts)
     counts = values.groupBy("dataset", COLUMN, "value").agg(F.sum("n").alias("n"))
     return measure(counts.withColumn("value", null_if_missing(F.col("value"))))
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
@@ -61,7 +61,7 @@ def lookup(rows: DataFrame, table: DataFrame | Measured, keys: Sequence[str], ho
     return isolated.unionByName(rows.join(hot_keys, is_hot, "left_anti").join(table.frame, keys, how))
 
 
-def spread(scan: DataFrame, *keys: str, sized_like: DataFrame | None = None) -> DataFrame:
+def spread(scan: DataFrame, *keys: Column | str, sized_like: DataFrame | None = None) -> DataFrame:
     """Repartition a scan that is too small to occupy half of the cores. A large one is returned as it is.
 
     A stream has no size of its own, so give it a scan of the same table as ``sized_like``.

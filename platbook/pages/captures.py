@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platbook.operators.ordering import latest_whole
+from platbook.operators.ordering import latest
 from platbook.operators.sizing import lookup
 
 CAPTURE_ORDER = ("fetched_at", "capture_id")
@@ -14,7 +14,7 @@ BROADCAST_URLS = 4_000_000
 
 def latest_per_url(captures: DataFrame) -> DataFrame:
     """The current capture of each url, whatever its other columns are. Reduces each task's rows before the shuffle."""
-    return latest_whole(captures, ["url"], CAPTURE_ORDER)
+    return latest(captures, ["url"], CAPTURE_ORDER)
 
 
 def narrow_to(pages: DataFrame, wanted: DataFrame) -> DataFrame:

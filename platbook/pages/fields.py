@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from platbook.functions.cells import cell_at, column_count, header_position, last_panel, row_count
 from platbook.functions.text import after_dollar, after_label, class_code, drop_commas, strip_dollar
+from platbook.operators.columns import with_columns_once
 from platbook.schema import PAGE_FIELDS
 
 PROPERTY = "Property Information"
@@ -67,7 +68,8 @@ def read_record(parsed: DataFrame) -> DataFrame:
     field that fails, and the fields hold whatever could still be read.
     """
     kept = [name for name in parsed.columns if name != "panels"]
-    return with_fields(parsed).select(*kept, *PAGE_FIELDS, first_error().alias("error"))
+    record = with_columns_once(with_fields(parsed), {"error": first_error()})
+    return record.select(*kept, *PAGE_FIELDS, "error")
 
 
 def with_fields(parsed: DataFrame, titles: Sequence[str] = RECORD_PANELS) -> DataFrame:

@@ -1,10 +1,10 @@
-"""Where a panel's title and cells lie, worked out from its tags alone.
+"""Where the titles and cells of panels lie, worked out from a run of tags alone.
 
-A *slot* is the place for text that follows a tag; slots are numbered like the tags, from the panel's opening tag.
+A *slot* is the place for text that follows a tag. Slots are numbered like the tags, from the start of the run.
 """
 
 import re
-from itertools import takewhile
+from itertools import chain, takewhile
 from typing import NamedTuple
 
 import numpy as np
@@ -21,15 +21,21 @@ _TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)?([^>]*)>")
 _ATTRIBUTE = re.compile(r"""([^\s"'/=]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
 
+class Slots(NamedTuple):
+    """Where some texts lie: the slots of all of them in turn, and how many belong to each."""
+
+    numbers: np.ndarray
+    per_text: np.ndarray
+
+
 class Layout(NamedTuple):
-    """A usable panel. Its grid is the first header row, if there is one, and then the other rows."""
+    """A usable panel. Its cells are those of the first header row, if there is one, and then of the other rows."""
 
-    title: range
+    title: Slots
+    cells: Slots
     has_header: bool
     height: int
     width: int
-    slots: np.ndarray  # The visible slots of every grid position, row by row.
-    slots_per_cell: np.ndarray
 
 
 class _Element:
@@ -61,9 +67,9 @@ class _Element:
 
 
 def _element_tree(tags):
-    """The element that the first tag opens, and whether its end is among the tags."""
-    page = _Element(None, "", 0, None)
-    stack = [page]
+    """The root above all elements, and whether the first element ends where it does whatever surrounds the run."""
+    root = _Element(None, "", 0, None)
+    stack, reaching_out = [root], []
 
     def begin(name, attributes, at):
         stack.append(_Element(name, attributes, at, stack[-1]))
@@ -75,24 +81,29 @@ def _element_tree(tags):
 
     for at, (closing, name, attributes) in enumerate(tags):
         name = name.lower()
-        inside_out = range(len(stack) - 1, 0, -1)
         if name in _TABLE_DEPTH:
-            inside_out = takewhile(lambda depth: stack[depth].name != "table", inside_out)
-        if closing:
-            close(next((depth for depth in inside_out if stack[depth].name == name), len(stack)), at)
-        elif name or at == 0:
-            if name in _TABLE_DEPTH:
-                ended = (depth for depth in inside_out if _TABLE_DEPTH.get(stack[depth].name, 0) >= _TABLE_DEPTH[name])
-                close(min(ended, default=len(stack)), at)
+            in_table = list(takewhile(lambda depth: stack[depth].name != "table", range(len(stack) - 1, -1, -1)))
+            if closing:
+                ended = [depth for depth in in_table if stack[depth].name == name]
+            else:
+                ended = [depth for depth in in_table if _TABLE_DEPTH.get(stack[depth].name, 0) >= _TABLE_DEPTH[name]]
+            close(min(ended, default=len(stack)), at)
+            if 0 in in_table:
+                reaching_out.append(at)
+        elif closing:
+            depth = next((depth for depth in range(len(stack) - 1, 0, -1) if stack[depth].name == name), None)
+            if depth:
+                close(depth, at)
+            else:
+                reaching_out.append(at)
+        if name and not closing:
             if name in ("td", "th") and stack[-1].name in ("table", "thead", "tbody", "tfoot"):
                 begin("tr", "", at)
             begin(name, attributes, at)
             if name in _VOID or attributes.endswith("/"):
                 close(len(stack) - 1, at)
-        if len(stack) == 1:
-            return next(iter(page.children), page), True
     close(1, len(tags))
-    return page.children[0], False
+    return root, not root.children or root.children[0].end < min(reaching_out, default=len(tags))
 
 
 def _table_rows(table):
@@ -120,17 +131,17 @@ def _spread_spans(rows):
     return covered
 
 
-def panel_layout(tags: str) -> tuple[Layout | None, bool]:
-    """The layout of the panel that the first of these tags opens, if it is usable, and whether it ends among them."""
-    panel, ended = _element_tree(_TAG.findall(tags))
-    if panel.attributes.get("class") != PANEL_CLASS:
-        return None, True
+def _slots(texts) -> Slots:
+    return Slots(np.fromiter(chain(*texts), np.int64), np.fromiter(map(len, texts), np.int64))
+
+
+def _layout(panel):
     heading = (division := panel.first("div")) and division.first("h3")
     body = heading and next((other for other in heading.parent.parent.children if other.start > heading.start), None)
     table = body and body.first("table")
     rows, header_rows = _table_rows(table) if table and table.visible else ([], 0)
     if not rows:
-        return None, ended
+        return None
 
     grid = _spread_spans(rows)
     width = 1 + max(max(row) for row in grid)
@@ -138,6 +149,12 @@ def panel_layout(tags: str) -> tuple[Layout | None, bool]:
     inside = table.descendants(lambda element: element.visible)
     hidden = {slot for element in inside if not element.visible for slot in range(element.start, element.end)}
     cells = [[slot for slot in row.get(column, ()) if slot not in hidden] for row in grid for column in range(width)]
-    slots = np.array([slot for cell in cells for slot in cell], dtype=np.int64)
-    sizes = np.array([len(cell) for cell in cells], dtype=np.int64)
-    return Layout(range(heading.start, heading.end), header_rows > 0, len(grid), width, slots, sizes), ended
+    title = _slots([range(heading.start, heading.end)])
+    return Layout(title, _slots(cells), header_rows > 0, len(grid), width)
+
+
+def panel_layouts(tags: bytes) -> tuple[list[Layout], bool]:
+    """The usable panels in a run of tags, in order, and whether its first element can be read without its page."""
+    root, stands_alone = _element_tree(_TAG.findall(tags.decode(errors="replace")))
+    panels = (element for element in root.descendants() if element.attributes.get("class") == PANEL_CLASS)
+    return list(filter(None, map(_layout, panels))), stands_alone

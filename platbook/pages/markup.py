@@ -8,12 +8,14 @@ and putting the texts in their cells, are array operations over the whole batch.
 import re
 from collections.abc import Callable, Collection
 from html import unescape
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from platbook.pages.layout import PANEL_CLASS
+from platbook.pages.layout import PANEL_CLASS, Layout, Slots
 from platbook.schema import MISSING_MARKERS
 
 # Pages on which some "<" does not open a tag that ends at the next ">", and the tokens that can be to blame.
@@ -42,12 +44,12 @@ def _rewrite(values: pa.Array, chosen: pa.Array, rule: Callable[[str], str]) ->
     return pc.replace_with_mask(values, chosen, rewritten)
 
 
-def _offsets(sizes) -> np.ndarray:
+def _offsets(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
 
 
-def _lists(values: pa.Array, sizes, nulls: pa.Array | None = None) -> pa.Array:
-    return pa.ListArray.from_arrays(_offsets(sizes), values, mask=nulls)
+def _lists(values: pa.Array, sizes: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(_offsets(sizes), values)
 
 
 def _buffers(strings: pa.Array) -> tuple[np.ndarray, memoryview]:
@@ -55,72 +57,81 @@ def _buffers(strings: pa.Array) -> tuple[np.ndarray, memoryview]:
     return np.frombuffer(offsets, np.int32, len(strings) + 1), memoryview(data)
 
 
-def _tags_and_texts(html: pa.Array) -> tuple[pa.Array, pa.Array, np.ndarray]:
-    """All tags of the batch, the text after each, and the number of tags up to the end of each page."""
+def _pieces(html: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The batch cut up so that piece ``2n`` is tag ``n`` and piece ``2n + 1`` the text after it, and for each page
+    the number of tags up to its end."""
     pages = pc.fill_null(html.cast(pa.string()), "")
     irregular = pc.match_substring_regex(pages, _IRREGULAR_PAGE)
     pages = _rewrite(pages, irregular, lambda page: _IRREGULAR_TOKEN.sub(_regular_token, page))
     # With a tag in front of every page, tags and texts alternate through the whole batch.
     bounds, data = _buffers(pc.binary_join_element_wise(_INERT_TAG, pages, ""))
     characters = np.frombuffer(data, np.uint8, bounds[-1])
-    brackets = np.flatnonzero((characters == ord("<")) | (characters == ord(">"))).astype(np.int32)
-    opening = np.flatnonzero(characters[brackets] == ord("<"))
+    opening, closing = np.flatnonzero(characters == ord("<")), np.flatnonzero(characters == ord(">"))
+    if len(closing) > len(opening):
+        closing = closing[np.searchsorted(closing, opening)]
     cuts = np.full(2 * len(opening) + 1, bounds[-1], np.int32)
-    cuts[0:-1:2], cuts[1::2] = brackets[opening], brackets[opening + 1] + 1
+    cuts[0:-1:2], cuts[1::2] = opening, closing + 1
     pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    tags = np.arange(0, len(pieces), 2, dtype=np.int32)
-    return pieces.take(tags), pieces.take(tags + 1), np.searchsorted(cuts[::2], bounds[1:])
+    return pieces, np.searchsorted(opening, bounds[1:])
 
 
-def _find_panels(tags, texts, page_ends, layout_of, titles):
-    """``(page, first tag, title, layout)`` of every usable panel, in the order in which they start."""
-    (tag_bounds, tag_data), (text_bounds, text_data) = _buffers(tags), _buffers(texts)
-    starts = pc.indices_nonzero(pc.match_substring(tags, PANEL_CLASS)).to_pylist()
+def _find_panels(pieces: pa.Array, page_ends: np.ndarray, layouts_of: Callable) -> tuple[np.ndarray, list[Layout]]:
+    """For every usable panel in order, the tag from which its slots are numbered, and its layout."""
+    tags = pieces.take(np.arange(0, len(pieces), 2, dtype=np.int32))
+    bounds, data = _buffers(tags)
+    long_enough = np.flatnonzero(np.diff(bounds) > len(f'<class="{PANEL_CLASS}">'))
+    starts = long_enough[pc.match_substring(tags.take(long_enough), PANEL_CLASS).to_numpy(zero_copy_only=False)]
     pages = np.searchsorted(page_ends, starts, side="right")
-    for page, start, following, end in zip(pages, starts, [*starts[1:], len(tags)], page_ends[pages].tolist()):
-        # Most panels end before the next begins. Leaving out the rest of the page makes their tags recur.
-        for stop in (min(following, end), end):
-            layout, ended = layout_of(str(tag_data[tag_bounds[start] : tag_bounds[stop]], "utf-8", "replace"))
-            if ended:
-                break
-        if layout:
-            written = text_data[text_bounds[start + layout.title.start] : text_bounds[start + layout.title.stop]]
-            title = unescape(str(written, "utf-8", "replace"))
-            if titles is None or title in titles:
-                yield page, start, title, layout
-
-
-def _cell_texts(texts, starts, layouts) -> pa.Array:
-    """The clean text of every grid position of these panels."""
-    slots = np.concatenate([layout.slots for layout in layouts])
-    slots += np.repeat(starts, [len(layout.slots) for layout in layouts])
-    filled = pc.binary_length(texts).to_numpy()[slots] > 0
-    bounds = _offsets(filled)[_offsets(np.concatenate([layout.slots_per_cell for layout in layouts]))]
-    cells = pc.binary_join(pa.ListArray.from_arrays(bounds, texts.take(slots[filled])), " ").dictionary_encode()
-    clean = _rewrite(cells.dictionary, pc.match_substring(cells.dictionary, "&"), unescape)
-    clean = pc.utf8_trim(pc.replace_substring_regex(clean, _UNTIDY_SPACE, " "), " ")
-    return pc.if_else(pc.is_in(clean, pa.array(["", *MISSING_MARKERS])), None, clean).take(cells.indices)
-
-
-def read_panels(html: pa.Array, layout_of: Callable, titles: Collection[str] | None = None) -> pa.Array:
+    stops = np.minimum(np.append(starts, len(tags))[1:], page_ends[pages])
+    runs = zip(pages.tolist(), starts.tolist(), bounds[starts].tolist(), bounds[stops].tolist())
+    found = []
+    for page, page_runs in groupby(runs, itemgetter(0)):
+        # Runs from one panel to the next recur far more often than whole pages, which are the fallback.
+        readings = [(first, *layouts_of(bytes(data[start:stop]))) for _, first, start, stop in page_runs]
+        if not all(map(itemgetter(2), readings)):
+            first = page_ends[page - 1] if page else 0
+            readings = [(first, *layouts_of(bytes(data[bounds[first] : bounds[page_ends[page]]])))]
+        found += [(first, layout) for first, layouts, _ in readings for layout in layouts]
+    return np.array([first for first, _ in found], dtype=np.int64), [layout for _, layout in found]
+
+
+def _texts(pieces: pa.Array, starts: np.ndarray, places: list[Slots], separator: str) -> pa.DictionaryArray:
+    """The texts at these places, each numbered from its tag in ``starts``, with entities decoded."""
+    nothing = [np.empty(0, np.int64)]
+    slots = np.concatenate([place.numbers for place in places] or nothing)
+    after_tag = 2 * (slots + np.repeat(starts, [len(place.numbers) for place in places])) + 1
+    cuts, _ = _buffers(pieces)
+    filled = cuts[after_tag + 1] > cuts[after_tag]
+    bounds = _offsets(filled)[_offsets(np.concatenate([place.per_text for place in places] or nothing))]
+    texts = pc.binary_join(pa.ListArray.from_arrays(bounds, pieces.take(after_tag[filled])), separator).dictionary_encode()
+    decoded = _rewrite(texts.dictionary, pc.match_substring(texts.dictionary, "&"), unescape)
+    return pa.DictionaryArray.from_arrays(texts.indices, decoded)
+
+
+def _cleaned(texts: pa.DictionaryArray) -> pa.Array:
+    tidy = pc.utf8_trim(pc.replace_substring_regex(texts.dictionary, _UNTIDY_SPACE, " "), " ")
+    return pc.if_else(pc.is_in(tidy, pa.array(["", *MISSING_MARKERS])), None, tidy).take(texts.indices)
+
+
+def read_panels(html: pa.Array, layouts_of: Callable, titles: Collection[str] | None = None) -> pa.Array:
     """For each page, its usable panels as ``(title, header or null, rows)``; with ``titles``, only those so titled.
 
-    ``layout_of`` is ``layout.panel_layout``, normally behind a cache that outlives the batch.
+    ``layouts_of`` is ``layout.panel_layouts``, normally behind a cache that outlives the batch.
     """
-    tags, texts, page_ends = _tags_and_texts(html)
-    found = list(_find_panels(tags, texts, page_ends, layout_of, titles))
-    pages, starts, names, layouts = zip(*found) if found else ((), (), (), ())
+    pieces, page_ends = _pieces(html)
+    starts, layouts = _find_panels(pieces, page_ends, layouts_of)
+    names = _texts(pieces, starts, [layout.title for layout in layouts], "").dictionary_decode()
+    if titles is not None:
+        wanted = pc.indices_nonzero(pc.is_in(names, pa.array(titles, pa.string()))).to_numpy()
+        starts, layouts, names = starts[wanted], [layouts[at] for at in wanted.tolist()], names.take(wanted)
+
     heights = np.array([layout.height for layout in layouts], dtype=np.int64)
     headed = np.array([layout.has_header for layout in layouts], dtype=bool)
-    cells = _cell_texts(texts, starts, layouts) if found else pa.array([], pa.string())
+    cells = _cleaned(_texts(pieces, starts, [layout.cells for layout in layouts], " "))
     rows = _lists(cells, np.repeat([layout.width for layout in layouts], heights))
     first_rows = _offsets(heights)[:-1]
     in_body = np.ones(len(rows), dtype=bool)
     in_body[first_rows[headed]] = False
-    parts = {
-        "title": pa.array(names, pa.string()),
-        "header": rows.take(pa.array(first_rows, mask=~headed)),
-        "rows": _lists(rows.filter(in_body), heights - headed),
-    }
-    panels = pa.StructArray.from_arrays(parts.values(), list(parts))
-    return _lists(panels, np.bincount(np.array(pages, dtype=np.int64), minlength=len(html)), html.is_null())
+    headers, bodies = rows.take(pa.array(first_rows, mask=~headed)), _lists(rows.filter(in_body), heights - headed)
+    panels = pa.StructArray.from_arrays([names, headers, bodies], ["title", "header", "rows"])
+    return pa.ListArray.from_arrays(np.searchsorted(starts, np.append(0, page_ends)), panels, mask=html.is_null())

@@ -43,33 +43,39 @@ def with_panels(pages: DataFrame, titles: Collection[str] | None = None, *, thin
         return batch.take(newest["at_last"].combine_chunks())
 
     def add_panels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        layout_of = lru_cache(LAYOUTS_REMEMBERED)(layout.panel_layout)
+        layouts_of = lru_cache(LAYOUTS_REMEMBERED)(layout.panel_layouts)
         for batch in map(newest_in, batches) if thin_out else batches:
             for start in range(0, len(batch), PAGES_AT_A_TIME):
                 some = batch.slice(start, PAGES_AT_A_TIME)
-                panels = markup.read_panels(some["html"], layout_of, titles)
+                panels = markup.read_panels(some["html"], layouts_of, titles)
                 yield pa.record_batch([*some.select(names).columns, panels], [*names, "panels"])
 
     return pages.mapInArrow(add_panels, StructType([*kept, StructField("panels", ArrayType(_PANEL))]))
 
 
-def list_panels(pages: DataFrame) -> DataFrame:
-    """A row for each usable panel of each distinct capture, with its shape and whether it counts for its title."""
+def _panel_shapes(pages: DataFrame, *carried: str) -> DataFrame:
+    """A row for each usable panel of each distinct capture: its shape, and the ``titles`` of the whole page."""
     shapes = F.transform(
         "panels",
         lambda panel: F.struct(
             panel["title"].alias("title"),
-            panel["header"].isNotNull().alias("has_header"),
+            F.array_join(panel["header"], "|", "").alias("header_line"),
             row_count(panel).alias("n_rows"),
             column_count(panel).alias("n_cols"),
         ),
     )
-    # Redelivered captures are dropped after reading, when a page has shrunk to a few numbers.
-    captures = with_panels(pages.select("capture_id", "html")).select("capture_id", shapes.alias("shapes")).distinct()
-    panels = captures.selectExpr("capture_id", "shapes.title as titles", "posexplode(shapes) as (panel_pos, shape)")
-    is_last = "array_position(reverse(titles), shape.title) = size(titles) - panel_pos as is_last"
-    sizes = ("shape.has_header", "shape.n_rows", "shape.n_cols")
-    return panels.selectExpr("capture_id", "panel_pos", "shape.title", is_last, *sizes)
+    capture = ("capture_id", *carried)
+    # Redelivered captures are dropped after reading, when a page has shrunk to a few names and numbers.
+    captures = with_panels(pages.select(*capture, "html")).select(*capture, shapes.alias("shapes")).distinct()
+    panels = captures.selectExpr(*capture, "shapes.title as titles", "posexplode_outer(shapes) as (panel_pos, shape)")
+    return panels.where("panel_pos is not null").select(*capture, "titles", "panel_pos", "shape.*")
+
+
+def list_panels(pages: DataFrame) -> DataFrame:
+    """A row for each usable panel of each distinct capture, with its shape and whether it counts for its title."""
+    is_last = "array_position(reverse(titles), title) = size(titles) - panel_pos as is_last"
+    shape = ("header_line is not null as has_header", "n_rows", "n_cols")
+    return _panel_shapes(pages).selectExpr("capture_id", "panel_pos", "title", is_last, *shape)
 
 
 def list_cells(pages: DataFrame) -> DataFrame:
@@ -87,23 +93,10 @@ def list_cells(pages: DataFrame) -> DataFrame:
 
 def layout_census(pages: DataFrame) -> DataFrame:
     """Each table layout (title, headers and width), with how widely and over what time it was seen."""
-    panel = F.col("panel")
-    layout_key = ("title", "header_line", "n_cols")
-    panels = with_panels(pages.select("capture_id", "url", "fetched_at", "html")).select(
-        "capture_id", "url", "fetched_at", F.posexplode("panels").alias("panel_pos", "panel")
-    )
-    sightings = panels.withColumns(
-        {
-            "title": panel["title"],
-            "header_line": F.coalesce(F.array_join(panel["header"], "|", ""), F.lit("")),
-            "n_cols": column_count(panel),
-            "n_rows": row_count(panel),
-        }
-    )
     return (
-        sightings.drop("panel")
-        .distinct()
-        .groupBy(*layout_key)
+        _panel_shapes(pages, "url", "fetched_at")
+        .fillna("", "header_line")
+        .groupBy("title", "header_line", "n_cols")
         .agg(
             F.count("*").alias("panels"),
             F.count_distinct("url").alias("urls"),

@@ -1,5 +1,9 @@
 """Saving the outcomes of an extraction run, at once or slice by slice, and summarizing what was saved."""
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +16,8 @@ from platbook.schema import RAW_RECORD_SCHEMA, REJECT_SCHEMA
 from platbook.sources.outputs import CsvOutput, Output
 from platbook.sources.workspace import checkpoint
 
+PROFILES_AT_A_TIME = 3
+
 
 class RunOutputs:
     """The two CSV outputs that extraction appends to: ``records`` and ``rejects``."""
@@ -20,17 +26,20 @@ class RunOutputs:
         self.records = CsvOutput(spark, f"{folder}/records", RAW_RECORD_SCHEMA)
         self.rejects = CsvOutput(spark, f"{folder}/rejects", REJECT_SCHEMA)
 
+    def next_part(self) -> int:
+        """A part number that neither output has used, so that the records and rejects of a run can share it."""
+        return max([0, *self.records.parts(), *self.rejects.parts()]) + 1
+
     def append(self, outcomes: DataFrame, part: int | None = None) -> DataFrame:
         """Append each outcome to one of the two, and return the outcomes, which are computed only once."""
-        outcomes = checkpoint(outcomes)
+        outcomes, part = checkpoint(outcomes), part or self.next_part()
         self.records.write(records_of(outcomes), part)
         self.rejects.write(rejects_of(outcomes), part)
         return outcomes
 
-    def profile(self, last_append_only: bool = False) -> DataFrame:
-        """Statistics of every column of both outputs, as read back from their files."""
-        read = Output.read_newest if last_append_only else Output.read_all
-        return describe(count_texts({"records": read(self.records), "rejects": read(self.rejects)}))
+    def profile(self, parts: Sequence[int]) -> DataFrame:
+        """Statistics of every column of these parts of both outputs, as read back from their files."""
+        return describe(count_texts({"records": self.records.read(parts), "rejects": self.rejects.read(parts)}))
 
 
 class SlicedRun:
@@ -52,11 +61,15 @@ class SlicedRun:
         """Process the slices that are not finished yet, in order, and return the ``progress``."""
         plan = self._planned(worklist, pages)
         finished = self.profiles.parts()
-        for number in range(1, self.slices + 1):
-            if number not in finished:
-                self.outputs.append(attached_outcomes(plan.where(F.col("batch_no") == number)), number)
-                self.profiles.write(self.outputs.profile().withColumn("batch_no", F.lit(number)), number)
-                log.info("Finished slice %d of %d.", number, self.slices)
+        # A profile reads only parts that are written already, so later slices need not wait for it.
+        with ThreadPoolExecutor(PROFILES_AT_A_TIME) as background:
+            profiles = []
+            for number in range(1, self.slices + 1):
+                if number not in finished:
+                    self.outputs.append(attached_outcomes(plan.where(F.col("batch_no") == number)), number)
+                    profiles.append(background.submit(inheritable_thread_target(plan.sparkSession)(self._finish), number))
+        for profile in profiles:
+            profile.result()
         return self.progress()
 
     def progress(self) -> DataFrame:
@@ -72,6 +85,10 @@ class SlicedRun:
         counts = (f"{accepted} + {rejected} as processed", f"{accepted} as accepted", f"{rejected} as rejected")
         return after.join(before, "batch_no", "left").selectExpr("batch_no", *counts, *after.columns[1:])
 
+    def _finish(self, number: int) -> None:
+        self.profiles.write(self.outputs.profile(range(1, number + 1)).withColumn("batch_no", F.lit(number)), number)
+        log.info("Finished slice %d of %d.", number, self.slices)
+
     def _planned(self, worklist: DataFrame, pages: DataFrame) -> DataFrame:
         if not self.plan.parts():
             sliced = assign_batches(worklist, ["line_no"], self.slices).withColumn("slices", F.lit(self.slices))

@@ -79,8 +79,9 @@ def listing_to_profile(
 ) -> DataFrame:
     """Do everything in one go: extract, save ``records`` and ``rejects`` as CSV, and profile what this run saved."""
     outputs = RunOutputs(spark, output_folder(spark, output_dir))
-    outputs.append(_outcomes(Tables(spark, data_dir), townships, site))
-    return outputs.profile(last_append_only=True)
+    part = outputs.next_part()
+    outputs.append(_outcomes(Tables(spark, data_dir), townships, site), part)
+    return outputs.profile([part])
 
 
 def outcome_counts(
@@ -118,7 +119,7 @@ def upsert_parcel_records(
     stored = store.read_newest() if store.parts() else store.write(cleaning.current(tables.records()).select(*RECORD_COLUMNS))
     outcomes = checkpoint(_outcomes(tables, townships, site))
     RunOutputs(spark, folder).rejects.write(rejects_of(outcomes))
-    merged = cleaning.upsert(stored, cleaning.current(records_of(outcomes, "line_no"), "line_no"))
+    merged = cleaning.upsert(stored, cleaning.current(records_of(outcomes, "line_no"), order="line_no"))
     store.write(merged.drop("action"))
     return merged
 
@@ -132,7 +133,7 @@ def retry_rejects(
     the newest part of the CSV ``still_failing``.
     """
     folder, tables = output_folder(spark, output_dir), Tables(spark, data_dir)
-    keys = missed_keys(tables.rejects(), tables.records()).withColumn("year", F.col("year").cast("string"))
+    keys = missed_keys(tables.rejects(), tables.archive()).withColumn("year", F.col("year").cast("string"))
     worklist = checkpoint(keys.withColumn("url", parcel_url("parcel", "year", site)))
     outcomes = checkpoint(worklist_outcomes(worklist, tables.pages()))
 

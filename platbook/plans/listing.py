@@ -76,7 +76,7 @@ def resume_worklist(
     """Publish ``remaining_worklist``: the usable keys without a record so far, those that failed before included."""
     tables = Tables(spark, data_dir)
     keys = worklist_for(tables.listing(), townships, site)
-    remaining = worklist.remaining_keys(keys, tables.records(), tables.rejects())
+    remaining = worklist.remaining_keys(keys, tables.archive(), tables.rejects())
     return publish(remaining, f"{output_folder(spark, output_dir)}/remaining_worklist")
 
 

@@ -44,7 +44,7 @@ def infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def random_sample(spark: SparkSession, data_dir: str, *, rows: int = 7, seed: int = 42) -> DataFrame:
     """Draw a few raw records to check by eye. The same seed always draws the same ones."""
-    return sampling.random_sample(Tables(spark, data_dir).records(), ["record_no"], rows, seed)
+    return sampling.random_sample(Tables(spark, data_dir).archive(), ["record_no"], rows, seed)
 
 
 def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,8 +75,8 @@ def approx_distinct_counts(
     """
     yearly = sketches.distinct_sketches(cleaning.typed(Tables(spark, data_dir).records()), columns, ["year"])
     stored = publish(yearly, f"{output_folder(spark, output_dir)}/distinct_sketches")
-    overall = sketches.estimate_distinct(stored)
-    return sketches.estimate_distinct(stored, ["year"]).unionByName(overall, allowMissingColumns=True)
+    overall = profiling.column_names(spark, columns).join(sketches.estimate_distinct(stored), profiling.COLUMN, "left")
+    return sketches.estimate_distinct(stored, ["year"]).unionByName(overall.fillna(0), allowMissingColumns=True)
 
 
 def approx_frequent_values(

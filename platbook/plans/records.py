@@ -12,7 +12,7 @@ from platbook.sources.workspace import output_folder
 
 def append_records_csv(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Append the archive to the CSV output ``records``, its earlier half and then its later, and read all of it back."""
-    archive = Tables(spark, data_dir).records()
+    archive = Tables(spark, data_dir).archive()
     output = CsvOutput(spark, f"{output_folder(spark, output_dir)}/records", RAW_RECORD_SCHEMA)
     first, last = archive.agg(F.min("record_no"), F.max("record_no")).fillna(0).first()
     is_earlier = F.col("record_no") <= (first + last) // 2
@@ -29,7 +29,7 @@ def typed_records(spark: SparkSession, data_dir: str, *, output_dir: str | None
 
 def current_records(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Publish ``current_records``: the last appended record of each parcel and year, typed, names in upper case."""
-    current = cleaning.current(Tables(spark, data_dir).records())
+    current = cleaning.current(Tables(spark, data_dir).records(), F.count("*").alias("versions"))
     return publish(current, f"{output_folder(spark, output_dir)}/current_records")
 
 
@@ -65,4 +65,4 @@ def parcel_year_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up the failures of earlier runs by their text, with how many of the keys got a record after all."""
     tables = Tables(spark, data_dir)
-    return rejects.causes(tables.rejects(), tables.records())
+    return rejects.causes(tables.rejects(), tables.archive())

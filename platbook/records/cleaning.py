@@ -39,14 +39,14 @@ def typed(raw: DataFrame) -> DataFrame:
     return values.withColumn("unparsed", _unparsed()).drop("raw")
 
 
-def current(raw: DataFrame, order: str = "record_no") -> DataFrame:
-    """For each parcel and year, its last raw record as a whole, typed, and the number of its ``versions``.
+def current(raw: DataFrame, *aggregates: Column, order: str = "record_no") -> DataFrame:
+    """For each parcel and year, its last raw record as a whole, typed, and any aggregates over all its records.
 
     Records without a parcel number are dropped. Fields that the caller does not use are never read or typed.
     """
     key = (squeeze("parcel_number").alias("parcel_number"), "year")
     records = raw.where(has_value("parcel_number")).select(*key, *map(_comparable_value, PAGE_FIELDS), order)
-    return latest(records, RECORD_KEY, order, F.count("*").alias("versions"))
+    return latest(records, RECORD_KEY, [order], *aggregates)
 
 
 def upsert(store: DataFrame, incoming: DataFrame) -> DataFrame:

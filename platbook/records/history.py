@@ -27,4 +27,4 @@ def year_after(value: Column | str) -> Column:
 
 def last_records(records: DataFrame) -> DataFrame:
     """Each parcel's record of its greatest year."""
-    return latest(records, ["parcel_number"], "year")
+    return latest(records, ["parcel_number"], ["year"])

@@ -5,7 +5,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The JVM never compiles a method larger than this. Typing a whole record generates one unless Spark is told so.
+COMPILABLE_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 SETTINGS = {
+    **COMPILABLE_CODE,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

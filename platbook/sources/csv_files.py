@@ -1,26 +1,29 @@
 """CSV files as spreadsheet programs expect them: UTF-8, a header, CRLF line ends and doubled quotes."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # A file whose values may hold line breaks cannot be split, so its size is what bounds the task that reads it.
 ROWS_PER_FILE = 1_000_000
 
-_VERBATIM = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "emptyValue": ""}
-
 
 def write_csv(frame: DataFrame, path: str) -> None:
-    """Write a frame to a new folder of CSV files, each with a header, keeping every value exactly.
-
-    Told to end lines with CRLF, Spark's writer also rewrites the line breaks inside values. So each record is
-    rendered first, with its carriage return, and the writer only adds the header and the line feeds.
+    """Write a frame to a new folder of CSV files. Each has the header, and an empty frame still gives one file."""
+    frame.write.option("maxRecordsPerFile", ROWS_PER_FILE).csv(
+        path,
+        header=True,
+        escape='"',
+        lineSep="\r\n",
+        emptyValue="",
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
+
+
+def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | str | None) -> DataFrame:
+    """Read such files by a declared schema. Empty text comes back as null and every other value exactly.
+
+    The writer puts a carriage return before the line feeds inside values too. The reader takes it out again only
+    if it is left to detect the line ends, so ``lineSep`` must not be given here.
     """
-    line = F.concat(F.to_csv(F.struct("*"), {"escape": '"', **_VERBATIM}), F.lit("\r"))
-    lines = frame.select(line.alias(",".join(frame.columns) + "\r"))
-    lines.write.options(maxRecordsPerFile=ROWS_PER_FILE, **_VERBATIM).csv(path, header=True, quote="", lineSep="\n")
-
-
-def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | str) -> DataFrame:
-    """Read such files by a declared schema. CSV cannot tell empty text from null; both come back as null."""
-    return spark.read.csv(paths, schema, header=True, escape='"', multiLine=True, lineSep="\r\n")
+    return spark.read.csv(paths, schema, header=True, escape='"', multiLine=True)

@@ -1,8 +1,15 @@
 """Read-only questions to the file system that a path belongs to: local, HDFS or an object store."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def literally(path: str) -> str:
+    """A glob pattern that matches just this path. Spark's readers take every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from platbook.session import COMPILABLE_CODE, default_settings
 from platbook.sources.csv_files import read_csv, write_csv
-from platbook.sources.files import matching_paths
+from platbook.sources.files import literally, matching_paths
 
 
 class Output:
@@ -25,7 +26,8 @@ class Output:
 
     def parts(self) -> dict[int, str]:
         """The folder of each finished part, by its number."""
-        folders = [marker.rpartition("/")[0] for marker in matching_paths(self.spark, f"{self.path}/[0-9]*-*/_SUCCESS")]
+        markers = matching_paths(self.spark, f"{literally(self.path)}/[0-9]*-*/_SUCCESS")
+        folders = [marker.rpartition("/")[0] for marker in markers]
         return {int(folder.rpartition("/")[2].partition("-")[0]): folder for folder in folders}
 
     def write(self, frame: DataFrame, number: int | None = None) -> DataFrame:
@@ -35,22 +37,27 @@ class Output:
             number = max(parts, default=0) + 1
         if number not in parts:
             parts[number] = f"{self.path}/{number:06d}-{uuid.uuid4().hex[:12]}"
-            self._write(frame, parts[number])
-        return self._read([parts[number]], frame.schema)
+            with default_settings(frame.sparkSession, COMPILABLE_CODE):
+                self._write(frame, parts[number])
+        return self._read([literally(parts[number])], frame.schema)
+
+    def read(self, numbers: Sequence[int]) -> DataFrame:
+        """The rows of the finished parts with these numbers."""
+        return self.read_folders([folder for number, folder in self.parts().items() if number in numbers])
 
     def read_all(self) -> DataFrame:
         """The rows of all finished parts."""
-        return self.read_parts(list(self.parts().values()))
+        return self.read_folders(list(self.parts().values()))
 
     def read_newest(self) -> DataFrame:
         """The rows of the finished part with the greatest number."""
         parts = self.parts()
-        return self.read_parts([parts[max(parts)]] if parts else [])
+        return self.read_folders([parts[max(parts)]] if parts else [])
 
-    def read_parts(self, folders: list[str]) -> DataFrame:
+    def read_folders(self, folders: list[str]) -> DataFrame:
         """The rows of the parts in these folders."""
         if folders:
-            return self._read(folders, self.schema)
+            return self._read(list(map(literally, folders)), self.schema)
         if self.schema is None:
             raise FileNotFoundError(f"Nothing has been written to {self.path}.")
         return self.spark.createDataFrame([], self.schema).limit(0)

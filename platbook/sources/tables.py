@@ -1,14 +1,14 @@
 """The input tables. Each is ``<data_dir>/<name>.parquet``, a file or a folder, and is read by its declared schema."""
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platbook.functions.text import squeeze
 from platbook.operators.sizing import spread
 from platbook.schema import TABLE_SCHEMAS
-from platbook.sources.files import stored_bytes
+from platbook.sources.files import literally, stored_bytes
 
 # A code list is broadcast if its files are no larger than this, and otherwise joined like any other table.
 CODE_LIST_BYTES = 1 << 20
@@ -37,10 +37,14 @@ class Tables:
         """The page store for jobs that read the markup, which is work enough to want every core."""
         return spread(self.captures(), "capture_id")
 
-    def records(self) -> DataFrame:
+    def archive(self) -> DataFrame:
         """The raw records that earlier runs appended, in the order of ``record_no``."""
         return self.read("record_archive")
 
+    def records(self) -> DataFrame:
+        """The archive for jobs that type its values. A small one is spread by parcel, which spares later shuffles."""
+        return spread(self.archive(), squeeze("parcel_number"))
+
     def rejects(self) -> DataFrame:
         """The keys that earlier runs could not read, with the failure text."""
         return self.read("reject_archive")
@@ -55,14 +59,13 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """A table by name."""
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._path(name))
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(literally(self._path(name)))
 
     def stream(self, name: str, bytes_per_batch: int) -> DataFrame:
         """A table as a stream of the files that it has and that are added to it."""
         # The file source refuses a plain path that is not a folder, but takes a pattern that matches either.
-        folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(self.data_dir))
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
-        return reader.parquet(f"{folder}/{name}.parque[t]")
+        return reader.parquet(f"{literally(self.data_dir)}/{name}.parque[t]")
 
     def page_stream(self, bytes_per_batch: int) -> DataFrame:
         """``pages`` as a stream."""

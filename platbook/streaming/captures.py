@@ -10,6 +10,7 @@ from platbook.pages.captures import CAPTURE_ORDER, latest_per_url, narrow_to
 from platbook.pages.fields import RECORD_PANELS, read_record
 from platbook.pages.outcomes import capture_outcomes, record_columns, records_of, rejects_of
 from platbook.pages.panels import with_panels
+from platbook.sources.files import literally
 from platbook.sources.outputs import Output
 from platbook.sources.tables import Tables
 from platbook.sources.workspace import checkpoint, output_folder
@@ -35,7 +36,7 @@ def stream_parcel_outcomes(
     outcomes = capture_outcomes(pages).select("capture_id", F.expr("year as year_text"), "error", *record_columns(), side)
     writer = outcomes.writeStream.format("parquet").partitionBy("outcome").option("path", f"{folder}/outcomes")
     run_stream(spark, writer, folder, poll_seconds)
-    return spark.read.schema(outcomes.schema).parquet(f"{folder}/outcomes").drop("outcome")
+    return spark.read.schema(outcomes.schema).parquet(literally(f"{folder}/outcomes")).drop("outcome")
 
 
 def stream_latest_records(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from platbook.operators.ordering import latest_whole
+from platbook.operators.ordering import latest
 from platbook.session import default_settings
 from platbook.sources.outputs import Output
 
@@ -63,8 +63,8 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The table as of the last stored micro-batch."""
         folders = self._folders()
-        rows = self.changes.read_parts(folders)
-        return latest_whole(rows, self.keys, self.order).select(rows.columns) if len(folders) > 1 else rows
+        rows = self.changes.read_folders(folders)
+        return latest(rows, self.keys, self.order) if len(folders) > 1 else rows
 
     def _folders(self) -> list[str]:
         compacted = self.compacted.parts()
