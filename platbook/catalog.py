@@ -5,10 +5,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from platbook.plans import extraction, listing, pages, predictions, profiles, records, studies
+from platbook.plans import extraction, files, listing, pages, predictions, profiles, records, studies
 from platbook.streaming import archive, captures, downloads
 
-JOB_MODULES = (listing, extraction, pages, records, profiles, studies, predictions, captures, downloads, archive)
+JOB_MODULES = (listing, extraction, pages, files, records, profiles, studies, predictions, captures, downloads, archive)
 
 # Every public function of these modules is a job.
 JOBS: dict[str, Callable[..., DataFrame]] = {

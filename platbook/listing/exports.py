@@ -9,15 +9,8 @@ from platbook.functions.keys import DEFAULT_SITE, normalize_parcel_id, parse_yea
 from platbook.functions.text import null_if_missing
 from platbook.listing.worklist import with_key
 from platbook.operators.columns import with_columns_once
+from platbook.schema import LISTING_HEADINGS
 
-# Each listing column and its heading in a download.
-HEADINGS = {
-    "year": "Year",
-    "account_number": "Property Account Number",
-    "township_code": "Township",
-    "owner_name": "Name",
-    "site_address": "Site Address",
-}
 LISTED_VALUES = ("township_code", "owner_name", "site_address")
 
 # The site puts the header and a spacer line before the data.
@@ -62,15 +55,15 @@ def export_rows(exports: DataFrame) -> DataFrame:
     headed = (
         exports.select(*files, records.alias("records"))
         .withColumn("header", F.transform(csv_fields(F.get("records", 0)), csv_value))
-        .select(*files, F.array(*(position_of("header", text) for text in HEADINGS.values())).alias("places"), "records")
+        .select(*files, F.array(*(position_of("header", text) for text in LISTING_HEADINGS.values())).alias("places"), "records")
     )
-    values = [csv_value(F.get("fields", F.get("places", at))).alias(name) for at, name in enumerate(HEADINGS)]
+    values = [csv_value(F.get("fields", F.get("places", at))).alias(name) for at, name in enumerate(LISTING_HEADINGS)]
     return (
         _one_row_per_record(headed)
         .where("position > 0")
         .withColumn("fields", csv_fields("record"))
         .select(*files, F.expr("bigint(position) as row_no"), *values, F.size("fields").alias("field_count"))
-        .withColumns({name: null_if_missing(F.col(name)) for name in HEADINGS})
+        .withColumns({name: null_if_missing(F.col(name)) for name in LISTING_HEADINGS})
     )
 
 
@@ -84,7 +77,7 @@ def merge_candidates(listing: DataFrame, exports: DataFrame) -> DataFrame:
     rows = loaded.unionByName(export_rows(exports), allowMissingColumns=True).withColumnRenamed("year", "year_text")
     keyed = rows.withColumns({"parcel": normalize_parcel_id("account_number"), "year": parse_year("year_text")})
     problem = (
-        F.when(F.col("field_count") < len(HEADINGS), "short_record")
+        F.when(F.col("field_count") < len(LISTING_HEADINGS), "short_record")
         .when(F.coalesce("parcel", F.lit("")) == "", "no_parcel")
         .when(F.isnull("year"), "bad_year")
     )

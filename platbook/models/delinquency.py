@@ -51,8 +51,8 @@ def predict(records: DataFrame, first_scored_year: int) -> DataFrame:
     past = examples.where(F.col("year") < first_scored_year).selectExpr("signs", "double(delinquent) as label", "1d as n")
     prior = records.sparkSession.range(2, numPartitions=1).selectExpr("0", "double(id)", "0.5d")
     patterns = past.union(prior).groupBy("signs", "label").agg(F.sum("n").alias("n"))
-    training = patterns.coalesce(1).sortWithinPartitions("signs", "label")
-    training = checkpoint(training.withColumn("features", array_to_vector(F.expr(f"array({', '.join(bits)})"))))
+    features = array_to_vector(F.expr(f"array({', '.join(bits)})"))
+    training = checkpoint(patterns.sort("signs", "label").withColumn("features", features))
     model = LogisticRegression(weightCol="n", regParam=REGULARIZATION, tol=1e-4).fit(training)
 
     log_odds = " + ".join(f"{float(weight)!r}d * {bit}" for weight, bit in zip(model.coefficients, bits))

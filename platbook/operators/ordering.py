@@ -46,9 +46,12 @@ def with_previous(frame: DataFrame, keys: Sequence[str], order: Sequence[str], n
     """
     row = F.struct(*frame.columns)
     ranged = in_ranges(frame, [*keys, *order])
-    # One row for each range. A range whose last group goes on is followed by the range with the next number in use.
-    last_rows = ranged.groupBy(RANGE).agg(F.max_by(row, F.struct(*keys, *order)).alias("_last"))
-    handed_on = last_rows.select("_last.*", F.lead(RANGE).over(Window.orderBy(RANGE)).alias(RANGE))
+    # A copy of each range's last row goes to the next range, if that begins with the same group.
+    place = F.struct(*keys, *order)
+    ends = ranged.groupBy(RANGE).agg(F.array(F.min_by(row, place), F.max_by(row, place)).alias("_ends"))
+    ends = ends.select(RANGE, F.posexplode("_ends").alias("_end", "_row")).select(RANGE, "_end", "_row.*")
+    next_range = F.lead(RANGE).over(Window.partitionBy(*keys).orderBy(RANGE, "_end"))
+    handed_on = ends.withColumn(RANGE, next_range).where(f"_end = 1 and {RANGE} is not null").drop("_end")
     together = ranged.withColumn("_own", F.lit(True)).unionByName(handed_on, allowMissingColumns=True)
     within_range = Window.partitionBy(RANGE, *keys).orderBy(*order)
     return together.withColumn(name, F.lag(row).over(within_range)).where("_own").select(*frame.columns, name)

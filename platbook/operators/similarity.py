@@ -5,6 +5,8 @@ unchanged in the longer at nearly the same place (Li, Deng, Wang and Feng, "Pass
 share a rare segment are compared directly. A segment that many texts share, such as a legal suffix, says too
 little, so its texts are matched by a finer key: they also have a common *remainder*, a text that is left of each
 after at most ``k`` deletions (Bocek, Hunt and Stiller, "Fast similarity search in large dictionaries", 2007).
+
+A text has many keys, so only hashes and ids are shuffled to find the candidates, however long the texts are.
 """
 
 from pyspark.sql import DataFrame
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from platbook.operators.sizing import lookup, measure
 from platbook.sources.workspace import checkpoint
 
+# The texts of a segment that more than this many share are matched by their remainders instead.
 CROWDED_SEGMENT = 64
 
 
@@ -21,27 +24,38 @@ def similar_pairs(frame: DataFrame, group: str, text: str, max_distance: int) ->
 
     The columns are the group, ``a``, ``b`` (the greater text) and ``distance``. Edits are of single code points.
     """
-    texts = checkpoint(frame.select(F.col(group).alias("group"), F.col(text).alias("text")).dropna().distinct())
-    segments = _segment_keys(texts, max_distance)
-    crowded = measure(segments.groupBy("key").count().where(F.col("count") > CROWDED_SEGMENT).select("key"))
-    keyed = segments
-    if crowded.rows:
-        in_crowds = lookup(segments, crowded, ["key"], "left_semi").select("group", "text").distinct()
-        keyed = lookup(segments, crowded, ["key"], "left_anti").unionByName(_remainder_keys(in_crowds, max_distance))
-
-    anchors = keyed.where("anchor").selectExpr("key", "group", "text as other")
-    candidates = keyed.join(anchors.hint("merge"), ["key", "group"]).where("text != other")
-    pairs = candidates.selectExpr(
+    distinct = frame.select(F.col(group).alias("group"), F.col(text).alias("text")).dropna().distinct()
+    texts = checkpoint(distinct.withColumn("id", F.monotonically_increasing_id()))
+    keys = _keys(texts, max_distance)
+    anchors = keys.where("anchor").selectExpr("key", "id as other_id")
+    candidates = (
+        keys.join(anchors.hint("merge"), "key")
+        .where("id != other_id")
+        .selectExpr("least(id, other_id) as id", "greatest(id, other_id) as other_id")
+        .distinct()
+    )
+    pairs = candidates.join(texts, "id").join(texts.toDF("group", "other", "other_id"), ["other_id", "group"])
+    measured = pairs.selectExpr(
         f"group as `{group}`",
         "least(text, other) as a",
         "greatest(text, other) as b",
         f"levenshtein(text, other, {max_distance}) as distance",
     )
-    return pairs.where("distance > 0").distinct()
+    return measured.where("distance > 0")
+
+
+def _keys(texts: DataFrame, k: int) -> DataFrame:
+    """Keys such that any two texts within ``k`` edits share one, for which at least one of them is an ``anchor``."""
+    segments = _segment_keys(texts, k)
+    crowded = measure(segments.groupBy("key").count().where(F.col("count") > CROWDED_SEGMENT).select("key"))
+    if crowded.rows == 0:
+        return segments
+    in_crowds = texts.join(lookup(segments, crowded, ["key"], "left_semi").hint("merge"), "id", "left_semi")
+    return lookup(segments, crowded, ["key"], "left_anti").unionByName(_remainder_keys(in_crowds, k))
 
 
 def _segment_keys(texts: DataFrame, k: int) -> DataFrame:
-    """Keys for each text's own segments (``anchor``), and for the parts of it that could be those of a shorter one."""
+    """Keys for each text's own segments, and for the parts of it that could be the segments of a shorter text."""
     # In the first segment left unchanged, the edits before it and the edits after it each limit the shift.
     placements = ", ".join(
         f"struct({shorter} as shorter, {piece} as piece, {shift} as shift)"
@@ -54,15 +68,16 @@ def _segment_keys(texts: DataFrame, k: int) -> DataFrame:
     start, stop = (f"((length - shorter) * {piece} div {k + 1})" for piece in ("piece", "(piece + 1)"))
     segment = f"substring(text, int({start} + shift + 1), int({stop} - {start}))"
     key = f"xxhash64(group, length - shorter, piece, {segment})"
-    return placed.selectExpr(f"{key} as key", "group", "text", "shorter = 0 and shift = 0 as anchor")
+    return placed.selectExpr(f"{key} as key", "id", "shorter = 0 and shift = 0 as anchor")
 
 
 def _remainder_keys(texts: DataFrame, k: int) -> DataFrame:
     """Keys for everything that can be left of each text after at most ``k`` deletions."""
+    # Few bytes of text make many keys, so Spark must not size these tasks by their input.
     cores = texts.sparkSession.sparkContext.defaultParallelism
-    rests = texts.repartition(cores, "group", "text").selectExpr("*", "text as rest", "1 as cut")
+    rests = texts.repartition(cores, "text").selectExpr("id", "xxhash64(group) as group", "text as rest", "1 as cut")
     for _ in range(k):
         # Deletions go from left to right, and one past the end stands for none.
-        rests = rests.selectExpr("group", "text", "rest", "explode(sequence(cut, length(rest) + 1)) as cut")
+        rests = rests.selectExpr("id", "group", "rest", "explode(sequence(cut, length(rest) + 1)) as cut")
         rests = rests.withColumn("rest", F.expr("concat(left(rest, cut - 1), substring(rest, cut + 1))"))
-    return rests.selectExpr("xxhash64(group, rest) as key", "group", "text", "true as anchor").distinct()
+    return checkpoint(rests.selectExpr("xxhash64(group, rest) as key", "id", "true as anchor").distinct())

@@ -10,7 +10,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 from platbook.sources.workspace import checkpoint
 
 BROADCAST_BYTES = 64 << 20
-# A join key is hot if it has more rows than one task should take. Only the hottest need isolating: a key that is
+# A join key is hot if it has more rows than one task should take. Only the hottest need splitting: a key that is
 # not among them holds less than a thousandth of all rows.
 HOT_KEY_ROWS = 500_000
 HOTTEST_KEYS = 1000
@@ -41,24 +41,30 @@ def measure(frame: DataFrame) -> Measured:
 def lookup(rows: DataFrame, table: DataFrame | Measured, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table that has at most one row per key, however unevenly the rows fall on the keys.
 
-    The table is broadcast if it measures small enough. Otherwise only its rows for the hot keys are, so that the
-    rows with those keys stay spread where they are, and all others are joined by a shuffle. That reads ``rows``
-    more than once, so pass a scan or a checkpoint. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    The table is broadcast if it measures small enough. Otherwise the rows' keys are counted first, so ``rows``
+    should be a scan or a checkpoint, and the hot keys are salted. ``how`` is any join type that keeps only rows:
+    ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
-    keys = list(keys)
     table = table if isinstance(table, Measured) else measure(table)
     if table.bytes <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(table.frame), keys, how)
-
-    crowded = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > HOT_KEY_ROWS)
-    hot = measure(crowded.orderBy(F.desc("_rows")).limit(HOTTEST_KEYS).select(F.struct(*keys).alias("_hot_key")))
-    if hot.rows == 0:
-        return rows.join(table.frame, keys, how)
-    # Keys are compared as structs so that null, which is often the hottest key, can be isolated too.
-    hot_keys, is_hot = F.broadcast(hot.frame), F.struct(*keys) == F.col("_hot_key")
-    hot_entries = F.broadcast(table.frame.join(hot_keys, is_hot, "left_semi"))
-    isolated = rows.join(hot_keys, is_hot, "left_semi").join(hot_entries, keys, how)
-    return isolated.unionByName(rows.join(hot_keys, is_hot, "left_anti").join(table.frame, keys, how))
+        return rows.join(F.broadcast(table.frame), list(keys), how)
+    return _salted_join(rows, table.frame, keys, how)
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Split the rows of each hot key over as many tasks as they need, each with a copy of the key's table row."""
+    # Keys are compared as structs so that null, which is often the hottest key, is split too.
+    key = F.struct(*keys)
+    needs = rows.groupBy(*keys).agg(F.ceil(F.count("*") / HOT_KEY_ROWS).alias("_tasks")).where("_tasks > 1")
+    hottest = checkpoint(needs.orderBy(F.desc("_tasks")).limit(HOTTEST_KEYS).select(key.alias("_key"), "_tasks"))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.join(F.broadcast(hottest), key == F.col("_key"), "left").fillna(1, "_tasks")
+        return marked.withColumn("_salt", F.expr(salt)).drop("_key", "_tasks")
+
+    # Unlike a random number, a row's partition is the same when a lost task is run again.
+    split, copied = salted(rows, "spark_partition_id() % _tasks"), salted(table, "explode(sequence(0, _tasks - 1))")
+    return split.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def spread(scan: DataFrame, *keys: Column | str, sized_like: DataFrame | None = None) -> DataFrame:

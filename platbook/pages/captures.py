@@ -10,6 +10,8 @@ CAPTURE_ORDER = ("fetched_at", "capture_id")
 
 # So many 8-byte hashes of urls are safe to broadcast.
 BROADCAST_URLS = 4_000_000
+# Shuffling a page costs a good third of what reading its markup does, and disk space besides.
+SHARE_WORTH_A_SHUFFLE = 0.25
 
 
 def latest_per_url(captures: DataFrame) -> DataFrame:
@@ -18,21 +20,23 @@ def latest_per_url(captures: DataFrame) -> DataFrame:
 
 
 def narrow_to(pages: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop captures of urls that are not in ``wanted``, as far as that can be done without shuffling any HTML.
+    """Drop the captures of urls that are not in ``wanted``, if that is cheaper than reading them.
 
-    Moving a page costs about as much as reading it where it is scanned. So if the urls are too many to broadcast,
-    all pages stay, and it is left to the caller's join to drop the few fields read from the unwanted ones.
+    It is if the urls can be broadcast, or if they are few enough to repay a shuffle of all the HTML. Otherwise all
+    pages stay, and it is left to the caller's join to drop the few fields that are read from the unwanted ones.
     """
-    hashes = wanted.select(F.xxhash64("url").alias("url_hash"))
-    if hashes.count() > BROADCAST_URLS:
-        return pages
-    return pages.join(F.broadcast(hashes), F.xxhash64("url") == F.col("url_hash"), "left_semi")
+    urls = wanted.count()
+    if urls <= BROADCAST_URLS:
+        hashes = F.broadcast(wanted.select(F.xxhash64("url").alias("url_hash")))
+        return pages.join(hashes, F.xxhash64("url") == F.col("url_hash"), "left_semi")
+    if not pages.isStreaming and urls < SHARE_WORTH_A_SHUFFLE * pages.count():
+        return lookup(pages, wanted.select("url").distinct(), ["url"], "left_semi")
+    return pages
 
 
-def attach_pages(worklist: DataFrame, pages: DataFrame) -> DataFrame:
-    """Add the ``html`` of the current capture to each worklist row; null where its url has none."""
-    current = latest_per_url(narrow_to(pages, worklist).select("url", *CAPTURE_ORDER, "html"))
-    return lookup(worklist, current.select("url", "html"), ["url"])
+def attach_pages(wanted: DataFrame, pages: DataFrame) -> DataFrame:
+    """The rows whose url has a capture, with the ``html`` of the current one. No url may have very many rows."""
+    return wanted.join(latest_per_url(narrow_to(pages, wanted)).select("url", "html"), "url")
 
 
 def compact(pages: DataFrame) -> DataFrame:

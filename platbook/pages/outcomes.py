@@ -23,18 +23,16 @@ from platbook.schema import PAGE_FIELDS, REJECT_COLUMNS
 def worklist_outcomes(worklist: DataFrame, pages: DataFrame) -> DataFrame:
     """Exactly one outcome for each worklist row, from the current capture of its url and never an older one.
 
-    Pages are read where they are scanned, so that only their fields are shuffled and never their HTML.
+    Pages are read before the latest of each url is chosen, so that their fields are shuffled and not their HTML.
     """
     wanted = narrow_to(pages, worklist).select("url", *CAPTURE_ORDER, "html")
     current = latest_per_url(read_record(with_panels(wanted, RECORD_PANELS, thin_out=True)))
-    joined = lookup(worklist, current.drop("fetched_at"), ["url"])
-    error = F.when(F.isnull("capture_id"), "page_missing").otherwise(F.col("error"))
-    return _judged(joined.withColumn("error", error).drop("capture_id"))
+    return _matched(worklist, current)
 
 
-def attached_outcomes(keyed_pages: DataFrame) -> DataFrame:
-    """The outcome of each row that carries a key and its own ``html``. Needs no shuffle, and works on streams."""
-    return _judged(read_record(with_panels(keyed_pages, RECORD_PANELS)))
+def current_page_outcomes(worklist: DataFrame, current_pages: DataFrame) -> DataFrame:
+    """``worklist_outcomes`` for pages of which there is only one for each url."""
+    return _matched(worklist, read_record(with_panels(current_pages.select("url", "html"), RECORD_PANELS)))
 
 
 def capture_outcomes(pages: DataFrame) -> DataFrame:
@@ -43,6 +41,11 @@ def capture_outcomes(pages: DataFrame) -> DataFrame:
     return _judged(records.withColumns({"parcel": url_parcel("url"), "year": url_year("url")}))
 
 
+def _matched(worklist: DataFrame, page_records: DataFrame) -> DataFrame:
+    joined = lookup(worklist, page_records.selectExpr("url", *PAGE_FIELDS, "error", "true as found"), ["url"])
+    return _judged(joined.withColumn("error", F.expr("if(found, error, 'page_missing')")).drop("found"))
+
+
 def _judged(keyed_records: DataFrame) -> DataFrame:
     error = F.when(parse_year("year").isNull(), "bad_year").otherwise(F.col("error"))
     return keyed_records.withColumn("error", error).withColumns(_fields_if_accepted())

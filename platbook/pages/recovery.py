@@ -111,7 +111,9 @@ def _learn(accepted: DataFrame) -> Measured:
     )
     named = "concat(array(title), if(header is null, flatten(rows), concat(header, transform(rows, cells -> cells[0]))))"
     texts = accepted.selectExpr("inline(panels)").selectExpr(f"explode({named}) as text")
-    names = texts.groupBy(_name("text").alias("name")).count().where(F.col("count") >= FAMILIAR_SHARE * pages)
+    openings = texts.groupBy(F.substring_index("text", " ", 2).alias("text")).count()
+    names = openings.groupBy(_name("text").alias("name")).agg(F.sum("count").alias("count"))
+    names = names.where(F.col("count") >= FAMILIAR_SHARE * pages)
     return measure(habits.withColumn("familiar", names.where("name != ''").agg(F.collect_list("name")).scalar()))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from platbook.operators.ordering import assign_batches
 from platbook.operators.profiling import count_texts, describe
 from platbook.pages.captures import attach_pages
-from platbook.pages.outcomes import attached_outcomes, records_of, rejects_of
+from platbook.pages.outcomes import current_page_outcomes, records_of, rejects_of
 from platbook.reporting import log
 from platbook.schema import RAW_RECORD_SCHEMA, REJECT_SCHEMA
 from platbook.sources.outputs import CsvOutput, Output
@@ -18,6 +18,9 @@ from platbook.sources.workspace import checkpoint
 
 PROFILES_AT_A_TIME = 3
 
+_PLANNED_KEYS = "line_no bigint, parcel string, year string, url string, slices int, batch_no int"
+_PLANNED_PAGES = "url string, html string, batch_no int"
+
 
 class RunOutputs:
     """The two CSV outputs that extraction appends to: ``records`` and ``rejects``."""
@@ -45,29 +48,29 @@ class RunOutputs:
 class SlicedRun:
     """An extraction run in consecutive slices of the worklist, which can be stopped anywhere and started again.
 
-    The first start writes a plan: every worklist row with its slice and its page. So the page store is scanned only
-    once, each slice reads only its own pages, and a restart works on the same input even if the tables have changed.
-    A slice is finished once its profile is written, after its records and its rejects.
+    The first start writes a plan: the keys of each slice, and the pages that they need. So the page store is scanned
+    only once, each slice reads only its own pages, and a restart works on the same input even if the tables have
+    changed. A slice is finished once its profile is written, which happens after its records and its rejects.
     """
 
     def __init__(self, spark: SparkSession, folder: str, slices: int):
-        self.slices = slices
+        self.spark, self.slices = spark, slices
+        self.keys = Output(spark, f"{folder}/planned_keys", _PLANNED_KEYS, partition_by=["batch_no"])
+        self.pages = Output(spark, f"{folder}/planned_pages", _PLANNED_PAGES, partition_by=["batch_no"])
         self.outputs = RunOutputs(spark, folder)
-        plan_schema = "parcel string, year string, html string, slices int, batch_no int"
-        self.plan = Output(spark, f"{folder}/plan", plan_schema, partition_by=["slices", "batch_no"])
         self.profiles = Output(spark, f"{folder}/profiles")
 
     def run(self, worklist: DataFrame, pages: DataFrame) -> DataFrame:
         """Process the slices that are not finished yet, in order, and return the ``progress``."""
-        plan = self._planned(worklist, pages)
-        finished = self.profiles.parts()
+        keys, pages = self._plan(worklist, pages)
+        unfinished = sorted(set(range(1, self.slices + 1)) - set(self.profiles.parts()))
         # A profile reads only parts that are written already, so later slices need not wait for it.
         with ThreadPoolExecutor(PROFILES_AT_A_TIME) as background:
             profiles = []
-            for number in range(1, self.slices + 1):
-                if number not in finished:
-                    self.outputs.append(attached_outcomes(plan.where(F.col("batch_no") == number)), number)
-                    profiles.append(background.submit(inheritable_thread_target(plan.sparkSession)(self._finish), number))
+            for number in unfinished:
+                in_slice = F.col("batch_no") == number
+                self.outputs.append(current_page_outcomes(keys.where(in_slice), pages.where(in_slice)), number)
+                profiles.append(background.submit(inheritable_thread_target(self.spark)(self._finish), number))
         for profile in profiles:
             profile.result()
         return self.progress()
@@ -89,11 +92,13 @@ class SlicedRun:
         self.profiles.write(self.outputs.profile(range(1, number + 1)).withColumn("batch_no", F.lit(number)), number)
         log.info("Finished slice %d of %d.", number, self.slices)
 
-    def _planned(self, worklist: DataFrame, pages: DataFrame) -> DataFrame:
-        if not self.plan.parts():
-            sliced = assign_batches(worklist, ["line_no"], self.slices).withColumn("slices", F.lit(self.slices))
-            return self.plan.write(attach_pages(sliced, pages).select("parcel", "year", "html", "slices", "batch_no"))
-        plan = self.plan.read_newest()
-        if not plan.where(F.col("slices") != self.slices).isEmpty():
-            raise ValueError(f"The run planned in {self.plan.path} does not have {self.slices} slices.")
-        return plan
+    def _plan(self, worklist: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+        if not self.keys.parts():
+            sliced = assign_batches(worklist.select("line_no", "parcel", "year", "url"), ["line_no"], self.slices)
+            self.keys.write(sliced.withColumn("slices", F.lit(self.slices)))
+        elif not self.keys.read_newest().where(F.col("slices") != self.slices).isEmpty():
+            raise ValueError(f"The run planned in {self.keys.path} does not have {self.slices} slices.")
+        keys = self.keys.read_newest()
+        if not self.pages.parts():
+            self.pages.write(attach_pages(keys.select("url", "batch_no").distinct(), pages))
+        return keys, self.pages.read_newest()

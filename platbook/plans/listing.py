@@ -9,7 +9,6 @@ from platbook.operators import ordering, sampling
 from platbook.operators.sizing import measure
 from platbook.reporting import log
 from platbook.sources.outputs import Output, publish
-from platbook.sources.saved_files import read_export_files
 from platbook.sources.tables import Tables
 from platbook.sources.workspace import checkpoint, output_folder
 
@@ -98,11 +97,6 @@ def read_listing_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.export_rows(Tables(spark, data_dir).exports()).drop("exported_at")
 
 
-def read_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read listing downloads by their headers straight from a folder of ``.csv`` files, given as ``data_dir``."""
-    return exports.export_rows(read_export_files(spark, data_dir))
-
-
 def merge_listing_exports(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Bring the listing up to date from its later downloads, and publish it as ``merged_listing``.
 

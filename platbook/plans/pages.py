@@ -1,4 +1,4 @@
-"""Jobs on the page store itself: loading and compacting it, reading its tables, and watching the site for changes."""
+"""Jobs on the page store itself: compacting it, reading its tables, and watching the site for changes."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,21 +6,11 @@ from platbook.functions.keys import DEFAULT_SITE
 from platbook.listing.worklist import build_worklist
 from platbook.pages import audits, captures, details, panels, recovery
 from platbook.pages.fields import ASSESSMENTS, BILLING, OWNERS, PROPERTY
-from platbook.session import default_settings
-from platbook.sources import saved_files
 from platbook.sources.outputs import publish
 from platbook.sources.tables import Tables
 from platbook.sources.workspace import output_folder
 
 
-def read_page_files(
-    spark: SparkSession, data_dir: str, *, site: str = DEFAULT_SITE, output_dir: str | None = None
-) -> DataFrame:
-    """Gather saved pages, ``<data_dir>/<parcel>/<year>.html``, into the table ``pages``, which is quicker to scan."""
-    with default_settings(spark, saved_files.small_file_settings(spark)):
-        return publish(saved_files.read_page_files(spark, data_dir, site), f"{output_folder(spark, output_dir)}/pages")
-
-
 def latest_captures(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Compact the page store into ``latest_captures``, a row per url with its HTML. The result leaves the HTML out."""
     compacted = captures.compact(Tables(spark, data_dir).captures())

@@ -55,6 +55,15 @@ TABLE_SCHEMAS = {
     "property_classes": "class_code string, class_name string, land_use string",
 }
 
+# Each listing column and its heading in a CSV download.
+LISTING_HEADINGS = {
+    "year": "Year",
+    "account_number": "Property Account Number",
+    "township_code": "Township",
+    "owner_name": "Name",
+    "site_address": "Site Address",
+}
+
 # Whole values, case-sensitive, that spreadsheets and data-frame tools write in place of a missing value.
 MISSING_MARKERS = (
     "N/A",

@@ -13,6 +13,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Iterative and sliced jobs run the same generated code again and again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Let Spark free the checkpoints of this run once nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Noting the Python call site of every column expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -20,8 +20,8 @@ def write_csv(frame: DataFrame, path: str) -> None:
     )
 
 
-def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | str | None) -> DataFrame:
-    """Read such files by a declared schema. Empty text comes back as null and every other value exactly.
+def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | str | None = None) -> DataFrame:
+    """Read such files by a declared schema, or else as text. Empty text comes back as null, other values exactly.
 
     The writer puts a carriage return before the line feeds inside values too. The reader takes it out again only
     if it is left to detect the line ends, so ``lineSep`` must not be given here.

@@ -1,9 +1,11 @@
-"""Folders of files as a browser or a crawler leaves them: saved pages and downloaded listings."""
+"""Files as a browser or a crawler leaves them: downloaded listings and saved pages."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platbook.functions.keys import DEFAULT_SITE, parcel_url, url_parcel, url_year
+from platbook.schema import LISTING_HEADINGS
+from platbook.sources.csv_files import read_csv
 
 
 def small_file_settings(spark: SparkSession) -> dict[str, str]:
@@ -19,17 +21,36 @@ def _whole_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
     return files.withColumn("text", F.make_valid_utf8(F.col("content").cast("string")))
 
 
-def read_page_files(spark: SparkSession, folder: str, site: str = DEFAULT_SITE) -> DataFrame:
-    """A row for each file ``<parcel>/<year>.html``, with its key, its address on the site and its exact content.
+def read_pages(spark: SparkSession, folder: str, site: str = DEFAULT_SITE) -> DataFrame:
+    """Each file ``<parcel>/<year>.html`` as a capture, with its key and its size, fetched when it was last written.
 
     ``folder`` may be a pattern such as ``pages/02*``, to take in a very large tree a township at a time.
     """
-    year = F.regexp_replace(url_year("path"), r"\.html\z", "")
-    keyed = _whole_files(spark, folder, "html").withColumns({"parcel": url_parcel("path"), "year": year})
-    addressed = keyed.withColumn("url", parcel_url("parcel", "year", site))
-    return addressed.selectExpr("parcel", "year", "url", "text as html", "length as html_bytes")
+    parcel, year = url_parcel("path"), F.regexp_replace(url_year("path"), r"\.html\z", "")
+    return _whole_files(spark, folder, "html").select(
+        F.xxhash64("path").alias("capture_id"),
+        F.col("modificationTime").alias("fetched_at"),
+        parcel.alias("parcel"),
+        year.alias("year"),
+        parcel_url(parcel, year, site).alias("url"),
+        F.col("text").alias("html"),
+        F.col("length").alias("html_bytes"),
+    )
+
+
+def read_listing(spark: SparkSession, path: str) -> DataFrame:
+    """A listing from CSV files of any size that share one header. All values stay text.
+
+    The first two columns are the year and the account number, whatever they are headed. The others are found by
+    their headings and may be absent.
+    """
+    rows = read_csv(spark, str(path))
+    found = {name: heading for name, heading in LISTING_HEADINGS.items() if heading in rows.columns}
+    found["year"], found["account_number"] = rows.columns[:2]
+    columns = (f"`{found[name]}` as {name}" if name in found else f"string(null) as {name}" for name in LISTING_HEADINGS)
+    return rows.selectExpr("monotonically_increasing_id() as line_no", *columns)
 
 
-def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_exports(spark: SparkSession, folder: str) -> DataFrame:
     """A row for each downloaded ``.csv`` file: its ``file`` name and its ``csv_text``, for ``listing.exports``."""
     return _whole_files(spark, folder, "csv").selectExpr("substring_index(path, '/', -1) as file", "text as csv_text")

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platbook.reporting import log
+
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
 
@@ -24,7 +26,9 @@ def shared_dir(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The folder asked for, or else a new one under the shared folder."""
-    return str(output_dir or f"{shared_dir(spark)}/output-{uuid.uuid4().hex}").rstrip("/")
+    folder = str(output_dir or f"{shared_dir(spark)}/output-{uuid.uuid4().hex}").rstrip("/")
+    log.info("Outputs go to %s", folder)
+    return folder
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

@@ -139,4 +139,4 @@ def stream_worklist_progress(
         published.write(progress(), batch_id)
 
     run_stream(spark, verdicts.writeStream.foreachBatch(store), folder, poll_seconds)
-    return progress()
+    return published.read_newest() if published.parts() else progress()

@@ -21,6 +21,14 @@ def either_plan(request):
         request.getfixturevalue("as_if_large")
 
 
+@pytest.fixture
+def many_tasks(spark):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 32)
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 def largest_share_of_a_task(frame) -> float:
     sizes = Counter(row[0] for row in frame.select(F.spark_partition_id(), *frame.columns).collect())
     return max(sizes.values()) / sizes.total()
@@ -33,8 +41,8 @@ def test_lookup_equals_a_plain_join(spark, either_plan, how):
     assert Counter(sizing.lookup(rows, table, ["key"], how).collect()) == Counter(rows.join(table, "key", how).collect())
 
 
-def test_lookup_in_a_large_table_keeps_hot_and_null_keys_spread(spark, as_if_large):
-    rows = spark.range(3000, numPartitions=8).selectExpr("case when id % 3 = 0 then 0 when id % 3 = 1 then id end as key")
+def test_lookup_in_a_large_table_keeps_hot_and_null_keys_spread(spark, as_if_large, many_tasks):
+    rows = spark.range(3000, numPartitions=64).selectExpr("case when id % 3 = 0 then 0 when id % 3 = 1 then id end as key")
     table = spark.range(3000).selectExpr("id as key", "id as value")
     assert largest_share_of_a_task(rows.join(table, "key", "left")) > 1 / 3
     assert largest_share_of_a_task(sizing.lookup(rows, table, ["key"])) < 1 / 8
