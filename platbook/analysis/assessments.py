@@ -17,7 +17,8 @@ def growth(records: DataFrame) -> DataFrame:
     pairs = records.withColumns({"old_class": year_before("property_class"), "old_value": year_before("dept_rev_val")})
     alike = pairs.where("old_class = property_class and old_value > 0 and dept_rev_val > 0")
     ratios = alike.select(township(), "year", ratio("dept_rev_val", "old_value").alias("value"))
-    medians = numeric_summary(count_values(ratios, group), group).selectExpr(*group, "count as pairs", "p50 as median_ratio")
+    summary = numeric_summary(count_values(ratios, group), group)
+    medians = summary.selectExpr(*group, "count as pairs", "p50 as median_ratio")
     chained = F.product("median_ratio").over(Window.partitionBy("township").orderBy("year"))
     return medians.withColumn("value_index", 100 * chained)
 

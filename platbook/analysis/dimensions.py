@@ -31,7 +31,11 @@ def with_land_use(records: DataFrame, classes: DataFrame) -> DataFrame:
 
 def holdings() -> list[Column]:
     """Aggregates: the number of ``parcels``, their ``acres`` and their ``assessed_value``."""
-    return [F.count("*").alias("parcels"), total("acreage").alias("acres"), total("dept_rev_val").alias("assessed_value")]
+    return [
+        F.count("*").alias("parcels"),
+        total("acreage").alias("acres"),
+        total("dept_rev_val").alias("assessed_value"),
+    ]
 
 
 def share_within(amount: str, *group: str) -> Column:

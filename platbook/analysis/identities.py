@@ -51,10 +51,11 @@ def resolve(records: DataFrame) -> DataFrame:
             F.min("year").alias("first_year"),
             F.max("year").alias("last_year"),
             F.count("*").alias("records"),
-            F.collect_set("owner_address").alias("addresses"),  # At most one for each year.
+            # At most one for each year.
+            F.expr("collect_set(concat('address ', owner_address)) as addresses"),
         )
-        .withColumn("name", plain_name("owner"))
-        .withColumn("node", _node(F.expr("concat('parcel ', parcel_number)"), "name"))
+        .withColumns({"parcel": F.expr("concat('parcel ', parcel_number)"), "name": plain_name("owner")})
+        .withColumn("node", _node("parcel", "name"))
     )
     components = connected_components(_meetings(tenures))
     owner_id = F.md5(F.coalesce("component", "node")).alias("owner_id")
@@ -62,7 +63,9 @@ def resolve(records: DataFrame) -> DataFrame:
     identified = checkpoint(lookup(tenures, components, ["node"]).select(*held, "records", owner_id))
 
     spellings = identified.groupBy("owner_id", "owner").agg(F.sum("records").alias("records"))
-    names = spellings.groupBy("owner_id").agg(commonest("owner", "records").alias("usual_name"), F.count("*").alias("spellings"))
+    names = spellings.groupBy("owner_id").agg(
+        commonest("owner", "records").alias("usual_name"), F.count("*").alias("spellings")
+    )
     sizes = identified.groupBy("owner_id").agg(F.count_distinct("parcel_number").alias("parcels"))
     described = lookup(identified, names.join(sizes, "owner_id"), ["owner_id"], "inner")
     return described.select(*held, "owner_id", "usual_name", "spellings", "parcels")
@@ -75,9 +78,9 @@ def _node(place: Column | str, name: Column | str) -> Column:
 
 def _meetings(tenures: DataFrame) -> DataFrame:
     """Edges from each tenure to its names at its places, and between nearly equal names at one place."""
-    places = "array_append(transform(addresses, address -> concat('address ', address)), concat('parcel ', parcel_number))"
+    places = F.array_append("addresses", F.col("parcel"))
     forms = F.array_distinct(F.array("name", main_holder(F.col("name"))))
-    sightings = tenures.select("node", F.expr(f"{places} as places"), F.explode(forms).alias("name"))
+    sightings = tenures.select("node", places.alias("places"), F.explode(forms).alias("name"))
     sightings = sightings.select("node", "name", F.explode("places").alias("place"))
 
     # Numbered firms differ by design, and short names by chance.

@@ -52,10 +52,11 @@ def export_rows(exports: DataFrame) -> DataFrame:
     """Each record as a listing row, by the header of its own file. ``field_count`` shows up damaged records."""
     files = _file_columns(exports)
     records = F.array_remove(csv_records(F.regexp_replace("csv_text", r"\A\x{FEFF}", "")), "")
+    places = F.array(*(position_of("header", heading) for heading in LISTING_HEADINGS.values()))
     headed = (
         exports.select(*files, records.alias("records"))
         .withColumn("header", F.transform(csv_fields(F.get("records", 0)), csv_value))
-        .select(*files, F.array(*(position_of("header", text) for text in LISTING_HEADINGS.values())).alias("places"), "records")
+        .select(*files, places.alias("places"), "records")
     )
     values = [csv_value(F.get("fields", F.get("places", at))).alias(name) for at, name in enumerate(LISTING_HEADINGS)]
     return (

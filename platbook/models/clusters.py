@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platbook.operators.sizing import measure
 from platbook.records.history import last_records
 from platbook.sources.workspace import checkpoint
 
@@ -19,11 +20,11 @@ def cluster(records: DataFrame, clusters: int, seed: int) -> DataFrame:
     k-means runs on the weighted cells, so its iterations cost the same for any number of parcels. Every parcel then
     goes to the centre that is nearest to its own point.
     """
-    measured = " and ".join(f"{name} >= 0" for name in MEASURES)
-    parcels = checkpoint(last_records(records).where(measured).select("parcel_number", *MEASURES))
-    scales = parcels.selectExpr(*(f"struct(avg(log1p({name})), stddev_pop(log1p({name})))" for name in MEASURES)).first()
-    if scales[0][0] is None:
+    complete = " and ".join(f"{name} >= 0" for name in MEASURES)
+    parcels, count, _ = measure(last_records(records).where(complete).select("parcel_number", *MEASURES))
+    if count == 0:
         return parcels.withColumn("cluster", F.lit(0))
+    scales = parcels.agg(*(F.struct(F.avg(F.log1p(name)), F.stddev_pop(F.log1p(name))) for name in MEASURES)).first()
     point = [(F.log1p(name) - mean) / (deviation or 1.0) for name, (mean, deviation) in zip(MEASURES, scales)]
 
     cell = F.array(*(F.floor(coordinate * CELLS_PER_DEVIATION) for coordinate in point))

@@ -1,6 +1,6 @@
 """Predicting which parcels will leave tax unpaid, by logistic regression on what their earlier years show."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,22 +40,21 @@ def predict(records: DataFrame, first_scored_year: int) -> DataFrame:
     signs = warning_signs()
     # The signs of a record are the bits of one number.
     pattern = sum(F.when(sign, 1 << bit).otherwise(0) for bit, sign in enumerate(signs.values()))
-    examples = records.select(
-        "parcel_number", "year", is_delinquent().alias("delinquent"), pattern.alias("signs"), year_before("year").alias("before")
-    )
-    examples = checkpoint(examples.dropna().drop("before"))
-    bits = [f"double(getbit(signs, {bit}))" for bit in range(len(signs))]
-
-    # However many examples there are, they show only so many patterns, and the model is fitted to their counts.
-    # Half an example of each outcome keeps it defined when the past is empty or has only one of them.
-    past = examples.where(F.col("year") < first_scored_year).selectExpr("signs", "double(delinquent) as label", "1d as n")
-    prior = records.sparkSession.range(2, numPartitions=1).selectExpr("0", "double(id)", "0.5d")
-    patterns = past.union(prior).groupBy("signs", "label").agg(F.sum("n").alias("n"))
-    features = array_to_vector(F.expr(f"array({', '.join(bits)})"))
-    training = checkpoint(patterns.sort("signs", "label").withColumn("features", features))
-    model = LogisticRegression(weightCol="n", regParam=REGULARIZATION, tol=1e-4).fit(training)
-
-    log_odds = " + ".join(f"{float(weight)!r}d * {bit}" for weight, bit in zip(model.coefficients, bits))
-    probability = 1 / (1 + F.exp(-model.intercept - F.expr(log_odds)))
-    scored = examples.where(F.col("year") >= first_scored_year)
-    return scored.select("parcel_number", "year", "delinquent", probability.alias("probability"))
+    known = {"delinquent": is_delinquent(), "signs": pattern, "year_before": year_before("year")}
+    examples = checkpoint(records.withColumns(known).select("parcel_number", "year", *known).dropna())
+    features = [F.getbit("signs", F.lit(bit)).cast("double") for bit in range(len(signs))]
+
+    model = _fit(examples.where(F.col("year") < first_scored_year), features)
+    log_odds = model.intercept + sum(float(weight) * feature for weight, feature in zip(model.coefficients, features))
+    scored = examples.where(F.col("year") >= first_scored_year).withColumn("probability", 1 / (1 + F.exp(-log_odds)))
+    return scored.select("parcel_number", "year", "delinquent", "probability")
+
+
+def _fit(examples: DataFrame, features: list[Column]) -> LogisticRegressionModel:
+    """However many examples there are, their signs form only so many patterns. The model is fitted to their counts."""
+    outcomes = examples.selectExpr("signs", "double(delinquent) as label", "1d as n")
+    # Half an example of each outcome keeps the model defined when the past is empty or has only one of them.
+    prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("0", "double(id)", "0.5d")
+    patterns = outcomes.union(prior).groupBy("signs", "label").agg(F.sum("n").alias("n"))
+    training = checkpoint(patterns.sort("signs", "label").withColumn("features", array_to_vector(F.array(*features))))
+    return LogisticRegression(weightCol="n", regParam=REGULARIZATION, tol=1e-4).fit(training)

@@ -18,7 +18,10 @@ def with_fold(parcels: DataFrame) -> DataFrame:
 
 
 def for_each_model(statistic: Callable[[int, str], str]) -> Column:
-    """An array with a value for each fold's model, from SQL made of its number and the condition for what it may see."""
+    """An array with a statistic for each fold's model.
+
+    ``statistic`` takes the model's number and the SQL condition for the rows that it may see, and returns SQL.
+    """
     return F.expr(f"array({', '.join(statistic(model, f'fold != {model}') for model in range(FOLDS))})")
 
 

@@ -65,4 +65,8 @@ def _with_scores(ballots: DataFrame) -> DataFrame:
     prior = f"transform(votes[0], n -> (n + {PRIOR_PARCELS}) / in_kind)"
     weighed = f"transform(scores, (score, use) -> score + ln(band[use] / prior[use] + {SMOOTHING}))"
     scores = f"aggregate(slice(votes, 2, size(votes)), transform(prior, p -> ln(p)), (scores, band) -> {weighed})"
-    return ballots.selectExpr("*", f"{in_kind} as in_kind").selectExpr("*", f"{prior} as prior").selectExpr("*", f"{scores} as scores")
+    return (
+        ballots.withColumn("in_kind", F.expr(in_kind))
+        .withColumn("prior", F.expr(prior))
+        .withColumn("scores", F.expr(scores))
+    )

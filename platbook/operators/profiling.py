@@ -94,8 +94,12 @@ def infer_types(texts: Measured) -> DataFrame:
         total(F.when(~is_numeral("value"), F.col("n"))).alias("non_numeric"),
         total(F.when(parse_integer("value").isNotNull(), F.col("n"))).alias("integers"),
     )
-    inferred = "case when non_numeric > 0 or rows = 0 then 'string' when integers = rows then 'bigint' else 'double' end"
-    return columns.selectExpr("dataset", COLUMN, f"{inferred} as inferred_type", "missing", "non_numeric")
+    inferred = (
+        F.when(F.expr("non_numeric > 0 or rows = 0"), "string")
+        .when(F.expr("integers = rows"), "bigint")
+        .otherwise("double")
+    )
+    return columns.select("dataset", COLUMN, inferred.alias("inferred_type"), "missing", "non_numeric")
 
 
 def describe_all(frame: DataFrame) -> DataFrame:

@@ -74,8 +74,8 @@ def _segment_keys(texts: DataFrame, k: int) -> DataFrame:
 def _remainder_keys(texts: DataFrame, k: int) -> DataFrame:
     """Keys for everything that can be left of each text after at most ``k`` deletions."""
     # Few bytes of text make many keys, so Spark must not size these tasks by their input.
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    rests = texts.repartition(cores, "text").selectExpr("id", "xxhash64(group) as group", "text as rest", "1 as cut")
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rests = texts.repartition(tasks, "text").selectExpr("id", "xxhash64(group) as group", "text as rest", "1 as cut")
     for _ in range(k):
         # Deletions go from left to right, and one past the end stands for none.
         rests = rests.selectExpr("id", "group", "rest", "explode(sequence(cut, length(rest) + 1)) as cut")

@@ -48,10 +48,10 @@ def shifted_billing_rows(pages: DataFrame) -> DataFrame:
     return unusual.select("url", "row_no", "caption", "usual_caption", found_at)
 
 
-def listing_mismatches(records: DataFrame, listing: DataFrame, townships: DataFrame) -> DataFrame:
-    """Where a record and the listing row of its ``line_no`` differ in more than case and spacing."""
+def listing_mismatches(outcomes: DataFrame, townships: DataFrame) -> DataFrame:
+    """Where a record and its listing row differ in more than case and spacing. The outcomes carry the listing row."""
     listed_as = {"owner": "owner_name", "parcel_address": "site_address", "township": "township_name"}
-    pairs = records.join(listing.join(townships, "township_code", "left"), "line_no")
+    pairs = outcomes.where("error is null").join(townships, "township_code", "left")
     sides = ", ".join(f"'{field}', {listed}, {field}" for field, listed in listed_as.items())
     raw = pairs.selectExpr("line_no", f"stack({len(listed_as)}, {sides}) as (field, listed_value, page_value)")
     cleaned = {side: F.upper(clean_text(side)) for side in ("listed_value", "page_value")}

@@ -113,7 +113,8 @@ def field_error(field: Field) -> Column:
         .when(row_count(panel) <= field.row, f"row_missing:{field.name}")
     )
     if field.required:
-        cause = cause.when(field_cell(field).isNull(), f"cell_null:{field.name}").otherwise(f"label_missing:{field.name}")
+        cause = cause.when(field_cell(field).isNull(), f"cell_null:{field.name}")
+        cause = cause.otherwise(f"label_missing:{field.name}")
     return F.when(F.isnull(field.name), cause)
 
 

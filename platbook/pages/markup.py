@@ -103,7 +103,8 @@ def _texts(pieces: pa.Array, starts: np.ndarray, places: list[Slots], separator:
     cuts, _ = _buffers(pieces)
     filled = cuts[after_tag + 1] > cuts[after_tag]
     bounds = _offsets(filled)[_offsets(np.concatenate([place.per_text for place in places] or nothing))]
-    texts = pc.binary_join(pa.ListArray.from_arrays(bounds, pieces.take(after_tag[filled])), separator).dictionary_encode()
+    parts = pa.ListArray.from_arrays(bounds, pieces.take(after_tag[filled]))
+    texts = pc.binary_join(parts, separator).dictionary_encode()
     decoded = _rewrite(texts.dictionary, pc.match_substring(texts.dictionary, "&"), unescape)
     return pa.DictionaryArray.from_arrays(texts.indices, decoded)
 

@@ -1,4 +1,4 @@
-"""The titled tables of a page. This is the one place where rows pass through Python."""
+"""The titled tables of a page. This is the one place where pages pass through Python."""
 
 from collections.abc import Collection, Iterator
 from functools import lru_cache
@@ -85,7 +85,8 @@ def list_cells(pages: DataFrame) -> DataFrame:
     return (
         with_panels(captures)
         .selectExpr("capture_id", "posexplode(panels) as (panel_pos, panel)")
-        .selectExpr("capture_id", "panel_pos", "panel.title", "panel.header", "posexplode(panel.rows) as (row_no, cells)")
+        .select("capture_id", "panel_pos", "panel.*")
+        .selectExpr(*panel, "header", "posexplode(rows) as (row_no, cells)")
         .selectExpr(*panel, "header", "row_no", "posexplode(cells) as (col_no, cell_text)")
         .selectExpr(*panel, "row_no", "col_no", "get(header, col_no) as header", "cell_text")
     )

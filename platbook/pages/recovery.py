@@ -1,28 +1,23 @@
 """Recovering fields from pages whose titles, labels, headers or positions have drifted.
 
-Accepted pages show what each field normally looks like: its label, the caption of its row, the columns that it
-stands in and the shapes of its values. They also show which names are *familiar* on the site. A cell of a drifted
-page stands for a field if its table, its row and its column each bear the field's usual name, or else stand in the
-usual place under an unfamiliar one. A familiar name in that place belongs to something else, so a field that has
-left the page is reported as missing rather than filled from its neighbour.
+A cell of a drifted page stands for a field if its table, its row and its column each bear the field's usual name,
+or else stand in the usual place under a name that is new to the site (see ``habits``). A familiar name in that place
+belongs to something else, so a field that has left the page is reported as missing and not filled from a neighbour.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platbook.functions.cells import cell_at, column_count
-from platbook.operators.sizing import Measured, lookup, measure
+from platbook.operators.sizing import lookup
 from platbook.pages.captures import CAPTURE_ORDER, latest_per_url
-from platbook.pages.fields import FIELDS, Field, field_cell, field_column, field_error, first_error, with_fields
+from platbook.pages.fields import FIELDS, first_error, with_fields
+from platbook.pages.habits import learn, name_of, place_of, reading, shape_of
 from platbook.pages.panels import with_panels
 from platbook.schema import PAGE_FIELDS
 from platbook.sources.workspace import checkpoint
 
-# The share of accepted pages on which something must be seen to be a field's usual label or caption, a familiar
-# name, or a plausible place or shape. These also bound the size of what is learnt, however many pages there are.
-USUAL_SHARE = 0.6
-FAMILIAR_SHARE = 0.05
-PLAUSIBLE_SHARE = 0.001
 LONGEST_LABEL_WORDS = 4
 
 
@@ -34,149 +29,113 @@ def recover(pages: DataFrame) -> DataFrame:
     ``recovered`` if none is missing, ``unrecovered`` if none was put right, and ``partial`` otherwise.
     """
     parsed = latest_per_url(with_panels(pages.select("url", *CAPTURE_ORDER, "html"), thin_out=True))
-    readings = F.array(*map(_reading, FIELDS)).alias("readings")
-    current = checkpoint(with_fields(parsed).select("url", "capture_id", first_error().alias("error"), "panels", readings))
-    habits = _learn(current.where("error is null"))
-
-    fields = lookup(current.select("url", "panels", F.inline("readings")), habits, ["field"])
-    drifted = fields.where("failed or caption != usual_caption")
-    found = _best_cells(drifted).withColumn("found", F.lit(True))
-    repairs = (
-        drifted.select("url", "field")
-        .join(found, ["url", "field"], "left")
-        .groupBy("url")
-        .agg(
-            F.expr("map_from_entries(collect_list(struct(field, value))) as repaired"),
-            F.expr("array_join(sort_array(collect_list(if(found, field, null))), ',') as recovered_fields"),
-            F.expr("array_join(sort_array(collect_list(if(found, null, field))), ',') as missing_fields"),
-        )
-    )
-    read_at = {field.name: at for at, field in enumerate(FIELDS)}
-    values = (
-        f"if(map_contains_key(repaired, '{name}'), repaired['{name}'], values[{read_at[name]}]) as {name}"
-        for name in PAGE_FIELDS
-    )
-    status = "case when missing_fields = '' then 'recovered' when recovered_fields = '' then 'unrecovered' else 'partial' end"
-    outcome = ("url", "capture_id", "error", f"{status} as status", "recovered_fields", "missing_fields")
-    return current.withColumn("values", F.col("readings.value")).join(repairs, "url").selectExpr(*outcome, *values)
-
-
-def _reading(field: Field) -> Column:
-    """How the standard rule reads a field from a page, and what surrounds the value."""
-    panel, nothing = F.col(field.panel), F.lit(None).cast("string")
-    labelled = isinstance(field.column, int)
-    return F.struct(
-        F.lit(field.name).alias("field"),
-        F.col(field.name).alias("value"),
-        field_error(field).isNotNull().alias("failed"),
-        (field_cell(field) if labelled else nothing).alias("labelled_cell"),
-        (nothing if labelled else F.when(field_column(field) > 0, cell_at(panel, 0, field.row))).alias("caption"),
-        _place(field_column(field), column_count(panel)).alias("place"),
-    )
+    read = with_fields(parsed).select("url", "capture_id", "panels", first_error().alias("error"), _readings())
+    current = checkpoint(read)
 
+    fields = current.select("url", "panels", F.inline("readings"))
+    habits = learn(current.where("error is null"))
+    drifted = lookup(fields, habits, ["field"]).where("failed or caption != usual_caption")
+    return _repaired(current, _best_values(drifted))
 
-def _place(column: Column, width: Column) -> Column:
-    return F.concat_ws(" of ", column, width)
 
+@cache
+def _readings() -> Column:
+    return F.array(*map(reading, FIELDS)).alias("readings")
 
-def _name(text: Column | str) -> Column:
-    """What a title, header, caption or labelled cell goes by: its first two words, as far as they are only letters."""
-    return F.lower(F.regexp_extract(text, r"(?U)\A\s*(\p{L}++(?: \p{L}++(?!\S))?)", 1))
 
-
-def _shape(text: Column | str) -> Column:
-    """The look of a value: ``9`` for a number, ``A`` for words in capitals, ``a`` for small letters."""
-    numbers = F.regexp_replace(text, r"[0-9]++(?:,[0-9]++)*+", "9")
-    return F.regexp_replace(F.regexp_replace(numbers, r"\p{Ll}++", "a"), r"\p{Lu}++(?: \p{Lu}++)*+", "A")
+def _repaired(current: DataFrame, attempts: DataFrame) -> DataFrame:
+    """The pages for which there are attempts, with the value of each attempt in place of the standard reading."""
+    repairs = attempts.groupBy("url").agg(
+        F.expr("map_from_entries(collect_list(struct(field, value))) as repaired"),
+        F.expr("array_join(sort_array(collect_list(if(found, field, null))), ',') as recovered_fields"),
+        F.expr("array_join(sort_array(collect_list(if(found, null, field))), ',') as missing_fields"),
+    )
+    status = (
+        F.when(F.col("missing_fields") == "", "recovered")
+        .when(F.col("recovered_fields") == "", "unrecovered")
+        .otherwise("partial")
+    )
+    values = (f"if(map_contains_key(repaired, '{name}'), repaired, read)['{name}'] as {name}" for name in PAGE_FIELDS)
+    return (
+        current.selectExpr("url", "capture_id", "error", "map_from_arrays(readings.field, readings.value) as read")
+        .join(repairs.withColumn("status", status), "url")
+        .selectExpr("url", "capture_id", "error", "status", "recovered_fields", "missing_fields", *values)
+    )
 
 
-def _learn(accepted: DataFrame) -> Measured:
-    """A row for each field with what is usual or plausible for it, and the names that are familiar on the site."""
-    pages = accepted.count()
-    before_value = F.expr("if(value = '', labelled_cell, left(labelled_cell, instr(labelled_cell, value) - 1))")
-    cues = accepted.select(F.inline("readings")).select(
-        "field", F.rtrim(before_value).alias("lead_in"), "caption", "place", _shape("value").alias("shape")
-    )
-    seen = cues.unpivot("field", None, "cue", "seen").groupBy("field", "cue", "seen").count()
-    usual = f"count >= {USUAL_SHARE * pages}"
-    habits = (
-        seen.where(F.col("count") >= PLAUSIBLE_SHARE * pages)
-        .groupBy("field")
-        .agg(
-            F.expr(f"max(seen) filter (where cue = 'lead_in' and {usual}) as usual_lead_in"),
-            F.expr(f"max(seen) filter (where cue = 'caption' and {usual}) as usual_caption"),
-            F.expr("collect_list(seen) filter (where cue = 'place') as places"),
-            F.expr("collect_list(seen) filter (where cue = 'shape') as shapes"),
-        )
+def _best_values(drifted: DataFrame) -> DataFrame:
+    """For each drifted field of each page, whether a cell is ``found`` for it, and the ``value`` of the best one."""
+    cells = _cells_to_consider(drifted)
+    candidates = _under_headers(cells).unionByName(_after_labels(cells)).withColumn("value", _standard_value())
+    # A cell that is known only by its place has to be in the right table and to look right.
+    by_place = F.col("title_named") & F.array_contains("shapes", shape_of("value"))
+    convincing = candidates.where("value is not null or not wanted.required").where(F.col("named") | by_place)
+    merit = "struct(title_named, named, row_named, panel_pos, -label_words, -row_no, -col_no) as merit"
+    return (
+        convincing.selectExpr("url", "field", "value", merit)
+        .unionByName(drifted.select("url", "field"), allowMissingColumns=True)
+        .groupBy("url", "field")
+        .agg(F.max_by("value", "merit").alias("value"), (F.count("merit") > 0).alias("found"))
     )
-    named = "concat(array(title), if(header is null, flatten(rows), concat(header, transform(rows, cells -> cells[0]))))"
-    texts = accepted.selectExpr("inline(panels)").selectExpr(f"explode({named}) as text")
-    openings = texts.groupBy(F.substring_index("text", " ", 2).alias("text")).count()
-    names = openings.groupBy(_name("text").alias("name")).agg(F.sum("count").alias("count"))
-    names = names.where(F.col("count") >= FAMILIAR_SHARE * pages)
-    return measure(habits.withColumn("familiar", names.where("name != ''").agg(F.collect_list("name")).scalar()))
 
 
-def _per_field(value_of) -> Column:
-    return F.coalesce(*(F.when(F.expr(f"field = '{field.name}'"), value_of(field)) for field in FIELDS))
+@cache
+def _standard_value() -> Column:
+    """The value in a cell's ``text``, by the standard rule of the row's ``field``."""
+    text = F.col("text")
+    rules = [F.when(F.col("field") == field.name, field.read(text) if field.read else text) for field in FIELDS]
+    return F.coalesce(*rules)
 
 
-def _unfamiliar(text: Column | str) -> Column:
-    return ~F.array_contains("familiar", F.coalesce(_name(text), F.lit("")))
+def _is_new(text: Column | str) -> Column:
+    return ~F.array_contains("familiar", F.coalesce(name_of(text), F.lit("")))
 
 
-def _best_cells(drifted: DataFrame) -> DataFrame:
-    """For each drifted field of each page, the value of the cell that matches it by most names, if any matches."""
-    spec = ", ".join(
+def _cells_to_consider(drifted: DataFrame) -> DataFrame:
+    """Each drifted field with each cell of the page's tables that have its usual title or a new one."""
+    wanted = ", ".join(
         f"'{field.name}', struct('{field.panel}' as title, '{field.column}' as header, {field.row} as row_no, "
         f"{field.required} as required)"
         for field in FIELDS
     )
-    tables = (
-        drifted.drop("value", "failed", "labelled_cell", "caption", "place")
-        .selectExpr("* except (panels)", f"map({spec})[field] as spec", "posexplode(panels) as (panel_pos, panel)")
-        .withColumn("title_named", _name("panel.title") == _name("spec.title"))
-        .where(F.col("title_named") | _unfamiliar("panel.title"))
-    )
-    cells = tables.selectExpr("*", "posexplode(panel.rows) as (row_no, cells)").selectExpr(
-        "* except (panel)", "panel.header", "posexplode(cells) as (col_no, cell)"
+    return (
+        drifted.selectExpr("*", f"map({wanted})[field] as wanted", "posexplode(panels) as (panel_pos, panel)")
+        .withColumn("title_named", name_of("panel.title") == name_of("wanted.title"))
+        .where(F.col("title_named") | _is_new("panel.title"))
+        .selectExpr("*", "panel.header", "posexplode(panel.rows) as (row_no, cells)")
+        .selectExpr("*", "posexplode(cells) as (col_no, cell)")
+        .withColumn("in_usual_column", F.array_contains("places", place_of(F.col("col_no"), F.size("cells"))))
+        .withColumn("in_usual_row", F.expr("row_no = wanted.row_no"))
     )
-    cells = cells.withColumn("in_usual_column", F.array_contains("places", _place(F.col("col_no"), F.size("cells"))))
-    kept = ("url", "field", "spec", "shapes", "title_named", "panel_pos", "row_no", "col_no")
-    candidates = _under_headers(cells, kept).unionByName(_after_labels(cells, kept))
 
-    text = F.col("text")
-    values = candidates.withColumn("value", _per_field(lambda field: field.read(text) if field.read else text))
-    # A cell that is known only by its place has to be in the right table and to look right.
-    by_place = F.col("title_named") & F.array_contains("shapes", _shape("value"))
-    convincing = values.where("value is not null or not spec.required").where(F.col("named") | by_place)
-    merit = F.expr("struct(title_named, named, row_named, panel_pos, -label_words, -row_no, -col_no)")
-    return convincing.groupBy("url", "field").agg(F.max_by("value", merit).alias("value"))
 
-
-def _under_headers(cells: DataFrame, kept: tuple[str, ...]) -> DataFrame:
-    """Candidates for the fields that stand under a header, in a row that may have a caption."""
+def _under_headers(cells: DataFrame) -> DataFrame:
+    """The candidates for fields that stand under a header, in a row that may have a caption."""
     header, caption = F.get("header", "col_no"), F.get("cells", 0)
-    named = F.lower(header).eqNullSafe(F.lower("spec.header"))
+    named = F.lower(header).eqNullSafe(F.lower("wanted.header"))
     row_named = F.coalesce(F.lower(caption) == F.lower("usual_caption"), F.lit(False))
-    in_usual_row = F.expr("row_no = spec.row_no") & (F.isnull("usual_caption") | _unfamiliar(caption))
-    fitting = (named | (F.col("in_usual_column") & _unfamiliar(header))) & (row_named | in_usual_row)
-    evidence = (named.alias("named"), row_named.alias("row_named"), F.lit(0).alias("label_words"))
-    return cells.where(F.isnull("usual_lead_in") & fitting).select(*kept, *evidence, F.col("cell").alias("text"))
+    column_fits = named | (F.col("in_usual_column") & _is_new(header))
+    row_fits = row_named | (F.col("in_usual_row") & (F.isnull("usual_caption") | _is_new(caption)))
+    evidence = {"named": named, "row_named": row_named, "label_words": F.lit(0), "text": F.col("cell")}
+    return cells.where(F.isnull("usual_lead_in") & column_fits & row_fits).withColumns(evidence)
 
 
-def _after_labels(cells: DataFrame, kept: tuple[str, ...]) -> DataFrame:
-    """Candidates for the fields that follow a label in their cell, rewritten with the usual label.
+def _after_labels(cells: DataFrame) -> DataFrame:
+    """The candidates for fields that follow a label in their cell, with the ``text`` rewritten to the usual label.
 
     Where the label has changed, each number of leading words is tried as the new one.
     """
     label = F.lower(F.regexp_replace("usual_lead_in", r"\P{L}+\z", ""))
-    labelled = cells.where("usual_lead_in is not null and cell is not null").withColumn("label", label)
-    located = labelled.withColumn("label_at", F.expr("instr(lower(cell), label)"))
-    named = F.col("label_at") > 0
-    in_usual_place = F.expr("in_usual_column and row_no = spec.row_no") & _unfamiliar("cell")
-    tries = F.explode(F.expr(f"if(label_at > 0, array(0), sequence(1, {LONGEST_LABEL_WORDS}))"))
-    label_end = "if(label_at > 0, label_at + length(label), length(substring_index(cell, ' ', label_words)) + 1)"
+    tries = F.expr(f"if(named, array(0), sequence(1, {LONGEST_LABEL_WORDS}))")
+    label_end = "if(named, label_at + length(label), length(substring_index(cell, ' ', label_words)) + 1)"
     text = F.expr(f"concat(usual_lead_in, ' ', trim(leading ' :$' from substring(cell, {label_end})))")
-    evidence = (named.alias("named"), F.expr("row_no = spec.row_no as row_named"), "label_words")
-    return located.where(named | in_usual_place).withColumn("label_words", tries).select(*kept, *evidence, text.alias("text"))
+    return (
+        cells.where("usual_lead_in is not null and cell is not null")
+        .withColumn("label", label)
+        .withColumn("label_at", F.expr("instr(lower(cell), label)"))
+        .withColumn("named", F.col("label_at") > 0)
+        .where(F.col("named") | (F.expr("in_usual_column and in_usual_row") & _is_new("cell")))
+        .withColumn("label_words", F.explode(tries))
+        .withColumns({"row_named": F.col("in_usual_row"), "text": text})
+        .drop("label", "label_at")
+    )

@@ -94,6 +94,8 @@ class SlicedRun:
 
     def _plan(self, worklist: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
         if not self.keys.parts():
+            if self.outputs.next_part() > 1:
+                raise ValueError(f"A sliced run needs empty outputs, and {self.outputs.records.path} is in use.")
             sliced = assign_batches(worklist.select("line_no", "parcel", "year", "url"), ["line_no"], self.slices)
             self.keys.write(sliced.withColumn("slices", F.lit(self.slices)))
         elif not self.keys.read_newest().where(F.col("slices") != self.slices).isEmpty():

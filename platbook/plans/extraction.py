@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platbook.functions.keys import DEFAULT_SITE, parcel_url, parse_year
-from platbook.listing.worklist import DEFAULT_TOWNSHIPS, worklist_for
+from platbook.listing.worklist import DEFAULT_TOWNSHIPS, filter_townships, with_key, worklist_for
 from platbook.pages.audits import listing_mismatches
 from platbook.pages.outcomes import count_outcomes, record_columns, records_of, rejects_of, worklist_outcomes
 from platbook.pages.runs import RunOutputs, SlicedRun
@@ -97,8 +97,8 @@ def listing_page_mismatches(
 ) -> DataFrame:
     """Report where a page contradicts the listing on the owner, the site address or the township."""
     tables = Tables(spark, data_dir)
-    records = records_of(_outcomes(tables, townships, site), "line_no")
-    return listing_mismatches(records, tables.listing(), tables.townships())
+    listed = with_key(filter_townships(tables.listing(), townships), site)
+    return listing_mismatches(worklist_outcomes(listed, tables.pages()), tables.townships())
 
 
 def upsert_parcel_records(
@@ -116,10 +116,11 @@ def upsert_parcel_records(
     """
     folder, tables = output_folder(spark, output_dir), Tables(spark, data_dir)
     store = Output(spark, f"{folder}/record_store")
-    stored = store.read_newest() if store.parts() else store.write(cleaning.current(tables.records()).select(*RECORD_COLUMNS))
+    if not store.parts():
+        store.write(cleaning.current(tables.records()).select(*RECORD_COLUMNS))
     outcomes = checkpoint(_outcomes(tables, townships, site))
     RunOutputs(spark, folder).rejects.write(rejects_of(outcomes))
-    merged = cleaning.upsert(stored, cleaning.current(records_of(outcomes, "line_no"), order="line_no"))
+    merged = cleaning.upsert(store.read_newest(), cleaning.current(records_of(outcomes, "line_no"), order="line_no"))
     store.write(merged.drop("action"))
     return merged
 

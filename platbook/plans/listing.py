@@ -43,7 +43,9 @@ def township_worklist(
     return keys
 
 
-def worklist_key_counts(spark: SparkSession, data_dir: str, *, townships: tuple[str, ...] = DEFAULT_TOWNSHIPS) -> DataFrame:
+def worklist_key_counts(
+    spark: SparkSession, data_dir: str, *, townships: tuple[str, ...] = DEFAULT_TOWNSHIPS
+) -> DataFrame:
     """Size up a run beforehand: its keys, repeats and unusable rows, per township and over all of them."""
     return worklist.key_counts(worklist_for(Tables(spark, data_dir).listing(), townships))
 

@@ -53,7 +53,7 @@ def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the values, the distinct ones and the commonest of every text column of the current records, per tax year."""
+    """Give the count, distinct count and commonest value of every text column of the current records, per tax year."""
     return profiling.profile_categorical(cleaning.current(Tables(spark, data_dir).records()), TEXT_COLUMNS, ["year"])
 
 

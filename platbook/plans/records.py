@@ -11,7 +11,7 @@ from platbook.sources.workspace import output_folder
 
 
 def append_records_csv(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Append the archive to the CSV output ``records``, its earlier half and then its later, and read all of it back."""
+    """Append the archive to the CSV output ``records``, its earlier half and then its later, and read it all back."""
     archive = Tables(spark, data_dir).archive()
     output = CsvOutput(spark, f"{output_folder(spark, output_dir)}/records", RAW_RECORD_SCHEMA)
     first, last = archive.agg(F.min("record_no"), F.max("record_no")).fillna(0).first()

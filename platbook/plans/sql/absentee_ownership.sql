@@ -7,7 +7,11 @@ FROM (
     SELECT
         coalesce(township, 'UNKNOWN') AS township,
         year,
-        CASE parcel_address = owner_address WHEN true THEN 'resident' WHEN false THEN 'absentee' ELSE 'unknown' END AS tenure,
+        CASE
+            WHEN parcel_address = owner_address THEN 'resident'
+            WHEN parcel_address <> owner_address THEN 'absentee'
+            ELSE 'unknown'
+        END AS tenure,
         count(*) AS parcels,
         count(DISTINCT owner) AS owners,
         count(*) FILTER (total_unpaid > 0) AS delinquent

@@ -5,7 +5,8 @@ SELECT
     parcel,
     year,
     'https://parcels.example/parcel/view/' || parcel || '/' || year AS url,
-    TRY_CAST(regexp_extract(year, '^[\t-\r\x{85}\p{Z}]*([+-]?[0-9]{1,9})[\t-\r\x{85}\p{Z}]*$', 1) AS INTEGER) AS valid_year
+    TRY_CAST(regexp_extract(year, '^[\t-\r\x{85}\p{Z}]*([+-]?[0-9]{1,9})[\t-\r\x{85}\p{Z}]*$', 1) AS INTEGER)
+        AS valid_year
 FROM (
     SELECT
         line_no,

@@ -56,13 +56,14 @@ def key_conflicts(raw: DataFrame) -> DataFrame:
         .groupBy(*RECORD_KEY, *PAGE_FIELDS)
         .agg(F.count("*").alias("n"), F.min("record_no").alias("first"), F.max("record_no").alias("last"))
     )
-    differing = (f"if(min({name}) != max({name}) or count({name}) % count(1) > 0, '{name}', null)" for name in PAGE_FIELDS)
+    differs = "min({0}) != max({0}) or count({0}) between 1 and count(1) - 1"
+    differing = (F.when(F.expr(differs.format(name)), name) for name in PAGE_FIELDS)
     return versions.groupBy(*RECORD_KEY).agg(
         F.sum("n").alias("n_rows"),
         F.min("first").alias("first_record_no"),
         F.max("last").alias("last_record_no"),
         F.count("*").alias("distinct_versions"),
-        F.concat_ws(",", *map(F.expr, differing)).alias("differing_fields"),
+        F.concat_ws(",", *differing).alias("differing_fields"),
     )
 
 

@@ -1,15 +1,15 @@
 """CSV files as spreadsheet programs expect them: UTF-8, a header, CRLF line ends and doubled quotes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 # A file whose values may hold line breaks cannot be split, so its size is what bounds the task that reads it.
 ROWS_PER_FILE = 1_000_000
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
-    """Write a frame to a new folder of CSV files. Each has the header, and an empty frame still gives one file."""
-    frame.write.option("maxRecordsPerFile", ROWS_PER_FILE).csv(
+def write_csv(writer: DataFrameWriter, path: str) -> None:
+    """Write a new folder of CSV files. Each has the header, and an empty frame still gives one file."""
+    writer.option("maxRecordsPerFile", ROWS_PER_FILE).csv(
         path,
         header=True,
         escape='"',

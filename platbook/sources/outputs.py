@@ -8,13 +8,15 @@ it, and a restarted job can tell which parts it still has to write. One job at a
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from platbook.session import COMPILABLE_CODE, default_settings
 from platbook.sources.csv_files import read_csv, write_csv
 from platbook.sources.files import literally, matching_paths
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class Output:
     """A Parquet output: read all parts of one that is appended to, and the newest of one that is replaced."""
@@ -38,7 +40,7 @@ class Output:
         if number not in parts:
             parts[number] = f"{self.path}/{number:06d}-{uuid.uuid4().hex[:12]}"
             with default_settings(frame.sparkSession, COMPILABLE_CODE):
-                self._write(frame, parts[number])
+                self._write(frame.write.option(_MARK_SUCCESS, True), parts[number])
         return self._read([literally(parts[number])], frame.schema)
 
     def read(self, numbers: Sequence[int]) -> DataFrame:
@@ -62,8 +64,8 @@ class Output:
             raise FileNotFoundError(f"Nothing has been written to {self.path}.")
         return self.spark.createDataFrame([], self.schema).limit(0)
 
-    def _write(self, frame: DataFrame, folder: str) -> None:
-        frame.write.parquet(folder, partitionBy=self.partition_by or None)
+    def _write(self, writer: DataFrameWriter, folder: str) -> None:
+        writer.parquet(folder, partitionBy=self.partition_by or None)
 
     def _read(self, folders: list[str], schema: StructType | str | None) -> DataFrame:
         return self.spark.read.load(folders, "parquet", schema)
@@ -72,8 +74,8 @@ class Output:
 class CsvOutput(Output):
     """An output whose parts are spreadsheet-style CSV files."""
 
-    def _write(self, frame: DataFrame, folder: str) -> None:
-        write_csv(frame, folder)
+    def _write(self, writer: DataFrameWriter, folder: str) -> None:
+        write_csv(writer, folder)
 
     def _read(self, folders: list[str], schema: StructType | str | None) -> DataFrame:
         return read_csv(self.spark, folders, schema)

@@ -45,9 +45,11 @@ def read_listing(spark: SparkSession, path: str) -> DataFrame:
     their headings and may be absent.
     """
     rows = read_csv(spark, str(path))
-    found = {name: heading for name, heading in LISTING_HEADINGS.items() if heading in rows.columns}
-    found["year"], found["account_number"] = rows.columns[:2]
-    columns = (f"`{found[name]}` as {name}" if name in found else f"string(null) as {name}" for name in LISTING_HEADINGS)
+    headings = {**LISTING_HEADINGS, "year": rows.columns[0], "account_number": rows.columns[1]}
+    columns = (
+        f"`{heading}` as {name}" if heading in rows.columns else f"string(null) as {name}"
+        for name, heading in headings.items()
+    )
     return rows.selectExpr("monotonically_increasing_id() as line_no", *columns)
 
 

@@ -8,7 +8,8 @@ from platbook.records.cleaning import typed
 from platbook.schema import AMOUNT_COLUMNS
 from platbook.sources.tables import Tables
 from platbook.sources.workspace import output_folder
-from platbook.streaming.runner import BYTES_PER_BATCH, KeyedTable, run_stream
+from platbook.streaming.runner import BYTES_PER_BATCH, run_stream
+from platbook.streaming.sinks import KeyedTable
 
 
 def stream_running_profile(
@@ -34,7 +35,6 @@ def stream_running_profile(
             F.max("value").alias("max"),
         )
     )
-    # Neither count ever falls, so together they tell the newest row of a year and column.
-    table = KeyedTable(spark, f"{folder}/running_profile", statistics.schema, ["year", COLUMN], ["count", "nulls"])
-    run_stream(spark, statistics.writeStream.outputMode("update").foreachBatch(table.upsert), folder, poll_seconds)
+    table = KeyedTable(spark, folder, "running_profile", statistics.schema)
+    run_stream(spark, statistics.writeStream.outputMode("update").foreachBatch(table.upsert), table.path, poll_seconds)
     return table.read()

@@ -14,7 +14,8 @@ from platbook.sources.files import literally
 from platbook.sources.outputs import Output
 from platbook.sources.tables import Tables
 from platbook.sources.workspace import checkpoint, output_folder
-from platbook.streaming.runner import BYTES_PER_BATCH, KeyedTable, run_stream, store_batch
+from platbook.streaming.runner import BYTES_PER_BATCH, run_stream
+from platbook.streaming.sinks import KeyedTable, store_batch
 
 
 def stream_parcel_outcomes(
@@ -30,13 +31,16 @@ def stream_parcel_outcomes(
     Older and redelivered captures all stay. The table ``outcomes`` is partitioned by ``outcome``, so its records
     and its rejects can be read separately, yet both are committed together, exactly once.
     """
-    folder = output_folder(spark, output_dir)
+    table = f"{output_folder(spark, output_dir)}/outcomes"
     pages = Tables(spark, data_dir).page_stream(bytes_per_batch).select("capture_id", "url", "html")
-    side = F.expr("if(error is null, 'record', 'reject') as outcome")
-    outcomes = capture_outcomes(pages).select("capture_id", F.expr("year as year_text"), "error", *record_columns(), side)
-    writer = outcomes.writeStream.format("parquet").partitionBy("outcome").option("path", f"{folder}/outcomes")
-    run_stream(spark, writer, folder, poll_seconds)
-    return spark.read.schema(outcomes.schema).parquet(literally(f"{folder}/outcomes")).drop("outcome")
+    outcomes = (
+        capture_outcomes(pages)
+        .select("capture_id", F.col("year").alias("year_text"), "error", *record_columns())
+        .withColumn("outcome", F.expr("if(error is null, 'record', 'reject')"))
+    )
+    writer = outcomes.writeStream.format("parquet").partitionBy("outcome").option("path", table)
+    run_stream(spark, writer, table, poll_seconds)
+    return spark.read.schema(outcomes.schema).parquet(literally(table)).drop("outcome")
 
 
 def stream_latest_records(
@@ -54,7 +58,7 @@ def stream_latest_records(
     folder = output_folder(spark, output_dir)
     capture = ("url", "capture_id", "fetched_at")
     outcomes = capture_outcomes(Tables(spark, data_dir).page_stream(bytes_per_batch).select(*capture, "html"))
-    records = KeyedTable(spark, f"{folder}/latest_records", records_of(outcomes, *capture).schema, ["url"], CAPTURE_ORDER)
+    records = KeyedTable(spark, folder, "latest_records", records_of(outcomes, *capture).schema)
     rejected = Output(spark, f"{folder}/rejected_captures")
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -65,7 +69,7 @@ def stream_latest_records(
         finally:
             batch.unpersist()
 
-    run_stream(spark, outcomes.writeStream.foreachBatch(store), folder, poll_seconds)
+    run_stream(spark, outcomes.writeStream.foreachBatch(store), records.path, poll_seconds)
     return records.read()
 
 
@@ -95,9 +99,8 @@ def stream_hourly_outcomes(
             F.expr("count_if(not answered) as failed_fetches"),
         )
     )
-    # Counts only grow, so the row of an hour with the most captures is its newest.
-    table = KeyedTable(spark, f"{folder}/hourly_outcomes", counts.schema, ["hour_start"], ["captures"])
-    run_stream(spark, counts.writeStream.outputMode("update").foreachBatch(table.upsert), folder, poll_seconds)
+    table = KeyedTable(spark, folder, "hourly_outcomes", counts.schema)
+    run_stream(spark, counts.writeStream.outputMode("update").foreachBatch(table.upsert), table.path, poll_seconds)
     return table.read()
 
 
@@ -123,7 +126,7 @@ def stream_worklist_progress(
     pages = narrow_to(tables.page_stream(bytes_per_batch), listed).select("url", *CAPTURE_ORDER, "html")
     verdicts = read_record(with_panels(pages, RECORD_PANELS, thin_out=True))
     verdicts = verdicts.selectExpr("url", *CAPTURE_ORDER, "error is null as readable")
-    standing = KeyedTable(spark, f"{folder}/verdicts", verdicts.schema, ["url"], CAPTURE_ORDER)
+    standing = KeyedTable(spark, folder, "verdicts", verdicts.schema)
     published = Output(spark, f"{folder}/progress")
 
     def progress() -> DataFrame:
@@ -138,5 +141,5 @@ def stream_worklist_progress(
         standing.upsert(latest_per_url(batch), batch_id)
         published.write(progress(), batch_id)
 
-    run_stream(spark, verdicts.writeStream.foreachBatch(store), folder, poll_seconds)
+    run_stream(spark, verdicts.writeStream.foreachBatch(store), published.path, poll_seconds)
     return published.read_newest() if published.parts() else progress()

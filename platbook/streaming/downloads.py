@@ -8,7 +8,8 @@ from platbook.listing.exports import export_keys
 from platbook.listing.worklist import usable_keys
 from platbook.sources.tables import Tables
 from platbook.sources.workspace import output_folder
-from platbook.streaming.runner import BYTES_PER_BATCH, KeyedTable, run_stream
+from platbook.streaming.runner import BYTES_PER_BATCH, run_stream
+from platbook.streaming.sinks import KeyedTable
 
 
 def stream_fetch_queue(
@@ -30,13 +31,12 @@ def stream_fetch_queue(
         F.count("*").alias("times_listed"), F.min("exported_at").alias("first_listed_at")
     )
     captured = tables.captures().select("url").distinct()
-    # Counts only grow, so the row of an address with the most listings is its newest.
-    queue = KeyedTable(spark, f"{folder}/fetch_queue", listed.schema, ["url"], ["times_listed"])
+    queue = KeyedTable(spark, folder, "fetch_queue", listed.schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         queue.upsert(batch.join(captured, "url", "left_anti"), batch_id)
 
     resumed = bool(queue.changes.parts())
-    run_stream(spark, listed.writeStream.outputMode("update").foreachBatch(store), folder, poll_seconds)
+    run_stream(spark, listed.writeStream.outputMode("update").foreachBatch(store), queue.path, poll_seconds)
     # What an earlier start queued may have been fetched since.
     return queue.read().join(captured, "url", "left_anti") if resumed else queue.read()

@@ -1,17 +1,11 @@
-"""Starting a stream, and storing its micro-batches so that a replayed one changes nothing."""
+"""Starting a stream and waiting for it."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from platbook.operators.ordering import latest
 from platbook.session import default_settings
-from platbook.sources.outputs import Output
 
 BYTES_PER_BATCH = 256 << 30
-BATCHES_PER_COMPACTION = 16
 
 # Without a watermark, state grows with the number of keys, so it is kept on disk and not on the heap.
 _STATE_ON_DISK = {
@@ -22,52 +16,12 @@ _STATE_ON_DISK = {
 }
 
 
-def run_stream(spark: SparkSession, writer: DataStreamWriter, folder: str, poll_seconds: int | None) -> None:
-    """Run a stream from its checkpoint in ``folder`` until it has caught up or, if it polls, until it is stopped."""
+def run_stream(spark: SparkSession, writer: DataStreamWriter, table: str, poll_seconds: int | None) -> None:
+    """Run the stream that fills the folder ``table`` until it has caught up or, if it polls, until it is stopped."""
     trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
     with default_settings(spark, _STATE_ON_DISK):
-        query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+        query = writer.option("checkpointLocation", f"{table}_checkpoint").trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def store_batch(output: Output, batch: DataFrame, batch_id: int) -> None:
-    """Write a micro-batch as the part with its number, unless an earlier attempt did."""
-    if batch_id in output.parts():
-        # A stateful stream commits its state only when the batch is computed.
-        batch.write.format("noop").mode("append").save()
-    else:
-        output.write(batch, batch_id)
-
-
-class KeyedTable:
-    """A stored table that holds the last row of each key in some order, and that a stream upserts into.
-
-    A micro-batch adds only its own rows, and readers pick the last row of each key. Now and then that choice is
-    stored, so that neither a batch nor a reader has to go through the table's whole history.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], order: Sequence[str]):
-        self.keys, self.order = keys, order
-        self.changes = Output(spark, f"{path}/changes", schema)
-        self.compacted = Output(spark, f"{path}/compacted", schema)
-
-    def upsert(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge in a micro-batch that has at most one row for each key."""
-        store_batch(self.changes, batch, batch_id)
-        if len(self._folders()) > BATCHES_PER_COMPACTION:
-            self.compacted.write(self.read(), batch_id)
-
-    def read(self) -> DataFrame:
-        """The table as of the last stored micro-batch."""
-        folders = self._folders()
-        rows = self.changes.read_folders(folders)
-        return latest(rows, self.keys, self.order) if len(folders) > 1 else rows
-
-    def _folders(self) -> list[str]:
-        compacted = self.compacted.parts()
-        through = max(compacted, default=-1)
-        later = [folder for batch_id, folder in self.changes.parts().items() if batch_id > through]
-        return [compacted[through], *later] if compacted else later

@@ -12,13 +12,15 @@ from pathlib import Path
 from platbook.schema import AMOUNT_COLUMNS
 from tests.support.tables import capture, moment, page, panel, table_markup, url_of, write_tables
 
-BLANKS = [None, "", " ", "N/A", " nan ", "#N/A  N/A", "None"]
-NAMES = ["QUILL MARA", "quill  mara", "QUILL MARTA", "QUIL MARA", "QUILL MRAA", "ÉCLAIR 𝒵OE", "ECLAIR ZOE", "A", "B"]
-NAMES += ['REED & "SONS", LLC', "C\\O REED", "TWO\nLINES", "TWO\r\nLINES\r", " PADDED ", "#1 TRUST", "ZED ～", "ZED 𝒵"]
+BLANKS = [None, "", " ", "N/A", " nan\u00a0", "#N/A  N/A", "None"]
+NAMES = ["QUILL MARA", "quill\u00a0 mara", "QUILL MARTA", "QUIL MARA", "QUILL MRAA", "A", "B"]
+NAMES += ["ÉCLAIR 𝒵OE", "ECLAIR ZOE", "ZED ～", "ZED 𝒵"]
+NAMES += ['REED & "SONS", LLC', "C\\O REED", "TWO\nLINES", "TWO\r\nLINES\r", " PADDED\u2003", "#1 TRUST"]
 ADDRESSES = ["1 MILL RD", "1  mill rd", "2 MILL RD", "PO BOX 7", "PO BOX 8", "QUILL MARA"]
-AMOUNTS = ["0", "0.00", "5", "5.0", "1,234.50", "-$5.00", "$.5", "+7.", "0.005", "-0.005", " 12 ", "900,000", "31", "33"]
+AMOUNTS = ["0", "0.00", "5", "5.0", "1,234.50", "-$5.00", "$.5", "+7.", "0.005", "-0.005"]
+AMOUNTS += [" 12\u00a0", "900,000", "31", "33"]
 BAD_AMOUNTS = ["(5.00)", "Pending", "1e3", "$ 5", "5-", "1.2.3", "-", "$", "５", "9" * 17, "--5"]
-YEARS = ["2023", "2024", " 2023 ", "+2024", "02023", "20x3", "2023.0", "2023/25", "２０２３", "1234567890", "", None]
+YEARS = ["2023", "2024", " 2023\u00a0", "+2024", "02023", "20x3", "2023.0", "2023/25", "２０２３", "1234567890", "", None]
 PARCELS = [f"0114018{block}00{lot}" for block in range(4) for lot in range(8)] + ["0214X", "7"]
 
 DAMAGE = [
@@ -74,7 +76,8 @@ def _export(chance: random.Random) -> str | None:
     for _ in range(chance.randrange(25)):
         writer.writerow([*_listing_row(chance).values(), "surplus"][: _mostly(chance, [5], [0, 1, 2, 4, 6])])
     whole = text.getvalue().replace("\r\n", chance.choice(["\r\n", "\n", "\r"]))
-    return chance.choice([whole, whole, "﻿" + whole, "\n" + whole, whole[: chance.randrange(len(whole))], "", None])
+    cut_off = whole[: chance.randrange(len(whole))]
+    return chance.choice([whole, whole, "\ufeff" + whole, "\n" + whole, cut_off, "", None])
 
 
 def _captures(chance: random.Random) -> list[dict]:

@@ -23,7 +23,8 @@ def run_sql(sql: str, data_dir: str) -> list[dict]:
 
 
 def _order(row: dict) -> str:
-    return repr([str(value) if value is not None else None for _, value in sorted(row.items()) if type(value) is not float])
+    exact = (value for _, value in sorted(row.items()) if not isinstance(value, float))
+    return repr([None if value is None else str(value) for value in exact])
 
 
 def _alike(left, right) -> bool:

@@ -164,7 +164,7 @@ class PlainJobs:
 
     def read_listing_exports(self):
         for export in self.exports:
-            text = (export["csv_text"] or "").removeprefix("﻿")
+            text = (export["csv_text"] or "").removeprefix("\ufeff")
             records = [fields for fields in csv.reader(io.StringIO(text, newline="")) if fields]
             for number, fields in enumerate(records[1:], 1):
                 by_heading = dict(reversed(list(zip(records[0], fields))))
@@ -195,7 +195,8 @@ class PlainJobs:
     def extract_parcel_records(self):
         for row in self.outcomes:
             if not row["error"]:
-                yield {"parcel_number": row["parcel"], "year": year_of(row["year"]), **pick(row, "line_no", *PAGE_FIELDS)}
+                key = {"parcel_number": row["parcel"], "year": year_of(row["year"])}
+                yield {**key, **pick(row, "line_no", *PAGE_FIELDS)}
 
     def extract_parcel_rejects(self):
         return [pick(row, "line_no", *REJECT_COLUMNS) for row in self.outcomes if row["error"]]
@@ -213,7 +214,8 @@ class PlainJobs:
         yield from ({"dataset": "rejects", **profile(rejects, name)} for name in REJECT_COLUMNS)
 
     def outcome_counts(self):
-        for (code, year), rows in grouped(self.outcomes, lambda row: (row["township_code"], year_of(row["year"]))).items():
+        groups = grouped(self.outcomes, lambda row: (row["township_code"], year_of(row["year"])))
+        for (code, year), rows in groups.items():
             counts = {"processed": len(rows), **tally(rows), "reject_rate": tally(rows)["rejected"] / len(rows)}
             yield {"township_code": code, "year": year, **counts, "top_error": commonest(row["error"] for row in rows)}
 
@@ -236,8 +238,11 @@ class PlainJobs:
 
         archive = run_sql(statement("current_records"), self.data_dir)
         old = {(row["parcel_number"], row["year"]): pick(row, *PAGE_FIELDS) for row in archive}
-        records = [row for row in self.extract_parcel_records() if row["parcel_number"]]
-        new = {(row["parcel_number"], row["year"]): {name: typed(name, row[name]) for name in PAGE_FIELDS} for row in records}
+        new = {
+            (row["parcel_number"], row["year"]): {name: typed(name, row[name]) for name in PAGE_FIELDS}
+            for row in self.extract_parcel_records()
+            if row["parcel_number"]
+        }
         for key, fields in (old | new).items():
             change = "unchanged" if old.get(key) == fields else "updated"
             action = "inserted" if key not in old else "kept" if key not in new else change
@@ -279,11 +284,13 @@ class PlainJobs:
         for rows in grouped(sightings, lambda row: (row["title"], row["header_line"], row["n_cols"])).values():
             heights, times = [row["n_rows"] for row in rows], [row["fetched_at"] for row in rows]
             counts = {"panels": len(rows), "urls": len({row["url"] for row in rows})}
-            ranges = {"min_rows": min(heights), "max_rows": max(heights), "first_seen": min(times), "last_seen": max(times)}
+            ranges = {"min_rows": min(heights), "max_rows": max(heights)}
+            ranges |= {"first_seen": min(times), "last_seen": max(times)}
             yield {**pick(rows[0], "title", "header_line", "n_cols"), **counts, **ranges}
 
     def property_fields(self, names=LABELLED):
-        return [{"url": url, **{name: read_field(html, name)[0] for name in names}} for url, html in self.current.items()]
+        for url, html in self.current.items():
+            yield {"url": url, **{name: read_field(html, name)[0] for name in names}}
 
     def assessment_billing_owner_fields(self):
         return self.property_fields(HEADED)
@@ -295,10 +302,11 @@ class PlainJobs:
                 yield {"url": url, "owner_pos": at, **names, "owners_on_page": len(panel["rows"])}
 
     def assessment_stages(self):
+        headers = ("Homesite", "Dwelling", "Total")
         for url, panel in self.current_panels("Assessments"):
             totals = [amount_of(under(panel, "Total", row)) for row in panel["rows"]] + [None]
             for at, row in enumerate(panel["rows"]):
-                parts = {f"{part.lower()}_val": amount_of(under(panel, part, row)) for part in ("Homesite", "Dwelling", "Total")}
+                parts = {f"{part.lower()}_val": amount_of(under(panel, part, row)) for part in headers}
                 change = None if None in totals[at : at + 2] else totals[at] - totals[at + 1]
                 yield {"url": url, "stage_pos": at, "stage": row[0], **parts, "total_change": change}
 
@@ -317,12 +325,14 @@ class PlainJobs:
             for url, caption in seen.items():
                 if usual is not None and caption != usual:
                     found = tables[url].index(usual) if usual in tables[url] else None
-                    yield {"url": url, "row_no": row_no, "caption": caption, "usual_caption": usual, "found_at_row": found}
+                    captions = {"caption": caption, "usual_caption": usual}
+                    yield {"url": url, "row_no": row_no, **captions, "found_at_row": found}
 
     def judged(self, captures: list[dict]):
         for row in captures:
             *_, parcel, year = None, *row["url"].split("/")
-            yield {**row, "year_text": year, "parcel_number": parcel, "year": year_of(year), **outcome(year, row["html"])}
+            key = {"year_text": year, "parcel_number": parcel, "year": year_of(year)}
+            yield {**row, **key, **outcome(year, row["html"])}
 
     def accepted_by_url(self):
         return grouped((row for row in self.judged(self.captures) if not row["error"]), lambda row: row["url"]).values()
@@ -341,7 +351,8 @@ class PlainJobs:
         return [pick(rows[-1], "url", "capture_id", "fetched_at", *RECORD_COLUMNS) for rows in self.accepted_by_url()]
 
     def stream_hourly_outcomes(self):
-        hours = grouped(self.judged(self.captures), lambda row: row["fetched_at"].replace(minute=0, second=0, microsecond=0))
+        captures = self.judged(self.captures)
+        hours = grouped(captures, lambda row: row["fetched_at"].replace(minute=0, second=0, microsecond=0))
         for hour, rows in hours.items():
             counts = {"captures": len(rows), **tally(rows), "reject_rate": tally(rows)["rejected"] / len(rows)}
             yield {"hour_start": hour, **counts, "failed_fetches": sum(row["http_status"] != 200 for row in rows)}

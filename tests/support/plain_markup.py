@@ -6,8 +6,9 @@ from html.parser import HTMLParser
 
 from platbook.schema import MISSING_MARKERS
 
-WHITE_SPACE = "\t\n\v\f\r \x85\xa0     　" + "".join(map(chr, range(0x2000, 0x200B)))
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
 CELLS, SECTIONS = ("td", "th"), ("thead", "tbody", "tfoot")
+IMPLIED_ENDS = {"td": CELLS, "th": CELLS, "tr": (*CELLS, "tr"), **dict.fromkeys(SECTIONS, (*CELLS, "tr", *SECTIONS))}
 
 
 def clean(text: str | None) -> str | None:
@@ -54,10 +55,9 @@ class TreeBuilder(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag, attrs):
-        ends = CELLS if tag in CELLS else (*CELLS, "tr") if tag == "tr" else (*CELLS, "tr", *SECTIONS) * (tag in SECTIONS)
         node = self.open
         while node.parent and node.tag != "table":
-            if node.tag in ends:
+            if node.tag in IMPLIED_ENDS.get(tag, ()):
                 self.open = node.parent
             node = node.parent
         if tag in CELLS and self.open.tag in ("table", *SECTIONS):

@@ -14,10 +14,8 @@ TOWNSHIPS = [
     {"township_code": code, "township_name": name}
     for code, name in [("01", "ASHBY"), ("02", "EAST BIRCH"), ("06", "O'CEDAR"), ("07", "DUNE"), ("08", "DUNE")]
 ]
-PROPERTY_CLASSES = [
-    {"class_code": code, "class_name": use.title(), "land_use": use}
-    for code, use in [("0020", "farm"), ("0030", "vacant"), ("0040", "residential"), ("0045", "residential"), ("0090", "public")]
-]
+LAND_USES = {"0020": "farm", "0030": "vacant", "0040": "residential", "0045": "residential", "0090": "public"}
+PROPERTY_CLASSES = [{"class_code": code, "class_name": use.title(), "land_use": use} for code, use in LAND_USES.items()]
 BILLING_CAPTIONS = ("Base Tax", "Penalty", "Costs", "Fees", "Total Billed", "Paid", "Total Unpaid")
 USUAL_FIELDS = {
     "parcel_address": "12 MILL RD ASHBY, ZZ 00001",
@@ -90,14 +88,14 @@ def page(**changed: str) -> str:
     """A parcel page in the site's usual layout that shows these field values."""
     fields = {**USUAL_FIELDS, **changed}
     labelled = [
-        [("Parcel Number", "01-1"), ("Site Address", fields["parcel_address"]), ("Roll", "Real estate")],
+        [("Parcel Number", "01-1"), ("Site Address", "{parcel_address}"), ("Roll", "Real estate")],
         [("Tax Year", "2024"), ("Neighborhood", "0187"), ("Zone", "Z4")],
-        [("Sale Status", fields["sale_status"]), ("Ward", "7"), ("Appeal", "")],
-        [("Property Class", f"{fields['property_class']} - One-Family"), ("Levy Code", "0187"), ("Tax Status", fields["tax_status"])],
-        [("Net Taxable Value", fields["net_taxable"]), ("Tax Rate", fields["tax_rate"]), ("Total Tax", f"${fields['total_tax']}")],
-        [("Township", fields["township"]), ("Acres", fields["acreage"]), ("Map Sheet", "14.0")],
+        [("Sale Status", "{sale_status}"), ("Ward", "7"), ("Appeal", "")],
+        [("Property Class", "{property_class} - One-Family"), ("Levy Code", "0187"), ("Tax Status", "{tax_status}")],
+        [("Net Taxable Value", "{net_taxable}"), ("Tax Rate", "{tax_rate}"), ("Total Tax", "${total_tax}")],
+        [("Township", "{township}"), ("Acres", "{acreage}"), ("Map Sheet", "14.0")],
     ]
-    information = [[f"<div>{label}</div><div>{value}</div>" for label, value in row] for row in labelled]
+    information = [[f"<div>{label}</div><div>{text.format(**fields)}</div>" for label, text in row] for row in labelled]
     totals = {"Total Billed": fields["total_billed"], "Total Unpaid": fields["total_unpaid"]}
     billing = [[caption, "$1.00", f"${totals.get(caption, '3.00')}"] for caption in BILLING_CAPTIONS]
     final = ["Equalized", fields["homesite_val"], fields["dwelling_val"], "0", fields["dept_rev_val"]]

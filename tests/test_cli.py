@@ -19,7 +19,8 @@ def test_every_job_is_a_command_with_its_own_help(capsys):
 
 
 def test_options_reach_the_job(spark, awkward_dir, tmp_path, caplog):
-    main(["township_worklist", awkward_dir, "--townships", "07", "--site", "http://county.test", "--save", f"{tmp_path}/keys"])
+    options = ["--townships", "07", "--site", "http://county.test", "--save", f"{tmp_path}/keys"]
+    main(["township_worklist", awkward_dir, *options])
     keys = spark.read.parquet(f"{tmp_path}/keys").collect()
     assert len(keys) == sum(row["township_code"] == "07" for row in read_rows(awkward_dir, "parcel_listing"))
     assert all(row.url.startswith("http://county.test/parcel/view/") for row in keys)
@@ -33,7 +34,10 @@ def test_a_search_without_years_finds_invalid_years_too(spark, awkward_dir, caps
 
 @pytest.mark.parametrize(
     ("job", "titles"),
-    [("profile_listing", ["first rows", "normalized account numbers"]), ("profile_records", ["Inferred types", "at random"])],
+    [
+        ("profile_listing", ["first rows", "normalized account numbers"]),
+        ("profile_records", ["Inferred types", "at random"]),
+    ],
 )
 def test_profiles_log_their_previews(spark, awkward_dir, caplog, job, titles):
     main([job, awkward_dir, "--show", "0"])

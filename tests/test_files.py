@@ -16,7 +16,7 @@ def save(path, text, modified=1000):
 
 
 def test_saved_pages_are_read_whole_and_keyed_by_their_path(spark, tmp_path):
-    saved = {("007X", "2023"): "﻿ <p>É\r\n\r</p>\n", ("007X", "02024"): "x", ("1", "2023"): "y" * 100_000}
+    saved = {("007X", "2023"): "\ufeff <p>É\r\n\r</p>\n", ("007X", "02024"): "x", ("1", "2023"): "y" * 100_000}
     for (parcel, year), html in saved.items():
         save(tmp_path / parcel / f"{year}.html", html)
     save(tmp_path / "1/notes.txt", "not a page")
@@ -30,12 +30,14 @@ def test_saved_pages_are_read_whole_and_keyed_by_their_path(spark, tmp_path):
 def test_downloads_read_the_same_from_files_as_from_the_table(spark, awkward_dir, tmp_path):
     for export in read_rows(awkward_dir, "listing_exports"):
         save(tmp_path / f"{export['export_id']}.csv", export["csv_text"] or "")
-    expected = [{"file": f"{row.pop('export_id')}.csv", **row} for row in expected_rows("read_listing_exports", awkward_dir)]
+    rows = expected_rows("read_listing_exports", awkward_dir)
+    expected = [{"file": f"{row.pop('export_id')}.csv", **row} for row in rows]
     assert_same_rows(files.read_listing_files(spark, tmp_path), expected)
 
 
 def test_extraction_from_a_download_and_two_crawls(spark, tmp_path):
-    save(tmp_path / "listing/search.csv", 'Tax Yr.,Account,Note\r\n\r\n2024,01-1,"a,\nb"\r\n2023,01-1,\r\nsoon,01-2,\r\n')
+    download = 'Tax Yr.,Account,Note\r\n\r\n2024,01-1,"a,\nb"\r\n2023,01-1,\r\nsoon,01-2,\r\n'
+    save(tmp_path / "listing/search.csv", download)
     save(tmp_path / "pages/march/011/2024.html", page(owner="EARLIER OWNER"), modified=1000)
     save(tmp_path / "pages/april/011/2024.html", page(), modified=2000)
 

@@ -73,7 +73,8 @@ def test_titles_are_decoded_but_not_trimmed():
 
 
 def test_any_element_can_be_a_panel():
-    html = panel("T", ONE_CELL).replace('<div class="panel panel-info">', "<SECTION role=region CLASS='panel panel-info'>")
+    section = "<SECTION role=region CLASS='panel panel-info'>"
+    html = panel("T", ONE_CELL).replace('<div class="panel panel-info">', section)
     assert titles_in(html) == ["T"]
 
 

@@ -48,7 +48,8 @@ def test_every_row_gets_a_valid_score(spark, data_dir, job):
 
 def test_delinquency_is_predicted_well_and_from_earlier_years_only(spark, sample_dir, tmp_path):
     def scores(data_dir):
-        return predictions.predict_delinquency(spark, data_dir).where("year <= 2021").sort("parcel_number", "year").toPandas()
+        result = predictions.predict_delinquency(spark, data_dir)
+        return result.where("year <= 2021").sort("parcel_number", "year").toPandas()
 
     scored = scores(sample_dir)
     labels, positives = scored.delinquent, scored.delinquent.sum()
@@ -56,7 +57,8 @@ def test_delinquency_is_predicted_well_and_from_earlier_years_only(spark, sample
     assert area >= 0.72
     assert ((scored.probability - labels) ** 2).mean() < labels.var(ddof=0)
 
-    changed = scores(altered_copy(sample_dir, tmp_path, lambda row: row["year"] >= 2021, sale_status="Forfeited", dwelling_val="0"))
+    ruin = {"sale_status": "Forfeited", "dwelling_val": "0"}
+    changed = scores(altered_copy(sample_dir, tmp_path, lambda row: row["year"] >= 2021, **ruin))
     assert changed.probability.tolist() == scored.probability.tolist()
 
 
@@ -82,8 +84,10 @@ def test_land_use_is_classified_well_and_without_the_parcels_own_class(spark, sa
     parcel, unique = scored[0].parcel_number, {"acreage": "90000", "homesite_val": "0", "dwelling_val": "3"}
     answers = set()
     for code in ("0080", "0090"):
-        changed = altered_copy(sample_dir, tmp_path / code, lambda row: row["parcel_number"] == parcel, property_class=code, **unique)
-        answers |= {row.predicted_use for row in predictions.classify_land_use(spark, changed).collect() if row[0] == parcel}
+        values = {**unique, "property_class": code}
+        changed = altered_copy(sample_dir, tmp_path / code, lambda row: row["parcel_number"] == parcel, **values)
+        result = predictions.classify_land_use(spark, changed)
+        answers.add(result.where(result.parcel_number == parcel).first().predicted_use)
     assert len(answers) == 1
 
 

@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from platbook.operators import components, ordering, quantiles, sampling, similarity, sizing
 from platbook.session import default_settings
-from tests.support.compare import rows_of
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.plain_jobs import grouped
 
+# A third of the rows have the key 0, a third have a key of their own, and a third have none.
+SKEWED_KEY = "case when id % 3 = 0 then 0 when id % 3 = 1 then id end as key"
+
 
 @pytest.fixture(params=["small", "large"])
 def either_plan(request):
@@ -36,20 +39,21 @@ def largest_share_of_a_task(frame) -> float:
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, either_plan, how):
-    rows = spark.range(300).selectExpr("id", "case when id % 3 = 0 then 0 when id % 3 = 1 then id end as key")
+    rows = spark.range(300).selectExpr("id", SKEWED_KEY)
     table = spark.range(0, 300, 2).selectExpr("id as key", "id * 10 as value")
-    assert Counter(sizing.lookup(rows, table, ["key"], how).collect()) == Counter(rows.join(table, "key", how).collect())
+    assert_same_rows(sizing.lookup(rows, table, ["key"], how), rows_of(rows.join(table, "key", how)))
 
 
 def test_lookup_in_a_large_table_keeps_hot_and_null_keys_spread(spark, as_if_large, many_tasks):
-    rows = spark.range(3000, numPartitions=64).selectExpr("case when id % 3 = 0 then 0 when id % 3 = 1 then id end as key")
+    rows = spark.range(3000, numPartitions=64).selectExpr(SKEWED_KEY)
     table = spark.range(3000).selectExpr("id as key", "id as value")
     assert largest_share_of_a_task(rows.join(table, "key", "left")) > 1 / 3
     assert largest_share_of_a_task(sizing.lookup(rows, table, ["key"])) < 1 / 8
 
 
 def test_measure_counts_long_and_nested_values(spark):
-    measured = sizing.measure(spark.range(10).selectExpr("repeat('x', 1000) as text", "array(repeat('y', 1000)) as nested"))
+    frame = spark.range(10).selectExpr("repeat('x', 1000) as text", "array(repeat('y', 1000)) as nested")
+    measured = sizing.measure(frame)
     assert measured.rows == measured.frame.count() == 10
     assert 20_000 < measured.bytes < 22_000
 
@@ -62,7 +66,8 @@ def test_positions_have_no_gaps(spark, either_plan):
 
 @pytest.mark.parametrize(("rows", "expected"), [(13, [1, 2, 3, 4, 4, 5, 6, 7, 7, 8, 9, 10, 10]), (3, [4, 7, 10])])
 def test_batches_end_at_whole_tenths(spark, rows, expected):
-    assert [row.batch_no for row in ordering.assign_batches(spark.range(rows), ["id"], 10).sort("id").collect()] == expected
+    batched = ordering.assign_batches(spark.range(rows), ["id"], 10)
+    assert [row.batch_no for row in batched.sort("id").collect()] == expected
 
 
 def test_previous_rows_are_found_across_the_ranges_of_a_hot_group(spark, as_if_large):
@@ -78,9 +83,10 @@ def test_previous_rows_are_found_across_the_ranges_of_a_hot_group(spark, as_if_l
 
 def test_samples_do_not_depend_on_how_rows_are_stored(spark):
     frames = [spark.range(2001).repartition(parts) for parts in (1, 5)]
-    draws = [{row.id for row in sampling.random_sample(frame, ["id"], 7, seed).collect()} for seed in (1, 2) for frame in frames]
+    draws = [set(sampling.random_sample(frame, ["id"], 7, seed).collect()) for seed in (1, 2) for frame in frames]
     assert draws[0] == draws[1] != draws[2] == draws[3] and len(draws[0]) == 7
-    assert sorted(sampling.stride_sample(frames[1], ["id"], 1000, "at").collect()) == [(0, 0), (1000, 1000), (2000, 2000)]
+    strides = sampling.stride_sample(frames[1], ["id"], 1000, "at")
+    assert sorted(strides.collect()) == [(0, 0), (1000, 1000), (2000, 2000)]
 
 
 def test_numeric_summary_equals_numpy(spark, either_plan):
@@ -106,7 +112,8 @@ def test_quartiles_of_decimals_are_exact(spark):
 
 def test_components_of_a_long_chain_a_big_star_and_a_pair(spark, monkeypatch):
     chain = random.Random(3).sample(range(600), 600)
-    edges = [*pairwise(chain), *((spoke, 1500) for spoke in range(1000, 2000)), (5001, 5000), (5000, 5001), (7000, 7000)]
+    edges = [*pairwise(chain), *((spoke, 1500) for spoke in range(1000, 2000))]
+    edges += [(5001, 5000), (5000, 5001), (7000, 7000)]
     # Tasks that see only a few edges at a time have to go through many passes.
     monkeypatch.setattr(components, "BATCHES_AT_A_TIME", 2)
     with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
@@ -129,7 +136,8 @@ def test_similar_pairs_equal_all_pairs(spark, monkeypatch, crowd, max_distance):
     monkeypatch.setattr(similarity, "CROWDED_SEGMENT", crowd)
     chance = random.Random(4)
     rows = sorted({(chance.randrange(2), "".join(chance.choices("AB𝒵", k=chance.randrange(11)))) for _ in range(300)})
-    found = similarity.similar_pairs(spark.createDataFrame(rows, "place int, name string"), "place", "name", max_distance)
+    names = spark.createDataFrame(rows, "place int, name string")
+    found = similarity.similar_pairs(names, "place", "name", max_distance)
     pairs = [(place, a, b, edit_distance(a, b)) for (place, a), (other, b) in combinations(rows, 2) if place == other]
     assert sorted(found.collect()) == [pair for pair in pairs if pair[3] <= max_distance]
 

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from platbook.catalog import JOBS
 from platbook.sources.outputs import Output
 from platbook.statements import statement
-from platbook.streaming import runner
+from platbook.streaming import sinks
 from platbook.streaming.captures import stream_parcel_outcomes
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.plain_jobs import expected_rows
@@ -36,7 +36,7 @@ def arriving(source_dir, folder, table, deliveries):
 def test_a_stream_that_dies_after_storing_a_batch_counts_nothing_twice(spark, awkward_dir, tmp_path, monkeypatch, job):
     data_dir, (second, third, fourth) = arriving(awkward_dir, tmp_path, FOLLOWED[job], 4)
     options = {"output_dir": tmp_path / "out", "bytes_per_batch": 1}
-    upsert, stored = runner.KeyedTable.upsert, []
+    upsert, stored = sinks.KeyedTable.upsert, []
 
     def upsert_and_die_once(table, batch, batch_id):
         upsert(table, batch, batch_id)
@@ -44,8 +44,8 @@ def test_a_stream_that_dies_after_storing_a_batch_counts_nothing_twice(spark, aw
         if stored == [0, 1]:
             raise InterruptedError
 
-    monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 2)
-    monkeypatch.setattr(runner.KeyedTable, "upsert", upsert_and_die_once)
+    monkeypatch.setattr(sinks, "BATCHES_PER_COMPACTION", 2)
+    monkeypatch.setattr(sinks.KeyedTable, "upsert", upsert_and_die_once)
     add_file(tmp_path, FOLLOWED[job], second)
     with pytest.raises(StreamingQueryException):
         JOBS[job](spark, data_dir, **options)
