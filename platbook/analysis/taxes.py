@@ -60,3 +60,30 @@ def delinquency_cohorts(records: DataFrame, classes: DataFrame) -> DataFrame:
     # Every parcel of a cohort is observed in the cohort's own year.
     cohort_size = F.max("observed").over(Window.partitionBy("cohort_year")).alias("cohort_size")
     return states.select("cohort_year", "years_after", cohort_size, *states.columns[2:])
+
+
+def sale_outcomes(records: DataFrame) -> DataFrame:
+    """Each sale of a parcel's unpaid tax, and how it ended: ``redeemed``, ``forfeited``, or ``open`` so far.
+
+    A sale lasts from a record marked sold to the next that is marked redeemed or forfeited. ``owner_changed``
+    compares the owners in those two records, and is null if the sale is open or either owner is unknown.
+    """
+    events = records.where(F.col("sale_status").isin("SOLD", "REDEEMED", "FORFEITED"))
+    sold = F.col("sale_status") == "SOLD"
+    ended_before = F.count_if(~sold).over(parcel_years().rowsBetween(Window.unboundedPreceding, -1))
+    sales = (
+        events.withColumn("sale", ended_before)
+        .groupBy("parcel_number", "sale")
+        .agg(
+            F.min(F.when(sold, F.struct("year", "owner", "total_unpaid"))).alias("start"),
+            F.max(F.when(~sold, F.struct("year", "owner", "sale_status"))).alias("end"),
+        )
+    )
+    return sales.where("start is not null").selectExpr(
+        "parcel_number",
+        "start.year as sold_year",
+        "start.total_unpaid as unpaid_when_sold",
+        "coalesce(lower(end.sale_status), 'open') as outcome",
+        "end.year - start.year as years_to_outcome",
+        "end.owner != start.owner as owner_changed",
+    )

@@ -17,7 +17,8 @@ from platbook.sources.workspace import checkpoint
 
 def field_changes(pages: DataFrame) -> DataFrame:
     """A row for each field that differs between an accepted capture and the accepted capture of its url before it."""
-    accepted = capture_outcomes(pages.select("url", *CAPTURE_ORDER, "html")).where("error is null")
+    outcomes = capture_outcomes(pages.select("url", *CAPTURE_ORDER, "html"), thin_by="capture_id")
+    accepted = outcomes.where("error is null")
     versions = accepted.select("url", *CAPTURE_ORDER, F.array(*PAGE_FIELDS).alias("values")).distinct()
     # A page that is polled can have a large share of all captures, too many for a plain window over its url.
     changed = with_previous(versions, ["url"], CAPTURE_ORDER, "previous").where("previous.values != values")

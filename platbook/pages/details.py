@@ -5,15 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platbook.functions.cells import header_position, last_panel, row_count
-from platbook.functions.numbers import parse_amount
+from platbook.functions.cells import cell_by_header, header_position, last_panel, row_count
+from platbook.functions.keys import parse_year, url_year
+from platbook.functions.numbers import parse_amount, total
 from platbook.pages.captures import CAPTURE_ORDER, latest_per_url
 from platbook.pages.fields import ASSESSMENTS, BILLING, OWNERS, read_fields
 from platbook.pages.panels import with_panels
+from platbook.schema import AMOUNT_TYPES
+
+LEVIES = "Levies & Rates"
 
 
 def _parsed(pages: DataFrame, titles: Sequence[str]) -> DataFrame:
-    return with_panels(pages.select("url", *CAPTURE_ORDER, "html"), titles, thin_out=True)
+    return with_panels(pages.select("url", *CAPTURE_ORDER, "html"), titles, thin_by="url")
 
 
 def current_fields(pages: DataFrame, titles: Sequence[str]) -> DataFrame:
@@ -69,3 +73,24 @@ def billing_ledger(pages: DataFrame) -> DataFrame:
     )
     instalment, amount = F.get("header", "col_no").alias("instalment"), parse_amount("cell").alias("amount")
     return cells.select("url", "row_no", "col_no", "caption", instalment, amount)
+
+
+def levy_summary(pages: DataFrame) -> DataFrame:
+    """For each tax year and taxing body: how many levies the pages show, their sum, and the range of their rates."""
+    panel, row = F.col("panel"), F.col("row_no")
+    levies = (
+        current_panel(pages, LEVIES)
+        .select("url", "panel", F.posexplode("panel.rows").alias("row_no", "cells"))
+        .select(
+            parse_year(url_year("url")).alias("year"),
+            cell_by_header(panel, "Body", row).alias("body"),
+            parse_amount(cell_by_header(panel, "Rate", row), AMOUNT_TYPES["tax_rate"]).alias("rate"),
+            parse_amount(cell_by_header(panel, "Amount", row)).alias("amount"),
+        )
+    )
+    return levies.groupBy("year", "body").agg(
+        F.count("*").alias("levies"),
+        total("amount").alias("amount"),
+        F.min("rate").alias("lowest_rate"),
+        F.max("rate").alias("highest_rate"),
+    )

@@ -26,7 +26,7 @@ def worklist_outcomes(worklist: DataFrame, pages: DataFrame) -> DataFrame:
     Pages are read before the latest of each url is chosen, so that their fields are shuffled and not their HTML.
     """
     wanted = narrow_to(pages, worklist).select("url", *CAPTURE_ORDER, "html")
-    current = latest_per_url(read_record(with_panels(wanted, RECORD_PANELS, thin_out=True)))
+    current = latest_per_url(read_record(with_panels(wanted, RECORD_PANELS, thin_by="url")))
     return _matched(worklist, current)
 
 
@@ -35,9 +35,9 @@ def current_page_outcomes(worklist: DataFrame, current_pages: DataFrame) -> Data
     return _matched(worklist, read_record(with_panels(current_pages.select("url", "html"), RECORD_PANELS)))
 
 
-def capture_outcomes(pages: DataFrame) -> DataFrame:
+def capture_outcomes(pages: DataFrame, *, thin_by: str | None = None) -> DataFrame:
     """The outcome of every capture, under the key that its url ends in. Needs no shuffle, and works on streams."""
-    records = read_record(with_panels(pages, RECORD_PANELS))
+    records = read_record(with_panels(pages, RECORD_PANELS, thin_by=thin_by))
     return _judged(records.withColumns({"parcel": url_parcel("url"), "year": url_year("url")}))
 
 

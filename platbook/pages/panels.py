@@ -23,28 +23,29 @@ _TEXTS = ArrayType(StringType())
 _PANEL = StructType().add("title", StringType()).add("header", _TEXTS).add("rows", ArrayType(_TEXTS))
 
 
-def with_panels(pages: DataFrame, titles: Collection[str] | None = None, *, thin_out: bool = False) -> DataFrame:
+def with_panels(pages: DataFrame, titles: Collection[str] | None = None, *, thin_by: str | None = None) -> DataFrame:
     """Replace ``html`` by ``panels``, the page's usable panels in order; null for null HTML. Works on streams too.
 
     A panel is an element of the class ``panel panel-info``. Its title is the first ``h3`` in its first ``div``, and
     its table the first one inside the element that follows the parent of that ``h3``. With ``titles``, only panels
     so titled are read.
 
-    With ``thin_out``, a capture is dropped unread if a later one of the same url is in the same Arrow batch. Ask
-    for it before taking the latest capture of each url: a page that is polled all day is then read once per batch.
+    With ``thin_by``, of the captures in one Arrow batch that are equal in that column only the latest is read and
+    kept. Ask for it if one capture per url or per id is all that is wanted in the end: a page that is polled or
+    redelivered all day is then read once per batch.
     """
     kept = [field for field in pages.schema if field.name != "html"]
     names = [field.name for field in kept]
 
     def newest_in(batch: pa.RecordBatch) -> pa.RecordBatch:
-        numbered = pa.table(batch.select(["url", "fetched_at", "capture_id"])).append_column("at", [range(len(batch))])
+        numbered = pa.table(batch.select(names)).append_column("at", [range(len(batch))])
         in_order = numbered.sort_by([("fetched_at", "ascending"), ("capture_id", "ascending")])
-        newest = in_order.group_by("url", use_threads=False).aggregate([("at", "last")])
+        newest = in_order.group_by(thin_by, use_threads=False).aggregate([("at", "last")])
         return batch.take(newest["at_last"].combine_chunks())
 
     def add_panels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         layouts_of = lru_cache(LAYOUTS_REMEMBERED)(layout.panel_layouts)
-        for batch in map(newest_in, batches) if thin_out else batches:
+        for batch in map(newest_in, batches) if thin_by else batches:
             for start in range(0, len(batch), PAGES_AT_A_TIME):
                 some = batch.slice(start, PAGES_AT_A_TIME)
                 panels = markup.read_panels(some["html"], layouts_of, titles)
@@ -53,7 +54,7 @@ def with_panels(pages: DataFrame, titles: Collection[str] | None = None, *, thin
     return pages.mapInArrow(add_panels, StructType([*kept, StructField("panels", ArrayType(_PANEL))]))
 
 
-def _panel_shapes(pages: DataFrame, *carried: str) -> DataFrame:
+def _panel_shapes(pages: DataFrame) -> DataFrame:
     """A row for each usable panel of each distinct capture: its shape, and the ``titles`` of the whole page."""
     shapes = F.transform(
         "panels",
@@ -64,9 +65,10 @@ def _panel_shapes(pages: DataFrame, *carried: str) -> DataFrame:
             column_count(panel).alias("n_cols"),
         ),
     )
-    capture = ("capture_id", *carried)
+    capture = ("capture_id", "url", "fetched_at")
     # Redelivered captures are dropped after reading, when a page has shrunk to a few names and numbers.
-    captures = with_panels(pages.select(*capture, "html")).select(*capture, shapes.alias("shapes")).distinct()
+    parsed = with_panels(pages.select(*capture, "html"), thin_by="capture_id")
+    captures = parsed.select(*capture, shapes.alias("shapes")).distinct()
     panels = captures.selectExpr(*capture, "shapes.title as titles", "posexplode_outer(shapes) as (panel_pos, shape)")
     return panels.where("panel_pos is not null").select(*capture, "titles", "panel_pos", "shape.*")
 
@@ -95,7 +97,7 @@ def list_cells(pages: DataFrame) -> DataFrame:
 def layout_census(pages: DataFrame) -> DataFrame:
     """Each table layout (title, headers and width), with how widely and over what time it was seen."""
     return (
-        _panel_shapes(pages, "url", "fetched_at")
+        _panel_shapes(pages)
         .fillna("", "header_line")
         .groupBy("title", "header_line", "n_cols")
         .agg(

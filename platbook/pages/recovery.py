@@ -14,6 +14,7 @@ from platbook.operators.sizing import lookup
 from platbook.pages.captures import CAPTURE_ORDER, latest_per_url
 from platbook.pages.fields import FIELDS, first_error, with_fields
 from platbook.pages.habits import learn, name_of, place_of, reading, shape_of
+from platbook.pages.layout import PANEL_CLASS
 from platbook.pages.panels import with_panels
 from platbook.schema import PAGE_FIELDS
 from platbook.sources.workspace import checkpoint
@@ -28,7 +29,8 @@ def recover(pages: DataFrame) -> DataFrame:
     of those put right in ``recovered_fields`` and of those not found in ``missing_fields``. ``status`` is
     ``recovered`` if none is missing, ``unrecovered`` if none was put right, and ``partial`` otherwise.
     """
-    parsed = latest_per_url(with_panels(pages.select("url", *CAPTURE_ORDER, "html"), thin_out=True))
+    captures = pages.select("url", *CAPTURE_ORDER, _with_restyled_panels("html").alias("html"))
+    parsed = latest_per_url(with_panels(captures, thin_by="url"))
     read = with_fields(parsed).select("url", "capture_id", "panels", first_error().alias("error"), _readings())
     current = checkpoint(read)
 
@@ -38,6 +40,15 @@ def recover(pages: DataFrame) -> DataFrame:
     return _repaired(current, _best_values(drifted))
 
 
+def _with_restyled_panels(html: Column | str) -> Column:
+    """Make panels of the elements that would be panels but for an added class.
+
+    Their titles get a leading space, so that they stay unseen by the standard rule and count as drifted.
+    """
+    up_to_title = r"""["'][^>]*+>\s*+(?i:<div[^>]*+>\s*+<h3[^>]*+>)"""
+    return F.regexp_replace(html, rf"{PANEL_CLASS} [\w -]++({up_to_title})", f"{PANEL_CLASS}$1 ")
+
+
 @cache
 def _readings() -> Column:
     return F.array(*map(reading, FIELDS)).alias("readings")

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from platbook.operators.ordering import assign_batches
@@ -35,9 +35,11 @@ class RunOutputs:
 
     def append(self, outcomes: DataFrame, part: int | None = None) -> DataFrame:
         """Append each outcome to one of the two, and return the outcomes, which are computed only once."""
-        outcomes, part = checkpoint(outcomes), part or self.next_part()
+        part, counts = part or self.next_part(), Observation()
+        outcomes = checkpoint(outcomes.observe(counts, F.count("*").alias("keys"), F.count("error").alias("rejects")))
         self.records.write(records_of(outcomes), part)
         self.rejects.write(rejects_of(outcomes), part)
+        log.info("Saved the outcomes of %(keys)d keys, %(rejects)d of them rejects.", counts.get)
         return outcomes
 
     def profile(self, parts: Sequence[int]) -> DataFrame:

@@ -63,6 +63,11 @@ def billing_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return details.billing_ledger(Tables(spark, data_dir).pages())
 
 
+def levy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where the tax goes: what each taxing body levies in each tax year, over all current pages."""
+    return details.levy_summary(Tables(spark, data_dir).pages())
+
+
 def billing_position_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find current pages whose billing rows have moved, so that the record would take a wrong amount unnoticed."""
     return audits.shifted_billing_rows(Tables(spark, data_dir).pages())

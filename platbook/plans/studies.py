@@ -47,6 +47,11 @@ def delinquency_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return taxes.delinquency_cohorts(current(tables.records()), tables.property_classes())
 
 
+def tax_sale_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each tax sale to redemption or forfeiture, with the years that took and whether the owner changed."""
+    return taxes.sale_outcomes(current(Tables(spark, data_dir).records()))
+
+
 def assessment_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build an index of assessed values for each township from the yearly change of parcels that kept their class."""
     return assessments.growth(current(Tables(spark, data_dir).records()))

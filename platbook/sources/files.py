@@ -1,6 +1,7 @@
 """Read-only questions to the file system that a path belongs to: local, HDFS or an object store."""
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -15,10 +16,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files under a folder."""
+def file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
+    """The size of a file, or of each file under a folder. A folder is listed only as far as the caller reads."""
     file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    files = file_system.listFiles(location, True)
+    while files.hasNext():
+        yield files.next().getLen()
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:

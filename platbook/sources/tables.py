@@ -2,16 +2,19 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platbook.functions.text import squeeze
-from platbook.operators.sizing import spread
 from platbook.schema import TABLE_SCHEMAS
-from platbook.sources.files import literally, stored_bytes
+from platbook.sources.files import file_sizes, literally
 
 # A code list is broadcast if its files are no larger than this, and otherwise joined like any other table.
 CODE_LIST_BYTES = 1 << 20
+# Spark scans a table of up to this size in very few tasks, although its text is compressed tenfold and is costly to
+# work on. Such a table is dealt out to a task for every so many bytes. A larger one is left as it is scanned.
+SMALL_TABLE_BYTES = 16 << 20
+BYTES_PER_TASK = 256 << 10
 
 
 @dataclass(frozen=True)
@@ -23,19 +26,19 @@ class Tables:
 
     def listing(self) -> DataFrame:
         """The loaded search export: a row per parcel and tax year, ordered by ``line_no``."""
-        return self.read("parcel_listing")
+        return self._spread("parcel_listing", "line_no")
 
     def exports(self) -> DataFrame:
         """Later downloads of the listing: a row per CSV file."""
-        return self.read("listing_exports")
+        return self._spread("listing_exports", "export_id")
 
     def captures(self) -> DataFrame:
         """The page store: a row per fetch of a page. A capture can be delivered more than once."""
         return self.read("parcel_pages")
 
     def pages(self) -> DataFrame:
-        """The page store for jobs that read the markup, which is work enough to want every core."""
-        return spread(self.captures(), "capture_id")
+        """The page store for jobs that read the markup, which is work enough to spread even a small one."""
+        return self._spread("parcel_pages", "capture_id")
 
     def archive(self) -> DataFrame:
         """The raw records that earlier runs appended, in the order of ``record_no``."""
@@ -43,7 +46,7 @@ class Tables:
 
     def records(self) -> DataFrame:
         """The archive for jobs that type its values. A small one is spread by parcel, which spares later shuffles."""
-        return spread(self.archive(), squeeze("parcel_number"))
+        return self._spread("record_archive", squeeze("parcel_number"))
 
     def rejects(self) -> DataFrame:
         """The keys that earlier runs could not read, with the failure text."""
@@ -61,19 +64,30 @@ class Tables:
         """A table by name."""
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(literally(self._path(name)))
 
-    def stream(self, name: str, bytes_per_batch: int) -> DataFrame:
-        """A table as a stream of the files that it has and that are added to it."""
-        # The file source refuses a plain path that is not a folder, but takes a pattern that matches either.
+    def stream(self, name: str, bytes_per_batch: int, *, endless: bool) -> DataFrame:
+        """A table as a stream of its files. For an ``endless`` stream, the table's present size says nothing."""
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
-        return reader.parquet(f"{literally(self.data_dir)}/{name}.parque[t]")
-
-    def page_stream(self, bytes_per_batch: int) -> DataFrame:
-        """``pages`` as a stream."""
-        return spread(self.stream("parcel_pages", bytes_per_batch), "capture_id", sized_like=self.captures())
+        # The file source refuses a plain path that is not a folder, but takes a pattern that matches either.
+        rows = reader.parquet(f"{literally(self.data_dir)}/{name}.parque[t]")
+        return rows if endless else self._spread(name, rows.columns[0], rows)
 
     def _path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
 
+    def _size_within(self, name: str, limit: int) -> int | None:
+        """The bytes that a table is stored in, or ``None`` if they are more than the limit."""
+        size = 0
+        for file_size in file_sizes(self.spark, self._path(name)):
+            if (size := size + file_size) > limit:
+                return None
+        return size
+
+    def _spread(self, name: str, key: Column | str, rows: DataFrame | None = None) -> DataFrame:
+        rows = self.read(name) if rows is None else rows
+        size = self._size_within(name, SMALL_TABLE_BYTES) or 0
+        tasks = min(size // BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
+        return rows.repartition(tasks, key) if tasks > 1 else rows
+
     def _code_list(self, name: str) -> DataFrame:
         codes = self.read(name)
-        return F.broadcast(codes) if stored_bytes(self.spark, self._path(name)) <= CODE_LIST_BYTES else codes
+        return codes if self._size_within(name, CODE_LIST_BYTES) is None else F.broadcast(codes)

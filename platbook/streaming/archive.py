@@ -8,7 +8,7 @@ from platbook.records.cleaning import typed
 from platbook.schema import AMOUNT_COLUMNS
 from platbook.sources.tables import Tables
 from platbook.sources.workspace import output_folder
-from platbook.streaming.runner import BYTES_PER_BATCH, run_stream
+from platbook.streaming.runner import BYTES_PER_BATCH, Follower
 from platbook.streaming.sinks import KeyedTable
 
 
@@ -22,7 +22,8 @@ def stream_running_profile(
 ) -> DataFrame:
     """Keep the table ``running_profile`` of every amount's statistics per tax year, reading each record only once."""
     folder = output_folder(spark, output_dir)
-    records = typed(Tables(spark, data_dir).stream("record_archive", bytes_per_batch))
+    follower = Follower(Tables(spark, data_dir), bytes_per_batch, poll_seconds)
+    records = typed(follower.arrivals("record_archive"))
     statistics = (
         column_values(records, AMOUNT_COLUMNS, "double", ["year"])
         .groupBy("year", COLUMN)
@@ -36,5 +37,5 @@ def stream_running_profile(
         )
     )
     table = KeyedTable(spark, folder, "running_profile", statistics.schema)
-    run_stream(spark, statistics.writeStream.outputMode("update").foreachBatch(table.upsert), table.path, poll_seconds)
+    follower.run(statistics.writeStream.outputMode("update").foreachBatch(table.upsert), table.path)
     return table.read()

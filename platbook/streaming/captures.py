@@ -14,7 +14,7 @@ from platbook.sources.files import literally
 from platbook.sources.outputs import Output
 from platbook.sources.tables import Tables
 from platbook.sources.workspace import checkpoint, output_folder
-from platbook.streaming.runner import BYTES_PER_BATCH, run_stream
+from platbook.streaming.runner import BYTES_PER_BATCH, Follower
 from platbook.streaming.sinks import KeyedTable, store_batch
 
 
@@ -32,14 +32,15 @@ def stream_parcel_outcomes(
     and its rejects can be read separately, yet both are committed together, exactly once.
     """
     table = f"{output_folder(spark, output_dir)}/outcomes"
-    pages = Tables(spark, data_dir).page_stream(bytes_per_batch).select("capture_id", "url", "html")
+    follower = Follower(Tables(spark, data_dir), bytes_per_batch, poll_seconds)
+    pages = follower.arrivals("parcel_pages").select("capture_id", "url", "html")
     outcomes = (
         capture_outcomes(pages)
         .select("capture_id", F.col("year").alias("year_text"), "error", *record_columns())
         .withColumn("outcome", F.expr("if(error is null, 'record', 'reject')"))
     )
     writer = outcomes.writeStream.format("parquet").partitionBy("outcome").option("path", table)
-    run_stream(spark, writer, table, poll_seconds)
+    follower.run(writer, table)
     return spark.read.schema(outcomes.schema).parquet(literally(table)).drop("outcome")
 
 
@@ -56,8 +57,9 @@ def stream_latest_records(
     A rejected capture never displaces a record. It is set aside in ``rejected_captures`` with its error.
     """
     folder = output_folder(spark, output_dir)
+    follower = Follower(Tables(spark, data_dir), bytes_per_batch, poll_seconds)
     capture = ("url", "capture_id", "fetched_at")
-    outcomes = capture_outcomes(Tables(spark, data_dir).page_stream(bytes_per_batch).select(*capture, "html"))
+    outcomes = capture_outcomes(follower.arrivals("parcel_pages").select(*capture, "html"))
     records = KeyedTable(spark, folder, "latest_records", records_of(outcomes, *capture).schema)
     rejected = Output(spark, f"{folder}/rejected_captures")
 
@@ -69,7 +71,7 @@ def stream_latest_records(
         finally:
             batch.unpersist()
 
-    run_stream(spark, outcomes.writeStream.foreachBatch(store), records.path, poll_seconds)
+    follower.run(outcomes.writeStream.foreachBatch(store), records.path)
     return records.read()
 
 
@@ -86,7 +88,9 @@ def stream_hourly_outcomes(
     A capture counts once, in the hour of its fetch, however often and however late it is delivered.
     """
     folder = output_folder(spark, output_dir)
-    outcomes = capture_outcomes(Tables(spark, data_dir).page_stream(bytes_per_batch))
+    follower = Follower(Tables(spark, data_dir), bytes_per_batch, poll_seconds)
+    # Streaming deduplication shuffles every row, so a much-repeated capture is thinned out before it.
+    outcomes = capture_outcomes(follower.arrivals("parcel_pages"), thin_by="capture_id")
     verdicts = outcomes.selectExpr(*CAPTURE_ORDER, "error is null as accepted", "http_status <=> 200 as answered")
     counts = (
         verdicts.dropDuplicates(["capture_id"])
@@ -100,7 +104,7 @@ def stream_hourly_outcomes(
         )
     )
     table = KeyedTable(spark, folder, "hourly_outcomes", counts.schema)
-    run_stream(spark, counts.writeStream.outputMode("update").foreachBatch(table.upsert), table.path, poll_seconds)
+    follower.run(counts.writeStream.outputMode("update").foreachBatch(table.upsert), table.path)
     return table.read()
 
 
@@ -118,13 +122,14 @@ def stream_worklist_progress(
 
     A row stands by the latest capture of its url, so a newer capture can move it either way.
     """
-    folder, tables = output_folder(spark, output_dir), Tables(spark, data_dir)
-    worklist = worklist_for(tables.listing(), townships, site)
+    folder = output_folder(spark, output_dir)
+    follower = Follower(Tables(spark, data_dir), bytes_per_batch, poll_seconds)
+    worklist = worklist_for(follower.tables.listing(), townships, site)
     valid_year = parse_year("year").isNotNull().alias("valid_year")
     listed = checkpoint(worklist.groupBy("township_code", "url", valid_year).agg(F.count("*").alias("n")))
 
-    pages = narrow_to(tables.page_stream(bytes_per_batch), listed).select("url", *CAPTURE_ORDER, "html")
-    verdicts = read_record(with_panels(pages, RECORD_PANELS, thin_out=True))
+    pages = narrow_to(follower.arrivals("parcel_pages"), listed).select("url", *CAPTURE_ORDER, "html")
+    verdicts = read_record(with_panels(pages, RECORD_PANELS, thin_by="url"))
     verdicts = verdicts.selectExpr("url", *CAPTURE_ORDER, "error is null as readable")
     standing = KeyedTable(spark, folder, "verdicts", verdicts.schema)
     published = Output(spark, f"{folder}/progress")
@@ -141,5 +146,5 @@ def stream_worklist_progress(
         standing.upsert(latest_per_url(batch), batch_id)
         published.write(progress(), batch_id)
 
-    run_stream(spark, verdicts.writeStream.foreachBatch(store), published.path, poll_seconds)
+    follower.run(verdicts.writeStream.foreachBatch(store), published.path)
     return published.read_newest() if published.parts() else progress()

@@ -8,7 +8,7 @@ from platbook.listing.exports import export_keys
 from platbook.listing.worklist import usable_keys
 from platbook.sources.tables import Tables
 from platbook.sources.workspace import output_folder
-from platbook.streaming.runner import BYTES_PER_BATCH, run_stream
+from platbook.streaming.runner import BYTES_PER_BATCH, Follower
 from platbook.streaming.sinks import KeyedTable
 
 
@@ -25,18 +25,19 @@ def stream_fetch_queue(
 
     It tells how often and since when the address has been listed, for a crawler to set its priorities by.
     """
-    folder, tables = output_folder(spark, output_dir), Tables(spark, data_dir)
-    keys = usable_keys(export_keys(tables.stream("listing_exports", bytes_per_batch), site=site))
+    folder = output_folder(spark, output_dir)
+    follower = Follower(Tables(spark, data_dir), bytes_per_batch, poll_seconds)
+    keys = usable_keys(export_keys(follower.arrivals("listing_exports"), site=site))
     listed = keys.groupBy("url", "parcel", "year").agg(
         F.count("*").alias("times_listed"), F.min("exported_at").alias("first_listed_at")
     )
-    captured = tables.captures().select("url").distinct()
+    captured = follower.tables.captures().select("url").distinct()
     queue = KeyedTable(spark, folder, "fetch_queue", listed.schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         queue.upsert(batch.join(captured, "url", "left_anti"), batch_id)
 
     resumed = bool(queue.changes.parts())
-    run_stream(spark, listed.writeStream.outputMode("update").foreachBatch(store), queue.path, poll_seconds)
+    follower.run(listed.writeStream.outputMode("update").foreachBatch(store), queue.path)
     # What an earlier start queued may have been fetched since.
     return queue.read().join(captured, "url", "left_anti") if resumed else queue.read()

@@ -1,9 +1,12 @@
-"""Starting a stream and waiting for it."""
+"""Opening a table as a stream, and running the stream."""
 
-from pyspark.sql import SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from platbook.session import default_settings
+from platbook.sources.tables import Tables
 
 BYTES_PER_BATCH = 256 << 30
 
@@ -16,12 +19,24 @@ _STATE_ON_DISK = {
 }
 
 
-def run_stream(spark: SparkSession, writer: DataStreamWriter, table: str, poll_seconds: int | None) -> None:
-    """Run the stream that fills the folder ``table`` until it has caught up or, if it polls, until it is stopped."""
-    trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
-    with default_settings(spark, _STATE_ON_DISK):
-        query = writer.option("checkpointLocation", f"{table}_checkpoint").trigger(**trigger).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+@dataclass(frozen=True)
+class Follower:
+    """Follows input tables: until it has caught up or, with ``poll_seconds``, until it is stopped."""
+
+    tables: Tables
+    bytes_per_batch: int
+    poll_seconds: int | None
+
+    def arrivals(self, table: str) -> DataFrame:
+        """The rows of an input table as a stream."""
+        return self.tables.stream(table, self.bytes_per_batch, endless=bool(self.poll_seconds))
+
+    def run(self, writer: DataStreamWriter, output: str) -> None:
+        """Run the stream that fills the folder ``output``, from the checkpoint beside that folder."""
+        trigger = {"processingTime": f"{self.poll_seconds} seconds"} if self.poll_seconds else {"availableNow": True}
+        with default_settings(self.tables.spark, _STATE_ON_DISK):
+            query = writer.option("checkpointLocation", f"{output}_checkpoint").trigger(**trigger).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

@@ -115,6 +115,7 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
     errors = ["'Billing'", "'Billing'", "list index out of range", "two\nlines", "", None]
     return write_tables(
         folder,
+        files=3,
         parcel_listing=[{"line_no": line, **_listing_row(chance)} for line in chance.sample(range(-9, 2**40), 400)],
         listing_exports=[
             {"export_id": number, "exported_at": moment(chance.randrange(5)), "csv_text": _export(chance)}

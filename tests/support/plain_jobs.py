@@ -317,6 +317,18 @@ class PlainJobs:
                     names = {"caption": row[0], "instalment": panel["header"] and panel["header"][col_no]}
                     yield {"url": url, "row_no": row_no, "col_no": col_no, **names, "amount": amount_of(row[col_no])}
 
+    def levy_summary(self):
+        levies = [
+            (year_of(url.split("/")[-1]), *(under(panel, header, row) for header in ("Body", "Rate", "Amount")))
+            for url, panel in self.current_panels("Levies & Rates")
+            for row in panel["rows"]
+        ]
+        for (year, body), rows in grouped(levies, lambda levy: levy[:2]).items():
+            rates = {amount_of(row[2], "decimal(12,6)") for row in rows} - {None}
+            sums = {"levies": len(rows), "amount": sum((amount_of(row[3]) or 0 for row in rows), Decimal("0.00"))}
+            extremes = {"lowest_rate": min(rates, default=None), "highest_rate": max(rates, default=None)}
+            yield {"year": year, "body": body, **sums, **extremes}
+
     def billing_position_audit(self):
         tables = {url: [row[0] for row in panel["rows"]] for url, panel in self.current_panels("Billing")}
         for row_no in (4, 6):

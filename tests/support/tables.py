@@ -46,11 +46,12 @@ def add_file(folder: Path, name: str, rows: list[dict]) -> None:
     pq.write_table(pa.Table.from_pylist(rows, schema), table / f"part-{len(list(table.iterdir())):03d}.parquet")
 
 
-def write_tables(folder: Path, **tables: list[dict]) -> str:
+def write_tables(folder: Path, files: int = 1, **tables: list[dict]) -> str:
     """A data folder with these tables. The code lists have their usual rows and other tables none, unless given."""
     tables = {"townships": TOWNSHIPS, "property_classes": PROPERTY_CLASSES, **tables}
     for name in TABLE_SCHEMAS:
-        add_file(folder, name, tables.get(name, []))
+        for start in range(files):
+            add_file(folder, name, tables.get(name, [])[start::files])
     return str(folder)
 
 

@@ -9,6 +9,7 @@ from platbook.pages import captures
 from platbook.records.cleaning import current
 from platbook.sources import tables as table_source
 from platbook.sources.tables import Tables
+from tests.support.compare import assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -23,7 +24,7 @@ def plan_of(capsys):
 @pytest.fixture
 def tables(spark, sample_dir, monkeypatch) -> Tables:
     """The sample tables, scanned the way large ones are: without being spread first."""
-    monkeypatch.setattr(table_source, "spread", lambda scan, *keys: scan)
+    monkeypatch.setattr(table_source, "SMALL_TABLE_BYTES", 0)
     return Tables(spark, sample_dir)
 
 
@@ -38,6 +39,14 @@ def test_the_township_filter_and_the_columns_reach_the_scan(spark, sample_dir, p
     assert "owner_name" not in plan
 
 
+def test_a_small_table_is_spread_once_and_gives_the_same_result(spark, sample_dir, plan_of, monkeypatch):
+    expected = rows_of(JOBS["ownership_history"](spark, sample_dir))
+    monkeypatch.setattr(table_source, "BYTES_PER_TASK", 1)
+    history = JOBS["ownership_history"](spark, sample_dir)
+    assert operators_in(plan_of(history)).count("Exchange") == 1
+    assert_same_rows(history, expected)
+
+
 def test_a_study_reads_and_types_only_the_fields_that_it_uses(spark, tables, plan_of):
     plan = plan_of(JOBS["ownership_history"](spark, tables.data_dir))
     assert "ReadSchema: struct<record_no:bigint,parcel_number:string,year:int,owner:string>" in plan

@@ -26,6 +26,7 @@ DRIFTS = {
     "title renamed": ("Parcel Owner Information", "Parties"),
     "title padded": ("<h3>Assessments", "<h3>\n Assessments "),
     "title of the labels renamed": ("Property Information", "Overview"),
+    "class added": ('panel-info(?="><div[^>]*><h3>Billing)', "panel-info overdue"),
     "billing row added": ("<tr><td>Fees", r"<tr><td>Drainage</td><td>$1.00</td><td>$2.00</td><td>$2.00</td></tr>\g<0>"),
     "billing row removed": ("<tr><td>Costs.*?</tr>", ""),
 }
