@@ -10,6 +10,32 @@ from platbook.catalog import JOBS
 from platbook.reporting import as_text, log
 from platbook.session import build_session
 
+# What each keyword argument of the jobs means. An option means the same in every job that has it.
+OPTIONS = {
+    "batches": "the number of consecutive slices of the worklist",
+    "bytes_per_batch": "how much input a micro-batch takes at most, though always one file",
+    "clusters": "the number of parcel types",
+    "columns": "the record columns to look at",
+    "error": "the allowed error, as a share of a column's values",
+    "fence": "how many interquartile ranges beyond a quartile make an outlier",
+    "first_scored_year": "earlier years are learnt from, and this and later ones are scored",
+    "max_distance": "the most edits by which two similar names differ",
+    "min_peers": "the fewest comparable parcels by which a value is checked",
+    "output_dir": "the folder of the outputs, by default a new one under spark.checkpoint.dir",
+    "owners": "how many owners to rank in each township and year",
+    "poll_seconds": "keep running, and look for new files this often",
+    "rank_error": "the allowed error in rank, as a share of a column's values",
+    "rows": "how many rows to take",
+    "seed": "the seed of all random choices",
+    "share": "the least share of a column that makes a value frequent",
+    "site": "the address of the county's tax site",
+    "skip": "how many records at the start of each file are not data",
+    "step": "the distance between the keys picked",
+    "steps": "how many years to project",
+    "townships": "the codes of the townships to work on",
+    "years": "the tax years to search, or none for all",
+}
+
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = parameter.annotation
@@ -18,7 +44,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         type=next(iter(get_args(kind)), kind),
         nargs="*" if get_origin(kind) is tuple else None,
         default=parameter.default,
-        help="default: %(default)s",
+        help=OPTIONS[parameter.name] + ("" if parameter.default is None else " (default: %(default)s)"),
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platbook.operators.ordering import RANGE, in_ranges
-from platbook.operators.sizing import Measured, measure
+from platbook.operators.sizing import Measured, lookup, measure
 
 # Up to this many distinct values in all groups together, cutting them into ranges costs more than it saves.
 DIRECT_ROWS = 1_000_000
@@ -56,11 +56,18 @@ def _ranked(parts: DataFrame, order: str) -> DataFrame:
 
 
 def _ranked_by_range(values: DataFrame) -> DataFrame:
+    """``_ranked`` for large groups. Only the ranges that hold a quartile are sorted.
+
+    In any other range all values get the rank of its first, which leaves them on the right side of each quartile.
+    """
     ranged = in_ranges(values, ["group", "value"])
-    ranges = ranged.groupBy("group", RANGE).agg(F.sum("n").alias("n"), F.sum("mass").alias("mass"))
-    placed = ranged.join(_ranked(ranges, RANGE).drop("n", "mass"), ["group", RANGE])
+    ranges = _ranked(ranged.groupBy("group", RANGE).agg(F.sum("n").alias("n"), F.sum("mass").alias("mass")), RANGE)
+    holds = " or ".join(f"{quarters} * (size - 1) between 4 * before and 4 * (before + n)" for quarters in (1, 2, 3))
+    marked = ranges.withColumn("holds_quartile", F.expr(holds)).drop("n", "mass")
+    placed = lookup(ranged, marked, ["group", RANGE], "inner")
     so_far = Window.partitionBy("group", RANGE).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    return placed.withColumn("before", F.col("before") + F.sum("n").over(so_far) - F.col("n"))
+    exact = F.col("before") + F.sum("n").over(so_far) - F.col("n")
+    return placed.where("holds_quartile").withColumn("before", exact).union(placed.where("not holds_quartile"))
 
 
 def _quartile(quarters: int) -> Column:

@@ -49,9 +49,27 @@ def _keys(texts: DataFrame, k: int) -> DataFrame:
     segments = _segment_keys(texts, k)
     crowded = measure(segments.groupBy("key").count().where(F.col("count") > CROWDED_SEGMENT).select("key"))
     if crowded.rows == 0:
-        return segments
-    in_crowds = texts.join(lookup(segments, crowded, ["key"], "left_semi").hint("merge"), "id", "left_semi")
-    return lookup(segments, crowded, ["key"], "left_anti").unionByName(_remainder_keys(in_crowds, k))
+        return segments.select("key", "id", "anchor")
+    rare = lookup(segments, crowded, ["key"], "left_anti").select("key", "id", "anchor")
+    return rare.unionByName(_remainder_keys(_with_shared_ends(lookup(segments, crowded, ["key"], "left_semi")), k))
+
+
+def _with_shared_ends(crowds: DataFrame) -> DataFrame:
+    """Each text once, with how long a ``head`` and a ``tail`` it shares with all texts of all its crowds.
+
+    Edit distance ignores what two texts share at their ends, so nothing needs to be deleted there.
+    """
+
+    def shared(text: str) -> str:
+        alike = f"zip_with(split(min({text}), ''), split(max({text}), ''), (a, b) -> a <=> b)"
+        return f"int(array_position(array_append({alike}, false), false)) - 1"
+
+    ends = crowds.groupBy("key").agg(
+        F.expr(f"{shared('text')} as head"),
+        F.expr(f"least({shared('reverse(text)')}, min(length(text)) - ({shared('text')})) as tail"),
+    )
+    members = lookup(crowds, ends, ["key"]).groupBy("id", "group", "text")
+    return members.agg(F.min("head").alias("head"), F.min("tail").alias("tail"))
 
 
 def _segment_keys(texts: DataFrame, k: int) -> DataFrame:
@@ -68,16 +86,17 @@ def _segment_keys(texts: DataFrame, k: int) -> DataFrame:
     start, stop = (f"((length - shorter) * {piece} div {k + 1})" for piece in ("piece", "(piece + 1)"))
     segment = f"substring(text, int({start} + shift + 1), int({stop} - {start}))"
     key = f"xxhash64(group, length - shorter, piece, {segment})"
-    return placed.selectExpr(f"{key} as key", "id", "shorter = 0 and shift = 0 as anchor")
+    return placed.selectExpr(f"{key} as key", "id", "group", "text", "shorter = 0 and shift = 0 as anchor")
 
 
 def _remainder_keys(texts: DataFrame, k: int) -> DataFrame:
-    """Keys for everything that can be left of each text after at most ``k`` deletions."""
+    """Keys for everything that can be left of each text after at most ``k`` deletions between its head and tail."""
     # Few bytes of text make many keys, so Spark must not size these tasks by their input.
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rests = texts.repartition(tasks, "text").selectExpr("id", "xxhash64(group) as group", "text as rest", "1 as cut")
+    rests = texts.repartition(tasks, "id").selectExpr("*", "text as rest", "head + 1 as cut")
+    # Deletions go from left to right. A cut past the end deletes nothing.
+    cuts = "if(cut + tail > length(rest), array(), sequence(cut, length(rest) - tail))"
     for _ in range(k):
-        # Deletions go from left to right, and one past the end stands for none.
-        rests = rests.selectExpr("id", "group", "rest", "explode(sequence(cut, length(rest) + 1)) as cut")
+        rests = rests.withColumn("cut", F.expr(f"explode(array_append({cuts}, length(rest) + 1))"))
         rests = rests.withColumn("rest", F.expr("concat(left(rest, cut - 1), substring(rest, cut + 1))"))
     return checkpoint(rests.selectExpr("xxhash64(group, rest) as key", "id", "true as anchor").distinct())

@@ -74,8 +74,12 @@ def read_record(parsed: DataFrame) -> DataFrame:
 
 def with_fields(parsed: DataFrame, titles: Sequence[str] = RECORD_PANELS) -> DataFrame:
     """Add the panel that counts for each title, under that title, and its fields. The expressions below need both."""
-    tables = parsed.withColumns({title: _panel(title) for title in titles})
-    return tables.withColumns({field.name: _value(field) for field in FIELDS if field.panel in titles})
+    fields = [field for field in FIELDS if field.panel in titles]
+    return (
+        parsed.withColumns({title: _panel(title) for title in titles})
+        .withColumns({f"{field.name}_column": _find_column(field) for field in fields})
+        .withColumns({field.name: _value(field) for field in fields})
+    )
 
 
 @cache
@@ -84,14 +88,18 @@ def _panel(title: str) -> Column:
 
 
 @cache
-def field_column(field: Field) -> Column:
-    """The number of the field's column, null if the table has no such column."""
+def _find_column(field: Field) -> Column:
     panel = F.col(field.panel)
     if isinstance(field.column, str):
         return header_position(panel, field.column)
     return F.when(panel["header"].isNull() & (column_count(panel) > field.column), field.column)
 
 
+def field_column(field: Field) -> Column:
+    """The number of the field's column, null if the table has no such column."""
+    return F.col(f"{field.name}_column")
+
+
 @cache
 def field_cell(field: Field) -> Column:
     """The whole text of the field's cell."""

@@ -34,14 +34,23 @@ _UNTIDY_SPACE = r"[\t-\r\x{85}\p{Z}]{2,}|[\t-\r\x{85}]|[^ \P{Z}]"
 
 
 def _regular_token(token: re.Match) -> str:
+    """Escape brackets that open or close no tag, and reduce comments, scripts and a cut-off tag to an inert one."""
     if token["end"]:
         return "<" + token["tag"].replace("<", "&lt;").replace(">", "&gt;") + ">"
     return _INERT_TAG if token["inert"] or token["tag"] else "&lt;"
 
 
 def _rewrite(values: pa.Array, chosen: pa.Array, rule: Callable[[str], str]) -> pa.Array:
-    rewritten = pa.array([rule(value) for value in values.filter(chosen).to_pylist()], values.type)
-    return pc.replace_with_mask(values, chosen, rewritten)
+    """Apply a Python rule to the few values that need it."""
+    rewritten = [rule(value.decode(errors="replace")) for value in values.filter(chosen).cast(pa.binary()).to_pylist()]
+    return pc.replace_with_mask(values, chosen, pa.array(rewritten, values.type))
+
+
+def _decode_entities(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:  # A character number with more digits than Python converts.
+        return text
 
 
 def _offsets(sizes: np.ndarray) -> np.ndarray:
@@ -58,8 +67,10 @@ def _buffers(strings: pa.Array) -> tuple[np.ndarray, memoryview]:
 
 
 def _pieces(html: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The batch cut up so that piece ``2n`` is tag ``n`` and piece ``2n + 1`` the text after it, and for each page
-    the number of tags up to its end."""
+    """The batch cut into pieces, and for each page the number of tags up to its end.
+
+    Piece ``2n`` is tag ``n``, and piece ``2n + 1`` is the text after it, which may be empty.
+    """
     pages = pc.fill_null(html.cast(pa.string()), "")
     irregular = pc.match_substring_regex(pages, _IRREGULAR_PAGE)
     pages = _rewrite(pages, irregular, lambda page: _IRREGULAR_TOKEN.sub(_regular_token, page))
@@ -105,7 +116,7 @@ def _texts(pieces: pa.Array, starts: np.ndarray, places: list[Slots], separator:
     bounds = _offsets(filled)[_offsets(np.concatenate([place.per_text for place in places] or nothing))]
     parts = pa.ListArray.from_arrays(bounds, pieces.take(after_tag[filled]))
     texts = pc.binary_join(parts, separator).dictionary_encode()
-    decoded = _rewrite(texts.dictionary, pc.match_substring(texts.dictionary, "&"), unescape)
+    decoded = _rewrite(texts.dictionary, pc.match_substring(texts.dictionary, "&"), _decode_entities)
     return pa.DictionaryArray.from_arrays(texts.indices, decoded)
 
 

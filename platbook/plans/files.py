@@ -1,18 +1,22 @@
 """Jobs that start from loose files rather than from the input tables. ``data_dir`` is the folder of the files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from platbook.functions.keys import DEFAULT_SITE
 from platbook.listing.exports import export_rows
 from platbook.listing.worklist import build_worklist
+from platbook.operators.ordering import with_position
 from platbook.operators.profiling import describe_all
 from platbook.pages.captures import CAPTURE_ORDER
 from platbook.pages.outcomes import records_of, worklist_outcomes
 from platbook.pages.runs import RunOutputs
+from platbook.schema import RECORD_COLUMNS
 from platbook.session import default_settings
 from platbook.sources.csv_files import read_csv
 from platbook.sources.outputs import publish
 from platbook.sources.saved_files import read_exports, read_listing, read_pages, small_file_settings
+from platbook.sources.tables import Tables
 from platbook.sources.workspace import checkpoint, output_folder
 
 
@@ -43,6 +47,20 @@ def extract_from_files(spark: SparkSession, data_dir: str, *, output_dir: str |
         return records_of(RunOutputs(spark, output_folder(spark, output_dir)).append(outcomes))
 
 
+def archive_run_outputs(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Load the CSV outputs that runs have appended to into the tables that the studies and the upkeep jobs read.
+
+    ``record_archive`` and ``reject_archive`` are created in ``output_dir``, which is then a data folder. Records are
+    numbered in the order of their runs, so that a later run's record is the current one. Returns the records.
+    """
+    outputs, tables = RunOutputs(spark, data_dir), Tables(spark, output_folder(spark, output_dir))
+    order = {"part": outputs.records.part_number(), "row": F.monotonically_increasing_id()}
+    numbered, _ = with_position(outputs.records.read_all().withColumns(order), list(order), "record_no")
+    tables.create("record_archive", numbered.select("record_no", *RECORD_COLUMNS))
+    tables.create("reject_archive", outputs.rejects.read_all())
+    return tables.archive()
+
+
 def profile_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize every column of any CSV files that share a header, such as a fresh download or an old output."""
     return describe_all(read_csv(spark, str(data_dir)))

@@ -19,9 +19,13 @@ def _locate(spark: SparkSession, path: str):
 def file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
     """The size of a file, or of each file under a folder. A folder is listed only as far as the caller reads."""
     file_system, location = _locate(spark, path)
-    files = file_system.listFiles(location, True)
-    while files.hasNext():
-        yield files.next().getLen()
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        entry = entries.next()
+        if entry.isDirectory():
+            yield from file_sizes(spark, entry.getPath().toString())
+        else:
+            yield entry.getLen()
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:

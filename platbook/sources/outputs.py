@@ -8,7 +8,8 @@ it, and a restarted job can tell which parts it still has to write. One job at a
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from platbook.session import COMPILABLE_CODE, default_settings
@@ -64,6 +65,11 @@ class Output:
             raise FileNotFoundError(f"Nothing has been written to {self.path}.")
         return self.spark.createDataFrame([], self.schema).limit(0)
 
+    @staticmethod
+    def part_number() -> Column:
+        """The number of the part that a row was read from."""
+        return F.regexp_extract(F.input_file_name(), r".*/([0-9]+)-[0-9a-f]+/", 1).cast("int")
+
     def _write(self, writer: DataFrameWriter, folder: str) -> None:
         writer.parquet(folder, partitionBy=self.partition_by or None)
 

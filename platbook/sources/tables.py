@@ -1,6 +1,7 @@
 """The input tables. Each is ``<data_dir>/<name>.parquet``, a file or a folder, and is read by its declared schema."""
 
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ CODE_LIST_BYTES = 1 << 20
 # work on. Such a table is dealt out to a task for every so many bytes. A larger one is left as it is scanned.
 SMALL_TABLE_BYTES = 16 << 20
 BYTES_PER_TASK = 256 << 10
+# A table with this many files counts as large without being listed to the end.
+MANY_FILES = 256
 
 
 @dataclass(frozen=True)
@@ -64,6 +67,10 @@ class Tables:
         """A table by name."""
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(literally(self._path(name)))
 
+    def create(self, name: str, rows: DataFrame) -> None:
+        """Write a table that this folder does not have yet."""
+        rows.write.parquet(self._path(name))
+
     def stream(self, name: str, bytes_per_batch: int, *, endless: bool) -> DataFrame:
         """A table as a stream of its files. For an ``endless`` stream, the table's present size says nothing."""
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
@@ -75,12 +82,9 @@ class Tables:
         return f"{self.data_dir}/{name}.parquet"
 
     def _size_within(self, name: str, limit: int) -> int | None:
-        """The bytes that a table is stored in, or ``None`` if they are more than the limit."""
-        size = 0
-        for file_size in file_sizes(self.spark, self._path(name)):
-            if (size := size + file_size) > limit:
-                return None
-        return size
+        """The bytes that a table is stored in, or ``None`` if they are more than the limit or it has many files."""
+        sizes = list(islice(file_sizes(self.spark, self._path(name)), MANY_FILES))
+        return sum(sizes) if len(sizes) < MANY_FILES and sum(sizes) <= limit else None
 
     def _spread(self, name: str, key: Column | str, rows: DataFrame | None = None) -> DataFrame:
         rows = self.read(name) if rows is None else rows

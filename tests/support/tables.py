@@ -43,7 +43,9 @@ def add_file(folder: Path, name: str, rows: list[dict]) -> None:
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns])
     table = Path(folder, f"{name}.parquet")
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, schema), table / f"part-{len(list(table.iterdir())):03d}.parquet")
+    # A running stream must not see the file before it is whole.
+    pq.write_table(pa.Table.from_pylist(rows, schema), table / "_arriving")
+    (table / "_arriving").rename(table / f"part-{len(list(table.iterdir())):03d}.parquet")
 
 
 def write_tables(folder: Path, files: int = 1, **tables: list[dict]) -> str:

@@ -3,7 +3,7 @@
 import os
 
 from platbook.pages.runs import RunOutputs
-from platbook.plans import files
+from platbook.plans import files, records
 from tests.support.compare import assert_same_rows
 from tests.support.plain_jobs import expected_rows, profile
 from tests.support.tables import USUAL_FIELDS, page, read_rows, url_of
@@ -48,6 +48,19 @@ def test_extraction_from_a_download_and_two_crawls(spark, tmp_path):
     assert sorted(rejects) == [("011", "2023", "page_missing"), ("012", "soon", "bad_year")]
 
 
+def test_archived_outputs_make_the_later_run_current(spark, tmp_path):
+    save(tmp_path / "listing/search.csv", "Year,Account\n2024,1\n2024,2\n")
+    for owner in ("ZED FIRST", "ABE SECOND"):
+        save(tmp_path / "pages/1/2024.html", page(owner=owner))
+        files.extract_from_files(spark, tmp_path, output_dir=tmp_path / "runs")
+
+    assert files.archive_run_outputs(spark, tmp_path / "runs", output_dir=tmp_path / "data").count() == 2
+
+    (current,) = records.current_records(spark, tmp_path / "data").collect()
+    (cause,) = records.reject_causes(spark, tmp_path / "data").collect()
+    assert (current.owner, current.versions, cause.error, cause.attempts) == ("ABE SECOND", 2, "page_missing", 2)
+
+
 def test_any_csv_is_profiled_by_its_header(spark, tmp_path):
     header = ["Acres (est.)", "value", "n", "blank"]
     rows = [["1", "b", "1,000", ""], ["2", "a", "5", "N/A"], ["3", "b", "5", ""], ["10", "a", "nan", ""]]

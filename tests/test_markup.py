@@ -100,6 +100,13 @@ def test_absurd_spans_and_depths_are_harmless():
     assert found["rows"] == [["x"] * WIDEST_SPAN]
 
 
+def test_broken_encodings_and_entities_are_harmless():
+    endless = "&#" + "9" * 5000
+    html = pa.array([panel("T", f"<!-- --><tr><td>{endless}<td>&amp; ?").encode().replace(b"?", b"\xff")])
+    (found,) = read_panels(html.view(pa.string()), panel_layouts).to_pylist()[0]
+    assert found["rows"] == [[endless, "& \ufffd"]]
+
+
 OPENING = '<div class="panel panel-info"><div><h3>T</h3></div><div><table>'
 TAGS = [f"<{slash}{name}>" for name in "div h3 table thead tbody tfoot tr td td th B".split() for slash in ("", "/")]
 ODDITIES = ["<td colspan=2>", '<td rowspan="2">', "<tr style='display:none'>", '<b style="display: none">', "<br/>"]

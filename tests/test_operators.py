@@ -149,3 +149,12 @@ def test_similar_pairs_in_a_crowd_with_a_common_ending_and_very_long_names(spark
     names = crowd.union(spark.createDataFrame([(name,) for name in planted])).withColumn("place", F.lit("PO BOX 1"))
     found = {(row["a"], row["b"]) for row in rows_of(similarity.similar_pairs(names, "place", "name", 2))}
     assert found == {tuple(sorted(planted[:2])), tuple(sorted(planted[2:]))}
+
+
+def test_similar_pairs_in_a_crowd_of_very_long_names_that_differ_in_one_place(spark):
+    start, end = ("".join(random.Random(seed).choices("ABCDEFGH ", k=450)) for seed in (1, 2))
+    numbers = sorted(str(number) for number in range(0, 3000, 17))
+    names = spark.createDataFrame([(1, start + number + end) for number in numbers], "place int, name string")
+    found = similarity.similar_pairs(names, "place", "name", 2).collect()
+    expected = {frozenset(pair): edit_distance(*pair) for pair in combinations(numbers, 2) if edit_distance(*pair) <= 2}
+    assert {frozenset((a[450:-450], b[450:-450])): distance for _, a, b, distance in found} == expected

@@ -1,6 +1,8 @@
 """Streams give the same tables however their input is ordered, cut into batches, stopped and replayed."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,7 +11,7 @@ from platbook.catalog import JOBS
 from platbook.sources.outputs import Output
 from platbook.statements import statement
 from platbook.streaming import sinks
-from platbook.streaming.captures import stream_parcel_outcomes
+from platbook.streaming.captures import stream_hourly_outcomes, stream_parcel_outcomes
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.plain_jobs import expected_rows
 from tests.support.tables import add_file, read_rows, write_tables
@@ -77,3 +79,20 @@ def test_outcomes_are_appended_once_across_restarts_and_can_be_read_by_kind(spar
         assert_same_rows(stream_parcel_outcomes(spark, data_dir, **options), expected)
     rejects = spark.read.parquet(str(tmp_path / "out/outcomes")).where("outcome = 'reject'").drop("outcome")
     assert_same_rows(rejects, [row for row in expected if row["error"]])
+
+
+def test_a_polling_stream_takes_in_files_while_it_runs(spark, awkward_dir, tmp_path):
+    data_dir, (second,) = arriving(awkward_dir, tmp_path, "parcel_pages", 2)
+    with ThreadPoolExecutor() as background:
+        job = background.submit(stream_hourly_outcomes, spark, data_dir, output_dir=tmp_path / "out", poll_seconds=1)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            add_file(tmp_path, "parcel_pages", second)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    stored = sinks.KeyedTable(spark, tmp_path / "out", "hourly_outcomes").read()
+    assert_same_rows(stored, expected_rows("stream_hourly_outcomes", awkward_dir))
