@@ -3,10 +3,9 @@
 from dataclasses import dataclass
 from itertools import islice
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platbook.functions.text import squeeze
 from platbook.schema import TABLE_SCHEMAS
 from platbook.sources.files import file_sizes, literally
 
@@ -29,11 +28,11 @@ class Tables:
 
     def listing(self) -> DataFrame:
         """The loaded search export: a row per parcel and tax year, ordered by ``line_no``."""
-        return self._spread("parcel_listing", "line_no")
+        return self._spread("parcel_listing")
 
     def exports(self) -> DataFrame:
         """Later downloads of the listing: a row per CSV file."""
-        return self._spread("listing_exports", "export_id")
+        return self._spread("listing_exports")
 
     def captures(self) -> DataFrame:
         """The page store: a row per fetch of a page. A capture can be delivered more than once."""
@@ -41,15 +40,15 @@ class Tables:
 
     def pages(self) -> DataFrame:
         """The page store for jobs that read the markup, which is work enough to spread even a small one."""
-        return self._spread("parcel_pages", "capture_id")
+        return self._spread("parcel_pages")
 
     def archive(self) -> DataFrame:
         """The raw records that earlier runs appended, in the order of ``record_no``."""
         return self.read("record_archive")
 
     def records(self) -> DataFrame:
-        """The archive for jobs that type its values. A small one is spread by parcel, which spares later shuffles."""
-        return self._spread("record_archive", squeeze("parcel_number"))
+        """The archive for jobs that type its values, which is work enough to spread even a small one."""
+        return self._spread("record_archive")
 
     def rejects(self) -> DataFrame:
         """The keys that earlier runs could not read, with the failure text."""
@@ -76,7 +75,7 @@ class Tables:
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
         # The file source refuses a plain path that is not a folder, but takes a pattern that matches either.
         rows = reader.parquet(f"{literally(self.data_dir)}/{name}.parque[t]")
-        return rows if endless else self._spread(name, rows.columns[0], rows)
+        return rows if endless else self._spread(name, rows)
 
     def _path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
@@ -86,11 +85,11 @@ class Tables:
         sizes = list(islice(file_sizes(self.spark, self._path(name)), MANY_FILES))
         return sum(sizes) if len(sizes) < MANY_FILES and sum(sizes) <= limit else None
 
-    def _spread(self, name: str, key: Column | str, rows: DataFrame | None = None) -> DataFrame:
+    def _spread(self, name: str, rows: DataFrame | None = None) -> DataFrame:
         rows = self.read(name) if rows is None else rows
         size = self._size_within(name, SMALL_TABLE_BYTES) or 0
         tasks = min(size // BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
-        return rows.repartition(tasks, key) if tasks > 1 else rows
+        return rows.repartition(tasks, "_metadata.file_name", "_metadata.row_index") if tasks > 1 else rows
 
     def _code_list(self, name: str) -> DataFrame:
         codes = self.read(name)

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from platbook.catalog import JOBS
 from platbook.pages import captures
@@ -39,12 +40,13 @@ def test_the_township_filter_and_the_columns_reach_the_scan(spark, sample_dir, p
     assert "owner_name" not in plan
 
 
-def test_a_small_table_is_spread_once_and_gives_the_same_result(spark, sample_dir, plan_of, monkeypatch):
-    expected = rows_of(JOBS["ownership_history"](spark, sample_dir))
+def test_a_small_table_is_spread_evenly_and_gives_the_same_result(spark, awkward_dir, monkeypatch):
+    expected = rows_of(JOBS["outcome_counts"](spark, awkward_dir))
     monkeypatch.setattr(table_source, "BYTES_PER_TASK", 1)
-    history = JOBS["ownership_history"](spark, sample_dir)
-    assert operators_in(plan_of(history)).count("Exchange") == 1
-    assert_same_rows(history, expected)
+    sizes = [size for _, size in Tables(spark, awkward_dir).pages().groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == spark.sparkContext.defaultParallelism
+    assert max(sizes) < 2 * sum(sizes) / len(sizes)
+    assert_same_rows(JOBS["outcome_counts"](spark, awkward_dir), expected)
 
 
 def test_a_study_reads_and_types_only_the_fields_that_it_uses(spark, tables, plan_of):
