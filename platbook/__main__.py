@@ -1,3 +1,6 @@
+"""``python -m platbook``."""
+
 from platbook.cli import main
 
-main()
+if __name__ == "__main__":
+    main()

@@ -6,7 +6,7 @@ share a rare segment are compared directly. A segment that many texts share, suc
 little, so its texts are matched by a finer key: they also have a common *remainder*, a text that is left of each
 after at most ``k`` deletions (Bocek, Hunt and Stiller, "Fast similarity search in large dictionaries", 2007).
 
-A text has many keys, so only hashes and ids are shuffled to find the candidates, however long the texts are.
+A text has many keys, so the join that finds the candidates moves only hashes and ids, however long the texts are.
 """
 
 from pyspark.sql import DataFrame

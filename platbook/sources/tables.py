@@ -72,7 +72,9 @@ class Tables:
 
     def stream(self, name: str, bytes_per_batch: int, *, endless: bool) -> DataFrame:
         """A table as a stream of its files. For an ``endless`` stream, the table's present size says nothing."""
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
+        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
+        # By default Spark passes over a new file that is dated a week before the newest that it has seen.
+        reader = reader.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
         # The file source refuses a plain path that is not a folder, but takes a pattern that matches either.
         rows = reader.parquet(f"{literally(self.data_dir)}/{name}.parque[t]")
         return rows if endless else self._spread(name, rows)

@@ -1,5 +1,6 @@
 """Streams give the same tables however their input is ordered, cut into batches, stopped and replayed."""
 
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -8,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from platbook.catalog import JOBS
+from platbook.schema import TABLE_SCHEMAS
 from platbook.sources.outputs import Output
 from platbook.statements import statement
 from platbook.streaming import sinks
@@ -74,6 +76,8 @@ def test_outcomes_are_appended_once_across_restarts_and_can_be_read_by_kind(spar
     stream_parcel_outcomes(spark, data_dir, **options)
     for delivery in later:
         add_file(tmp_path, "parcel_pages", delivery)
+    # A file that is moved in can bear any date.
+    os.utime(max(tmp_path.glob("parcel_pages.parquet/*")), (1000, 1000))
     expected = expected_rows("stream_parcel_outcomes", awkward_dir)
     for _ in range(2):
         assert_same_rows(stream_parcel_outcomes(spark, data_dir, **options), expected)
@@ -96,3 +100,10 @@ def test_a_polling_stream_takes_in_files_while_it_runs(spark, awkward_dir, tmp_p
             query.stop()
     stored = sinks.KeyedTable(spark, tmp_path / "out", "hourly_outcomes").read()
     assert_same_rows(stored, expected_rows("stream_hourly_outcomes", awkward_dir))
+
+
+@pytest.mark.parametrize("job", [*FOLLOWED, "stream_parcel_outcomes"])
+def test_a_stream_can_start_before_any_file_has_arrived(spark, tmp_path, job):
+    for name in TABLE_SCHEMAS:
+        (tmp_path / f"{name}.parquet").mkdir()
+    assert JOBS[job](spark, tmp_path).collect() == []
