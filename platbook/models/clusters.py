@@ -30,5 +30,7 @@ def cluster(records: DataFrame, clusters: int, seed: int) -> DataFrame:
     cell = F.array(*(F.floor(coordinate * CELLS_PER_DEVIATION) for coordinate in point))
     centre = array_to_vector(F.array(*map(F.avg, point)))
     cells = checkpoint(parcels.groupBy(cell.alias("cell")).agg(centre.alias("features"), F.count("*").alias("n")))
-    model = KMeans(k=clusters, seed=seed, weightCol="n", maxIter=100, tol=1e-3, predictionCol="cluster").fit(cells)
-    return model.transform(parcels.withColumn("features", array_to_vector(F.array(*point)))).drop("features")
+    # Unlike the block solver, the row solver copes with fewer distinct points than clusters.
+    k_means = KMeans(k=clusters, seed=seed, weightCol="n", maxIter=100, tol=1e-3, solver="row", predictionCol="cluster")
+    points = parcels.withColumn("features", array_to_vector(F.array(*point)))
+    return k_means.fit(cells).transform(points).drop("features")

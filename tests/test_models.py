@@ -9,7 +9,7 @@ import pytest
 from platbook.plans import predictions
 from platbook.statements import statement
 from tests.support.compare import assert_same_rows, rows_of, run_sql
-from tests.support.tables import read_rows, write_tables
+from tests.support.tables import archive, read_rows, write_tables
 
 RECORDS = f"({statement('records_with_use')})"
 LAST_RECORDS = f"(FROM {RECORDS} QUALIFY year = max(year) OVER (PARTITION BY parcel_number))"
@@ -101,3 +101,12 @@ def test_clusters_are_tight_and_parcels_lie_nearest_their_own(spark, sample_dir)
     assert list(centres.index) == list(range(6))
     assert ((points - centres.loc[scored.cluster].to_numpy()) ** 2).sum().sum() <= 0.2 * (points**2).sum().sum()
     assert (distances.idxmin(axis=1) == scored.cluster).mean() >= 0.95
+
+
+@pytest.mark.parametrize("sizes", [["1"], ["1", "1", "40", "900"]])
+def test_fewer_distinct_parcels_than_clusters(spark, tmp_path, sizes):
+    rows = [{"parcel_number": str(number), "year": 2020, "acreage": acres} for number, acres in enumerate(sizes)]
+    result = predictions.cluster_parcels(spark, write_tables(tmp_path, record_archive=archive(rows))).collect()
+    assert len(result) == len(sizes)
+    types = {(row.acreage, row.cluster) for row in result}
+    assert len(types) == len({cluster for _, cluster in types}) == len(set(sizes))
