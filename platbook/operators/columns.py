@@ -1,5 +1,6 @@
-"""Adding columns that are costly to compute."""
+"""Columns that are costly to build or to compute."""
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -13,4 +14,14 @@ def with_columns_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFr
     the generator that yields the columns here. They come last in the result.
     """
     row = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return frame.select(*(f"`{name}`" for name in frame.columns if name not in columns), F.inline(F.array(row)))
+    return frame.select(*(quoted(name) for name in frame.columns if name not in columns), F.inline(F.array(row)))
+
+
+def constant(value: list | dict, data_type: str) -> Column:
+    """A literal of nested lists and dicts. Unlike ``lit``, it takes one call to the JVM whatever its size."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def quoted(name: str) -> str:
+    """A column name as Spark must be given it if it may hold dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"

@@ -7,10 +7,10 @@ each range, such as its size or its last row, is passed to the ranges after it.
 from collections.abc import Sequence
 from itertools import accumulate
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from platbook.operators.columns import constant
 from platbook.sources.workspace import checkpoint
 
 RANGE = "_range"
@@ -31,12 +31,27 @@ def with_position(frame: DataFrame, order: Sequence[str], name: str) -> tuple[Da
     # One row for each partition, within which the generated ids are consecutive.
     ranges = sorted(ranged.groupBy(RANGE).agg(F.count("*"), F.min(name)).collect())
     starts = [0, *accumulate(size for _, size, _ in ranges)]
-    shifts = {
-        RANGE: pa.array([number for number, _, _ in ranges], pa.int32()),
-        "_shift": pa.array([start - first_id for start, (_, _, first_id) in zip(starts, ranges)], pa.int64()),
-    }
-    shifted = ranged.join(F.broadcast(frame.sparkSession.createDataFrame(pa.table(shifts))), RANGE)
-    return shifted.select(*frame.columns, (F.col(name) + F.col("_shift")).alias(name)), starts[-1]
+    shifts = {number: start - first_id for start, (number, _, first_id) in zip(starts, ranges)}
+    shift = F.get(constant(list(map(shifts.get, range(max(shifts, default=0) + 1))), "array<bigint>"), RANGE)
+    return ranged.withColumn(name, F.col(name) + shift).drop(RANGE), starts[-1]
+
+
+def with_offset(frame: DataFrame, keys: Sequence[str], order: Sequence[str], amount: str, name: str) -> DataFrame:
+    """Add the sum of ``amount`` over the rows before each row in its group, for groups of any size.
+
+    The frame is read twice, so it should be a scan or a checkpoint. Without keys, all rows are one group.
+    """
+
+    def sum_before(window: WindowSpec) -> Column:
+        return F.coalesce(F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    ranged = in_ranges(frame, [*keys, *order]).withColumn("_part", F.struct(RANGE, *keys))
+    totals = ranged.groupBy("_part", RANGE, *keys).agg(F.sum(amount).alias(amount))
+    # Only the first group of a range can have begun before it, so there is at most one such row per partition.
+    carried = totals.select("_part", sum_before(Window.partitionBy(*keys).orderBy(RANGE)).alias("_carried"))
+    joined = ranged.join(F.broadcast(carried.where("_carried != 0")), "_part", "left")
+    offset = F.coalesce("_carried", F.lit(0)) + sum_before(Window.partitionBy("_part").orderBy(*order))
+    return joined.select(*frame.columns, offset.alias(name))
 
 
 def with_previous(frame: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

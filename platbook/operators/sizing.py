@@ -9,7 +9,9 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from platbook.sources.workspace import checkpoint
 
+# A table is broadcast up to this size, and only if the heap in which it is put together is so many times larger.
 BROADCAST_BYTES = 64 << 20
+HEAP_PER_BROADCAST = 64
 # A join key is hot if it has more rows than one task should take. Only the hottest need splitting: a key that is
 # not among them holds less than a thousandth of all rows.
 HOT_KEY_ROWS = 500_000
@@ -23,6 +25,11 @@ class Measured(NamedTuple):
     rows: int
     bytes: int
 
+    def fits_broadcast(self) -> bool:
+        """Whether every executor can be sent a copy."""
+        heap = self.frame.sparkSession._jvm.java.lang.Runtime.getRuntime().maxMemory()
+        return self.bytes <= min(BROADCAST_BYTES, heap // HEAP_PER_BROADCAST)
+
 
 def measure(frame: DataFrame) -> Measured:
     """Checkpoint a frame and take its size on the way, without a second pass."""
@@ -46,7 +53,7 @@ def lookup(rows: DataFrame, table: DataFrame | Measured, keys: Sequence[str], ho
     ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
     table = table if isinstance(table, Measured) else measure(table)
-    if table.bytes <= BROADCAST_BYTES:
+    if table.fits_broadcast():
         return rows.join(F.broadcast(table.frame), list(keys), how)
     return _salted_join(rows, table.frame, keys, how)
 

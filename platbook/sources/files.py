@@ -1,4 +1,4 @@
-"""Read-only questions to the file system that a path belongs to: local, HDFS or an object store."""
+"""Access to the file system that a path belongs to: local, HDFS or an object store."""
 
 import re
 from collections.abc import Iterator
@@ -32,3 +32,10 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in order."""
     file_system, location = _locate(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file that a job has just written its final name."""
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"{path} could not be renamed to {new_path}.")

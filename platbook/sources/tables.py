@@ -28,11 +28,11 @@ class Tables:
 
     def listing(self) -> DataFrame:
         """The loaded search export: a row per parcel and tax year, ordered by ``line_no``."""
-        return self._spread("parcel_listing")
+        return self.spread("parcel_listing")
 
     def exports(self) -> DataFrame:
         """Later downloads of the listing: a row per CSV file."""
-        return self._spread("listing_exports")
+        return self.spread("listing_exports")
 
     def captures(self) -> DataFrame:
         """The page store: a row per fetch of a page. A capture can be delivered more than once."""
@@ -40,7 +40,7 @@ class Tables:
 
     def pages(self) -> DataFrame:
         """The page store for jobs that read the markup, which is work enough to spread even a small one."""
-        return self._spread("parcel_pages")
+        return self.spread("parcel_pages")
 
     def archive(self) -> DataFrame:
         """The raw records that earlier runs appended, in the order of ``record_no``."""
@@ -48,7 +48,7 @@ class Tables:
 
     def records(self) -> DataFrame:
         """The archive for jobs that type its values, which is work enough to spread even a small one."""
-        return self._spread("record_archive")
+        return self.spread("record_archive")
 
     def rejects(self) -> DataFrame:
         """The keys that earlier runs could not read, with the failure text."""
@@ -66,6 +66,13 @@ class Tables:
         """A table by name."""
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(literally(self._path(name)))
 
+    def spread(self, name: str, rows: DataFrame | None = None) -> DataFrame:
+        """A table by name, or the given scan of it, dealt out to several tasks if it is small."""
+        rows = self.read(name) if rows is None else rows
+        size = self._size_within(name, SMALL_TABLE_BYTES) or 0
+        tasks = min(size // BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
+        return rows.repartition(tasks, "_metadata.file_name", "_metadata.row_index") if tasks > 1 else rows
+
     def create(self, name: str, rows: DataFrame) -> None:
         """Write a table that this folder does not have yet."""
         rows.write.parquet(self._path(name))
@@ -77,7 +84,7 @@ class Tables:
         reader = reader.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
         # The file source refuses a plain path that is not a folder, but takes a pattern that matches either.
         rows = reader.parquet(f"{literally(self.data_dir)}/{name}.parque[t]")
-        return rows if endless else self._spread(name, rows)
+        return rows if endless else self.spread(name, rows)
 
     def _path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
@@ -87,12 +94,6 @@ class Tables:
         sizes = list(islice(file_sizes(self.spark, self._path(name)), MANY_FILES))
         return sum(sizes) if len(sizes) < MANY_FILES and sum(sizes) <= limit else None
 
-    def _spread(self, name: str, rows: DataFrame | None = None) -> DataFrame:
-        rows = self.read(name) if rows is None else rows
-        size = self._size_within(name, SMALL_TABLE_BYTES) or 0
-        tasks = min(size // BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
-        return rows.repartition(tasks, "_metadata.file_name", "_metadata.row_index") if tasks > 1 else rows
-
     def _code_list(self, name: str) -> DataFrame:
         codes = self.read(name)
         return codes if self._size_within(name, CODE_LIST_BYTES) is None else F.broadcast(codes)
