@@ -11,12 +11,15 @@ _PACKAGES = ("platbook.plans", "platbook.streaming")
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
-def statement(name: str) -> str:
-    """The statement with this name, complete with those that its ``-- uses:`` line names."""
-    for package in _PACKAGES:
+def statement(name: str, *packages: str) -> str:
+    """The statement with this name, complete with those that its ``-- uses:`` line names.
+
+    It is looked for in the given packages, or else among the parcel jobs.
+    """
+    for package in packages or _PACKAGES:
         if (source := files(package) / "sql" / f"{name}.sql").is_file():
             text = source.read_text(encoding="utf-8")
             used = [other for line in _USES.findall(text) for other in line.split(", ")]
-            definitions = ",\n".join(f"{other} AS (\n{statement(other)})" for other in used)
+            definitions = ",\n".join(f"{other} AS (\n{statement(other, *packages)})" for other in used)
             return f"WITH {definitions}\nSELECT * FROM (\n{text})\n" if used else text
     raise KeyError(name)
