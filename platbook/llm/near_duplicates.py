@@ -1,8 +1,8 @@
 """Groups of near duplicates: HyperMinHash bands propose, the sketches' estimate sifts, and the full sets decide.
 
-1. Documents with equal shingle sets are reduced to one, so exact copies cost nothing further.
-2. The registers are cut into bands. The least id with a band is its *hub*, and a hub's *cell* holds all documents
-   with one of its bands. So any two documents that share a band meet in a cell, and no pairs are ever listed.
+1. Documents with equal shingle sets are reduced to one *node*, so exact copies cost nothing further.
+2. The registers are cut into bands. The first node with a band is its *hub*, and a hub's *cell* holds all nodes
+   with one of those bands. So any two nodes that share a band meet in a cell, and no pairs are ever listed.
 3. A cell is compared within one task, as a *tile*: first by sketches alone, then by the texts of those that still
    have a plausible partner. Only the links that join two groups leave the task.
 4. A crowded cell is cut into blocks, each compared with the hub in a tile of its own, which unites a large group of
@@ -24,7 +24,7 @@ from platbook.llm.corpus import packed, unpacked
 from platbook.llm.hyperminhash import BUCKETS, band_width, densify, plausible, shingle_sets, sketch
 from platbook.llm.words import bounds_of, in_portions
 from platbook.operators.components import connected_components, edges_within
-from platbook.operators.sizing import lookup, measure
+from platbook.operators.sizing import Measured, lookup, measure
 from platbook.sources.workspace import checkpoint
 
 # A block holds about so many short documents, or so many shingles of long ones. A tile holds two blocks at most.
@@ -43,8 +43,8 @@ def near_duplicate_groups(docs: DataFrame, *, threshold: float = 0.8, shingle_wo
     ``component_id`` is the least id that links lead to, and ``kept`` says whether that is the row's own. Links are
     confirmed on the full sets; one at the very threshold is overlooked with ``hyperminhash.MISS_CHANCE`` at most.
 
-    A row without words or without an id is linked with nothing and kept. Each of repeated rows gets its result, and
-    rows that share an id may pass links on to each other. ``docs`` is read again for the candidates' texts.
+    A row without words or without an id is linked with nothing and kept. Rows that share an id are judged each by
+    its own text, and each gets its result. ``docs`` is read again for the candidates' texts.
     """
     return _Search(docs, threshold, shingle_words).groups().drop("text_hash")
 
@@ -67,14 +67,14 @@ def _share_of_block() -> Column:
 
 
 def _one_of(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("cell", "doc_id"), F.col(blocks))
+    return F.pmod(F.xxhash64("cell", "node"), F.col(blocks))
 
 
 def _tiles_with_hub(members: DataFrame) -> DataFrame:
     """A tile for each block of each cell. The hub is in all of them."""
-    blocks = F.when(F.expr("doc_id = cell"), F.expr("sequence(0, blocks - 1)")).otherwise(F.array(_one_of("blocks")))
+    blocks = F.when(F.expr("node = cell"), F.expr("sequence(0, blocks - 1)")).otherwise(F.array(_one_of("blocks")))
     placed = members.withColumn("block", F.explode(blocks))
-    return placed.withColumns({"other_block": F.col("block"), "component": F.col("doc_id")})
+    return placed.withColumns({"other_block": F.col("block"), "component": F.col("node")})
 
 
 def _tiles_across_blocks(members: DataFrame) -> DataFrame:
@@ -112,7 +112,7 @@ def _confirmed_links(tile: pa.Table, threshold: float, shingle_words: int) -> pa
     registers, sizes = sketch(sets), np.array([len(shingles) for shingles in sets])
     distinct, numbers = np.unique(np.concatenate(sets), return_inverse=True)
     sets, held = np.split(numbers, bounds_of(sizes)[1:-1]), np.zeros(len(distinct), bool)
-    ids, groups = tile["doc_id"].to_numpy(), tile["component"].to_numpy().copy()
+    nodes, groups = tile["node"].to_numpy(), tile["component"].to_numpy().copy()
     least, links = Fraction(str(threshold)), []
     for row in range(len(sets) - 1):
         apart = row + np.flatnonzero(groups[row:] != groups[row])
@@ -125,7 +125,7 @@ def _confirmed_links(tile: pa.Table, threshold: float, shingle_words: int) -> pa
                         groups[groups == groups[other]] = groups[row]
                         links.append((row, other))
             held[sets[row]] = False
-    return pa.table(list(ids[np.array(links, np.int64).reshape(-1, 2).T]), ["a", "b"])
+    return pa.table(list(nodes[np.array(links, np.int64).reshape(-1, 2).T]), ["a", "b"])
 
 
 @dataclass(frozen=True)
@@ -140,12 +140,14 @@ class _Search:
         sketches = checkpoint(self._sketches())
         first = F.min(F.struct(*_TEXT_KEY, "n_shingles", "registers")).alias("first")
         classes = sketches.where("fingerprint is not null").groupBy("fingerprint")
-        distinct = checkpoint(classes.agg(first, F.count("*").alias("copies")).select("*", "first.*").drop("first"))
-
-        components = self._components(self._cells(distinct))
-        grouped = lookup(distinct, components.withColumnRenamed("node", "doc_id"), ["doc_id"])
-        names = grouped.where("copies > 1 or component is not null")
-        names = names.selectExpr("fingerprint", "coalesce(component, doc_id) as component")
+        distinct = classes.agg(first, F.count("*").alias("copies")).select("fingerprint", "copies", "first.*")
+        nodes = checkpoint(distinct.withColumn("node", F.monotonically_increasing_id()))
+
+        grouped = lookup(nodes, self._components(self._cells(nodes)), ["node"])
+        grouped = grouped.where("copies > 1 or component is not null")
+        grouped = checkpoint(grouped.selectExpr("fingerprint", "doc_id", "coalesce(component, node) as group"))
+        firsts = grouped.groupBy("group").agg(F.min("doc_id").alias("component"))
+        names = lookup(grouped, firsts, ["group"]).select("fingerprint", "component")
         named = lookup(sketches, names, ["fingerprint"]).withColumn("component_id", F.coalesce("component", "doc_id"))
         return named.selectExpr(*_TEXT_KEY, "n_shingles", "component_id", "doc_id <=> component_id as kept")
 
@@ -174,35 +176,34 @@ class _Search:
         usable = F.expr("if(n_shingles > 0 and doc_id is not null, fingerprint, null)")
         return self._texts().mapInArrow(summarize, schema).withColumn("fingerprint", usable)
 
-    def _cells(self, distinct: DataFrame) -> DataFrame:
+    def _cells(self, nodes: DataFrame) -> DataFrame:
         """A row with the sketch for each member of each cell, and the number of ``blocks`` that the cell fills."""
         width = 2 * band_width(self.threshold)
-        starts = distinct.withColumn("at", F.expr(f"explode(sequence(1, {2 * BUCKETS - width + 1}, {width}))"))
-        bands = starts.selectExpr("doc_id", f"xxhash64(at, substring(registers, at, {width})) as band")
-        cells = edges_within(bands, "band", "doc_id").groupBy("a").agg(F.collect_set("b")).toDF("doc_id", "cells")
-        joined = checkpoint(lookup(distinct.drop("fingerprint", "copies"), cells, ["doc_id"], "inner"))
+        starts = nodes.withColumn("at", F.expr(f"explode(sequence(1, {2 * BUCKETS - width + 1}, {width}))"))
+        bands = starts.selectExpr("node", f"xxhash64(at, substring(registers, at, {width})) as band")
+        cells = edges_within(bands, "band", "node").groupBy("a").agg(F.collect_set("b")).toDF("node", "cells")
+        joined = checkpoint(lookup(nodes.drop("fingerprint", "copies"), cells, ["node"], "inner"))
         members = joined.withColumn("cell", F.explode("cells")).drop("cells")
         crowded = members.groupBy("cell").agg(F.ceil(F.sum(_share_of_block())).alias("blocks")).where("blocks > 1")
         return lookup(members, crowded, ["cell"]).fillna(1, "blocks")
 
-    def _components(self, members: DataFrame) -> DataFrame:
-        components = checkpoint(connected_components(self._links(_tiles_with_hub(members))))
+    def _components(self, members: DataFrame) -> Measured:
+        components = measure(connected_components(self._links(_tiles_with_hub(members))))
         crowd = members.where("blocks > 1")
         if crowd.isEmpty():
             return components
-        crowd = lookup(crowd, components.withColumnRenamed("node", "doc_id"), ["doc_id"])
-        crowd = crowd.withColumn("component", F.coalesce("component", "doc_id"))
+        crowd = lookup(crowd, components, ["node"]).withColumn("component", F.coalesce("component", "node"))
         further = measure(self._links(_tiles_across_blocks(self._able_to_link(crowd))))
-        return connected_components(further.frame.union(components)) if further.rows else components
+        return measure(connected_components(further.frame.union(components.frame))) if further.rows else components
 
     def _links(self, tiles: DataFrame) -> DataFrame:
         threshold, shingle_words = self.threshold, self.shingle_words
-        columns = [*_TILE, *_TEXT_KEY, "component"]
+        columns = [*_TILE, *_TEXT_KEY, "node", "component"]
         sketched = tiles.select(*columns, "n_shingles", "registers").groupBy(*_TILE)
         schema = ", ".join(f"{name} long" for name in columns)
         wanted = sketched.applyInArrow(lambda tile: _with_plausible_partner(tile, threshold), schema)
-        places = wanted.groupBy(*_TEXT_KEY, "component").agg(F.collect_list(F.struct(*_TILE)).alias("tiles"))
-        filled = self._texts_of(places).select(F.inline("tiles"), "doc_id", "component", "text").groupBy(*_TILE)
+        places = wanted.groupBy(*_TEXT_KEY, "node", "component").agg(F.collect_list(F.struct(*_TILE)).alias("tiles"))
+        filled = self._texts_of(places).select(F.inline("tiles"), "node", "component", "text").groupBy(*_TILE)
         return filled.applyInArrow(lambda tile: _confirmed_links(tile, threshold, shingle_words), "a long, b long")
 
     def _able_to_link(self, crowd: DataFrame) -> DataFrame:
