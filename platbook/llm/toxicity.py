@@ -13,7 +13,7 @@ frequent, which is the same in both classes.
 
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -27,13 +27,15 @@ from platbook.operators.ordering import latest
 from platbook.sources.workspace import checkpoint
 
 WINDOW_WORDS = 32
+# A document is judged by its worst passage of so many windows, so that no amount of calm text dilutes abuse.
+PASSAGE_WINDOWS = 32
 STEM_LETTERS = 5
 FOLDS = 4
 # The gains, in bytes, that are tried as the threshold above which a window counts.
 GAIN_THRESHOLDS = (0, 3, 6, 12)
-# A word sets a class apart if it is so many times commoner there, with a log-likelihood ratio that means p < 0.0001.
+# A word sets a class apart if it is so many times commoner there, with a log-likelihood ratio for p < 0.00001.
 COMMONER = 4
-SIGNIFICANT = 15.13
+SIGNIFICANT = 19.51
 RIDGE = 0.1
 
 # Zstandard stores a window as it is unless it can save several bytes. Zeros at the end see to it that it always can.
@@ -121,9 +123,12 @@ def _window_gains(codes: bytes, compressors: list[zstandard.ZstdCompressor]) ->
 
 
 def _features(gains: list[int], threshold: int) -> np.ndarray:
-    """A constant, the best gain, the sum of gains beyond the threshold, the mean gain and the length, all damped."""
-    beyond = sum(gain - threshold for gain in gains if gain > threshold)
-    return np.arcsinh([1, max(gains, default=0) / 4, beyond / 4, sum(gains) / (len(gains) + 2), len(gains) / 2])
+    """Of the worst passage: a constant, its best gain, its gains beyond the threshold, its mean gain and its length."""
+    beyond = [0, *accumulate(max(gain - threshold, 0) for gain in gains)]
+    length = min(len(gains), PASSAGE_WINDOWS)
+    excess, start = max((beyond[at + length] - beyond[at], at) for at in range(len(gains) - length + 1))
+    passage = gains[start : start + length]
+    return np.arcsinh([1, max(passage, default=0) / 4, excess / 4, sum(passage) / (length + 2), length / 2])
 
 
 def _examples(labelled: DataFrame) -> DataFrame:
