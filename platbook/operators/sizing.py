@@ -1,6 +1,6 @@
 """Choosing a plan from the measured size of the data, not from a guess."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -31,8 +31,8 @@ class Measured(NamedTuple):
         return self.bytes <= min(BROADCAST_BYTES, heap // HEAP_PER_BROADCAST)
 
 
-def measure(frame: DataFrame) -> Measured:
-    """Checkpoint a frame and take its size on the way, without a second pass."""
+def measure(frame: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint) -> Measured:
+    """Checkpoint a frame, or store it in another way, and take its size on the way, without a second pass."""
     widths = [str(16 * (1 + len(frame.columns)))]
     for field in frame.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
@@ -40,7 +40,7 @@ def measure(frame: DataFrame) -> Measured:
         elif not isinstance(field.dataType, AtomicType):
             widths.append(f"coalesce(octet_length(cast(`{field.name}` as string)), 0L)")
     size = Observation()
-    stored = checkpoint(frame.observe(size, F.expr("count(1) as rows"), F.expr(f"sum({'+'.join(widths)}) as bytes")))
+    stored = store(frame.observe(size, F.expr("count(1) as rows"), F.expr(f"sum({'+'.join(widths)}) as bytes")))
     figures = size.get
     return Measured(stored, figures["rows"], figures["bytes"] or 0)
 
@@ -55,18 +55,23 @@ def lookup(rows: DataFrame, table: DataFrame | Measured, keys: Sequence[str], ho
     table = table if isinstance(table, Measured) else measure(table)
     if table.fits_broadcast():
         return rows.join(F.broadcast(table.frame), list(keys), how)
-    return _salted_join(rows, table.frame, keys, how)
+    return salted_join(rows, table.frame, keys, how)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Split the rows of each hot key over as many tasks as they need, each with a copy of the key's table row."""
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """``lookup`` without storing or broadcasting the table. Without hot keys it is a plain join.
+
+    The rows of each hot key are split over as many tasks as they need, each with a copy of the key's table row.
+    """
     # Keys are compared as structs so that null, which is often the hottest key, is split too.
     key = F.struct(*keys)
     needs = rows.groupBy(*keys).agg(F.ceil(F.count("*") / HOT_KEY_ROWS).alias("_tasks")).where("_tasks > 1")
-    hottest = checkpoint(needs.orderBy(F.desc("_tasks")).limit(HOTTEST_KEYS).select(key.alias("_key"), "_tasks"))
+    hottest = measure(needs.orderBy(F.desc("_tasks")).limit(HOTTEST_KEYS).select(key.alias("_key"), "_tasks"))
+    if hottest.rows == 0:
+        return rows.join(table, list(keys), how)
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        marked = side.join(F.broadcast(hottest), key == F.col("_key"), "left").fillna(1, "_tasks")
+        marked = side.join(F.broadcast(hottest.frame), key == F.col("_key"), "left").fillna(1, "_tasks")
         return marked.withColumn("_salt", F.expr(salt)).drop("_key", "_tasks")
 
     # Unlike a random number, a row's partition is the same when a lost task is run again.

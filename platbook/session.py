@@ -1,5 +1,7 @@
 """The Spark session that the command line uses. The library itself works with any session."""
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -30,14 +32,28 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+_blocks_using: Counter[tuple[SparkSession, str]] = Counter()
+_lock = threading.Lock()
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, except those that the session's owner has set."""
-    applied = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in applied:
-        spark.conf.set(name, settings[name])
+    """Apply SQL settings for the length of a block, except those that the session's owner has set.
+
+    Blocks may overlap, also in different threads. A setting is taken back when the last of them ends.
+    """
+    with _lock:
+        applied = [name for name in settings if _blocks_using[spark, name] or spark.conf.get(name, None) is None]
+        for name in applied:
+            if not _blocks_using[spark, name]:
+                spark.conf.set(name, settings[name])
+            _blocks_using[spark, name] += 1
     try:
         yield
     finally:
-        for name in applied:
-            spark.conf.unset(name)
+        with _lock:
+            for name in applied:
+                _blocks_using[spark, name] -= 1
+                if not _blocks_using[spark, name]:
+                    del _blocks_using[spark, name]
+                    spark.conf.unset(name)

@@ -2,25 +2,36 @@
 
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from platbook.reporting import log
+from platbook.sources.files import literally
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
+# A checkpoint inherits Spark's estimate of its size, and every join multiplies two estimates. In a loop the digits
+# double with each pass, until planning takes minutes. A written table starts again from its true size.
+RUNAWAY_ESTIMATE = 10**300
+
+
+@cache
+def _temporary_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="platbook-", ignore_cleanup_errors=True)
 
 
 def shared_dir(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a single-machine session may leave the setting out. It then gets a temporary folder.
+    Only a single-machine session may leave the setting out. It then gets a temporary folder, which is removed
+    when the program ends.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(SHARED_DIR_SETTING, None)
         if not configured and context.master.split("[")[0] != "local":
             raise ValueError(f"Set {SHARED_DIR_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="platbook-"))
+        context.setCheckpointDir(configured or _temporary_folder().name)
     return context.getCheckpointDir()
 
 
@@ -33,5 +44,20 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, where it outlives the executors that computed it."""
-    shared_dir(frame.sparkSession)
-    return frame.checkpoint()
+    folder = shared_dir(frame.sparkSession)
+    if frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < RUNAWAY_ESTIMATE:
+        return frame.checkpoint()
+    frame.write.parquet(table := f"{folder}/table-{uuid.uuid4().hex}")
+    return frame.sparkSession.read.schema(frame.schema).parquet(literally(table))
+
+
+def bucketed(frame: DataFrame, key: str) -> DataFrame:
+    """Store a frame in the shared folder in such a way that no later join on the key has to shuffle it again."""
+    spark, name = frame.sparkSession, f"platbook_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = frame.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(name, "parquet", path=f"{shared_dir(spark)}/{name}")
+    # Spark records buckets only in its catalog. The frame knows them from here on, so the entry can go.
+    stored = spark.table(name)
+    spark.sql(f"drop table {name}")
+    return stored

@@ -1,11 +1,13 @@
 """The command line, and the shared folder that jobs work in."""
 
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
 
 from platbook.catalog import JOBS
 from platbook.cli import build_parser, main
+from platbook.session import default_settings
 from platbook.sources.workspace import shared_dir
 from tests.support.tables import read_rows
 
@@ -48,3 +50,14 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_dir(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_overlapping_blocks_keep_a_setting_until_the_last_ends(spark):
+    name = "spark.sql.files.openCostInBytes"
+    first, second = ExitStack(), ExitStack()
+    for block in (first, second):
+        block.enter_context(default_settings(spark, {name: "1k"}))
+    first.close()
+    assert spark.conf.get(name, None) == "1k"
+    second.close()
+    assert spark.conf.get(name, None) is None
