@@ -1,9 +1,11 @@
 """Addressing the panels of a page and the cells of a panel. Positions count from 0; what is absent is null.
 
 A panel is a struct of ``title``, ``header`` (null without one) and ``rows``, a rectangular grid of cell texts.
+In a very wide table, one column of the grid may stand for many that a span makes equal. ``bounds`` then has the
+position at which each begins, and the whole width; otherwise it is null.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,8 +20,25 @@ def row_count(panel: Column) -> Column:
 
 
 def column_count(panel: Column) -> Column:
-    """The width of the grid."""
-    return F.array_size(F.coalesce(panel["header"], F.get(panel["rows"], 0)))
+    """The width of the table."""
+    held = F.array_size(F.coalesce(panel["header"], F.get(panel["rows"], 0)))
+    return F.coalesce(F.try_element_at(panel["bounds"], F.lit(-1)), held)
+
+
+def one_row_per_position(rows: DataFrame) -> DataFrame:
+    """Turn the ``cells`` of each row of a panel into a row for each ``col_no``, with its ``header`` and ``cell_text``.
+
+    The rows need their panel's ``header`` and ``bounds``. A wide span is spelt out in steps, never as one array.
+    """
+    first, last = "coalesce(bounds[held], held)", "coalesce(bounds[held + 1] - 1, held)"
+    kept = rows.drop("cells", "header", "bounds").columns
+    return (
+        rows.selectExpr(*kept, "header", "bounds", "posexplode(cells) as (held, cell_text)")
+        .selectExpr(*kept, "get(header, held) as header", "cell_text", f"{first} as first", f"{last} as last")
+        .selectExpr("*", "explode(if(first = last, array(first), sequence(first, last, 65536))) as step")
+        .selectExpr("*", "explode(if(step = last, array(step), sequence(step, step + least(last - step, 65535))))")
+        .selectExpr(*kept, "col as col_no", "header", "cell_text")
+    )
 
 
 def position_of(values: Column | str, value: Column | str) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platbook.functions.cells import cell_by_header, header_position, last_panel, row_count
+from platbook.functions.cells import cell_by_header, header_position, last_panel, one_row_per_position, row_count
 from platbook.functions.keys import parse_year, url_year
 from platbook.functions.numbers import parse_amount, total
 from platbook.pages.captures import CAPTURE_ORDER, latest_per_url
@@ -65,13 +65,10 @@ def assessment_stages(pages: DataFrame) -> DataFrame:
 
 def billing_ledger(pages: DataFrame) -> DataFrame:
     """Every amount of each page's billing table, with the caption of its row and the instalment of its column."""
-    cells = (
-        current_panel(pages, BILLING)
-        .selectExpr("url", "panel.header", "posexplode(panel.rows) as (row_no, cells)")
-        .selectExpr("url", "header", "row_no", "get(cells, 0) as caption", "posexplode(cells) as (col_no, cell)")
-        .where("col_no > 0")
-    )
-    instalment, amount = F.get("header", "col_no").alias("instalment"), parse_amount("cell").alias("amount")
+    panels = current_panel(pages, BILLING)
+    rows = panels.selectExpr("url", "panel.header", "panel.bounds", "posexplode(panel.rows) as (row_no, cells)")
+    cells = one_row_per_position(rows.withColumn("caption", F.get("cells", 0))).where("col_no > 0")
+    instalment, amount = F.col("header").alias("instalment"), parse_amount("cell_text").alias("amount")
     return cells.select("url", "row_no", "col_no", "caption", instalment, amount)
 
 

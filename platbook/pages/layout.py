@@ -10,7 +10,10 @@ from typing import NamedTuple
 import numpy as np
 
 PANEL_CLASS = "panel panel-info"
-WIDEST_SPAN = 1000  # The limit that the HTML standard sets for colspan.
+# From this position on, neighbouring columns that no cell tells apart are held as one, so a span costs no memory.
+SINGLE_COLUMNS = 64
+# Column numbers are 32-bit integers. A table with more columns than they can number is not usable.
+_COLUMN_NUMBERS = 2**31 - 1
 
 # The void elements of HTML, which have no end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -29,21 +32,41 @@ class Slots(NamedTuple):
 
 
 class Layout(NamedTuple):
-    """A usable panel. Its cells are those of the first header row, if there is one, and then of the other rows."""
+    """A usable panel. Its cells are those of the first header row, if there is one, and then of the other rows.
+
+    ``bounds`` is null unless columns are held together. It then has the position of each, and the whole width.
+    """
 
     title: Slots
     cells: Slots
     has_header: bool
     height: int
     width: int
+    bounds: list[int] | None
+
+
+def essential_tag(tag: str) -> str:
+    """A tag with only what bears on the layout, so that ids, links and the like do not make a template look new."""
+    closing, name, written = _TAG.fullmatch(tag).groups("")
+    found = list(_ATTRIBUTE.finditer(written))
+    values = {attribute[1].lower(): "".join(attribute.groups("")[1:]) for attribute in found}
+    kept = [f' class="{PANEL_CLASS}"'] if values.get("class") == PANEL_CLASS else []
+    if "display:none" in values.get("style", "").replace(" ", ""):
+        kept.append(" hidden")
+    for direction in ("colspan", "rowspan"):
+        if number := re.fullmatch(r"\s*0*([1-9][0-9]*)\s*", values.get(direction, "")):
+            kept.append(f' {direction}="{number[1]}"')
+    # A slash at the end of an unquoted value belongs to the value.
+    closes_itself = written.endswith("/") and not (found and found[-1].end() == len(written))
+    return f"<{closing}{name.lower()}{''.join(kept)}{'/' * closes_itself}>"
 
 
 class _Element:
     def __init__(self, name, attributes, start, parent):
         self.name, self.start, self.end, self.parent, self.children = name, start, None, parent, []
         found = _ATTRIBUTE.findall(attributes) if attributes else ()
-        self.attributes = {key.lower(): "".join(value) for key, *value in found}
-        self.visible = "display:none" not in self.attributes.get("style", "").replace(" ", "")
+        self.attributes = {key: "".join(value) for key, *value in found}
+        self.visible = "hidden" not in self.attributes
 
     def descendants(self, enter=lambda element: True):
         pending = self.children[::-1]
@@ -62,8 +85,7 @@ class _Element:
         return [element for element in inside if element.name in names and element.visible]
 
     def span(self, direction):
-        number = direction in self.attributes and re.fullmatch(r"\s*0*([1-9][0-9]{0,8})\s*", self.attributes[direction])
-        return int(number[1]) if number else 1
+        return int(min(float(self.attributes.get(direction, 1)), _COLUMN_NUMBERS + 1))
 
 
 def _element_tree(tags):
@@ -80,7 +102,6 @@ def _element_tree(tags):
             stack.pop().end = at
 
     for at, (closing, name, attributes) in enumerate(tags):
-        name = name.lower()
         if name in _TABLE_DEPTH:
             in_table = list(takewhile(lambda depth: stack[depth].name != "table", range(len(stack) - 1, -1, -1)))
             if closing:
@@ -117,18 +138,18 @@ def _table_rows(table):
     return head + body + foot, len(header)
 
 
-def _spread_spans(rows):
-    """For each row, the slots of the cell that covers each of its columns."""
-    covered = [{} for _ in rows]
+def _place_cells(rows):
+    """For each row, the cells that cover it as (first column, end column, slots). Where two overlap, the first wins."""
+    covering = [[] for _ in rows]
     for row_no, cells in enumerate(rows):
-        col_no = 0
+        from_above, end = sorted((placed[:2] for placed in covering[row_no]), reverse=True), 0
         for cell in cells:
-            while col_no in covered[row_no]:
-                col_no += 1
-            for row in covered[row_no : row_no + cell.span("rowspan")]:
-                for column in range(col_no, col_no + min(cell.span("colspan"), WIDEST_SPAN)):
-                    row.setdefault(column, range(cell.start, cell.end))
-    return covered
+            while from_above and from_above[-1][0] <= end:
+                end = max(end, from_above.pop()[1])
+            first, end = end, end + cell.span("colspan")
+            for row in covering[row_no : row_no + cell.span("rowspan")]:
+                row.append((first, end, range(cell.start, cell.end)))
+    return covering
 
 
 def _slots(texts) -> Slots:
@@ -143,18 +164,25 @@ def _layout(panel):
     if not rows:
         return None
 
-    grid = _spread_spans(rows)
-    width = 1 + max(max(row) for row in grid)
+    grid = _place_cells(rows)
+    ends = {end for row in grid for _, end, _ in row}
+    if max(ends) > _COLUMN_NUMBERS:
+        return None
+    bounds = sorted(ends.union(range(min(max(ends), SINGLE_COLUMNS))))
+    column_at, width = {bound: column for column, bound in enumerate(bounds)}, len(bounds) - 1
     del grid[1:header_rows]
     inside = table.descendants(lambda element: element.visible)
     hidden = {slot for element in inside if not element.visible for slot in range(element.start, element.end)}
-    cells = [[slot for slot in row.get(column, ()) if slot not in hidden] for row in grid for column in range(width)]
+    cells = []
+    for row in grid:
+        covered = {at: slots for first, end, slots in row[::-1] for at in range(column_at[first], column_at[end])}
+        cells += [[slot for slot in covered.get(at, ()) if slot not in hidden] for at in range(width)]
     title = _slots([range(heading.start, heading.end)])
-    return Layout(title, _slots(cells), header_rows > 0, len(grid), width)
+    return Layout(title, _slots(cells), header_rows > 0, len(grid), width, bounds if width < bounds[-1] else None)
 
 
 def panel_layouts(tags: bytes) -> tuple[list[Layout], bool]:
-    """The usable panels in a run of tags, in order, and whether its first element can be read without its page."""
+    """The usable panels in a run of essential tags, and whether its first element can be read without its page."""
     root, stands_alone = _element_tree(_TAG.findall(tags.decode(errors="replace")))
     panels = (element for element in root.descendants() if element.attributes.get("class") == PANEL_CLASS)
     return list(filter(None, map(_layout, panels))), stands_alone

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from platbook.pages.layout import PANEL_CLASS, Layout, Slots
+from platbook.pages.layout import PANEL_CLASS, Layout, Slots, essential_tag
 from platbook.schema import MISSING_MARKERS
 
 # Pages on which some "<" does not open a tag that ends at the next ">", and the tokens that can be to blame.
@@ -88,10 +88,11 @@ def _pieces(html: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def _find_panels(pieces: pa.Array, page_ends: np.ndarray, layouts_of: Callable) -> tuple[np.ndarray, list[Layout]]:
     """For every usable panel in order, the tag from which its slots are numbered, and its layout."""
-    tags = pieces.take(np.arange(0, len(pieces), 2, dtype=np.int32))
+    written = pieces.take(np.arange(0, len(pieces), 2, dtype=np.int32)).dictionary_encode()
+    essential = _rewrite(written.dictionary, written.dictionary.is_valid(), essential_tag)
+    tags = essential.take(written.indices)
     bounds, data = _buffers(tags)
-    long_enough = np.flatnonzero(np.diff(bounds) > len(f'<class="{PANEL_CLASS}">'))
-    starts = long_enough[pc.match_substring(tags.take(long_enough), PANEL_CLASS).to_numpy(zero_copy_only=False)]
+    starts = np.flatnonzero(pc.match_substring(essential, PANEL_CLASS).take(written.indices))
     pages = np.searchsorted(page_ends, starts, side="right")
     stops = np.minimum(np.append(starts, len(tags))[1:], page_ends[pages])
     runs = zip(pages.tolist(), starts.tolist(), bounds[starts].tolist(), bounds[stops].tolist())
@@ -126,7 +127,7 @@ def _cleaned(texts: pa.DictionaryArray) -> pa.Array:
 
 
 def read_panels(html: pa.Array, layouts_of: Callable, titles: Collection[str] | None = None) -> pa.Array:
-    """For each page, its usable panels as ``(title, header or null, rows)``; with ``titles``, only those so titled.
+    """For each page, its usable panels as ``(title, header, rows, bounds)``; with ``titles``, only those so titled.
 
     ``layouts_of`` is ``layout.panel_layouts``, normally behind a cache that outlives the batch.
     """
@@ -145,5 +146,6 @@ def read_panels(html: pa.Array, layouts_of: Callable, titles: Collection[str] |
     in_body = np.ones(len(rows), dtype=bool)
     in_body[first_rows[headed]] = False
     headers, bodies = rows.take(pa.array(first_rows, mask=~headed)), _lists(rows.filter(in_body), heights - headed)
-    panels = pa.StructArray.from_arrays([names, headers, bodies], ["title", "header", "rows"])
+    bounds = pa.array([layout.bounds for layout in layouts], pa.list_(pa.int32()))
+    panels = pa.StructArray.from_arrays([names, headers, bodies, bounds], ["title", "header", "rows", "bounds"])
     return pa.ListArray.from_arrays(np.searchsorted(starts, np.append(0, page_ends)), panels, mask=html.is_null())

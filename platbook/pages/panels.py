@@ -7,9 +7,10 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from platbook.functions.cells import column_count, row_count
+from platbook.functions.cells import column_count, one_row_per_position, row_count
+from platbook.operators.sizing import lookup, measure
 from platbook.pages import layout, markup
 
 # The kernel travels with the tasks, so executors need not have this package installed.
@@ -18,9 +19,12 @@ cloudpickle.register_pickle_by_value(markup)
 
 LAYOUTS_REMEMBERED = 4096
 PAGES_AT_A_TIME = 1024
+# A header line that a span would make longer than this cannot be held in a row, and is reported as null.
+LONGEST_VALUE = 1 << 28
 
 _TEXTS = ArrayType(StringType())
 _PANEL = StructType().add("title", StringType()).add("header", _TEXTS).add("rows", ArrayType(_TEXTS))
+_PANEL.add("bounds", ArrayType(IntegerType()))
 
 
 def with_panels(pages: DataFrame, titles: Collection[str] | None = None, *, thin_by: str | None = None) -> DataFrame:
@@ -60,7 +64,8 @@ def _panel_shapes(pages: DataFrame) -> DataFrame:
         "panels",
         lambda panel: F.struct(
             panel["title"].alias("title"),
-            F.array_join(panel["header"], "|", "").alias("header_line"),
+            panel["header"].alias("header"),
+            panel["bounds"].alias("bounds"),
             row_count(panel).alias("n_rows"),
             column_count(panel).alias("n_cols"),
         ),
@@ -76,29 +81,40 @@ def _panel_shapes(pages: DataFrame) -> DataFrame:
 def list_panels(pages: DataFrame) -> DataFrame:
     """A row for each usable panel of each distinct capture, with its shape and whether it counts for its title."""
     is_last = "array_position(reverse(titles), title) = size(titles) - panel_pos as is_last"
-    shape = ("header_line is not null as has_header", "n_rows", "n_cols")
+    shape = ("header is not null as has_header", "n_rows", "n_cols")
     return _panel_shapes(pages).selectExpr("capture_id", "panel_pos", "title", is_last, *shape)
 
 
+def _distinct_panels(pages: DataFrame) -> DataFrame:
+    """The ``panels`` of each ``capture_id``, once however often the capture was delivered.
+
+    The ids alone tell which captures are repeated, and only those are shuffled. Should their ids be too many to
+    broadcast, all pages are read where they lie and their grids are shuffled, still not their HTML.
+    """
+    captures = pages.select("capture_id", "fetched_at", "html").where("html is not null")
+    repeated = measure(pages.groupBy("capture_id").count().where("count > 1").drop("count"))
+    if not repeated.fits_broadcast():
+        return with_panels(captures, thin_by="capture_id").dropDuplicates(["capture_id"])
+    once, again = (lookup(captures, repeated, ["capture_id"], how) for how in ("left_anti", "left_semi"))
+    return with_panels(once.union(again.dropDuplicates(["capture_id"])))
+
+
 def list_cells(pages: DataFrame) -> DataFrame:
     """A row for each grid position below the header, in each usable panel of each distinct capture."""
-    captures = pages.select("capture_id", "html").where("html is not null").dropDuplicates(["capture_id"])
-    panel = ("capture_id", "panel_pos", "title")
-    return (
-        with_panels(captures)
-        .selectExpr("capture_id", "posexplode(panels) as (panel_pos, panel)")
-        .select("capture_id", "panel_pos", "panel.*")
-        .selectExpr(*panel, "header", "posexplode(rows) as (row_no, cells)")
-        .selectExpr(*panel, "header", "row_no", "posexplode(cells) as (col_no, cell_text)")
-        .selectExpr(*panel, "row_no", "col_no", "get(header, col_no) as header", "cell_text")
-    )
+    panels = _distinct_panels(pages).selectExpr("capture_id", "posexplode(panels) as (panel_pos, panel)")
+    panel = ("capture_id", "panel_pos", "panel.title", "panel.header", "panel.bounds")
+    return one_row_per_position(panels.selectExpr(*panel, "posexplode(panel.rows) as (row_no, cells)"))
 
 
 def layout_census(pages: DataFrame) -> DataFrame:
     """Each table layout (title, headers and width), with how widely and over what time it was seen."""
+    entry, times = "concat('|', coalesce(text, ''))", "coalesce(bounds[at + 1] - bounds[at], 1)"
+    length = f"aggregate(transform(header, (text, at) -> 1L * octet_length({entry}) * {times}), 0L, (a, b) -> a + b)"
+    line = f"substring(array_join(transform(header, (text, at) -> repeat({entry}, {times})), ''), 2)"
+    header_line = F.expr(f"case when header is null then '' when {length} <= {LONGEST_VALUE} then {line} end")
     return (
         _panel_shapes(pages)
-        .fillna("", "header_line")
+        .withColumn("header_line", header_line)
         .groupBy("title", "header_line", "n_cols")
         .agg(
             F.count("*").alias("panels"),

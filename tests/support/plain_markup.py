@@ -119,5 +119,5 @@ def panels_of(html: str | None) -> list[dict] | None:
             siblings = [sibling for sibling in heading.parent.parent.children() if sibling.tag]
             following = siblings[siblings.index(heading.parent) + 1 :]
             if grid := following and (table := following[0].find("table")) and _grid(table):
-                panels.append({"title": heading.text(), "header": grid[0], "rows": grid[1]})
+                panels.append({"title": heading.text(), "header": grid[0], "rows": grid[1], "bounds": None})
     return panels

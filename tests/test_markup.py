@@ -1,14 +1,19 @@
 """Panels and grids from markup. All pages here are made up for the tests, and their defects are deliberate."""
 
+from functools import cache
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from platbook.pages.layout import WIDEST_SPAN, panel_layouts
+from platbook.catalog import JOBS
+from platbook.pages.layout import panel_layouts
 from platbook.pages.markup import read_panels
+from tests.support.compare import assert_same_rows
+from tests.support.plain_jobs import expected_rows
 from tests.support.plain_markup import panels_of
-from tests.support.tables import panel
+from tests.support.tables import capture, page, panel, write_tables
 
 ONE_CELL = "<tr><td>x</td></tr>"
 
@@ -42,7 +47,7 @@ def titles_in(html):
     ],
 )
 def test_grid(table, header, rows):
-    assert read(panel("T", table)) == [[{"title": "T", "header": header, "rows": rows}]]
+    assert read(panel("T", table)) == [[{"title": "T", "header": header, "rows": rows, "bounds": None}]]
 
 
 @pytest.mark.parametrize(
@@ -97,7 +102,43 @@ def test_only_wanted_titles_are_read():
 
 def test_absurd_spans_and_depths_are_harmless():
     (found,) = read(panel("T", "<tr><td colspan=999999999 rowspan=999999999>" + "<b>" * 5000 + "x"))[0]
-    assert found["rows"] == [["x"] * WIDEST_SPAN]
+    assert (found["rows"], found["bounds"]) == ([["x"] * 64], [*range(64), 999_999_999])
+    assert read(panel("T", f"<tr><td colspan={'9' * 5000}>x") + panel("U", ONE_CELL)) == read(panel("U", ONE_CELL))
+
+
+@pytest.mark.parametrize("job", ["extract_cells", "extract_panels", "page_layout_census", "billing_ledger"])
+def test_a_wide_span_fills_every_position(spark, tmp_path, job):
+    table = "<tr><th colspan=70>h<th><th colspan=900>i<tr><td colspan=1500>$1<td rowspan=2>$2<tr><td>c<td colspan=99>$3"
+    data_dir = write_tables(tmp_path, parcel_pages=[capture(1, "wide", panel("Billing", table))])
+    assert_same_rows(JOBS[job](spark, data_dir), expected_rows(job, data_dir))
+
+
+def test_an_absurd_span_does_not_end_a_run(spark, tmp_path):
+    def with_span(span: int) -> str:
+        html = page() + panel("Notes", f"<tr><th colspan={span}>h<tr><td>a")
+        return write_tables(tmp_path / str(span), parcel_pages=[capture(1, "absurd", html)])
+
+    absurd = with_span(999_999_999)
+    (layout,) = JOBS["page_layout_census"](spark, absurd).where("title = 'Notes'").collect()
+    assert (layout.n_cols, layout.header_line) == (999_999_999, None)
+    assert JOBS["property_fields"](spark, absurd).first().township == "ASHBY"
+    cells = JOBS["extract_cells"](spark, with_span(3_000_000)).where("title = 'Notes'")
+    assert cells.selectExpr("count(*)", "sum(col_no)").first() == (3_000_000, sum(range(3_000_000)))
+
+
+def test_ids_and_links_do_not_make_a_template_look_new():
+    def misses(pages: list[str]) -> tuple[int, list]:
+        layouts_of = cache(panel_layouts)
+        panels = read_panels(pa.array(pages), layouts_of).to_pylist()
+        return layouts_of.cache_info().misses, panels
+
+    plain = page(owner="<a>QUILL MARA</a>")
+    marked = [plain.replace("<table>", f'<table id="t{n}">').replace("<a>", f"<A href=/o/{n}/>") for n in range(50)]
+    assert misses(marked) == misses([plain] * 50)
+
+
+def test_a_slash_after_an_unquoted_value_does_not_close_the_tag():
+    assert read(panel("T", '<tr><td class=a/>x<td class="a"/>y<td>z'))[0][0]["rows"] == [["x", None, "z"]]
 
 
 def test_broken_encodings_and_entities_are_harmless():
