@@ -1,24 +1,27 @@
 """Learning from the accepted pages what each field normally looks like, and which names the site uses."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platbook.functions.cells import cell_at, column_count
 from platbook.operators.sizing import Measured, measure
 from platbook.pages.fields import ASSESSMENTS, BILLING, PROPERTY, Field, field_cell, field_column, field_error
+from platbook.sources.workspace import checkpoint
 
 # The share of accepted pages on which something must be seen to be a field's usual label or caption, a familiar
 # name, or a plausible place or shape. These also bound the size of what is learnt, however many pages there are.
 USUAL_SHARE = 0.6
 FAMILIAR_SHARE = 0.05
 PLAUSIBLE_SHARE = 0.001
+# A word is part of a label if it follows the label's first word in at least this share of the cells at one place.
+LABEL_SHARE = 0.9
 
 CAPTIONED_PANELS = (ASSESSMENTS, BILLING)
 
 
 def name_of(text: Column | str) -> Column:
-    """What a title, header, caption or labelled cell goes by: its first two words, as far as they are only letters."""
-    return F.lower(F.regexp_extract(text, r"(?U)\A\s*(\p{L}++(?: \p{L}++(?!\S))?)", 1))
+    """What a title, header, caption or label goes by: all of its words, in lower case."""
+    return F.lower(F.trim(F.regexp_replace(text, r"\P{L}++", " ")))
 
 
 def shape_of(value: Column | str) -> Column:
@@ -49,10 +52,15 @@ def learn(accepted: DataFrame) -> Measured:
     """A row for each field, from pages that have their ``panels`` and a ``reading`` of each field in ``readings``.
 
     It holds the ``usual_lead_in`` before the value in its cell and the ``usual_caption`` of its row, where there are
-    such, its plausible ``places`` and ``shapes``, and the names that are ``familiar`` anywhere on the site.
+    such, its plausible ``places``, how often its values have each of their plausible ``shapes``, and the ``labels``
+    and other names that are ``familiar`` anywhere on the site.
     """
     pages = accepted.count()
-    return measure(_field_habits(accepted, pages).withColumn("familiar", _familiar_names(accepted, pages).scalar()))
+    fields = checkpoint(_field_habits(accepted, pages))
+    labels = fields.select(name_of("usual_lead_in").alias("name")).union(_cell_labels(accepted, pages))
+    known = {"labels": labels, "familiar": _familiar_names(accepted, pages)}
+    lists = {kind: names.agg(F.collect_set("name")).scalar() for kind, names in known.items()}
+    return measure(fields.withColumns(lists))
 
 
 def _field_habits(accepted: DataFrame, pages: int) -> DataFrame:
@@ -65,25 +73,39 @@ def _field_habits(accepted: DataFrame, pages: int) -> DataFrame:
         .groupBy("field", "cue", "seen")
         .count()
         .where(F.col("count") >= PLAUSIBLE_SHARE * pages)
+        .withColumn("known", F.isnotnull("seen"))
         .groupBy("field")
         .agg(
             F.expr(f"max(seen) filter (where cue = 'lead_in' and {usual}) as usual_lead_in"),
             F.expr(f"max(seen) filter (where cue = 'caption' and {usual}) as usual_caption"),
             F.expr("collect_list(seen) filter (where cue = 'place') as places"),
-            F.expr("collect_list(seen) filter (where cue = 'shape') as shapes"),
+            F.expr("map_from_entries(collect_list((seen, count)) filter (where cue = 'shape' and known)) as shapes"),
         )
     )
 
 
 def _familiar_names(accepted: DataFrame, pages: int) -> DataFrame:
-    cells_that_name = "if(header is null, flatten(rows), concat(header, transform(rows, cells -> cells[0])))"
-    return (
+    """The common titles, headers and captions."""
+    names = "if(header is null, array(title), concat(array(title), header, transform(rows, cells -> cells[0])))"
+    texts = accepted.select(F.inline("panels")).selectExpr(f"explode({names}) as text").groupBy("text").count()
+    named = texts.groupBy(name_of("text").alias("name")).agg(F.sum("count").alias("count"))
+    return named.where((F.col("count") >= FAMILIAR_SHARE * pages) & (F.col("name") != "")).select("name")
+
+
+def _cell_labels(accepted: DataFrame, pages: int) -> DataFrame:
+    """The labels in tables without a header: the words with which nearly all cells at one place begin."""
+    place = ["title", "row_no", "col_no"]
+    cells = (
         accepted.select(F.inline("panels"))
-        .selectExpr(f"explode(array_append({cells_that_name}, title)) as text")
-        .groupBy(F.substring_index("text", " ", 2).alias("opening"))
-        .count()
-        .groupBy(name_of("opening").alias("name"))
-        .agg(F.sum("count").alias("count"))
-        .where((F.col("count") >= FAMILIAR_SHARE * pages) & (F.col("name") != ""))
-        .agg(F.collect_list("name"))
+        .where("header is null")
+        .selectExpr("title", "posexplode(rows) as (row_no, cells)")
+        .selectExpr("title", "row_no", "posexplode(cells) as (col_no, cell)")
     )
+    words = F.split(name_of(F.regexp_substr("cell", F.lit(r"\A\P{N}++"))), " ").alias("words")
+    beginning = "explode(transform(words, (word, at) -> array_join(slice(words, 1, at + 1), ' '))) as name"
+    beginnings = cells.groupBy(*place, words).count().selectExpr(*place, "words[0] as first", "count", beginning)
+    common = beginnings.groupBy(*place, "first", "name").agg(F.sum("count").alias("count"))
+    common = common.where((F.col("count") >= FAMILIAR_SHARE * pages) & (F.col("name") != ""))
+    share = F.col("count") / F.max("count").over(Window.partitionBy(*place, "first"))
+    steady = common.withColumn("share", share).where(F.col("share") >= LABEL_SHARE)
+    return steady.groupBy(*place, "first").agg(F.max("name").alias("name")).select("name")

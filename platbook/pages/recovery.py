@@ -19,11 +19,13 @@ from platbook.pages.panels import with_panels
 from platbook.schema import PAGE_FIELDS
 from platbook.sources.workspace import checkpoint
 
-LONGEST_LABEL_WORDS = 4
+# Words at the start of a value that are written the way labels are, with any colon after them.
+_LABEL_WORDS = r"\A(?:(?:\p{Lu}?\p{Ll}++)?+:?+ )++"
 
 
 def recover(pages: DataFrame) -> DataFrame:
-    """A row for each current page that is rejected, or that is accepted with a field read from the wrong row.
+    """A row for each current page that is rejected, or accepted with a field from the wrong row or with part
+    of a lengthened label in a value.
 
     ``error`` is the reason for rejection, if any. The sixteen fields are as well as they can be read, with the names
     of those put right in ``recovered_fields`` and of those not found in ``missing_fields``. ``status`` is
@@ -36,8 +38,20 @@ def recover(pages: DataFrame) -> DataFrame:
 
     fields = current.select("url", "panels", F.inline("readings"))
     habits = learn(current.where("error is null"))
-    drifted = lookup(fields, habits, ["field"]).where("failed or caption != usual_caption")
-    return _repaired(current, _best_values(drifted))
+    known = lookup(fields, habits, ["field"])
+    lengthened = known.where(_begins_with_label()).select("url", "field", _without_label(), F.lit(True))
+    return _repaired(current, _best_values(known.where("failed or caption != usual_caption")).union(lengthened))
+
+
+def _without_label() -> Column:
+    return F.regexp_replace("value", _LABEL_WORDS, "")
+
+
+def _begins_with_label() -> Column:
+    """Whether a labelled ``value`` begins with words without which it would look far more usual for its field."""
+    whole, rest = (F.try_element_at("shapes", shape_of(value)) for value in (F.col("value"), _without_label()))
+    suspect = F.isnotnull("usual_lead_in") & F.col("value").rlike(_LABEL_WORDS)
+    return F.coalesce(F.when(suspect, rest > 2 * F.zeroifnull(whole)), F.lit(False))
 
 
 def _with_restyled_panels(html: Column | str) -> Column:
@@ -79,7 +93,7 @@ def _best_values(drifted: DataFrame) -> DataFrame:
     cells = _cells_to_consider(drifted)
     candidates = _under_headers(cells).unionByName(_after_labels(cells)).withColumn("value", _standard_value())
     # A cell that is known only by its place has to be in the right table and to look right.
-    by_place = F.col("title_named") & F.array_contains("shapes", shape_of("value"))
+    by_place = F.col("title_named") & F.map_contains_key("shapes", shape_of("value")) & ~_begins_with_label()
     convincing = candidates.where("value is not null or not wanted.required").where(F.col("named") | by_place)
     merit = "struct(title_named, named, row_named, panel_pos, -label_words, -row_no, -col_no) as merit"
     return (
@@ -102,6 +116,11 @@ def _is_new(text: Column | str) -> Column:
     return ~F.array_contains("familiar", F.coalesce(name_of(text), F.lit("")))
 
 
+def _has_new_label(cell: str) -> Column:
+    words = F.concat(name_of(cell), F.lit(" "))
+    return ~F.exists("labels", lambda label: words.startswith(F.concat(label, F.lit(" "))))
+
+
 def _cells_to_consider(drifted: DataFrame) -> DataFrame:
     """Each drifted field with each cell of the page's tables that have its usual title or a new one."""
     wanted = ", ".join(
@@ -137,7 +156,7 @@ def _after_labels(cells: DataFrame) -> DataFrame:
     Where the label has changed, each number of leading words is tried as the new one.
     """
     label = F.lower(F.regexp_replace("usual_lead_in", r"\P{L}+\z", ""))
-    tries = F.expr(f"if(named, array(0), sequence(1, {LONGEST_LABEL_WORDS}))")
+    tries = F.expr("if(named, array(0), sequence(1, size(split(cell, ' '))))")
     label_end = "if(named, label_at + length(label), length(substring_index(cell, ' ', label_words)) + 1)"
     text = F.expr(f"concat(usual_lead_in, ' ', trim(leading ' :$' from substring(cell, {label_end})))")
     return (
@@ -145,7 +164,7 @@ def _after_labels(cells: DataFrame) -> DataFrame:
         .withColumn("label", label)
         .withColumn("label_at", F.expr("instr(lower(cell), label)"))
         .withColumn("named", F.col("label_at") > 0)
-        .where(F.col("named") | (F.expr("in_usual_column and in_usual_row") & _is_new("cell")))
+        .where(F.col("named") | (F.expr("in_usual_column and in_usual_row") & _has_new_label("cell")))
         .withColumn("label_words", F.explode(tries))
         .withColumns({"row_named": F.col("in_usual_row"), "text": text})
         .drop("label", "label_at")

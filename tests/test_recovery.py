@@ -15,6 +15,10 @@ from tests.support.tables import USUAL_FIELDS, capture, page, url_of, write_tabl
 DRIFTS = {
     "label renamed": ("Acres", "Area"),
     "label renamed to more words": ("Township", "Civil Town Name"),
+    "last word of a label renamed": ("Net Taxable Value", "Net Taxable Amount"),
+    "label renamed to many words": ("Net Taxable Value", "Assessed Value After All Local Exemptions"),
+    "label lengthened": ("Township", "Township Name"),
+    "colon after a label": ("Acres", "Acres:"),
     "label of a text renamed": ("Site Address", "Location"),
     "label in another case": ("Tax Rate", "Tax rate:"),
     "label with a prefix": ("Property Class", "Re-coded Property Class"),
