@@ -3,20 +3,26 @@
 Two texts within distance ``k`` share a *segment*: cut the shorter into ``k + 1`` pieces, and one piece stands
 unchanged in the longer at nearly the same place (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2012). Texts that
 share a rare segment are compared directly. A segment that many texts share, such as a legal suffix, says too
-little, so its texts are matched by a finer key: they also have a common *remainder*, a text that is left of each
-after at most ``k`` deletions (Bocek, Hunt and Stiller, "Fast similarity search in large dictionaries", 2007).
+little. Its texts are a *crowd*: the segment and their common ends are cut out, which brings no two of them further
+apart, and what is left is matched in the same way. Once that is short, they are matched by a common *remainder*, a
+text that is left of each after at most ``k`` deletions (Bocek, Hunt and Stiller, "Fast similarity search in large
+dictionaries", 2007).
 
 A text has many keys, so the join that finds the candidates moves only hashes and ids, however long the texts are.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platbook.operators.sizing import lookup, measure
 from platbook.sources.workspace import checkpoint
 
-# The texts of a segment that more than this many share are matched by their remainders instead.
+# The texts of a segment that more than this many share are not compared directly.
 CROWDED_SEGMENT = 64
+# The remainders of a text are as many as a power of its length, so only texts up to this length are given them.
+SHORT_TEXT = 16
 
 
 def similar_pairs(frame: DataFrame, group: str, text: str, max_distance: int) -> DataFrame:
@@ -26,7 +32,7 @@ def similar_pairs(frame: DataFrame, group: str, text: str, max_distance: int) ->
     """
     distinct = frame.select(F.col(group).alias("group"), F.col(text).alias("text")).dropna().distinct()
     texts = checkpoint(distinct.withColumn("id", F.monotonically_increasing_id()))
-    keys = _keys(texts, max_distance)
+    keys = matching_keys(texts, max_distance)
     anchors = keys.where("anchor").selectExpr("key", "id as other_id")
     candidates = (
         keys.join(anchors.hint("merge"), "key")
@@ -44,59 +50,67 @@ def similar_pairs(frame: DataFrame, group: str, text: str, max_distance: int) ->
     return measured.where("distance > 0")
 
 
-def _keys(texts: DataFrame, k: int) -> DataFrame:
+def matching_keys(texts: DataFrame, k: int) -> DataFrame:
     """Keys such that any two texts within ``k`` edits share one, for which at least one of them is an ``anchor``."""
-    segments = _segment_keys(texts, k)
-    crowded = measure(segments.groupBy("key").count().where(F.col("count") > CROWDED_SEGMENT).select("key"))
-    if crowded.rows == 0:
-        return segments.select("key", "id", "anchor")
-    rare = lookup(segments, crowded, ["key"], "left_anti").select("key", "id", "anchor")
-    return rare.unionByName(_remainder_keys(_with_shared_ends(lookup(segments, crowded, ["key"], "left_semi")), k))
-
-
-def _with_shared_ends(crowds: DataFrame) -> DataFrame:
-    """Each text once, with how long a ``head`` and a ``tail`` it shares with all texts of all its crowds.
-
-    Edit distance ignores what two texts share at their ends, so nothing needs to be deleted there.
-    """
+    # A text looks for anchors of its own length and for each that is ``shorter`` by up to k.
+    rests = texts.selectExpr("xxhash64(group) as crowd", "id", "text", f"explode(sequence(0, {k})) as shorter")
+    rests, keys = rests.withColumn("anchor", F.col("shorter") == 0), []
+    while True:
+        segments = _segment_keys(rests, k)
+        sizes = segments.groupBy("key").agg(F.count("*").alias("texts"), F.bool_or("anchor").alias("anchored"))
+        crowded = measure(sizes.where(F.col("texts") > CROWDED_SEGMENT).drop("texts"))
+        if crowded.rows == 0:
+            return reduce(DataFrame.union, keys, segments.select("key", "id", "anchor"))
+        marked = lookup(segments, crowded, ["key"])
+        crowds = _without_shared_ends(checkpoint(marked.where("anchored").distinct()))
+        keys.append(marked.where("anchored is null").select("key", "id", "anchor"))
+        keys.append(_remainder_keys(crowds.where("short"), k))
+        rests = crowds.where("not short")
+
+
+def _without_shared_ends(crowds: DataFrame) -> DataFrame:
+    """Cut off the head and the tail that all texts of a crowd share, and tell whether they are then all ``short``."""
 
     def shared(text: str) -> str:
-        alike = f"zip_with(split(min({text}), ''), split(max({text}), ''), (a, b) -> a <=> b)"
+        alike = f"zip_with(split(min({text}), ''), split(max({text}), ''), (a, b) -> a <=> b and a != '')"
         return f"int(array_position(array_append({alike}, false), false)) - 1"
 
     ends = crowds.groupBy("key").agg(
         F.expr(f"{shared('text')} as head"),
         F.expr(f"least({shared('reverse(text)')}, min(length(text)) - ({shared('text')})) as tail"),
+        F.expr("max(length(text)) as longest"),
     )
-    members = lookup(crowds, ends, ["key"]).groupBy("id", "group", "text")
-    return members.agg(F.min("head").alias("head"), F.min("tail").alias("tail"))
+    middle, short = "substring(text, head + 1, length(text) - head - tail)", f"longest - head - tail <= {SHORT_TEXT}"
+    trimmed = lookup(crowds, ends, ["key"])
+    return trimmed.selectExpr("key as crowd", "id", f"{middle} as text", "shorter", "anchor", f"{short} as short")
 
 
 def _segment_keys(texts: DataFrame, k: int) -> DataFrame:
-    """Keys for each text's own segments, and for the parts of it that could be the segments of a shorter text."""
-    # In the first segment left unchanged, the edits before it and the edits after it each limit the shift.
+    """A key for each part of a text that could be a segment of an anchor, and the ``text`` without that part."""
     placements = ", ".join(
-        f"struct({shorter} as shorter, {piece} as piece, {shift} as shift)"
-        for shorter in range(k + 1)
-        for piece in range(k + 1)
-        for shift in range(-piece, piece + 1)
-        if abs(shorter - shift) <= k - piece
+        f"struct({piece} as piece, {shift} as shift)" for piece in range(k + 1) for shift in range(-piece, piece + 1)
+    )
+    placed = texts.selectExpr("*", "length(text) - shorter as length", f"inline(array({placements}))")
+    # In the first segment left unchanged, the edits before it and the edits after it each limit the shift.
+    start, stop = (f"int(length * {piece} div {k + 1} + shift)" for piece in ("piece", "(piece + 1)"))
+    possible = placed.where(f"length >= 0 and abs(shorter - shift) <= {k} - piece")
+    return possible.selectExpr(
+        f"xxhash64(crowd, length, piece, substring(text, {start} + 1, {stop} - {start})) as key",
+        "id",
+        f"concat(left(text, {start}), right(text, length(text) - {stop})) as text",
+        "shorter",
+        "anchor and shift = 0 as anchor",
     )
-    placed = texts.selectExpr("*", "length(text) as length", f"inline(array({placements}))").where("length >= shorter")
-    start, stop = (f"((length - shorter) * {piece} div {k + 1})" for piece in ("piece", "(piece + 1)"))
-    segment = f"substring(text, int({start} + shift + 1), int({stop} - {start}))"
-    key = f"xxhash64(group, length - shorter, piece, {segment})"
-    return placed.selectExpr(f"{key} as key", "id", "group", "text", "shorter = 0 and shift = 0 as anchor")
 
 
 def _remainder_keys(texts: DataFrame, k: int) -> DataFrame:
-    """Keys for everything that can be left of each text after at most ``k`` deletions between its head and tail."""
+    """Keys for everything that can be left of each text after at most ``k`` deletions."""
     # Few bytes of text make many keys, so Spark must not size these tasks by their input.
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rests = texts.repartition(tasks, "id").selectExpr("*", "text as rest", "head + 1 as cut")
+    rests = texts.repartition(tasks, "id").selectExpr("crowd", "id", "anchor", "text as rest", "1 as cut")
     # Deletions go from left to right. A cut past the end deletes nothing.
-    cuts = "if(cut + tail > length(rest), array(), sequence(cut, length(rest) - tail))"
+    cuts = "if(cut > length(rest), array(), sequence(cut, length(rest)))"
     for _ in range(k):
         rests = rests.withColumn("cut", F.expr(f"explode(array_append({cuts}, length(rest) + 1))"))
         rests = rests.withColumn("rest", F.expr("concat(left(rest, cut - 1), substring(rest, cut + 1))"))
-    return checkpoint(rests.selectExpr("xxhash64(group, rest) as key", "id", "true as anchor").distinct())
+    return checkpoint(rests.selectExpr("xxhash64(crowd, rest) as key", "id", "anchor").distinct())

@@ -7,10 +7,12 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from platbook.operators import components, ordering, quantiles, sampling, similarity, sizing
 from platbook.session import default_settings
+from platbook.sources.workspace import RUNAWAY_ESTIMATE, checkpoint
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.plain_jobs import grouped
 
@@ -158,3 +160,37 @@ def test_similar_pairs_in_a_crowd_of_very_long_names_that_differ_in_one_place(sp
     found = similarity.similar_pairs(names, "place", "name", 2).collect()
     expected = {frozenset(pair): edit_distance(*pair) for pair in combinations(numbers, 2) if edit_distance(*pair) <= 2}
     assert {frozenset((a[450:-450], b[450:-450])): distance for _, a, b, distance in found} == expected
+
+
+@pytest.mark.parametrize("shared", [slice(0, 300), slice(300, 600), slice(0, 600), slice(5, 895)])
+def test_a_crowd_of_very_long_names_with_much_in_common_gets_few_keys(spark, shared):
+    chance = random.Random(7)
+    common, names = chance.choices("ABCDEFGH", k=900), set()
+    while len(names) < 200:
+        name = chance.choices("ABCDEFGH", k=900)
+        name[shared] = common[shared]
+        for _ in range(chance.choice([1, 1, 1, 4])):
+            names.add("".join(name))
+            at = chance.randrange(900)
+            name[at : at + chance.randrange(2)] = chance.choices("XYZ", k=chance.randrange(2))
+    texts = spark.createDataFrame(enumerate(sorted(names)), "id long, text string").withColumn("group", F.lit(1))
+
+    every_two = texts.selectExpr("group", "text as a").join(texts.selectExpr("group", "text as b"), "group")
+    expected = every_two.where("a < b").withColumn("distance", F.levenshtein("a", "b", 2)).where("distance > 0")
+    assert sorted(similarity.similar_pairs(texts, "group", "text", 2).collect()) == sorted(expected.collect())
+    assert similarity.matching_keys(texts, 2).count() < len(names) * similarity.SHORT_TEXT**2
+
+
+def test_offsets_are_running_totals_within_groups_of_any_size(spark, as_if_large):
+    rows = spark.range(500).selectExpr("id", "if(id % 3 = 0, nullif(id % 7, 0), 9) as group", "id % 5 as amount")
+    before = Window.partitionBy("group").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    expected = rows.withColumn("offset", F.zeroifnull(F.sum("amount").over(before)))
+    found = ordering.with_offset(rows, ["group"], ["id"], "amount", "offset")
+    assert sorted(found.collect()) == sorted(expected.collect())
+
+
+def test_size_estimates_do_not_run_away_in_a_loop_of_joins(spark):
+    rows = spark.range(10)
+    for _ in range(14):
+        rows = checkpoint(rows.join(rows, "id"))
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < RUNAWAY_ESTIMATE and rows.count() == 10
