@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platbook.functions.keys import DEFAULT_SITE, parse_year
+from platbook.functions.keys import DEFAULT_SITE
 from platbook.functions.numbers import ratio
 from platbook.listing.worklist import DEFAULT_TOWNSHIPS, worklist_for
 from platbook.pages.captures import CAPTURE_ORDER, latest_per_url, narrow_to
@@ -13,7 +13,8 @@ from platbook.pages.panels import with_panels
 from platbook.sources.files import literally
 from platbook.sources.outputs import Output
 from platbook.sources.tables import Tables
-from platbook.sources.workspace import checkpoint, output_folder
+from platbook.sources.workspace import bucketed, output_folder
+from platbook.streaming import progress
 from platbook.streaming.runner import BYTES_PER_BATCH, Follower
 from platbook.streaming.sinks import KeyedTable, store_batch
 
@@ -120,13 +121,12 @@ def stream_worklist_progress(
 ) -> DataFrame:
     """Publish ``progress`` as pages arrive: each township's worklist rows that are accepted, rejected or waiting.
 
-    A row stands by the latest capture of its url, so a newer capture can move it either way.
+    A row stands by the latest capture of its url, so a newer capture can move it either way. The verdict on each
+    listed url is kept as the stream's state and in ``verdicts``; a micro-batch adds only its changes to the totals.
     """
     folder = output_folder(spark, output_dir)
     follower = Follower(Tables(spark, data_dir), bytes_per_batch, poll_seconds)
-    worklist = worklist_for(follower.tables.listing(), townships, site)
-    valid_year = parse_year("year").isNotNull().alias("valid_year")
-    listed = checkpoint(worklist.groupBy("township_code", "url", valid_year).agg(F.count("*").alias("n")))
+    listed = bucketed(progress.rows_per_url(worklist_for(follower.tables.listing(), townships, site)), "url")
 
     pages = narrow_to(follower.arrivals("parcel_pages"), listed).select("url", *CAPTURE_ORDER, "html")
     verdicts = read_record(with_panels(pages, RECORD_PANELS, thin_by="url"))
@@ -134,17 +134,17 @@ def stream_worklist_progress(
     standing = KeyedTable(spark, folder, "verdicts", verdicts.schema)
     published = Output(spark, f"{folder}/progress")
 
-    def progress() -> DataFrame:
-        return listed.join(standing.read(), "url", "left").groupBy("township_code").agg(
-            F.expr("sum(n) as listed"),
-            F.expr("sum(if(readable is null, n, 0)) as waiting"),
-            F.expr("sum(if(readable and valid_year, n, 0)) as accepted"),
-            F.expr("sum(if(readable is not null and not (readable and valid_year), n, 0)) as rejected"),
-        )
+    def totals() -> DataFrame:
+        return published.read_newest() if published.parts() else progress.all_waiting(listed)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        standing.upsert(latest_per_url(batch), batch_id)
-        published.write(progress(), batch_id)
+    def store(changes: DataFrame, batch_id: int) -> None:
+        changes.persist()
+        try:
+            standing.upsert(changes.select(verdicts.columns), batch_id)
+            published.write(progress.after_changes(totals(), changes.join(listed, "url")), batch_id)
+        finally:
+            changes.unpersist()
 
-    follower.run(verdicts.writeStream.foreachBatch(store), published.path)
-    return published.read_newest() if published.parts() else progress()
+    changes = progress.newer_verdicts(verdicts.join(listed, "url", "left_semi"))
+    follower.run(changes.writeStream.outputMode("update").foreachBatch(store), published.path)
+    return totals()

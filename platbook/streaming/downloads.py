@@ -7,7 +7,7 @@ from platbook.functions.keys import DEFAULT_SITE
 from platbook.listing.exports import export_keys
 from platbook.listing.worklist import usable_keys
 from platbook.sources.tables import Tables
-from platbook.sources.workspace import output_folder
+from platbook.sources.workspace import bucketed, output_folder
 from platbook.streaming.runner import BYTES_PER_BATCH, Follower
 from platbook.streaming.sinks import KeyedTable
 
@@ -23,7 +23,8 @@ def stream_fetch_queue(
 ) -> DataFrame:
     """Keep the table ``fetch_queue``: each page address in the downloads that has never been captured, once.
 
-    It tells how often and since when the address has been listed, for a crawler to set its priorities by.
+    It tells how often and since when the address has been listed, for a crawler to set its priorities by. The page
+    store is read once at the start, and a micro-batch shuffles only its own keys.
     """
     folder = output_folder(spark, output_dir)
     follower = Follower(Tables(spark, data_dir), bytes_per_batch, poll_seconds)
@@ -31,7 +32,7 @@ def stream_fetch_queue(
     listed = keys.groupBy("url", "parcel", "year").agg(
         F.count("*").alias("times_listed"), F.min("exported_at").alias("first_listed_at")
     )
-    captured = follower.tables.captures().select("url").distinct()
+    captured = bucketed(follower.tables.captures().select("url").distinct(), "url")
     queue = KeyedTable(spark, folder, "fetch_queue", listed.schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:

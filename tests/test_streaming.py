@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from platbook.catalog import JOBS
+from platbook.pages import captures
 from platbook.schema import TABLE_SCHEMAS
 from platbook.sources.outputs import Output
 from platbook.statements import statement
@@ -70,6 +71,27 @@ def test_a_stream_that_dies_after_storing_a_batch_counts_nothing_twice(spark, aw
         assert list(Output(spark, tmp_path / "out/progress").parts()) == [0, 1, 2, 3]
 
 
+@pytest.mark.parametrize("broadcast_urls", [0, 1_000_000])
+def test_only_listed_urls_get_a_verdict_and_no_batch_reads_the_earlier_ones(
+    spark, awkward_dir, tmp_path, monkeypatch, broadcast_urls
+):
+    with monkeypatch.context() as patched:
+        patched.setattr(captures, "BROADCAST_URLS", broadcast_urls)
+        patched.delattr(sinks.KeyedTable, "read")
+        JOBS["stream_worklist_progress"](spark, awkward_dir, output_dir=tmp_path)
+    listed = {row["url"] for row in run_sql(statement("township_worklist"), awkward_dir)}
+    latest = [(row["url"], row["capture_id"]) for row in run_sql(statement("latest_captures"), awkward_dir)]
+    verdicts = sinks.KeyedTable(spark, tmp_path, "verdicts").read().select("url", "capture_id").collect()
+    assert sorted(verdicts) == sorted(row for row in latest if row[0] in listed) and len(verdicts) < len(latest)
+
+
+def test_the_fetch_queue_does_not_read_the_page_store_again(spark, awkward_dir, tmp_path, monkeypatch):
+    upsert, read = sinks.KeyedTable.upsert, []
+    monkeypatch.setattr(sinks.KeyedTable, "upsert", lambda *given: read.extend(given[1].inputFiles()) or upsert(*given))
+    JOBS["stream_fetch_queue"](spark, awkward_dir, output_dir=tmp_path)
+    assert read and not any("parcel_pages" in file for file in read)
+
+
 def test_outcomes_are_appended_once_across_restarts_and_can_be_read_by_kind(spark, awkward_dir, tmp_path):
     data_dir, later = arriving(awkward_dir, tmp_path, "parcel_pages", 3)
     options = {"output_dir": tmp_path / "out", "bytes_per_batch": 1}
