@@ -57,7 +57,7 @@ def test_delinquency_is_predicted_well_and_from_earlier_years_only(spark, sample
     assert area >= 0.72
     assert ((scored.probability - labels) ** 2).mean() < labels.var(ddof=0)
 
-    ruin = {"sale_status": "Forfeited", "dwelling_val": "0"}
+    ruin = {"sale_status": "Forfeited", "dwelling_val": "0", "total_unpaid": "9,999.00"}
     changed = scores(altered_copy(sample_dir, tmp_path, lambda row: row["year"] >= 2021, **ruin))
     assert changed.probability.tolist() == scored.probability.tolist()
 
