@@ -74,6 +74,45 @@ def projection(records: DataFrame, classes: DataFrame, steps: int) -> DataFrame:
     )
 
 
+def panel(records: DataFrame, classes: DataFrame) -> DataFrame:
+    """Each parcel in every year from its first record to its last. A year without a record carries on the one before.
+
+    ``use_since`` is the year from which the parcel has had its land use, and ``previous_use`` what it had until then.
+    """
+    history = Window.partitionBy("parcel_number").orderBy("year")
+    use_before = F.lag("land_use").over(history)
+    change = F.struct(F.col("year").alias("use_since"), use_before.alias("previous_use"))
+    carried = ("township", "owner", "property_class", "acreage", "dept_rev_val")
+    return (
+        with_land_use(records, classes)
+        .fillna(UNKNOWN_USE, "land_use")
+        .withColumn("change", F.when(~use_before.eqNullSafe(F.col("land_use")), change))
+        .withColumn("change", F.last("change", ignorenulls=True).over(history))
+        .withColumn("until", F.coalesce(F.lead("year").over(history) - 1, "year"))
+        .withColumnRenamed("year", "source_year")
+        .withColumn("year", F.explode(F.sequence("source_year", "until")))
+        .withColumn("total_unpaid", F.expr("if(year = source_year, total_unpaid, null)"))
+        .select("parcel_number", "year", "source_year", *carried, "total_unpaid", "land_use", "change.*")
+    )
+
+
+def vacant_assemblies(records: DataFrame, classes: DataFrame) -> DataFrame:
+    """Each unbroken stretch of vacant lots in a block and year, with its size, its owners and its unpaid tax."""
+    vacant = with_land_use(records, classes).where(r"land_use = 'vacant' and parcel_number rlike r'\A[0-9]{11}X?\z'")
+    lots = vacant.withColumns({"block": block_of("parcel_number"), "lot": F.expr("int(substr(parcel_number, 9, 3))")})
+    # Within a stretch, a lot's number and its rank rise together. A block has a thousand lots at most.
+    stretch = F.col("lot") - F.dense_rank().over(Window.partitionBy("year", "block").orderBy("lot"))
+    parcels, *sums = holdings()
+    return lots.withColumn("stretch", stretch).groupBy("year", "block", "stretch").agg(
+        F.min("lot").alias("first_lot"),
+        F.max("lot").alias("last_lot"),
+        parcels,
+        F.count_distinct("owner").alias("owners"),
+        *sums,
+        total(F.when(is_delinquent(), F.col("total_unpaid"))).alias("unpaid"),
+    ).drop("stretch")
+
+
 def _added_up(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
 

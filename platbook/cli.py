@@ -16,16 +16,22 @@ OPTIONS = {
     "bytes_per_batch": "how much input a micro-batch takes at most, though always one file",
     "clusters": "the number of parcel types",
     "columns": "the record columns to look at",
+    "download": "the downloaded listing, a CSV file or a folder of them, absolute or within the data folder",
     "error": "the allowed error, as a share of a column's values",
     "fence": "how many interquartile ranges beyond a quartile make an outlier",
+    "files": "a CSV file or a folder of them, absolute or within the data folder",
     "first_scored_year": "earlier years are learnt from, and this and later ones are scored",
     "max_distance": "the most edits by which two similar names differ",
     "min_peers": "the fewest comparable parcels by which a value is checked",
     "output_dir": "the folder of the outputs, by default a new one under spark.checkpoint.dir",
     "owners": "how many owners to rank in each township and year",
+    "page_folder": "the folder of the saved pages, absolute or within the data folder",
     "poll_seconds": "keep running, and look for new files this often",
     "rank_error": "the allowed error in rank, as a share of a column's values",
+    "records_name": "the name of the record files, which may be a pattern",
+    "rejects_name": "the name of the reject files, which may be a pattern",
     "rows": "how many rows to take",
+    "runs": "how many runs the collection is to have had",
     "seed": "the seed of all random choices",
     "share": "the least share of a column that makes a value frequent",
     "site": "the address of the county's tax site",

@@ -1,9 +1,10 @@
-"""Cutting CSV text into records and fields, the way spreadsheet programs do.
+"""Cutting CSV text into records and fields, and putting it together, the way spreadsheet programs do.
 
-Spark's CSV reader takes files or single lines and drops empty lines. Downloads that are stored as one value each,
-and whose records are addressed by position, are cut with these expressions instead.
+Records may end with CRLF, LF or CR, even within one text, and the line breaks inside quoted values stay as they are.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,3 +34,30 @@ def csv_value(field: Column) -> Column:
         .when(field.rlike(r'\A"[^"]*+"\z'), F.replace(field, F.lit('"')))
         .otherwise(F.concat(inside, F.regexp_extract(field, parts, 2)))
     )
+
+
+def csv_values(record: Column) -> Column:
+    """The values of all fields of one record."""
+    return F.when(record.contains('"'), F.transform(csv_fields(record), csv_value)).otherwise(F.split(record, ","))
+
+
+def csv_problem(record: Column | str, values: Column | str, header: Column | str) -> Column:
+    """What is wrong with a record, given its values and those of its header; null if nothing is."""
+    return (
+        F.when(F.rlike(record, F.lit(rf"\A(?:{_FIELD},)*+{_QUOTED}\z")), "unclosed_quote")
+        .when(F.size(values) < F.size(header), "short_record")
+        .when(F.size(values) > F.size(header), "long_record")
+    )
+
+
+def csv_line(values: Iterable[Column]) -> Column:
+    """Texts written as one record, without a line end. Null is written like empty text."""
+
+    def written(value: Column) -> Column:
+        in_quotes = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(value.rlike(r'[",\r\n]'), in_quotes).otherwise(value)
+
+    values = list(values)
+    line = F.array_join(F.transform(F.array(*values), written), ",", "")
+    # An empty line would be no record at all.
+    return line if len(values) > 1 else F.coalesce(F.nullif(line, F.lit("")), F.lit('""'))

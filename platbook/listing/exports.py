@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platbook.functions.cells import position_of
-from platbook.functions.csv_text import csv_fields, csv_records, csv_value
+from platbook.functions.csv_text import csv_fields, csv_records, csv_value, csv_values
 from platbook.functions.keys import DEFAULT_SITE, normalize_parcel_id, parse_year
 from platbook.functions.text import null_if_missing
 from platbook.listing.worklist import with_key
 from platbook.operators.columns import with_columns_once
 from platbook.schema import LISTING_HEADINGS
+from platbook.sources.csv_files import cut_up, text_records
 
 LISTED_VALUES = ("township_code", "owner_name", "site_address")
 
@@ -21,23 +22,12 @@ def _file_columns(exports: DataFrame) -> list[str]:
     return [name for name in exports.columns if name != "csv_text"]
 
 
-def _one_row_per_record(files: DataFrame) -> DataFrame:
-    """Replace the array ``records`` by a row for each ``record``, with its ``position`` from 0.
-
-    A file has to be cut into records by one task, but one file can hold much of the data. So the records are dealt
-    out over all tasks before their fields are read.
-    """
-    others = [name for name in files.columns if name != "records"]
-    records = files.select(*others, F.posexplode_outer("records").alias("position", "record"))
-    return records.where("position is not null").repartition(*others, "position")
-
-
 def read_positional(exports: DataFrame, skip: int) -> DataFrame:
     """Each record after a file's first ``skip``: its ``record_pos`` from 1, and its ``fields`` as written."""
-    files = _file_columns(exports)
-    records = _one_row_per_record(exports.select(*files, csv_records("csv_text").alias("records")))
-    wanted = with_columns_once(records.where(F.col("position") >= skip), {"fields": csv_fields("record")})
-    return wanted.selectExpr(*files, "position + 1L as record_pos", "fields")
+    files, each = _file_columns(exports), F.posexplode_outer(csv_records("csv_text")).alias("row_no", "record")
+    records = cut_up(exports, lambda some: some.select(*files, each))
+    wanted = with_columns_once(records.where(F.col("row_no") >= skip), {"fields": csv_fields("record")})
+    return wanted.selectExpr(*files, "row_no + 1L as record_pos", "fields")
 
 
 def export_keys(exports: DataFrame, skip: int = LEADING_RECORDS, site: str = DEFAULT_SITE) -> DataFrame:
@@ -48,24 +38,19 @@ def export_keys(exports: DataFrame, skip: int = LEADING_RECORDS, site: str = DEF
     return keyed.select(*_file_columns(exports), "record_pos", "parcel", "year", "url")
 
 
-def export_rows(exports: DataFrame) -> DataFrame:
-    """Each record as a listing row, by the header of its own file. ``field_count`` shows up damaged records."""
-    files = _file_columns(exports)
-    records = F.array_remove(csv_records(F.regexp_replace("csv_text", r"\A\x{FEFF}", "")), "")
-    places = F.array(*(position_of("header", heading) for heading in LISTING_HEADINGS.values()))
-    headed = (
-        exports.select(*files, records.alias("records"))
-        .withColumn("header", F.transform(csv_fields(F.get("records", 0)), csv_value))
-        .select(*files, places.alias("places"), "records")
-    )
-    values = [csv_value(F.get("fields", F.get("places", at))).alias(name) for at, name in enumerate(LISTING_HEADINGS)]
-    return (
-        _one_row_per_record(headed)
-        .where("position > 0")
-        .withColumn("fields", csv_fields("record"))
-        .select(*files, F.expr("bigint(position) as row_no"), *values, F.size("fields").alias("field_count"))
-        .withColumns({name: null_if_missing(F.col(name)) for name in LISTING_HEADINGS})
+def listing_rows(records: DataFrame) -> DataFrame:
+    """Each data record as a listing row, by the header of its own file. ``field_count`` shows up damaged records."""
+    rows = with_columns_once(records.where("row_no > 0"), {"values": csv_values(F.col("record"))})
+    values = (
+        null_if_missing(F.get("values", position_of("header", heading))).alias(name)
+        for name, heading in LISTING_HEADINGS.items()
     )
+    return rows.select(*records.drop("header", "record").columns, *values, F.size("values").alias("field_count"))
+
+
+def export_rows(exports: DataFrame) -> DataFrame:
+    """The ``listing_rows`` of all downloads."""
+    return listing_rows(text_records(exports))
 
 
 def merge_candidates(listing: DataFrame, exports: DataFrame) -> DataFrame:
@@ -100,3 +85,9 @@ def merge_listing(candidates: DataFrame, merged: DataFrame | None = None) -> Dat
     )
     action = "case when winner.export_id is null then 'kept' when in_listing then 'updated' else 'inserted' end"
     return winners.selectExpr("parcel", "year", "winner.*", "in_listing", f"{action} as action")
+
+
+def updated_listing(listing: DataFrame, exports: DataFrame) -> DataFrame:
+    """The merge of the listing with its downloads, in the columns of the listing."""
+    merged = merge_listing(merge_candidates(listing, exports))
+    return merged.selectExpr("row_no as line_no", "string(year)", "parcel as account_number", *LISTED_VALUES)

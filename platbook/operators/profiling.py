@@ -5,13 +5,14 @@ from those counts, so a value that fills a column costs no more than any other.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platbook.functions.numbers import is_numeral, parse_integer, parse_numeral, total
 from platbook.functions.text import null_if_missing
+from platbook.operators.columns import constant, quoted
 from platbook.operators.quantiles import count_values, numeric_summary
 from platbook.operators.sizing import Measured, measure
 
@@ -20,13 +21,13 @@ COLUMN = "column_name"
 
 def column_values(frame: DataFrame, columns: Sequence[str], as_type: str, by: Sequence[str] = ()) -> DataFrame:
     """A row for each row and column: the ``by`` columns, ``column_name`` and ``value``."""
-    alike = frame.selectExpr(*by, *(f"cast(`{name}` as {as_type}) as `{name}`" for name in columns))
+    alike = frame.selectExpr(*by, *(f"cast({quoted(name)} as {as_type}) as {quoted(name)}" for name in columns))
     return alike.unpivot(list(by), None, COLUMN, "value")
 
 
 def column_names(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
     """A row for each column, so that it can be reported on even if its table has no rows."""
-    return spark.range(1, numPartitions=1).select(F.explode(F.split(F.lit("\n".join(columns)), "\n")).alias(COLUMN))
+    return spark.range(1, numPartitions=1).select(F.explode(constant(list(columns), "array<string>")).alias(COLUMN))
 
 
 def commonest(value: str, frequency: str) -> Column:
@@ -55,19 +56,30 @@ def profile_categorical(frame: DataFrame, columns: Sequence[str], by: Sequence[s
     return counts.groupBy(*by, COLUMN).agg(*_categorical_statistics())
 
 
-def count_texts(datasets: dict[str, DataFrame]) -> Measured:
-    """How often each text stands in each column of each dataset, for ``describe`` and ``infer_types``.
-
-    Empty text and the missing markers are counted under null. Every column has a row, even in an empty dataset.
-    """
+def text_cells(datasets: dict[str, DataFrame]) -> DataFrame:
+    """A row for each value of each dataset, with ``n`` = 1, and for each column one with 0, in case it has none."""
     parts = []
     for name, frame in datasets.items():
         anchors = column_names(frame.sparkSession, frame.columns).selectExpr(COLUMN, "string(null)", "0")
         rows = column_values(frame, frame.columns, "string").selectExpr("*", "1 as n")
         parts.append(rows.union(anchors).withColumn("dataset", F.lit(name)))
-    values = reduce(lambda left, right: left.union(right), parts)
-    counts = values.groupBy("dataset", COLUMN, "value").agg(F.sum("n").alias("n"))
-    return measure(counts.withColumn("value", null_if_missing(F.col("value"))))
+    return reduce(lambda left, right: left.union(right), parts)
+
+
+def summed(cells: DataFrame) -> DataFrame:
+    """One row for each dataset, column and value. Empty text and the missing markers come under null."""
+    counts = cells.groupBy("dataset", COLUMN, "value").agg(F.sum("n").alias("n"))
+    return counts.withColumn("value", _value_or_null())
+
+
+@cache
+def _value_or_null() -> Column:
+    return null_if_missing(F.col("value"))
+
+
+def count_texts(datasets: dict[str, DataFrame]) -> Measured:
+    """How often each text stands in each column of each dataset, for ``describe`` and ``infer_types``."""
+    return measure(summed(text_cells(datasets)))
 
 
 def describe(texts: Measured) -> DataFrame:
@@ -83,12 +95,17 @@ def describe(texts: Measured) -> DataFrame:
 
 
 def infer_types(texts: Measured) -> DataFrame:
+    """The ``column_types`` of counted texts."""
+    return column_types(texts.frame, ["dataset", COLUMN]).drop("rows")
+
+
+def column_types(cells: DataFrame, column: Sequence[str]) -> DataFrame:
     """The narrowest of ``bigint``, ``double`` and ``string`` that holds each column, and what stands in the way.
 
     A column of whole numbers with missing values is ``double``, as it would be when loaded into a data frame.
     """
     missing = F.isnull("value")
-    columns = texts.frame.groupBy("dataset", COLUMN).agg(
+    columns = cells.groupBy(*column).agg(
         F.sum("n").alias("rows"),
         total(F.when(missing, F.col("n"))).alias("missing"),
         total(F.when(~is_numeral("value"), F.col("n"))).alias("non_numeric"),
@@ -99,7 +116,7 @@ def infer_types(texts: Measured) -> DataFrame:
         .when(F.expr("integers = rows"), "bigint")
         .otherwise("double")
     )
-    return columns.select("dataset", COLUMN, inferred.alias("inferred_type"), "missing", "non_numeric")
+    return columns.select(*column, inferred.alias("inferred_type"), "rows", "missing", "non_numeric")
 
 
 def describe_all(frame: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def narrow_to(pages: DataFrame, wanted: DataFrame) -> DataFrame:
     """Drop the captures of urls that are not in ``wanted``, if that is cheaper than reading them.
 
     It is if the urls can be broadcast, or if they are few enough to repay a shuffle of all the HTML. Otherwise all
-    pages stay, and it is left to the caller's join to drop the few fields that are read from the unwanted ones.
+    pages stay. So this only saves work: at every size, the caller must still join to the urls that it wants.
     """
     urls = wanted.count()
     if urls <= BROADCAST_URLS:
@@ -34,11 +34,6 @@ def narrow_to(pages: DataFrame, wanted: DataFrame) -> DataFrame:
     return pages
 
 
-def attach_pages(wanted: DataFrame, pages: DataFrame) -> DataFrame:
-    """The rows whose url has a capture, with the ``html`` of the current one. No url may have very many rows."""
-    return wanted.join(latest_per_url(narrow_to(pages, wanted)).select("url", "html"), "url")
-
-
 def compact(pages: DataFrame) -> DataFrame:
     """The current capture of each url with its HTML, the number of distinct captures and the time of the first."""
     history = pages.groupBy("url").agg(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from platbook.functions.keys import parse_year, url_parcel, url_year
 from platbook.functions.numbers import ratio
 from platbook.operators.profiling import commonest
-from platbook.operators.sizing import lookup
+from platbook.operators.sizing import salted_join
 from platbook.pages.captures import CAPTURE_ORDER, latest_per_url, narrow_to
 from platbook.pages.fields import RECORD_PANELS, read_record
 from platbook.pages.panels import with_panels
@@ -24,15 +24,12 @@ def worklist_outcomes(worklist: DataFrame, pages: DataFrame) -> DataFrame:
     """Exactly one outcome for each worklist row, from the current capture of its url and never an older one.
 
     Pages are read before the latest of each url is chosen, so that their fields are shuffled and not their HTML.
+    The join makes use of the same shuffle, and nothing is stored on the way.
     """
     wanted = narrow_to(pages, worklist).select("url", *CAPTURE_ORDER, "html")
     current = latest_per_url(read_record(with_panels(wanted, RECORD_PANELS, thin_by="url")))
-    return _matched(worklist, current)
-
-
-def current_page_outcomes(worklist: DataFrame, current_pages: DataFrame) -> DataFrame:
-    """``worklist_outcomes`` for pages of which there is only one for each url."""
-    return _matched(worklist, read_record(with_panels(current_pages.select("url", "html"), RECORD_PANELS)))
+    joined = salted_join(worklist, current.selectExpr("url", *PAGE_FIELDS, "error", "true as found"), ["url"], "left")
+    return _judged(joined.withColumn("error", F.expr("if(found, error, 'page_missing')")).drop("found"))
 
 
 def capture_outcomes(pages: DataFrame, *, thin_by: str | None = None) -> DataFrame:
@@ -41,11 +38,6 @@ def capture_outcomes(pages: DataFrame, *, thin_by: str | None = None) -> DataFra
     return _judged(records.withColumns({"parcel": url_parcel("url"), "year": url_year("url")}))
 
 
-def _matched(worklist: DataFrame, page_records: DataFrame) -> DataFrame:
-    joined = lookup(worklist, page_records.selectExpr("url", *PAGE_FIELDS, "error", "true as found"), ["url"])
-    return _judged(joined.withColumn("error", F.expr("if(found, error, 'page_missing')")).drop("found"))
-
-
 def _judged(keyed_records: DataFrame) -> DataFrame:
     error = F.when(parse_year("year").isNull(), "bad_year").otherwise(F.col("error"))
     return keyed_records.withColumn("error", error).withColumns(_fields_if_accepted())

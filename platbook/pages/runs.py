@@ -1,25 +1,25 @@
 """Saving the outcomes of an extraction run, at once or slice by slice, and summarizing what was saved."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from platbook.operators.ordering import assign_batches
-from platbook.operators.profiling import count_texts, describe
-from platbook.pages.captures import attach_pages
-from platbook.pages.outcomes import current_page_outcomes, records_of, rejects_of
+from platbook.operators.profiling import count_texts, describe, summed, text_cells
+from platbook.operators.sizing import Measured, measure
+from platbook.pages.outcomes import records_of, rejects_of, worklist_outcomes
 from platbook.reporting import log
-from platbook.schema import RAW_RECORD_SCHEMA, REJECT_SCHEMA
+from platbook.schema import PAGE_FIELDS, RAW_RECORD_SCHEMA, REJECT_SCHEMA
 from platbook.sources.outputs import CsvOutput, Output
 from platbook.sources.workspace import checkpoint
 
 PROFILES_AT_A_TIME = 3
 
-_PLANNED_KEYS = "line_no bigint, parcel string, year string, url string, slices int, batch_no int"
-_PLANNED_PAGES = "url string, html string, batch_no int"
+_PLAN = ", ".join([REJECT_SCHEMA, *(f"{name} string" for name in PAGE_FIELDS), "slices int, batch_no int"])
+_VALUE_COUNTS = "dataset string, column_name string, value string, n bigint"
 
 
 class RunOutputs:
@@ -37,8 +37,8 @@ class RunOutputs:
         """Append each outcome to one of the two, and return the outcomes, which are computed only once."""
         part, counts = part or self.next_part(), Observation()
         outcomes = checkpoint(outcomes.observe(counts, F.count("*").alias("keys"), F.count("error").alias("rejects")))
-        self.records.write(records_of(outcomes), part)
-        self.rejects.write(rejects_of(outcomes), part)
+        self.records.add(records_of(outcomes), part)
+        self.rejects.add(rejects_of(outcomes), part)
         log.info("Saved the outcomes of %(keys)d keys, %(rejects)d of them rejects.", counts.get)
         return outcomes
 
@@ -50,29 +50,32 @@ class RunOutputs:
 class SlicedRun:
     """An extraction run in consecutive slices of the worklist, which can be stopped anywhere and started again.
 
-    The first start writes a plan: the keys of each slice, and the pages that they need. So the page store is scanned
-    only once, each slice reads only its own pages, and a restart works on the same input even if the tables have
-    changed. A slice is finished once its profile is written, which happens after its records and its rejects.
+    The first start reads the pages where they lie, and stores the outcome of every key by slice. So no HTML is
+    shuffled or copied, and a restart works on the same input even if the tables have changed. Each slice then appends
+    its CSV parts, reads those back once to bring the stored value counts up to date, and is finished when the profile
+    that follows from these counts is written.
     """
 
     def __init__(self, spark: SparkSession, folder: str, slices: int):
         self.spark, self.slices = spark, slices
-        self.keys = Output(spark, f"{folder}/planned_keys", _PLANNED_KEYS, partition_by=["batch_no"])
-        self.pages = Output(spark, f"{folder}/planned_pages", _PLANNED_PAGES, partition_by=["batch_no"])
+        self.plan = Output(spark, f"{folder}/planned_outcomes", _PLAN, partition_by=["batch_no"])
         self.outputs = RunOutputs(spark, folder)
+        self.value_counts = Output(spark, f"{folder}/value_counts", _VALUE_COUNTS)
         self.profiles = Output(spark, f"{folder}/profiles")
 
     def run(self, worklist: DataFrame, pages: DataFrame) -> DataFrame:
         """Process the slices that are not finished yet, in order, and return the ``progress``."""
-        keys, pages = self._plan(worklist, pages)
+        planned = self._plan(worklist, pages)
+        records, rejects = records_of(planned, "batch_no"), rejects_of(planned, "batch_no")
         unfinished = sorted(set(range(1, self.slices + 1)) - set(self.profiles.parts()))
-        # A profile reads only parts that are written already, so later slices need not wait for it.
-        with ThreadPoolExecutor(PROFILES_AT_A_TIME) as background:
-            profiles = []
+        # Counts and profiles read only what is written already, so later slices need not wait for them.
+        in_session, profiles = inheritable_thread_target(self.spark), []
+        with ThreadPoolExecutor(1) as counting, ThreadPoolExecutor(PROFILES_AT_A_TIME) as profiling:
             for number in unfinished:
-                in_slice = F.col("batch_no") == number
-                self.outputs.append(current_page_outcomes(keys.where(in_slice), pages.where(in_slice)), number)
-                profiles.append(background.submit(inheritable_thread_target(self.spark)(self._finish), number))
+                for output, rows in [(self.outputs.records, records), (self.outputs.rejects, rejects)]:
+                    output.add(rows.where(f"batch_no = {number}").drop("batch_no"), number)
+                counts = counting.submit(in_session(self._count), number)
+                profiles.append(profiling.submit(in_session(self._finish), number, counts))
         for profile in profiles:
             profile.result()
         return self.progress()
@@ -90,19 +93,28 @@ class SlicedRun:
         counts = (f"{accepted} + {rejected} as processed", f"{accepted} as accepted", f"{rejected} as rejected")
         return after.join(before, "batch_no", "left").selectExpr("batch_no", *counts, *after.columns[1:])
 
-    def _finish(self, number: int) -> None:
-        self.profiles.write(self.outputs.profile(range(1, number + 1)).withColumn("batch_no", F.lit(number)), number)
+    def _count(self, number: int) -> Measured:
+        """The value counts of both outputs up to this slice: those stored after the one before, and its own."""
+        stored = self.value_counts.parts()
+        if number in stored:
+            return measure(self.value_counts.read([number]))
+        if number > 1 and number - 1 not in stored:
+            raise RuntimeError(f"The values of slice {number - 1} have not been counted.")
+        parts = {"records": self.outputs.records.read([number]), "rejects": self.outputs.rejects.read([number])}
+        counts = summed(text_cells(parts).unionByName(self.value_counts.read([number - 1])))
+        return measure(counts, store=lambda rows: self.value_counts.write(rows, number))
+
+    def _finish(self, number: int, counts: Future[Measured]) -> None:
+        self.profiles.add(describe(counts.result()).withColumn("batch_no", F.lit(number)), number)
         log.info("Finished slice %d of %d.", number, self.slices)
 
-    def _plan(self, worklist: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-        if not self.keys.parts():
+    def _plan(self, worklist: DataFrame, pages: DataFrame) -> DataFrame:
+        if not self.plan.parts():
             if self.outputs.next_part() > 1:
                 raise ValueError(f"A sliced run needs empty outputs, and {self.outputs.records.path} is in use.")
             sliced = assign_batches(worklist.select("line_no", "parcel", "year", "url"), ["line_no"], self.slices)
-            self.keys.write(sliced.withColumn("slices", F.lit(self.slices)))
-        elif not self.keys.read_newest().where(F.col("slices") != self.slices).isEmpty():
-            raise ValueError(f"The run planned in {self.keys.path} does not have {self.slices} slices.")
-        keys = self.keys.read_newest()
-        if not self.pages.parts():
-            self.pages.write(attach_pages(keys.select("url", "batch_no").distinct(), pages))
-        return keys, self.pages.read_newest()
+            outcomes = worklist_outcomes(sliced, pages).withColumn("slices", F.lit(self.slices))
+            self.plan.add(outcomes.drop("url", "line_no", "key_pos"))
+        elif not self.plan.read_newest().where(F.col("slices") != self.slices).isEmpty():
+            raise ValueError(f"The run planned in {self.plan.path} does not have {self.slices} slices.")
+        return self.plan.read_newest()

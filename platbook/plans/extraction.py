@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platbook.analysis import land_use
 from platbook.functions.keys import DEFAULT_SITE, parcel_url, parse_year
+from platbook.listing.exports import updated_listing
 from platbook.listing.worklist import DEFAULT_TOWNSHIPS, filter_townships, with_key, worklist_for
 from platbook.pages.audits import listing_mismatches
 from platbook.pages.outcomes import count_outcomes, record_columns, records_of, rejects_of, worklist_outcomes
 from platbook.pages.runs import RunOutputs, SlicedRun
 from platbook.records import cleaning
+from platbook.records.collection import Collection
 from platbook.records.rejects import missed_keys
 from platbook.schema import RECORD_COLUMNS, RECORD_KEY
-from platbook.sources.outputs import CsvOutput, Output
+from platbook.sources.outputs import CsvOutput, Output, publish
 from platbook.sources.tables import Tables
 from platbook.sources.workspace import checkpoint, output_folder
 
@@ -66,7 +69,7 @@ def batched_extraction_run(
     """
     tables = Tables(spark, data_dir)
     run = SlicedRun(spark, output_folder(spark, output_dir), batches)
-    return run.run(worklist_for(tables.listing(), townships, site), tables.captures())
+    return run.run(worklist_for(tables.listing(), townships, site), tables.pages())
 
 
 def listing_to_profile(
@@ -120,11 +123,54 @@ def upsert_parcel_records(
         store.write(cleaning.current(tables.records()).select(*RECORD_COLUMNS))
     outcomes = checkpoint(_outcomes(tables, townships, site))
     RunOutputs(spark, folder).rejects.write(rejects_of(outcomes))
-    merged = cleaning.upsert(store.read_newest(), cleaning.current(records_of(outcomes, "line_no"), order="line_no"))
+    incoming = cleaning.current(records_of(outcomes, "line_no"), order="line_no")
+    merged = checkpoint(cleaning.upsert(store.read_newest(), incoming))
     store.write(merged.drop("action"))
     return merged
 
 
+def land_use_panel(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    townships: tuple[str, ...] = DEFAULT_TOWNSHIPS,
+    site: str = DEFAULT_SITE,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Go from listing, pages and archive to ``land_use_panel``: every parcel's use, owner and value in every year.
+
+    ``upsert_parcel_records`` comes first, and leaves ``record_store`` and the ``rejects`` beside the panel.
+    """
+    folder = output_folder(spark, output_dir)
+    store = upsert_parcel_records(spark, data_dir, townships=townships, site=site, output_dir=folder)
+    return publish(land_use.panel(store, Tables(spark, data_dir).property_classes()), f"{folder}/land_use_panel")
+
+
+def incremental_collection(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    townships: tuple[str, ...] = DEFAULT_TOWNSHIPS,
+    site: str = DEFAULT_SITE,
+    runs: int = 2,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Let the archives in ``output_dir`` grow over successive runs, each extracting only the keys without a record.
+
+    They start as copies of those in ``data_dir``. The first run works from the loaded listing, and every later one
+    also takes in the downloads there are by then. Finished runs are not repeated, so to make one more, start the job
+    again with a greater ``runs``. Returns the outcome of every key of every run.
+    """
+    tables = Tables(spark, data_dir)
+    collection = Collection(Tables(spark, output_folder(spark, output_dir)))
+    collection.start_from(tables)
+    for run_no in range(1, runs + 1):
+        if not collection.is_finished(run_no):
+            listing = tables.listing() if run_no == 1 else updated_listing(tables.listing(), tables.exports())
+            collection.run(run_no, checkpoint(worklist_for(listing, townships, site)), tables.pages())
+    return collection.outcomes()
+
+
 def retry_rejects(
     spark: SparkSession, data_dir: str, *, site: str = DEFAULT_SITE, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,66 +1,146 @@
 """Jobs that start from loose files rather than from the input tables. ``data_dir`` is the folder of the files."""
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platbook.functions.keys import DEFAULT_SITE
-from platbook.listing.exports import export_rows
-from platbook.listing.worklist import build_worklist
-from platbook.operators.ordering import with_position
-from platbook.operators.profiling import describe_all
+from platbook.listing.exports import listing_rows
+from platbook.listing.worklist import with_key
+from platbook.operators import inspection
+from platbook.operators.sizing import lookup
 from platbook.pages.captures import CAPTURE_ORDER
 from platbook.pages.outcomes import records_of, worklist_outcomes
 from platbook.pages.runs import RunOutputs
-from platbook.schema import RECORD_COLUMNS
+from platbook.reporting import log
 from platbook.session import default_settings
-from platbook.sources.csv_files import read_csv
+from platbook.sources import loading
+from platbook.sources.csv_files import file_records, text_records
+from platbook.sources.files import literally
 from platbook.sources.outputs import publish
-from platbook.sources.saved_files import read_exports, read_listing, read_pages, small_file_settings
+from platbook.sources.saved_files import listing_of, read_pages, small_file_settings, with_relative_path
 from platbook.sources.tables import Tables
 from platbook.sources.workspace import checkpoint, output_folder
 
 
+def _within(folder: str, path: str) -> str:
+    """A path that is taken from the folder, unless it is absolute."""
+    return str(path) if ":/" in str(path) else posixpath.join(folder, path)
+
+
 def read_page_files(
     spark: SparkSession, data_dir: str, *, site: str = DEFAULT_SITE, output_dir: str | None = None
 ) -> DataFrame:
     """Gather saved pages, ``<parcel>/<year>.html``, into the table ``pages``, which is far quicker to scan."""
     with default_settings(spark, small_file_settings(spark)):
-        pages = read_pages(spark, data_dir, site).drop(*CAPTURE_ORDER)
-        return publish(pages, f"{output_folder(spark, output_dir)}/pages")
+        pages = read_pages(spark, data_dir, site).drop("path")
+        return publish(pages, f"{output_folder(spark, output_dir)}/pages").drop(*CAPTURE_ORDER)
 
 
 def read_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read downloaded ``.csv`` listings, each by its own header, into one table that shows up damaged records."""
-    return export_rows(read_exports(spark, data_dir))
+    return listing_rows(with_relative_path(file_records(spark, str(data_dir)), data_dir))
 
 
-def extract_from_files(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Run the main job straight on a download in ``listing/`` and the pages saved under ``pages/``.
+def extract_from_files(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    download: str = "listing",
+    page_folder: str = "pages",
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Run the main job straight on a downloaded listing and a folder of saved pages.
 
     Every row of the download is processed, since the search that made it has chosen the townships already. Records
-    and rejects are appended to the CSV outputs ``records`` and ``rejects``, and the records are returned.
+    and rejects are appended to the CSV outputs ``records`` and ``rejects``, and the records are returned. Rows of
+    the download that are cut off or have the wrong number of fields are also published as ``malformed_records``.
     """
-    # A CSV file is read by a single task, so its rows are dealt out before any work is done on them.
-    worklist = checkpoint(build_worklist(read_listing(spark, f"{data_dir}/listing").repartition("line_no")))
+    folder = output_folder(spark, output_dir)
+    listed = checkpoint(listing_of(file_records(spark, _within(data_dir, download))))
+    malformed = listed.where("problem is not null").select("file", "row_no", "record", "problem")
+    log.info("The download has %d malformed records.", publish(malformed, f"{folder}/{loading.MALFORMED}").count())
     with default_settings(spark, small_file_settings(spark)):
-        outcomes = worklist_outcomes(worklist, read_pages(spark, f"{data_dir}/pages"))
-        return records_of(RunOutputs(spark, output_folder(spark, output_dir)).append(outcomes))
+        worklist = with_key(listed, DEFAULT_SITE).select("parcel", "year", "url")
+        outcomes = worklist_outcomes(worklist, read_pages(spark, _within(data_dir, page_folder)))
+        return records_of(RunOutputs(spark, folder).append(outcomes))
+
+
+def load_input_tables(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    download: str = "listing",
+    page_folder: str = "pages",
+    site: str = DEFAULT_SITE,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Load a downloaded listing and a folder of saved pages into the two tables that the other jobs start from.
+
+    ``output_dir`` becomes a data folder with ``parcel_listing``, ``parcel_pages`` and ``malformed_records``. A later
+    load adds only new records and new or changed pages. Returns each listing row with the captures of its page.
+    """
+    tables = Tables(spark, output_folder(spark, output_dir))
+    loading.load_listing(file_records(spark, _within(data_dir, download)), tables)
+    with default_settings(spark, small_file_settings(spark)):
+        loading.load_pages(read_pages(spark, _within(data_dir, page_folder), site), tables)
+
+    size = F.max_by(F.octet_length("html").cast("bigint"), F.struct(*CAPTURE_ORDER))
+    captured = tables.captures().groupBy("url").agg(F.count("*").alias("captures"), size.alias("html_bytes"))
+    listing = tables.listing()
+    keyed = with_key(listing.withColumn("listed", F.struct("*")), site).select("listed.*", "url")
+    return lookup(keyed, captured, ["url"]).fillna(0, "captures").select(*listing.columns, *captured.columns)
+
+
+def load_result_files(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    records_name: str = "parcel_records.csv",
+    rejects_name: str = "missed_records.csv",
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Load flat record and reject files, which any program may keep appending to, into the two archives.
+
+    The files are looked for by name anywhere under ``data_dir``. Only rows that ``output_dir`` lacks are added, and
+    those that cannot be read go to ``malformed_records`` with the reason. Returns both archives as one table.
+    """
+    records, rejects = (file_records(spark, str(data_dir), name) for name in (records_name, rejects_name))
+    tables = Tables(spark, output_folder(spark, output_dir))
+    loading.load_records(records, tables)
+    loading.load_rejects(rejects, tables)
+    failed = tables.rejects().toDF("parcel_number", "year_text", "error").withColumn("dataset", F.lit("rejects"))
+    return tables.archive().selectExpr("'records' as dataset", "*").unionByName(failed, allowMissingColumns=True)
 
 
 def archive_run_outputs(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Load the CSV outputs that runs have appended to into the tables that the studies and the upkeep jobs read.
 
-    ``record_archive`` and ``reject_archive`` are created in ``output_dir``, which is then a data folder. Records are
-    numbered in the order of their runs, so that a later run's record is the current one. Returns the records.
+    The runs that ``record_archive`` and ``reject_archive`` in ``output_dir`` do not have yet are added. Records are
+    numbered in the order of their runs, so that a later run's record is the current one. Returns all records.
     """
     outputs, tables = RunOutputs(spark, data_dir), Tables(spark, output_folder(spark, output_dir))
-    order = {"part": outputs.records.part_number(), "row": F.monotonically_increasing_id()}
-    numbered, _ = with_position(outputs.records.read_all().withColumns(order), list(order), "record_no")
-    tables.create("record_archive", numbered.select("record_no", *RECORD_COLUMNS))
-    tables.create("reject_archive", outputs.rejects.read_all())
+    if not (outputs.records.parts() and outputs.rejects.parts()):
+        raise FileNotFoundError(f"No run has saved records and rejects in {data_dir}. Flat files need load_result_files.")
+    for output, load in [(outputs.records, loading.load_records), (outputs.rejects, loading.load_rejects)]:
+        load(file_records(spark, list(map(literally, output.parts().values()))), tables)
     return tables.archive()
 
 
 def profile_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize every column of any CSV files that share a header, such as a fresh download or an old output."""
-    return describe_all(read_csv(spark, str(data_dir)))
+    """Summarize every column of any CSV files, such as a fresh download or an old output, by its heading."""
+    return inspection.profile_files(file_records(spark, str(data_dir)))
+
+
+def inspect_csv_files(
+    spark: SparkSession, data_dir: str, *, files: str | None = None, rows: int = 7, seed: int = 42
+) -> DataFrame:
+    """Take a first look at CSV files of unknown layout: each column's inferred type and random records, per file.
+
+    These are the downloads in the table ``listing_exports`` or, with ``files``, the CSV files at that path.
+    """
+    if files is None:
+        return inspection.inspect_files(text_records(Tables(spark, data_dir).exports()), "export_id", rows, seed)
+    records = with_relative_path(file_records(spark, _within(data_dir, files)), data_dir)
+    return inspection.inspect_files(records, "file", rows, seed)

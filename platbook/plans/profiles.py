@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platbook.listing.worklist import normalize_listing
+from platbook.functions.keys import normalize_parcel_id
 from platbook.operators import profiling, sampling, sketches
 from platbook.records import cleaning
 from platbook.reporting import show
@@ -18,8 +18,8 @@ def profile_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inspect the listing before a run: statistics of each column, and a logged preview of its first rows."""
     listing = Tables(spark, data_dir).listing()
     first = sampling.head_rows(listing, ["line_no"], PREVIEW_ROWS)
-    show("The first rows of the listing", first)
-    show("The same rows with normalized account numbers", normalize_listing(first))
+    parcel = normalize_parcel_id("account_number")
+    show("The first rows of the listing, with their normalized account numbers", first.withColumn("parcel", parcel))
     return profiling.describe_all(listing.drop("line_no"))
 
 

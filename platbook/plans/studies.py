@@ -31,6 +31,12 @@ def block_vacancy(spark: SparkSession, data_dir: str) -> DataFrame:
     return land_use.block_vacancy(current(tables.records()), tables.property_classes())
 
 
+def vacant_lot_assemblies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find stretches of neighbouring vacant lots that could form one site, with their owners and unpaid tax."""
+    tables = Tables(spark, data_dir)
+    return land_use.vacant_assemblies(current(tables.records()), tables.property_classes())
+
+
 def tax_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add up the tax base and the amounts billed and unpaid by township and year, with subtotals and a total."""
     return taxes.rollup(current(Tables(spark, data_dir).records()))

@@ -1,29 +1,159 @@
-"""CSV files as spreadsheet programs expect them: UTF-8, a header, CRLF line ends and doubled quotes."""
+"""CSV files as spreadsheet programs write and expect them: UTF-8, a header, CRLF line ends and doubled quotes.
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+Spark's own CSV source rewrites the line breaks inside values, and takes the first line end that it meets for those
+of the whole file. So files are written and read as text here, and put together or cut up by ``functions.csv_text``.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# A file whose values may hold line breaks cannot be split, so its size is what bounds the task that reads it.
-ROWS_PER_FILE = 1_000_000
+from platbook.functions.csv_text import csv_line, csv_records, csv_values
+from platbook.operators.columns import quoted, with_columns_once
+from platbook.operators.sizing import lookup
+from platbook.sources.files import MARK_SUCCESS, file_sizes, literally, matching_paths, rename, write_small_file
+from platbook.sources.workspace import checkpoint
+
+# A file that the library writes is read back as one value, so its rows are what bounds the task that reads it.
+ROWS_PER_FILE = 100_000
+# Any other file is read as one value up to this size, and otherwise by many tasks, in chunks of so many lines.
+WHOLE_FILE_BYTES = 16 << 20
+LINES_PER_CHUNK = 4096
+# The records of a longer text are dealt out over all tasks before their fields are read.
+DEALT_OUT_BYTES = 1 << 20
+
+_BYTE_ORDER_MARK = r"\A\x{FEFF}"
+
 
+def write_csv(frame: DataFrame, folder: str) -> None:
+    """Write a new folder of CSV files, and last its ``_SUCCESS`` marker. An empty frame still gives a header."""
+    spark, header = frame.sparkSession, F.concat(csv_line(map(F.lit, frame.columns)), F.lit("\r\n"))
+    opens_file = F.monotonically_increasing_id() % (1 << 33) % ROWS_PER_FILE == 0
+    line = csv_line(F.col(quoted(name)).cast("string") for name in frame.columns)
+    writer = frame.select(F.concat(F.when(opens_file, header).otherwise(""), line)).write
+    writer.options(maxRecordsPerFile=ROWS_PER_FILE, **{MARK_SUCCESS: False}).text(folder, lineSep="\r\n")
+    for path in matching_paths(spark, f"{literally(folder)}/part-*.txt"):
+        if not any(file_sizes(spark, path)):
+            write_small_file(spark, path, spark.sql("values (0)").select(header).first()[0].encode())
+        rename(spark, path, path.removesuffix(".txt") + ".csv")
+    write_small_file(spark, f"{folder}/_SUCCESS", b"")
 
-def write_csv(writer: DataFrameWriter, path: str) -> None:
-    """Write a new folder of CSV files. Each has the header, and an empty frame still gives one file."""
-    writer.option("maxRecordsPerFile", ROWS_PER_FILE).csv(
-        path,
-        header=True,
-        escape='"',
-        lineSep="\r\n",
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
+
+def read_csv(spark: SparkSession, folders: list[str], schema: StructType | str) -> DataFrame:
+    """Read what ``write_csv`` wrote, by a declared schema. Empty text comes back as null, other values exactly."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = spark.read.text(folders, wholetext=True).select(F.posexplode(csv_records("value"))).where("pos > 0")
+    values = (
+        f"cast(nullif(values[{at}], '') as {field.dataType.simpleString()}) as {quoted(field.name)}"
+        for at, field in enumerate(fields)
     )
+    return with_columns_once(records, {"values": csv_values(F.col("col"))}).selectExpr(*values)
+
 
+def cut_up(texts: DataFrame, into_rows: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Turn each ``csv_text`` into rows with a ``row_no``, and share those of a very long one among the tasks."""
+    is_long = F.octet_length("csv_text") > DEALT_OUT_BYTES
+    return into_rows(texts.where(~is_long)).union(into_rows(texts.where(is_long)).repartition("row_no"))
 
-def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | str | None = None) -> DataFrame:
-    """Read such files by a declared schema, or else as text. Empty text comes back as null, other values exactly.
 
-    The writer puts a carriage return before the line feeds inside values too. The reader takes it out again only
-    if it is left to detect the line ends, so ``lineSep`` must not be given here.
+def text_records(texts: DataFrame) -> DataFrame:
+    """Replace each ``csv_text`` by a row for each ``record`` as written, with the values of the file's ``header``.
+
+    ``row_no`` is 0 for the header itself. A byte-order mark and empty lines are passed over.
     """
-    return spark.read.csv(paths, schema, header=True, escape='"', multiLine=True)
+    files = texts.drop("csv_text").columns
+    records = F.array_remove(csv_records(F.regexp_replace("csv_text", _BYTE_ORDER_MARK, "")), "").alias("records")
+
+    def into_rows(some: DataFrame) -> DataFrame:
+        headed = some.select(*files, records).withColumn("header", csv_values(F.get("records", 0)))
+        rows = headed.selectExpr(*files, "header", "posexplode_outer(records) as (row_no, record)")
+        return rows.where("row_no is not null").selectExpr(*files, "header", "bigint(row_no)", "record")
+
+    return cut_up(texts, into_rows)
+
+
+def file_records(spark: SparkSession, paths: str | list[str], name: str = "*.[cC][sS][vV]") -> DataFrame:
+    """``text_records`` of the CSV files at or under some paths, by the path of their ``file``.
+
+    The files may be of any size, and may mix CRLF, LF and CR. Finding none is an error.
+    """
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=name)
+    files = reader.load(paths, "binaryFile")
+    if not files.inputFiles():
+        raise FileNotFoundError(f"There is no file named {name} in {paths}.")
+    whole = files.where(F.col("length") <= WHOLE_FILE_BYTES).select(_file(), _text("content").alias("csv_text"))
+    if files.where(F.col("length") > WHOLE_FILE_BYTES).isEmpty():
+        return text_records(whole)
+    lines = reader.text(paths, lineSep="\n").where(F.col("_metadata.file_size") > WHOLE_FILE_BYTES)
+    return text_records(whole).unionByName(_records_of_chunks(_chunks(lines)))
+
+
+def _file() -> Column:
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(path, r"\A(\w+):///", "$1:/").alias("file")
+
+
+def _text(content: str) -> Column:
+    return F.make_valid_utf8(F.col(content).cast("string"))
+
+
+def _chunks(lines: DataFrame) -> DataFrame:
+    """Runs of consecutive lines of a file, each as one ``text``, with a ``place`` that puts them in order."""
+    numbered = lines.select(
+        _file(),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        F.concat(_text("value"), F.lit("\n")).alias("text"),
+    )
+    chunks = numbered.groupBy("file", F.expr(f"struct(block, line div {LINES_PER_CHUNK}) as place"))
+    return chunks.agg(F.expr("array_join(sort_array(collect_list(struct(line, text))).text, '') as text"))
+
+
+def _pieces(in_quotes: Column) -> Column:
+    """A chunk's records, given how it begins. A letter put after it is a record only if it ends outside quotes."""
+    return F.array_remove(csv_records(F.concat(F.when(in_quotes, '"').otherwise(""), "text", F.lit("x"))), "")
+
+
+def _records_of_chunks(chunks: DataFrame) -> DataFrame:
+    """Cut chunks into records. Whether one begins inside a quoted value depends on all before it.
+
+    So each is first read both ways. Going through just the outcomes of a file's chunks then settles which way holds.
+    """
+
+    def outcome(in_quotes: bool) -> Column:
+        def summary(pieces: Column) -> Column:
+            ends_open = F.element_at(pieces, -1) != "x"
+            begun = F.size(pieces) - int(in_quotes) - (~ends_open).cast("int")
+            return F.struct(ends_open.alias("open"), begun.alias("begun"))
+
+        return F.transform(F.array(_pieces(F.lit(in_quotes))), summary)[0]
+
+    chunks = checkpoint(chunks.withColumns({"outside": outcome(False), "inside": outcome(True)}))
+    before = Window.partitionBy("file").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    # A chunk leaves the state as it is, flips it, or settles it whatever it was.
+    flips = F.count_if(F.expr("outside.open and not inside.open")).over(before)
+    settled = F.last(F.expr("if(outside.open = inside.open, int(outside.open) + flips, null)"), True).over(before)
+    states = (
+        chunks.drop("text")
+        .withColumn("flips", flips)
+        .withColumn("in_quotes", (F.zeroifnull(settled) + F.col("flips")) % 2 == 1)
+        .withColumn("first", F.zeroifnull(F.sum(F.expr("if(in_quotes, inside, outside).begun")).over(before)))
+    )
+
+    placed = chunks.select("file", "place", "text").join(states, ["file", "place"])
+    cut = with_columns_once(placed, {"pieces": _pieces(F.col("in_quotes"))}).withColumn("last", F.size("pieces") - 1)
+    pieces = cut.selectExpr("file", "place", "first", "last", "in_quotes", "posexplode(pieces) as (at, piece)")
+    pieces = pieces.where("at < last or piece != 'x'").selectExpr(
+        "file",
+        "first + at - int(in_quotes) as row_no",
+        "in_quotes and at = 0 or at = last as broken",
+        "substring(left(piece, length(piece) - int(at = last)), 1 + int(in_quotes and at = 0)) as record",
+        "place",
+    )
+    mended = pieces.where("broken").groupBy("file", "row_no")
+    mended = mended.agg(F.expr("array_join(sort_array(collect_list(struct(place, record))).record, '') as record"))
+    records = checkpoint(pieces.where("not broken").select(mended.columns).union(mended))
+    header = csv_values(F.regexp_replace("record", _BYTE_ORDER_MARK, "")).alias("header")
+    return lookup(records, records.where("row_no = 0").select("file", header), ["file"])

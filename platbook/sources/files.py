@@ -5,6 +5,9 @@ from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+# The writer option that decides whether a finished folder gets its ``_SUCCESS`` marker.
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def literally(path: str) -> str:
     """A glob pattern that matches just this path. Spark's readers take every path as a pattern."""
@@ -39,3 +42,19 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
     file_system, location = _locate(spark, path)
     if not file_system.rename(location, _locate(spark, new_path)[1]):
         raise OSError(f"{path} could not be renamed to {new_path}.")
+
+
+def write_small_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a marker or a lone header into a folder that a job has just made."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme, as Spark reports those of the files under it."""
+    file_system, location = _locate(spark, str(path))
+    return file_system.makeQualified(location).toString()

@@ -8,15 +8,13 @@ it, and a restarted job can tell which parts it still has to write. One job at a
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from platbook.reporting import log
 from platbook.session import COMPILABLE_CODE, default_settings
 from platbook.sources.csv_files import read_csv, write_csv
-from platbook.sources.files import literally, matching_paths
-
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+from platbook.sources.files import MARK_SUCCESS, literally, matching_paths
 
 
 class Output:
@@ -33,16 +31,21 @@ class Output:
         folders = [marker.rpartition("/")[0] for marker in markers]
         return {int(folder.rpartition("/")[2].partition("-")[0]): folder for folder in folders}
 
-    def write(self, frame: DataFrame, number: int | None = None) -> DataFrame:
-        """Write the next part, or the part with this number unless it is finished, and return its stored rows."""
+    def add(self, frame: DataFrame, number: int | None = None) -> str:
+        """Write the next part, or the part with this number unless it is finished, and return its folder."""
         parts = self.parts()
         if number is None:
             number = max(parts, default=0) + 1
         if number not in parts:
             parts[number] = f"{self.path}/{number:06d}-{uuid.uuid4().hex[:12]}"
             with default_settings(frame.sparkSession, COMPILABLE_CODE):
-                self._write(frame.write.option(_MARK_SUCCESS, True), parts[number])
-        return self._read([literally(parts[number])], frame.schema)
+                self._write(frame, parts[number])
+            log.info("Wrote %s", parts[number])
+        return parts[number]
+
+    def write(self, frame: DataFrame, number: int | None = None) -> DataFrame:
+        """``add`` a part, and return its stored rows."""
+        return self._read([literally(self.add(frame, number))], frame.schema)
 
     def read(self, numbers: Sequence[int]) -> DataFrame:
         """The rows of the finished parts with these numbers."""
@@ -65,13 +68,8 @@ class Output:
             raise FileNotFoundError(f"Nothing has been written to {self.path}.")
         return self.spark.createDataFrame([], self.schema).limit(0)
 
-    @staticmethod
-    def part_number() -> Column:
-        """The number of the part that a row was read from."""
-        return F.regexp_extract(F.input_file_name(), r".*/([0-9]+)-[0-9a-f]+/", 1).cast("int")
-
-    def _write(self, writer: DataFrameWriter, folder: str) -> None:
-        writer.parquet(folder, partitionBy=self.partition_by or None)
+    def _write(self, frame: DataFrame, folder: str) -> None:
+        frame.write.option(MARK_SUCCESS, True).parquet(folder, partitionBy=self.partition_by or None)
 
     def _read(self, folders: list[str], schema: StructType | str | None) -> DataFrame:
         return self.spark.read.load(folders, "parquet", schema)
@@ -80,8 +78,8 @@ class Output:
 class CsvOutput(Output):
     """An output whose parts are spreadsheet-style CSV files."""
 
-    def _write(self, writer: DataFrameWriter, folder: str) -> None:
-        write_csv(writer, folder)
+    def _write(self, frame: DataFrame, folder: str) -> None:
+        write_csv(frame, folder)
 
     def _read(self, folders: list[str], schema: StructType | str | None) -> DataFrame:
         return read_csv(self.spark, folders, schema)

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platbook.functions.cells import position_of
+from platbook.functions.csv_text import csv_problem, csv_values
 from platbook.functions.keys import DEFAULT_SITE, parcel_url, url_parcel, url_year
+from platbook.operators.columns import with_columns_once
 from platbook.schema import LISTING_HEADINGS
-from platbook.sources.csv_files import read_csv
+from platbook.sources.files import qualified
 
 
 def small_file_settings(spark: SparkSession) -> dict[str, str]:
@@ -16,43 +19,41 @@ def small_file_settings(spark: SparkSession) -> dict[str, str]:
     }
 
 
-def _whole_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
-    files = spark.read.load(str(folder), "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*.{extension}")
-    return files.withColumn("text", F.make_valid_utf8(F.col("content").cast("string")))
-
-
 def read_pages(spark: SparkSession, folder: str, site: str = DEFAULT_SITE) -> DataFrame:
     """Each file ``<parcel>/<year>.html`` as a capture, with its key and its size, fetched when it was last written.
 
     ``folder`` may be a pattern such as ``pages/02*``, to take in a very large tree a township at a time.
     """
     parcel, year = url_parcel("path"), F.regexp_replace(url_year("path"), r"\.html\z", "")
-    return _whole_files(spark, folder, "html").select(
+    return spark.read.load(str(folder), "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.html").select(
+        "path",
         F.xxhash64("path").alias("capture_id"),
         F.col("modificationTime").alias("fetched_at"),
         parcel.alias("parcel"),
         year.alias("year"),
         parcel_url(parcel, year, site).alias("url"),
-        F.col("text").alias("html"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("html"),
         F.col("length").alias("html_bytes"),
     )
 
 
-def read_listing(spark: SparkSession, path: str) -> DataFrame:
-    """A listing from CSV files of any size that share one header. All values stay text.
+def listing_of(records: DataFrame) -> DataFrame:
+    """The data records of downloads as listing rows, each with any ``problem``. Empty values are null, others exact.
 
-    The first two columns are the year and the account number, whatever they are headed. The others are found by
-    their headings and may be absent.
+    Columns are found by their headings and may be absent. Under other headings, the first two are taken for the year
+    and the account number.
     """
-    rows = read_csv(spark, str(path))
-    headings = {**LISTING_HEADINGS, "year": rows.columns[0], "account_number": rows.columns[1]}
-    columns = (
-        f"`{heading}` as {name}" if heading in rows.columns else f"string(null) as {name}"
-        for name, heading in headings.items()
-    )
-    return rows.selectExpr("monotonically_increasing_id() as line_no", *columns)
+    usual = {"year": 0, "account_number": 1}
+    rows = with_columns_once(records.where("row_no > 0"), {"values": csv_values(F.col("record"))})
+    values = {
+        name: F.nullif(F.get("values", F.coalesce(position_of("header", heading), F.lit(usual.get(name)))), F.lit(""))
+        for name, heading in LISTING_HEADINGS.items()
+    }
+    return rows.withColumns({**values, "problem": csv_problem("record", "values", "header")}).drop("values", "header")
 
 
-def read_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """A row for each downloaded ``.csv`` file: its ``file`` name and its ``csv_text``, for ``listing.exports``."""
-    return _whole_files(spark, folder, "csv").selectExpr("substring_index(path, '/', -1) as file", "text as csv_text")
+def with_relative_path(records: DataFrame, folder: str) -> DataFrame:
+    """Shorten each ``file`` that lies under the folder to its path from there."""
+    prefix, file = qualified(records.sparkSession, folder) + "/", F.col("file")
+    relative = F.substr(file, F.lit(len(prefix) + 1))
+    return records.withColumn("file", F.when(file.startswith(prefix), relative).otherwise(file))

@@ -64,7 +64,7 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """A table by name."""
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(literally(self._path(name)))
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(literally(self.path(name)))
 
     def spread(self, name: str, rows: DataFrame | None = None) -> DataFrame:
         """A table by name, or the given scan of it, dealt out to several tasks if it is small."""
@@ -73,10 +73,6 @@ class Tables:
         tasks = min(size // BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
         return rows.repartition(tasks, "_metadata.file_name", "_metadata.row_index") if tasks > 1 else rows
 
-    def create(self, name: str, rows: DataFrame) -> None:
-        """Write a table that this folder does not have yet."""
-        rows.write.parquet(self._path(name))
-
     def stream(self, name: str, bytes_per_batch: int, *, endless: bool) -> DataFrame:
         """A table as a stream of its files. For an ``endless`` stream, the table's present size says nothing."""
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
@@ -86,12 +82,13 @@ class Tables:
         rows = reader.parquet(f"{literally(self.data_dir)}/{name}.parque[t]")
         return rows if endless else self.spread(name, rows)
 
-    def _path(self, name: str) -> str:
+    def path(self, name: str) -> str:
+        """Where a table lies."""
         return f"{self.data_dir}/{name}.parquet"
 
     def _size_within(self, name: str, limit: int) -> int | None:
         """The bytes that a table is stored in, or ``None`` if they are more than the limit or it has many files."""
-        sizes = list(islice(file_sizes(self.spark, self._path(name)), MANY_FILES))
+        sizes = list(islice(file_sizes(self.spark, self.path(name)), MANY_FILES))
         return sum(sizes) if len(sizes) < MANY_FILES and sum(sizes) <= limit else None
 
     def _code_list(self, name: str) -> DataFrame:

@@ -7,7 +7,7 @@ import statistics
 from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 from functools import cache, cached_property
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 
@@ -248,13 +248,39 @@ class PlainJobs:
             action = "inserted" if key not in old else "kept" if key not in new else change
             yield {"parcel_number": key[0], "year": key[1], **fields, "action": action}
 
+    def land_use_panel(self):
+        uses = {row["class_code"]: row["land_use"] for row in read_rows(self.data_dir, "property_classes")}
+        carried = ("parcel_number", "township", "owner", "property_class", "acreage", "dept_rev_val")
+        for rows in grouped(self.upsert_parcel_records(), lambda row: row["parcel_number"]).values():
+            recorded, record, run = {row["year"]: row for row in rows}, None, {"land_use": None}
+            for year in range(min(recorded), max(recorded) + 1):
+                record = recorded.get(year, record)
+                if (use := uses.get(record["property_class"], "unknown")) != run["land_use"]:
+                    run = {"land_use": use, "use_since": year, "previous_use": run["land_use"]}
+                years = {"year": year, "source_year": record["year"]}
+                unpaid = record["total_unpaid"] if year in recorded else None
+                yield {**pick(record, *carried), **years, "total_unpaid": unpaid, **run}
+
+    def incremental_collection(self):
+        archive = read_rows(self.data_dir, "record_archive")
+        recorded = {(row["parcel_number"], row["year"]) for row in archive}
+        numbers = count(max([0, *(row["record_no"] for row in archive)]) + 1)
+        merged = [row for row in self.merge_listing_exports() if row["township_code"] in ("01", "02", "06", "11")]
+        for run_no, rows in enumerate([run_sql(statement("resume_worklist"), self.data_dir), merged], 1):
+            for row in sorted(rows, key=lambda row: (row["parcel"], str(row["year"]))):
+                if (key := (row["parcel"], row["year"])) not in recorded:
+                    result = outcome(str(row["year"]), self.current.get(row.get("url", url_of(*key))))
+                    recorded |= set() if result["error"] else {key}
+                    number = None if result["error"] else next(numbers)
+                    yield {"run_no": run_no, "parcel_number": key[0], "year": key[1], "record_no": number, **result}
+
     def retry_rejects(self):
         recorded = {(row["parcel_number"], row["year"]) for row in read_rows(self.data_dir, "record_archive")}
         failures = Counter((row["parcel"], year_of(row["year"])) for row in read_rows(self.data_dir, "reject_archive"))
-        for (parcel, year), count in failures.items():
+        for (parcel, year), times in failures.items():
             if parcel is not None and year is not None and (parcel, year) not in recorded:
                 result = outcome(str(year), self.current.get(url_of(parcel, year)))
-                yield {"parcel_number": parcel, "year": year, "earlier_failures": count, **result}
+                yield {"parcel_number": parcel, "year": year, "earlier_failures": times, **result}
 
     def extract_panels(self):
         for row, at, panel in self.all_panels():

@@ -1,11 +1,22 @@
 """Jobs that start from loose files. The files are made up for the tests."""
 
+import csv
+import io
 import os
+import random
+import re
+from collections import Counter
+
+import pytest
 
 from platbook.pages.runs import RunOutputs
-from platbook.plans import files, records
-from tests.support.compare import assert_same_rows
-from tests.support.plain_jobs import expected_rows, profile
+from platbook.plans import extraction, files, listing, records
+from platbook.schema import MISSING_MARKERS, RECORD_COLUMNS
+from platbook.session import default_settings
+from platbook.sources import csv_files
+from platbook.sources.outputs import read_published
+from tests.support.compare import assert_same_rows, rows_of
+from tests.support.plain_jobs import expected_rows, grouped, profile
 from tests.support.tables import USUAL_FIELDS, page, read_rows, url_of
 
 
@@ -68,3 +79,118 @@ def test_any_csv_is_profiled_by_its_header(spark, tmp_path):
     expected = [profile([dict(zip(header, row)) for row in rows], name) for name in header]
     assert [expected[0][name] for name in ("p25", "p50", "p75")] == [1.75, 2.5, 4.75]
     assert_same_rows(files.profile_csv(spark, tmp_path), expected)
+
+
+def test_odd_headings_and_quoted_line_breaks_are_profiled_exactly(spark, tmp_path):
+    save(tmp_path / "table.csv", 'a`b,"Site\nAddress",a.b,a.b,\r\n1,"x\r\ny",,,\n2,"x\ny",,z,\r')
+    counts = {row.column_name: (row["count"], row.unique) for row in files.profile_csv(spark, tmp_path).collect()}
+    assert counts == {"a`b": (2, None), "Site\nAddress": (2, 2), "a.b": (0, 0), "a.b (2)": (1, 1), "": (0, 0)}
+
+
+def test_mixed_line_ends_give_one_outcome_for_each_row(spark, tmp_path):
+    save(tmp_path / "listing/search.csv", 'Year,Account,Name\r\n2024,1,A\n2024,2,B\r2024,3\r\n2024,4,"cut')
+    save(tmp_path / "pages/1/2024.html", page())
+    assert files.extract_from_files(spark, tmp_path, output_dir=tmp_path / "out").count() == 1
+    assert sorted(row.parcel for row in RunOutputs(spark, tmp_path / "out").rejects.read_all().collect()) == [*"234"]
+    malformed = read_published(spark, tmp_path / "out/malformed_records").select("row_no", "problem")
+    assert sorted(malformed.collect()) == [(3, "short_record"), (4, "unclosed_quote")]
+
+
+def test_downloads_of_one_name_stay_apart(spark, tmp_path):
+    for month in ("mar", "a+p r%20"):
+        save(tmp_path / month / "Export.csv", "Year\n2024\n")
+    found = files.read_listing_files(spark, tmp_path).collect()
+    assert sorted(row.file for row in found) == ["a+p r%20/Export.csv", "mar/Export.csv"]
+
+
+def test_a_large_file_is_read_by_many_tasks_just_like_a_small_one(spark, tmp_path, monkeypatch):
+    chance = random.Random(8)
+    for name, weights in {"a": [9, 3, 3, 3, 1, 1], "b": [40, 9, 1, 20, 9, 2]}.items():
+        text = "".join(chance.choices(["x", ",", '"', "\n", "\r\n", "\r"], weights, k=6000))
+        save(tmp_path / f"{name}.csv", f'\ufeff\n\n"h\n1",é\n{text}\n')
+    whole = rows_of(csv_files.file_records(spark, str(tmp_path)))
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 100)
+    monkeypatch.setattr(csv_files, "LINES_PER_CHUNK", 3)
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        assert_same_rows(csv_files.file_records(spark, str(tmp_path)), whole)
+    assert len(whole) > 1000
+
+
+def test_from_files_to_tables_a_run_the_archive_and_a_second_run(spark, tmp_path):
+    data_dir, header = tmp_path / "data", "Year,Property Account Number,Township,Name,Site Address\r\n"
+    save(tmp_path / "Export.csv", f'{header}2024,01-1,01,N/A,"1 A\nST"\n2024,01-2,01,,\r2024,01-3,01,,\r\n')
+    save(tmp_path / "pages/011/2024.html", page(owner="FIRST OWNER"), modified=5000)
+    save(tmp_path / "pages/012/2024.html", "<h1>Closed for upkeep</h1>", modified=5000)
+
+    def load_run_and_archive(run: str) -> list:
+        loaded = files.load_input_tables(spark, tmp_path, download="Export.csv", output_dir=data_dir).collect()
+        extraction.batched_extraction_run(spark, data_dir, batches=2, output_dir=tmp_path / run)
+        files.archive_run_outputs(spark, tmp_path / run, output_dir=data_dir)
+        return sorted((row.line_no, row.owner_name, row.site_address, row.captures) for row in loaded)
+
+    def remaining() -> list:
+        return sorted(listing.resume_worklist(spark, data_dir).select("parcel", "earlier_failures").collect())
+
+    assert load_run_and_archive("first") == [(1, "N/A", "1 A\nST", 1), (2, None, None, 1), (3, None, None, 0)]
+    assert remaining() == [("012", 1), ("013", 1)]
+
+    save(tmp_path / "pages/012/2024.html", page(owner="SECOND OWNER"), modified=1000)
+    assert [captures for *_, captures in load_run_and_archive("second")] == [1, 2, 0]
+    assert remaining() == [("013", 2)]
+    archive = files.archive_run_outputs(spark, tmp_path / "second", output_dir=data_dir).select("record_no", "owner")
+    assert sorted(archive.collect()) == [(1, "FIRST OWNER"), (2, "FIRST OWNER"), (3, "SECOND OWNER")]
+
+
+def test_flat_result_files_are_loaded_as_they_grow(spark, tmp_path):
+    def loaded() -> list:
+        stored = files.load_result_files(spark, tmp_path / "saved", output_dir=tmp_path / "data")
+        return sorted(stored.selectExpr("dataset", "record_no", "coalesce(owner, year_text)").collect())
+
+    header, rest = ",".join(RECORD_COLUMNS) + "\r\n", "," * 14 + "\r\n"
+    first = f'{header}007,2024,,"A\nB"{rest}007,2024,,"A\nB"{rest}008,soon,,C{rest}009,20'
+    save(tmp_path / "saved/parcel_records.csv", first)
+    with pytest.raises(FileNotFoundError, match="missed_records"):
+        loaded()
+    with pytest.raises(FileNotFoundError, match="load_result_files"):
+        files.archive_run_outputs(spark, tmp_path / "saved")
+    save(tmp_path / "saved/missed_records.csv", "parcel,year,error\r\n")
+    assert loaded() == (earlier := [("records", 1, "A\nB"), ("records", 2, "A\nB")])
+
+    save(tmp_path / "saved/parcel_records.csv", f"{first}23,,nan{rest}{header}")
+    save(tmp_path / "saved/later/missed_records.csv", "error,parcel,year\n'Billing',010, 2024\n")
+    assert loaded() == [*earlier, ("records", 3, "nan"), ("rejects", None, " 2024")]
+    problems = [(row["origin_row"], row["problem"]) for row in read_rows(tmp_path / "data", "malformed_records")]
+    assert sorted(problems) == [(3, "bad_year"), (4, "short_record")]
+
+
+def test_downloads_are_inspected_file_by_file(spark, data_dir):
+    def inferred(values: list) -> str:
+        known = [value.strip() for value in values if value is not None]
+        if not values or not all(re.fullmatch(r"(?a)[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", text) for text in known):
+            return "string"
+        whole = len(known) == len(values) and all(re.fullmatch(r"[+-]?\d{1,18}", text) for text in known)
+        return "bigint" if whole else "double"
+
+    found = grouped(files.inspect_csv_files(spark, data_dir).collect(), lambda row: row.export_id)
+    for export in read_rows(data_dir, "listing_exports"):
+        text = (export["csv_text"] or "").removeprefix("\ufeff")
+        header, *rows = [fields for fields in csv.reader(io.StringIO(text, newline="")) if fields] or [[]]
+        rows = [[None if text in ("", *MISSING_MARKERS) else text for text in row + [""] * len(header)] for row in rows]
+        drawn = sorted({row.row_no for row in found[export["export_id"]]} - {None})
+        expected = [
+            (number, at, name, inferred([row[at] for row in rows]), len(rows), row_no, row_no and rows[row_no - 1][at])
+            for number, row_no in list(enumerate(drawn, 1)) or [(0, None)]
+            for at, name in enumerate(header)
+        ]
+        assert sorted(row[1:] for row in found[export["export_id"]]) == expected and len(drawn) == min(7, len(rows))
+
+
+def test_any_csv_file_is_inspected_by_path_and_its_records_are_drawn_evenly(spark, tmp_path):
+    for number in range(150):
+        save(tmp_path / f"out/{number}.csv", "n,n,\n" + "1,1.5,x\n" * 10)
+    cells = files.inspect_csv_files(spark, tmp_path, files="out", rows=5).collect()
+    assert {(row.col_no, row.inferred_type) for row in cells} == {(0, "bigint"), (1, "double"), (2, "string")}
+    drawn = Counter(row.row_no for row in cells if row.col_no == 0)
+    assert all(50 < drawn[row_no] < 100 for row_no in range(1, 11))
+    alone = files.inspect_csv_files(spark, tmp_path, files="out/7.csv", rows=5).collect()
+    assert sorted(alone) == sorted(row for row in cells if row.file == "out/7.csv")

@@ -6,10 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from platbook.catalog import JOBS
+from platbook.listing.worklist import DEFAULT_TOWNSHIPS, worklist_for
 from platbook.pages import captures
+from platbook.pages.outcomes import worklist_outcomes
 from platbook.records.cleaning import current
+from platbook.session import default_settings
 from platbook.sources import tables as table_source
 from platbook.sources.tables import Tables
+from platbook.sources.workspace import bucketed
 from tests.support.compare import assert_same_rows, rows_of
 
 
@@ -69,6 +73,42 @@ def test_pages_pass_through_python_once_and_before_any_shuffle(spark, tables, pl
     assert operators.count("MapInArrow") == 1
 
 
+def shuffled_columns(plan: str) -> list[str]:
+    return re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan, re.MULTILINE)
+
+
+def test_only_redelivered_pages_are_shuffled_for_their_cells(spark, tables, plan_of):
+    operators = operators_in(plan := plan_of(JOBS["extract_cells"](spark, tables.data_dir)))
+    assert operators.count("Exchange") == 1
+    assert plan.index("Join type: LeftSemi") < re.search(r"^\(\d+\) Exchange", plan, re.MULTILINE).start()
+
+
+def test_no_html_of_a_large_store_is_shuffled_for_its_cells(spark, tables, plan_of, as_if_large):
+    (columns,) = shuffled_columns(plan_of(JOBS["extract_cells"](spark, tables.data_dir)))
+    assert "html" not in columns
+
+
+def test_a_large_extraction_stores_nothing_on_the_way_and_shuffles_each_side_once(tables, plan_of, monkeypatch):
+    monkeypatch.setattr(captures, "BROADCAST_URLS", 0)
+    with default_settings(tables.spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(worklist_outcomes(worklist_for(tables.listing(), DEFAULT_TOWNSHIPS), tables.pages()))
+    assert "ExistingRDD" not in plan
+    assert ["html" in columns for columns in shuffled_columns(plan)] == [False, False]
+
+
+def test_hot_worklist_keys_are_salted_without_storing_the_pages_fields(spark, awkward_dir, plan_of, as_if_large):
+    tables = Tables(spark, awkward_dir)
+    plan = plan_of(worklist_outcomes(worklist_for(tables.listing(), DEFAULT_TOWNSHIPS), tables.pages()))
+    assert "_salt" in plan and "MapInArrow" in plan
+
+
+def test_a_bucketed_table_is_not_shuffled_again(spark, plan_of, as_if_large):
+    stored = bucketed(spark.range(100).selectExpr("string(id) as url", "id as fixed"), "url")
+    joined = spark.range(50, 150).selectExpr("string(id) as url").join(stored, "url")
+    assert ["fixed" in columns for columns in shuffled_columns(plan_of(joined))] == [False]
+    assert joined.count() == 50 and not spark.catalog.listTables()
+
+
 def test_a_code_list_is_broadcast_only_while_it_is_small(spark, tables, plan_of, as_if_large, monkeypatch):
     assert "BroadcastHashJoin" in plan_of(JOBS["land_use_summary"](spark, tables.data_dir))
     monkeypatch.setattr(table_source, "CODE_LIST_BYTES", 10)
