@@ -15,7 +15,7 @@ class Corpus(Tables):
 
     def read(self, name: str) -> DataFrame:
         """A table by name, with whatever columns it has."""
-        return self.spark.read.parquet(literally(f"{self.data_dir}/{name}.parquet"))
+        return self.spark.read.parquet(literally(self.path(name)))
 
 
 def packed(frame: DataFrame, **working: Column) -> DataFrame:
