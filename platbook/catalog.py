@@ -2,18 +2,22 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from platbook.plans import extraction, files, listing, pages, predictions, profiles, records, studies
 from platbook.streaming import archive, captures, downloads
 
-JOB_MODULES = (listing, extraction, pages, files, records, profiles, studies, predictions, captures, downloads, archive)
 
-# Every public function of these modules is a job.
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in JOB_MODULES
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
-}
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of a job module is a job."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_in(listing, extraction, pages, files, records, profiles, studies, predictions, captures, downloads, archive)

@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import get_args, get_origin
 
 from platbook.catalog import JOBS
@@ -43,22 +43,22 @@ OPTIONS = {
 }
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter, meaning: str) -> None:
     kind = parameter.annotation
     command.add_argument(
         f"--{parameter.name.replace('_', '-')}",
         type=next(iter(get_args(kind)), kind),
         nargs="*" if get_origin(kind) is tuple else None,
         default=parameter.default,
-        help=OPTIONS[parameter.name] + ("" if parameter.default is None else " (default: %(default)s)"),
+        help=meaning + ("" if parameter.default is None else " (default: %(default)s)"),
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS, meanings: Mapping[str, str] = OPTIONS) -> argparse.ArgumentParser:
     """A parser with a subcommand for each job."""
-    parser = argparse.ArgumentParser("platbook", description="Run a job over a county's parcel tables.")
+    parser = argparse.ArgumentParser("platbook", description="Run a job over the tables or files in a folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job).replace("``", "'")
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("data_dir", help="the folder of the input")
@@ -67,19 +67,21 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="result rows to print (default: 20)")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
-                _add_option(command, parameter)
+                _add_option(command, parameter, meanings[parameter.name])
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS, meanings: Mapping[str, str] = OPTIONS
+) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs, meanings).parse_args(arguments))
     job, master, save, show = (options.pop(name) for name in ("job", "master", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     log.setLevel(logging.INFO)
 
     spark = build_session(master)
-    result = JOBS[job](spark, **options)
+    result = jobs[job](spark, **options)
     if save:
         result.write.parquet(save)
         result = spark.read.schema(result.schema).parquet(save)

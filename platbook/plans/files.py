@@ -122,7 +122,7 @@ def archive_run_outputs(spark: SparkSession, data_dir: str, *, output_dir: str |
     """
     outputs, tables = RunOutputs(spark, data_dir), Tables(spark, output_folder(spark, output_dir))
     if not (outputs.records.parts() and outputs.rejects.parts()):
-        raise FileNotFoundError(f"No run has saved records and rejects in {data_dir}. Flat files need load_result_files.")
+        raise FileNotFoundError(f"No run has saved both outputs in {data_dir}. Flat files need load_result_files.")
     for output, load in [(outputs.records, loading.load_records), (outputs.rejects, loading.load_rejects)]:
         load(file_records(spark, list(map(literally, output.parts().values()))), tables)
     return tables.archive()
