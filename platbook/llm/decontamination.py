@@ -13,18 +13,20 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platbook.llm.corpus import packed, unpacked
-from platbook.llm.words import folded_words, in_portions, run_hashes
+from platbook.llm.words import folded_words, portions, run_hashes
 from platbook.operators.ordering import with_offset
-from platbook.operators.sizing import lookup, measure
+from platbook.operators.sizing import measure
 from platbook.sources.workspace import checkpoint
 
 # An item of fewer words turns up in ordinary text by chance, so it only matches a document that is nothing else.
 TELLING_WORDS = 5
+# Nearly all runs of words are ruled out by the first so many bits of their hash, before any search.
 _SIEVE_BITS = 24
+_MATCH = ("item_id", "item_words", "distance", "end_word")
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, *, error_rate: float = 0.2, block_bytes: int = 32 << 20) -> DataFrame:
@@ -35,18 +37,22 @@ def find_leaks(docs: DataFrame, items: DataFrame, *, error_rate: float = 0.2, bl
     number, and ``end_word`` is where the first passage that near ends.
 
     The items are broadcast in blocks of about ``block_bytes``, and the corpus is scanned once for each block. Null
-    and wordless texts match nothing. A repeated item counts once, a repeated document is reported each time, and
-    null ids are passed on.
+    and wordless texts match nothing, and long ones are searched to their end. A repeated item counts once, a repeated
+    document is reported each time, and null ids are passed on. Other columns are ignored. If either table is empty
+    there are no rows.
     """
-    found = _leaks(docs.select(F.col("doc_id").cast("long").alias("key"), "text"), items, error_rate, block_bytes)
-    return found.withColumnRenamed("key", "doc_id")
+    scans = (docs.select("doc_id", F.inline(found)) for found in _searches(items, error_rate, block_bytes))
+    return reduce(DataFrame.union, map(checkpoint, scans))
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame, *, error_rate: float = 0.2, block_bytes: int = 32 << 20) -> DataFrame:
-    """The rows of ``docs``, with all their columns, in which ``find_leaks`` finds no item. Ids need not be unique."""
-    keyed = packed(docs, key=F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
-    leaked = _leaks(keyed.select("key", "row.text"), items, error_rate, block_bytes).select("key").distinct()
-    return unpacked(lookup(keyed, leaked, ["key"], "left_anti"))
+    """The rows of ``docs``, with all their columns, in which ``find_leaks`` finds no item. Ids play no part.
+
+    With one block of items this is a mere filter. With several, what each leaves is stored for the next.
+    """
+    for number, found in enumerate(_searches(items, error_rate, block_bytes)):
+        docs = (checkpoint(docs) if number else docs).where(F.size(found) == 0)
+    return docs
 
 
 def nearest_passage(pattern: Sequence, text: Sequence) -> tuple[int, int]:
@@ -71,11 +77,13 @@ def nearest_passage(pattern: Sequence, text: Sequence) -> tuple[int, int]:
     return best
 
 
-def _leaks(texts: DataFrame, items: DataFrame, error_rate: float, block_bytes: int) -> DataFrame:
+def _searches(items: DataFrame, error_rate: float, block_bytes: int) -> Iterator[Column]:
+    """For each block of items in turn, the list of its matches in a row's ``text``."""
     if not 0 <= error_rate < 1:
         raise ValueError("The error rate must be at least 0 and less than 1.")
-    scans = (_scan(texts, block.toArrow(), Fraction(str(error_rate))) for block in _in_blocks(items, block_bytes))
-    return reduce(DataFrame.unionByName, scans)
+    for block in _in_blocks(items, block_bytes):
+        index = _piece_index(block.toArrow(), Fraction(str(error_rate)))
+        yield _search(items.sparkSession.sparkContext.broadcast(index))
 
 
 def _in_blocks(items: DataFrame, block_bytes: int) -> list[DataFrame]:
@@ -142,29 +150,25 @@ def _verify(item: np.ndarray, budget: int, text: np.ndarray, starts: set[int]) -
     return min((distance, low + end) for low, distance, end in nearest)
 
 
-def _scan(texts: DataFrame, items: pa.Table, error_rate: Fraction) -> DataFrame:
-    """The stored matches of one block of items."""
-    shared = texts.sparkSession.sparkContext.broadcast(_piece_index(items, error_rate))
-    figures = ["item_id", "item_words", "distance", "end_word"]
+def _matches(texts: pa.Array, index: dict, sieve: np.ndarray) -> list[list[tuple]]:
+    split = folded_words(texts)
+    words, found = split.hashes(), [[] for _ in range(len(texts))]
+    for (row, number), starts in _piece_hits(words, split.bounds, index, sieve).items():
+        text, item = words[split.bounds[row] : split.bounds[row + 1]], index["words"][number]
+        if len(item) >= TELLING_WORDS or len(item) == len(text):
+            distance, end = _verify(item, index["budgets"][number], text, starts)
+            if distance <= index["budgets"][number]:
+                found[row].append((index["ids"][number], len(item), distance, end))
+    return found
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = shared.value
+
+def _search(index: Broadcast) -> Column:
+    @F.arrow_udf(f"array<struct<{', '.join(f'{name}: bigint' for name in _MATCH)}>>")
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         sieve = np.zeros(1 << _SIEVE_BITS, bool)
-        sieve[_sieve_slots(index["hashes"])] = True
-        for batch in in_portions(batches):
-            split = folded_words(batch["text"])
-            words, found = split.hashes(), []
-            for (row, number), starts in _piece_hits(words, split.bounds, index, sieve).items():
-                text, item = words[split.bounds[row] : split.bounds[row + 1]], index["words"][number]
-                if len(item) >= TELLING_WORDS or len(item) == len(text):
-                    distance, end = _verify(item, index["budgets"][number], text, starts)
-                    if distance <= index["budgets"][number]:
-                        found.append((row, index["ids"][number], len(item), distance, end))
-            if found:
-                rows, *columns = (pa.array(column, pa.int64()) for column in zip(*found))
-                yield pa.record_batch([batch["key"].take(rows), *columns], ["key", *figures])
-
-    schema = texts.select("key", *(F.lit(None).cast("long").alias(name) for name in figures)).schema
-    matches = checkpoint(texts.mapInArrow(search, schema))
-    shared.unpersist()
-    return matches
+        sieve[_sieve_slots(index.value["hashes"])] = True
+        for texts in batches:
+            found = [one for portion in portions(texts) for one in _matches(texts[portion], index.value, sieve)]
+            yield pa.array(found, pa.list_(pa.struct(dict.fromkeys(_MATCH, pa.int64()))))
+
+    return search("text")

@@ -46,7 +46,8 @@ def test_leaks_equal_brute_force(spark, error_rate, block_bytes):
     docs = table(spark, DOCUMENTS, enumerate(map(" ".join, texts)))
     benchmark = table(spark, ITEMS, enumerate(map(" ".join, items)))
     assert sorted(find_leaks(docs, benchmark, error_rate=error_rate, block_bytes=block_bytes).collect()) == expected
-    assert len(expected) > 15
+    kept = drop_leaks(docs, benchmark, error_rate=error_rate, block_bytes=block_bytes).collect()
+    assert {row.doc_id for row in kept} == set(range(80)) - {doc for doc, *_ in expected} and len(expected) > 15
 
 
 def test_odd_documents_and_items(spark):
