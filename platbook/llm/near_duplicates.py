@@ -44,7 +44,8 @@ def near_duplicate_groups(docs: DataFrame, *, threshold: float = 0.8, shingle_wo
     confirmed on the full sets; one at the very threshold is overlooked with ``hyperminhash.MISS_CHANCE`` at most.
 
     A row without words or without an id is linked with nothing and kept. Rows that share an id are judged each by
-    its own text, and each gets its result. ``docs`` is read again for the candidates' texts.
+    its own text, and each gets its result. Texts of any length count whole, other columns are ignored, and an empty
+    table gives no rows. ``docs`` is read again for the candidates' texts.
     """
     return _Search(docs, threshold, shingle_words).groups().drop("text_hash")
 
@@ -70,6 +71,12 @@ def _one_of(blocks: str) -> Column:
     return F.pmod(F.xxhash64("cell", "node"), F.col(blocks))
 
 
+def _in_several_groups(rows: DataFrame, column: str) -> DataFrame:
+    """The values of a column that occur with more than one ``component``."""
+    spans = rows.groupBy(column).agg(F.expr("min(component) != max(component) as several"))
+    return spans.where("several").select(column)
+
+
 def _tiles_with_hub(members: DataFrame) -> DataFrame:
     """A tile for each block of each cell. The hub is in all of them."""
     blocks = F.when(F.expr("node = cell"), F.expr("sequence(0, blocks - 1)")).otherwise(F.array(_one_of("blocks")))
@@ -189,10 +196,12 @@ class _Search:
 
     def _components(self, members: DataFrame) -> Measured:
         components = measure(connected_components(self._links(_tiles_with_hub(members))))
-        crowd = members.where("blocks > 1")
-        if crowd.isEmpty():
+        crowd = lookup(members.where("blocks > 1"), components, ["node"])
+        crowd = crowd.withColumn("component", F.coalesce("component", "node"))
+        unsettled = measure(_in_several_groups(crowd, "cell"))
+        if unsettled.rows == 0:
             return components
-        crowd = lookup(crowd, components, ["node"]).withColumn("component", F.coalesce("component", "node"))
+        crowd = checkpoint(lookup(crowd, unsettled, ["cell"], "left_semi"))
         further = measure(self._links(_tiles_across_blocks(self._able_to_link(crowd))))
         return measure(connected_components(further.frame.union(components.frame))) if further.rows else components
 
@@ -218,7 +227,6 @@ class _Search:
         texts = self._texts_of(crowd.select(*_TEXT_KEY, "component").distinct())
         sets = texts.mapInArrow(add_sets, "doc_id long, text_hash long, component long, shingles array<long>")
         uses = checkpoint(sets).select(*_TEXT_KEY, "component", F.explode("shingles").alias("shingle"))
-        spans = uses.groupBy("shingle").agg(F.expr("min(component) != max(component) as shared"))
-        shared = lookup(uses, spans.where("shared").select("shingle"), ["shingle"], "left_semi")
+        shared = lookup(uses, _in_several_groups(uses, "shingle"), ["shingle"], "left_semi")
         counted = lookup(crowd, shared.groupBy(*_TEXT_KEY).agg(F.count("*").alias("shared")), _TEXT_KEY, "inner")
         return counted.where(F.col("shared") >= F.floor(self.threshold * F.col("n_shingles")))
