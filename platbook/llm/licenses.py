@@ -45,8 +45,9 @@ def scan_licenses(docs: DataFrame, rules: Sequence[LicenseRule] | None = None) -
     two on the same words, the earlier rule wins. ``labels`` are those of the remaining detections, denials aside, and
     ``score`` is the highest confidence among them, or 0.
 
-    A word is a run of ASCII digits and letters and of characters beyond ASCII. A null text has none. Rows that are
-    equal in id and text, a null id included, give one result.
+    A word is a run of ASCII digits and letters and of characters beyond ASCII. A null or empty text has none, and a
+    long one is read to its end. Rows that are equal in id and text, a null id included, give one result. Other
+    columns are ignored, and an empty table gives no rows.
     """
     letters = "abcdefghijklmnopqrstuvwxyz"
     lowered = F.translate(F.coalesce("text", F.lit("")), letters.upper(), letters)

@@ -62,7 +62,8 @@ def plan_mix(
     if the source runs out.
 
     Words are what stands between ASCII white space. A null text has none, a null source is a source, and repeated
-    rows count each time. The result depends on the rows and the parameters alone.
+    rows count each time. A long text fills several blocks, and tied quotients go to the source that sorts first. Other
+    columns are ignored; without any words, nothing is taken. The result depends on the rows and the parameters alone.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long")
     sized = checkpoint(docs.select("doc_id", _key().alias("key"), _draw(seed).alias("draw"), size.alias("size")))
@@ -94,6 +95,7 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """The rows of ``docs``, each as often as the mix takes it. A source's last row is cut off where its blocks end.
 
     A row learns its fate from its own draw and the draw at which its source ends, so the texts are not shuffled.
+    Rows without words are left out, and copies of the last row share its words equally. Only ``text`` is ever changed.
     """
     further = F.floor(F.avg(F.expr("taken - whole_epochs * size"))).alias("words")
     draws = mix.documents.groupBy(_key().alias("key"), "whole_epochs", "draw", "size").agg(further)

@@ -39,6 +39,7 @@ def thread_messages(messages: DataFrame) -> DataFrame:
 
     Null turns come last, and equal turns are ordered by content. Repeated rows are messages of their own. All rows
     without a ``conv_id`` are one conversation. A null text stays null, and one that is all quotation becomes empty.
+    Texts of any length are read whole, and an empty table gives no rows.
     """
     rows = packed(messages, thread=F.struct("conv_id"), undated=F.isnull("turn"), turn=F.col("turn"))
     rows = rows.withColumn("content", F.xxhash64(F.to_json("row")))

@@ -73,8 +73,9 @@ def find_secrets(
     - ``shared``: more than one owner has it, as after a fork;
     - ``live``: it belongs to one owner.
 
-    A null text has no candidates. All null owners count as one, and so do an owner's null repositories. A repeated
-    row is reported each time, but adds no owner or repository.
+    A null or empty text has no candidates, and a long one is searched to its end. All null owners count as one, and so
+    do an owner's null repositories. A repeated row is reported each time, but adds no owner or repository. Other
+    columns are ignored, and an empty table gives no rows.
     """
     origins = docs.select(F.col("doc_id").cast("long"), owner, repository, "text")
     candidates = checkpoint(_candidates(origins.toDF("doc_id", "owner", "repository", "text"), rules))

@@ -37,7 +37,8 @@ def shuffle_into_shards(
 
     If ``key`` tells the rows apart they are scattered by it. Otherwise they are first told apart by their content
     and, among copies, by a number, which takes one more shuffle; so even copies go to independent places. Nulls are
-    values like any other. Input columns named ``shard`` or ``slot`` are replaced.
+    values like any other, and a text longer than a bucket only makes its bucket larger. Input columns named ``shard``
+    or ``slot`` are replaced and all others kept. With fewer rows than shards, or none, some shards stay empty.
     """
     rows = packed(frame, draw=F.xxhash64(F.lit(seed), frame[key]))
     size = F.octet_length(F.col("row").cast("string")) + ROW_OVERHEAD
@@ -48,7 +49,8 @@ def shuffle_into_shards(
 
     buckets = max(shards, math.ceil(total_bytes / bucket_bytes))
     scattered = rows.select(F.pmod("draw", F.lit(buckets)).cast("int").alias("bucket"), F.struct("*").alias("entry"))
-    # Each bucket is told how many rows come before it, by one more row that travels with its own.
+    # Each bucket is told how many rows come before it, by one more row that travels with its own. The window is
+    # over these rows alone: one for each task of the second pass.
     counts = scattered.groupBy("bucket").count()
     before = F.sum("count").over(Window.orderBy("bucket")) - F.col("count")
     sent = scattered.unionByName(counts.select("bucket", before.alias("before")), allowMissingColumns=True)

@@ -64,7 +64,7 @@ def fit_toxicity(
 
     At most ``sample_rows`` labels are drawn, by a seeded hash. Their texts stay on the executors, and texts that are
     nearly copies count once. Null labels and texts without words teach nothing; of contradicting labels, 1 holds.
-    Without any toxic example the model finds nothing toxic.
+    Without any toxic example, as from empty tables, the model finds nothing toxic. Other columns are ignored.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     drawn = known.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(sample_rows)
@@ -80,7 +80,10 @@ def fit_toxicity(
 
 
 def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
-    """The probability that a text is toxic, from all of its windows. A null text scores like an empty one."""
+    """The probability that a text is toxic, from the worst of all its passages, however long it is.
+
+    Equal texts get equal scores. A null or wordless text gets that of no evidence, which is low.
+    """
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
@@ -93,7 +96,10 @@ def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, *, threshold: float = 0.5) -> DataFrame:
-    """The rows, repeated ones too, whose ``text`` scores below the threshold. No column is added or changed."""
+    """The rows whose ``text`` scores below the threshold, with all their columns; one that ties with it goes.
+
+    Repeated rows share their fate, and an empty table stays empty.
+    """
     return docs.where(toxicity_score("text", model) < threshold)
 
 

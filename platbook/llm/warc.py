@@ -54,7 +54,8 @@ def response_records(pages: DataFrame, *, date: Column | None = None) -> DataFra
 
     Null HTML is an empty payload, and a null url is ``about:blank``. White space and control characters in a url are
     percent-encoded, so that it cannot break out of its header line. The record id follows from the rest, so a
-    repeated row gives the same record again.
+    repeated row gives the same record again. A page of any size is one record. Other columns are ignored, and an empty
+    table gives no records and later an empty archive.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     status = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -135,8 +136,8 @@ def write_archives(records: DataFrame, folder: str) -> None:
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The responses and revisits in all ``.warc.gz`` files under a folder, whichever program wrote them.
 
-    Each file is streamed by one task. What is not a well-formed record, such as the end of a file that was cut off,
-    comes as a row of the type ``damaged`` with its bytes as the payload. A missing payload digest is computed.
+    Each file is streamed by one task. What is not a well-formed record comes as a row of the type ``damaged``, with
+    its bytes as the payload; broken compression fails the read. A missing payload digest is computed.
     """
     reader = spark.read.options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True, lineSep=_BLANK_LINE.decode())
     paragraphs = reader.text(literally(folder)).selectExpr("xxhash64(_metadata.file_path) as file", "binary(value)")

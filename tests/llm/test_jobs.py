@@ -5,17 +5,26 @@ import re
 import zlib
 from collections import Counter
 
-import duckdb
 import pyarrow.parquet as pq
 import pytest
 
+from platbook.cli import main
 from platbook.llm import jobs
+from platbook.llm.__main__ import JOBS, OPTIONS
 from platbook.statements import statement
+from tests.llm.support import table
 from tests.llm.test_licenses import RULES, plain_detections
 from tests.llm.test_sharding import assert_even_and_gapless
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, rows_of, run_sql
 
-TABLES = ("documents", "labels", "benchmark", "embeddings", "pages", "conversations")
+TABLES = {
+    "documents": "doc_id long, text string, source string",
+    "labels": "doc_id long, toxic int",
+    "benchmark": "item_id long, text string",
+    "embeddings": "vec_id long, embedding array<float>",
+    "pages": "page_id long, url string, html string",
+    "conversations": "conv_id long, turn long, role string, text string",
+}
 
 
 def column_by_id(folder: str, name: str, column: str) -> dict:
@@ -30,10 +39,7 @@ def texts(sample_dir) -> dict[int, str]:
 
 @pytest.mark.parametrize("name", ["nearest_embeddings", "archived_pages", "duplicate_groups"])
 def test_job_equals_its_statement(spark, sample_dir, name):
-    with duckdb.connect() as connection:
-        for table in TABLES:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{sample_dir}/{table}.parquet'")
-        expected = connection.sql(statement(name, jobs.__package__)).to_arrow_table().to_pylist()
+    expected = run_sql(statement(name, jobs.__package__), sample_dir)
     assert_same_rows(getattr(jobs, name)(spark, sample_dir), expected)
 
 
@@ -101,3 +107,17 @@ def test_conversations_without_quotations_keep_their_order(spark, sample_dir):
     result = jobs.threaded_conversations(spark, sample_dir).collect()
     assert len(result) == pq.read_metadata(f"{sample_dir}/conversations.parquet").num_rows
     assert all(row.position == row.message_no for row in result)
+
+
+@pytest.fixture(scope="module")
+def empty_corpus(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("corpus")
+    for name, schema in TABLES.items():
+        pq.write_table(table(spark, schema, []).toArrow(), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_every_job_runs_from_the_command_line_on_empty_tables(empty_corpus, capsys, job):
+    main([job, empty_corpus], JOBS, OPTIONS)
+    assert "Empty DataFrame" in capsys.readouterr().out

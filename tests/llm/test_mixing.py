@@ -13,7 +13,7 @@ SOURCED = "doc_id long, source string, text string"
 def plain_seats(parties: list[tuple], seats: int) -> list[int]:
     held = [0] * len(parties)
     for _ in range(seats):
-        claims = [(-Fraction(votes) / (2 * held[at] + 1), at) for at, votes, most in parties if votes and held[at] < most]
+        claims = [(-Fraction(votes, 2 * held[at] + 1), at) for at, votes, most in parties if votes and held[at] < most]
         if claims:
             held[min(claims)[1]] += 1
     return held
