@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder, which also holds
 the ``labels`` and the ``benchmark``. All but the last return the columns that they were given. Null and empty texts
-pass the three filters and are left out by the mix, which has no words to take from them.
+pass the three filters and are left out by the mix, which has no words to take from them. Long texts are judged
+whole, repeated rows are reduced to one, further columns are carried along, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row a random ``shard`` of eight, and its ``slot`` there."""
-    return shuffle_into_shards(docs, shards=8)
+    return shuffle_into_shards(docs, shards=8).sortWithinPartitions("shard", "slot")
 
 
 STAGES = [
@@ -56,11 +57,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to ``documents``, storing the result of each as Parquet, and return that of the last.
 
-    Run again with the same ``output_dir``, it goes on after the last stage that was finished.
+    That one is stored with a subfolder for each shard. Run again with the same ``output_dir``, the pipeline goes on
+    after the last stage that was finished.
     """
     folder = output_folder(spark, output_dir)
     docs = Corpus(spark, sf_dir).spread("documents")
     for name, stage in STAGES:
-        output = Output(spark, f"{folder}/{name}")
+        output = Output(spark, f"{folder}/{name}", partition_by=["shard"] if stage is shard else [])
         docs = output.read_newest() if output.parts() else output.write(stage(spark, docs, sf_dir))
     return docs
