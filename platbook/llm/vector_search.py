@@ -49,7 +49,8 @@ def top_k(
     squared distance. It is exact for integer vectors, up to the ends of the 64-bit range, at which it stays.
 
     Ties go to the smaller ``vec_id``, and a query never finds its own id. Rows without an id or a usable vector take
-    no part. A shorter vector counts as padded with zeros. Of rows that share an id, the best score counts.
+    no part. A shorter vector counts as padded with zeros. Of rows that share an id, the best score counts. With fewer
+    than ``k`` candidates a query gets them all, so an empty table gives no rows. Other columns are ignored.
     """
     if metric not in METRICS:
         raise ValueError(f"The metric must be one of {METRICS}.")
@@ -89,30 +90,38 @@ def search_block(asked: pa.Table, offered: pa.Table, k: int, metric: str, length
     levels = [segment_statistics(vectors, length) for length in lengths]
     norms = np.square(vectors, dtype=float).sum(axis=1)
     may_overflow = vectors.dtype.kind == "i" and norms.max() >= _LONG / 8
+    # A bound is a level's inner product, times a factor, plus a term of each side. The terms allow for rounding.
+    factor, terms = (1, 1e-9 * norms) if metric == "inner_product" else (2, (1e-9 - 1) * norms)
 
-    def best_of(query: int, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The best ids among some rows with their exact scores, in order."""
+    def best_of(query: int, rows: np.ndarray, bar: float) -> tuple[np.ndarray, np.ndarray]:
+        """The best ids among the rows that reach the bar, with their exact scores, in order."""
         others = vectors[rows].astype(object) if may_overflow else vectors[rows]
-        terms = others * vectors[query] if metric == "inner_product" else -((others - vectors[query]) ** 2)
-        scores = terms.sum(axis=1).clip(-_LONG, _LONG).astype(np.int64) if may_overflow else terms.sum(axis=1)
-        order = np.lexsort((ids[rows], -scores))
-        order = order[np.sort(np.unique(ids[rows][order], return_index=True)[1])[:k]]
-        return ids[rows][order], scores[order]
+        if metric == "inner_product":
+            scores = np.einsum("ij,j->i", others, vectors[query])
+        else:
+            scores = -((others - vectors[query]) ** 2).sum(axis=1)
+        scores = scores.clip(-_LONG, _LONG).astype(np.int64) if may_overflow else scores
+        reaching, scores = ids[rows[scores >= bar]], scores[scores >= bar]
+        order = np.lexsort((reaching, -scores))
+        order = order[np.sort(np.unique(reaching[order], return_index=True)[1])[:k]]
+        return reaching[order], scores[order]
+
+    def bounds(level: np.ndarray, query: int, rows: np.ndarray) -> np.ndarray:
+        # Picking rows out costs more than multiplying them, so it pays only once few are left.
+        products = level[rows] @ level[query] if 4 * len(rows) < len(level) else (level @ level[query])[rows]
+        bound = factor * products + terms[rows] + terms[query]
+        return bound.clip(-_LONG, _LONG) if may_overflow else bound
 
     found = [(ids[:0], ids[:0], vectors.ravel()[:0])]
     for query in range(len(offered), len(both)):
         alive, bar = np.flatnonzero(ids[: len(offered)] != ids[query]), -np.inf
         for level in levels:
-            if len(alive) <= PROBES * k:
-                break
-            squares = norms[alive] + norms[query]
-            least_distance = squares - 2 * (level[alive] @ level[query]) - 1e-9 * squares
-            bound = (squares - least_distance) / 2 if metric == "inner_product" else -least_distance
-            bound = bound.clip(-_LONG, _LONG) if may_overflow else bound
-            _, scores = best_of(query, alive[np.argpartition(-bound, PROBES * k)[: PROBES * k]])
-            bar = max(bar, float(scores[-1])) if len(scores) == k else bar
-            alive = alive[bound >= bar]
-        nearest, scores = best_of(query, alive)
+            if len(alive) > PROBES * k:
+                bound = bounds(level, query, alive)
+                _, scores = best_of(query, alive[np.argpartition(-bound, PROBES * k)[: PROBES * k]], bar)
+                bar = float(scores[-1]) if len(scores) == k else bar
+                alive = alive[bound >= bar]
+        nearest, scores = best_of(query, alive, bar)
         found.append((np.full(len(nearest), ids[query]), nearest, scores))
     return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
 
