@@ -20,10 +20,10 @@ from platbook.operators.sizing import lookup
 from platbook.sources.workspace import checkpoint
 
 # The line by which a mail program introduces a deeper quotation, such as "On Monday, Kim wrote:".
-_ATTRIBUTION = r"(?dm)^(>*+).{0,200}(?:wrote|writes|schrieb.{0,80}|a écrit|escribió)\h?:\h*\n(?=(?:\1\h*\n)?\1>)"
+_ATTRIBUTION = r"(?dm)^(>*+).*+(?<=:)(?<=(?:wrote|writes|écrit ?|escribió|schrieb.{0,80}):)\n(?=(?:\1\h*\n)?\1>)"
 # A run of lines with equally many marks.
 _LEVEL = r"(?dm)^(>*+).*+(?:\n\1(?!>).*+)*+"
-_PASSAGE_END = r"(?<=[.!?])\s+|(?<=[。！？])|\n\h*\n"
+_SENTENCE_ENDS = ".!?。！？"
 
 
 def thread_messages(messages: DataFrame) -> DataFrame:
@@ -42,11 +42,17 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     Texts of any length are read whole, and an empty table gives no rows.
     """
     rows = packed(messages, thread=F.struct("conv_id"), undated=F.isnull("turn"), turn=F.col("turn"))
-    rows = rows.withColumn("content", F.xxhash64(F.to_json("row")))
-    numbered, _ = with_position(rows, ["thread", "undated", "turn", "content"], "message")
-
-    quoting = checkpoint(_quoted_sources(numbered))
-    replies = numbered.select("thread", "message").join(quoting, "message", "left")
+    rows = with_columns_once(rows, {"content": F.xxhash64(F.to_json("row")), "tidy": _tidy(F.col("row.text"))})
+    # From here on a message has only its author's own text, which is moved just once more, at the end.
+    parsed = checkpoint(rows.withColumns({
+        "id": F.monotonically_increasing_id(),
+        "row": F.col("row").withField("text", _own_text(F.col("tidy"))),
+        "levels": _hashed_passages(F.col("tidy")),
+    }).drop("tidy"))
+    numbered, _ = with_position(parsed.drop("row", "levels"), ["thread", "undated", "turn", "content", "id"], "message")
+
+    quoting = checkpoint(_quoted_sources(numbered.join(parsed.select("id", "levels"), "id")))
+    replies = numbered.select("id", "thread", "message").join(quoting, "message", "left")
     threads = replies.groupBy("thread").agg(
         F.min("message").alias("root"),
         F.count("*").alias("messages"),
@@ -58,8 +64,7 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     # A thread without branches is in reply order as it stands.
     placed = tree.join(_depth_first(tree.where("branches")), "message", "left")
     message_no = F.col("message") - F.col("root")
-    return unpacked(numbered.join(placed, "message"), {
-        "text": without_quotations(F.col("row.text")),
+    return unpacked(parsed.select("id", "row").join(placed, "id"), {
         "message_no": message_no,
         "reply_to": F.col("parent") - F.col("root"),
         **{name: F.coalesce(name, message_no) for name in ("position", "depth")},
@@ -75,32 +80,40 @@ def as_chats(threaded: DataFrame, *, messages_per_part: int = 256) -> DataFrame:
     return threaded.groupBy("conv_id", part).agg(messages.alias("messages"))
 
 
-def without_quotations(text: Column) -> Column:
-    """What the author of a message wrote, without quoted lines and the lines that introduce them."""
-    return F.btrim(F.regexp_replace(_tidy(text), r"(?dm)^>.*+\n?", ""), F.lit(" \t\n"))
-
-
 def _tidy(text: Column) -> Column:
     """One kind of line end, the marks of a line side by side at its start, and no attributions."""
-    marked = F.regexp_replace(F.regexp_replace(text, r"\r\n?", "\n"), r"(?dm)(?:^|\G)\h*+>", ">")
-    return F.regexp_replace(marked, _ATTRIBUTION, "")
+    lines = F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    marked = F.regexp_replace(lines, r"(?dm)(?:^|\G)\h*+>", ">")
+    return F.when(text.contains(">"), F.regexp_replace(marked, _ATTRIBUTION, "")).otherwise(lines)
+
+
+def _own_text(tidy: Column) -> Column:
+    own_lines = F.filter(F.split(tidy, "\n"), lambda line: ~line.startswith(">"))
+    return F.btrim(F.array_join(own_lines, "\n"), F.lit(" \t\n"))
+
+
+def _hashed_passages(tidy: Column) -> Column:
+    """For each run of lines, its quotation ``level``, and the hash and the number of letters of each passage."""
+
+    def passages_of(lines: Column) -> Column:
+        closed_up = F.replace(F.replace(F.lower(lines), F.lit(" ")), F.lit(">"))
+        stopped = F.replace(closed_up, F.lit("\n\n"), F.lit("."))
+        bare = F.regexp_replace(stopped, rf"[^\p{{L}}\p{{N}}{_SENTENCE_ENDS}]", "")
+        passages = F.split(bare, f"[{_SENTENCE_ENDS}]")
+        level = F.length(lines) - F.length(F.ltrim(lines, F.lit(">")))
+        return F.struct(level.alias("level"), F.array_remove(passages, "").alias("passages"))
 
+    def hashed(run: Column) -> Column:
+        hashes, letters = (F.transform(run["passages"], lambda text: of(text)) for of in (F.xxhash64, F.length))
+        return F.struct(run["level"].alias("level"), hashes.alias("passage"), letters.alias("letters"))
 
-def _passages(numbered: DataFrame) -> DataFrame:
-    """A row for each passage of each message, with its quotation level, its hash and its number of letters."""
-    runs = F.regexp_extract_all(_tidy(F.col("row.text")), F.lit(_LEVEL), 0)
-    levels = numbered.select("thread", "message", F.explode(runs).alias("lines"))
-    levels = with_columns_once(levels, {"level": F.length(F.regexp_extract("lines", "^>*", 0))})
-    sentences = F.split(F.regexp_replace("lines", "(?dm)^>++", ""), _PASSAGE_END)
-    passages = levels.select("thread", "message", "level", F.explode(sentences).alias("words"))
-    passages = with_columns_once(passages, {"words": F.regexp_replace(F.lower("words"), r"[^\p{L}\p{N}]++", "")})
-    hashed = passages.withColumns({"passage": F.xxhash64("words"), "letters": F.length("words")})
-    return hashed.where("letters > 0").drop("words")
+    return F.transform(F.transform(F.regexp_extract_all(tidy, F.lit(_LEVEL), 0), passages_of), hashed)
 
 
 def _quoted_sources(numbered: DataFrame) -> DataFrame:
     """For each message that quotes, its counts, and the ``source`` that it replies to if any was found."""
-    passages = checkpoint(_passages(numbered))
+    levels = checkpoint(numbered.select("thread", "message", F.inline("levels")))
+    passages = levels.select("thread", "message", "level", F.inline(F.arrays_zip("passage", "letters")))
     written = passages.where("level = 0").groupBy("thread", "passage")
     written = written.agg(F.min("message").alias("author"), F.count("*").alias("uses"))
     quoted = lookup(passages.where("level > 0"), written, ["thread", "passage"])
@@ -147,9 +160,8 @@ def _depth_first(tree: DataFrame) -> DataFrame:
 
 def _twice_as_far(steps: DataFrame) -> DataFrame:
     """Add to each step the sums of the step that it points back to. No two point to the same, so no key is hot."""
-    asking = steps.select(F.expr("coalesce(back, -1 - step) as meeting"), F.struct("*").alias("own"))
-    answering = steps.select(F.col("step").alias("meeting"), F.struct("*").alias("earlier"))
-    met = asking.unionByName(answering, allowMissingColumns=True).groupBy("meeting")
-    met = met.agg(F.max("own").alias("own"), F.max("earlier").alias("earlier")).where("own is not null")
-    sums = (f"own.{name} + coalesce(earlier.{name}, 0) as {name}" for name in ("position", "depth"))
-    return met.selectExpr("own.step", "earlier.back", *sums, "own.messages")
+    sums = ("position", "depth")
+    asking = steps.selectExpr("coalesce(back, -1 - step) as meeting", "step", "messages", *sums)
+    met = asking.unionByName(steps.selectExpr("step as meeting", "back", *sums), allowMissingColumns=True)
+    merged = (F.sum(name).alias(name) if name in sums else F.max(name).alias(name) for name in steps.columns)
+    return met.groupBy("meeting").agg(*merged).where("step is not null").drop("meeting")
