@@ -56,19 +56,20 @@ def profile_categorical(frame: DataFrame, columns: Sequence[str], by: Sequence[s
     return counts.groupBy(*by, COLUMN).agg(*_categorical_statistics())
 
 
-def text_cells(datasets: dict[str, DataFrame]) -> DataFrame:
+def text_cells(datasets: dict[str, DataFrame], by: Sequence[str] = ()) -> DataFrame:
     """A row for each value of each dataset, with ``n`` = 1, and for each column one with 0, in case it has none."""
     parts = []
     for name, frame in datasets.items():
-        anchors = column_names(frame.sparkSession, frame.columns).selectExpr(COLUMN, "string(null)", "0")
-        rows = column_values(frame, frame.columns, "string").selectExpr("*", "1 as n")
-        parts.append(rows.union(anchors).withColumn("dataset", F.lit(name)))
+        columns = [column for column in frame.columns if column not in by]
+        anchors = column_names(frame.sparkSession, columns).selectExpr(COLUMN, "0 as n")
+        rows = column_values(frame, columns, "string", by).selectExpr("*", "1 as n")
+        parts.append(rows.unionByName(anchors, allowMissingColumns=True).withColumn("dataset", F.lit(name)))
     return reduce(lambda left, right: left.union(right), parts)
 
 
-def summed(cells: DataFrame) -> DataFrame:
+def summed(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row for each dataset, column and value. Empty text and the missing markers come under null."""
-    counts = cells.groupBy("dataset", COLUMN, "value").agg(F.sum("n").alias("n"))
+    counts = cells.groupBy(*by, "dataset", COLUMN, "value").agg(F.sum("n").alias("n"))
     return counts.withColumn("value", _value_or_null())
 
 
@@ -82,9 +83,9 @@ def count_texts(datasets: dict[str, DataFrame]) -> Measured:
     return measure(summed(text_cells(datasets)))
 
 
-def describe(texts: Measured) -> DataFrame:
+def describe(texts: Measured, by: Sequence[str] = ()) -> DataFrame:
     """A row of statistics for each column: numeric ones if all of its values are numerals, else categorical ones."""
-    keys = ["dataset", COLUMN]
+    keys = [*by, "dataset", COLUMN]
     numeric = F.coalesce(F.bool_and(is_numeral("value")), F.lit(False)).alias("numeric")
     # One row per column, so it is safe to broadcast.
     columns = measure(texts.frame.groupBy(*keys).agg(*_categorical_statistics(), numeric)).frame

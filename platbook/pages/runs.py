@@ -1,7 +1,7 @@
 """Saving the outcomes of an extraction run, at once or slice by slice, and summarizing what was saved."""
 
 from collections.abc import Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -9,15 +9,13 @@ from pyspark.sql import functions as F
 
 from platbook.operators.ordering import assign_batches
 from platbook.operators.profiling import count_texts, describe, summed, text_cells
-from platbook.operators.sizing import Measured, measure
+from platbook.operators.sizing import measure
 from platbook.pages.outcomes import records_of, rejects_of, worklist_outcomes
 from platbook.reporting import log
 from platbook.schema import PAGE_FIELDS, RAW_RECORD_SCHEMA, REJECT_SCHEMA
 from platbook.sources.outputs import CsvOutput, Output
 from platbook.sources.workspace import checkpoint
 
-PROFILES_AT_A_TIME = 3
-
 _PLAN = ", ".join([REJECT_SCHEMA, *(f"{name} string" for name in PAGE_FIELDS), "slices int, batch_no int"])
 _VALUE_COUNTS = "dataset string, column_name string, value string, n bigint"
 
@@ -37,11 +35,18 @@ class RunOutputs:
         """Append each outcome to one of the two, and return the outcomes, which are computed only once."""
         part, counts = part or self.next_part(), Observation()
         outcomes = checkpoint(outcomes.observe(counts, F.count("*").alias("keys"), F.count("error").alias("rejects")))
-        self.records.add(records_of(outcomes), part)
-        self.rejects.add(rejects_of(outcomes), part)
+        self.save(outcomes, part)
         log.info("Saved the outcomes of %(keys)d keys, %(rejects)d of them rejects.", counts.get)
         return outcomes
 
+    def save(self, outcomes: DataFrame, part: int) -> None:
+        """Write stored outcomes as this part of both outputs, side by side."""
+        with ThreadPoolExecutor(1) as background:
+            add_rejects = inheritable_thread_target(outcomes.sparkSession)(self.rejects.add)
+            rejects = background.submit(add_rejects, rejects_of(outcomes), part)
+            self.records.add(records_of(outcomes), part)
+        rejects.result()
+
     def profile(self, parts: Sequence[int]) -> DataFrame:
         """Statistics of every column of these parts of both outputs, as read back from their files."""
         return describe(count_texts({"records": self.records.read(parts), "rejects": self.rejects.read(parts)}))
@@ -52,8 +57,8 @@ class SlicedRun:
 
     The first start reads the pages where they lie, and stores the outcome of every key by slice. So no HTML is
     shuffled or copied, and a restart works on the same input even if the tables have changed. Each slice then appends
-    its CSV parts, reads those back once to bring the stored value counts up to date, and is finished when the profile
-    that follows from these counts is written.
+    its CSV parts. These are read back once and added to the stored value counts, from which the profile of both whole
+    outputs follows. A slice is finished when its profile is written, and after that counts which include it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, slices: int):
@@ -66,18 +71,15 @@ class SlicedRun:
     def run(self, worklist: DataFrame, pages: DataFrame) -> DataFrame:
         """Process the slices that are not finished yet, in order, and return the ``progress``."""
         planned = self._plan(worklist, pages)
-        records, rejects = records_of(planned, "batch_no"), rejects_of(planned, "batch_no")
-        unfinished = sorted(set(range(1, self.slices + 1)) - set(self.profiles.parts()))
-        # Counts and profiles read only what is written already, so later slices need not wait for them.
-        in_session, profiles = inheritable_thread_target(self.spark), []
-        with ThreadPoolExecutor(1) as counting, ThreadPoolExecutor(PROFILES_AT_A_TIME) as profiling:
-            for number in unfinished:
-                for output, rows in [(self.outputs.records, records), (self.outputs.rejects, rejects)]:
-                    output.add(rows.where(f"batch_no = {number}").drop("batch_no"), number)
-                counts = counting.submit(in_session(self._count), number)
-                profiles.append(profiling.submit(in_session(self._finish), number, counts))
-        for profile in profiles:
-            profile.result()
+        catch_up, saved, profiling = inheritable_thread_target(self.spark)(self._catch_up), [], []
+        # Profiles read only what is written already, so later slices need not wait for them.
+        with ThreadPoolExecutor(1) as background:
+            for number in range(self._finished() + 1, self.slices + 1):
+                self.outputs.save(planned.where(f"batch_no = {number}"), number)
+                saved.append(number)
+                profiling.append(background.submit(lambda: catch_up(saved[-1])))
+        for step in profiling:
+            step.result()
         return self.progress()
 
     def progress(self) -> DataFrame:
@@ -93,20 +95,25 @@ class SlicedRun:
         counts = (f"{accepted} + {rejected} as processed", f"{accepted} as accepted", f"{rejected} as rejected")
         return after.join(before, "batch_no", "left").selectExpr("batch_no", *counts, *after.columns[1:])
 
-    def _count(self, number: int) -> Measured:
-        """The value counts of both outputs up to this slice: those stored after the one before, and its own."""
-        stored = self.value_counts.parts()
-        if number in stored:
-            return measure(self.value_counts.read([number]))
-        if number > 1 and number - 1 not in stored:
-            raise RuntimeError(f"The values of slice {number - 1} have not been counted.")
-        parts = {"records": self.outputs.records.read([number]), "rejects": self.outputs.rejects.read([number])}
-        counts = summed(text_cells(parts).unionByName(self.value_counts.read([number - 1])))
-        return measure(counts, store=lambda rows: self.value_counts.write(rows, number))
-
-    def _finish(self, number: int, counts: Future[Measured]) -> None:
-        self.profiles.add(describe(counts.result()).withColumn("batch_no", F.lit(number)), number)
-        log.info("Finished slice %d of %d.", number, self.slices)
+    def _finished(self) -> int:
+        return max(self.value_counts.parts(), default=0)
+
+    def _catch_up(self, last: int) -> None:
+        """Profile the outputs as after each slice up to this one. Slices saved in quick succession share the work."""
+        finished = self._finished()
+        if last <= finished:
+            return
+        pending = range(finished + 1, last + 1)
+        parts = {name: getattr(self.outputs, name).read_numbered(pending, "part") for name in ("records", "rejects")}
+        cells = text_cells(parts, ["part"]).unionByName(self.value_counts.read([finished]), allowMissingColumns=True)
+        so_far = cells.withColumn("batch_no", F.expr(f"explode(sequence(coalesce(part, {pending[0]}), {last}))"))
+        counts = measure(summed(so_far, ["batch_no"]))
+
+        profiles = checkpoint(describe(counts, ["batch_no"]).coalesce(1))
+        for number in pending:
+            self.profiles.add(profiles.where(f"batch_no = {number}"), number)
+        self.value_counts.add(counts.frame.where(f"batch_no = {last}").drop("batch_no"), last)
+        log.info("Finished %d of %d slices.", last, self.slices)
 
     def _plan(self, worklist: DataFrame, pages: DataFrame) -> DataFrame:
         if not self.plan.parts():

@@ -4,6 +4,8 @@ Spark's own CSV source rewrites the line breaks inside values, and takes the fir
 of the whole file. So files are written and read as text here, and put together or cut up by ``functions.csv_text``.
 """
 
+import csv
+import io
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -29,27 +31,37 @@ _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 def write_csv(frame: DataFrame, folder: str) -> None:
     """Write a new folder of CSV files, and last its ``_SUCCESS`` marker. An empty frame still gives a header."""
-    spark, header = frame.sparkSession, F.concat(csv_line(map(F.lit, frame.columns)), F.lit("\r\n"))
+    csv.writer(first_line := io.StringIO()).writerow(frame.columns)
+    spark, header = frame.sparkSession, first_line.getvalue()
+    # The lower 33 bits of this id count the rows of a task, as the writer does.
     opens_file = F.monotonically_increasing_id() % (1 << 33) % ROWS_PER_FILE == 0
     line = csv_line(F.col(quoted(name)).cast("string") for name in frame.columns)
     writer = frame.select(F.concat(F.when(opens_file, header).otherwise(""), line)).write
     writer.options(maxRecordsPerFile=ROWS_PER_FILE, **{MARK_SUCCESS: False}).text(folder, lineSep="\r\n")
     for path in matching_paths(spark, f"{literally(folder)}/part-*.txt"):
         if not any(file_sizes(spark, path)):
-            write_small_file(spark, path, spark.sql("values (0)").select(header).first()[0].encode())
+            write_small_file(spark, path, header.encode())
         rename(spark, path, path.removesuffix(".txt") + ".csv")
     write_small_file(spark, f"{folder}/_SUCCESS", b"")
 
 
-def read_csv(spark: SparkSession, folders: list[str], schema: StructType | str) -> DataFrame:
-    """Read what ``write_csv`` wrote, by a declared schema. Empty text comes back as null, other values exactly."""
+def read_csv(spark: SparkSession, folders: list[str], schema: StructType | str | None, *of_file: str) -> DataFrame:
+    """Read what ``write_csv`` wrote, by a declared schema or else as text under its header.
+
+    Empty text comes back as null, and other values exactly. Any further columns are given as SQL over the
+    ``_metadata`` of a row's file.
+    """
+    files = spark.read.text(folders, wholetext=True).selectExpr("value", *of_file)
+    if schema is None:
+        (header,) = files.select(csv_values(csv_records("value")[0])).first()
+        schema = ", ".join(f"{quoted(name)} string" for name in header)
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = spark.read.text(folders, wholetext=True).select(F.posexplode(csv_records("value"))).where("pos > 0")
+    records = files.select(*files.columns[1:], F.posexplode(csv_records("value"))).where("pos > 0")
     values = (
         f"cast(nullif(values[{at}], '') as {field.dataType.simpleString()}) as {quoted(field.name)}"
         for at, field in enumerate(fields)
     )
-    return with_columns_once(records, {"values": csv_values(F.col("col"))}).selectExpr(*values)
+    return with_columns_once(records, {"values": csv_values(F.col("col"))}).selectExpr(*values, *files.columns[1:])
 
 
 def cut_up(texts: DataFrame, into_rows: Callable[[DataFrame], DataFrame]) -> DataFrame:

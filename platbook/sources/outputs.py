@@ -78,6 +78,12 @@ class Output:
 class CsvOutput(Output):
     """An output whose parts are spreadsheet-style CSV files."""
 
+    def read_numbered(self, numbers: Sequence[int], name: str) -> DataFrame:
+        """The rows of some finished parts, with the number of its part beside each."""
+        parts = self.parts()
+        part = f"int(regexp_extract(_metadata.file_path, '/([0-9]+)-[^/]+/[^/]+$')) as {name}"
+        return read_csv(self.spark, [literally(parts[number]) for number in numbers], self.schema, part)
+
     def _write(self, frame: DataFrame, folder: str) -> None:
         write_csv(frame, folder)
 
