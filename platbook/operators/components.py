@@ -18,6 +18,8 @@ from platbook.operators.sizing import Measured, lookup, measure
 
 # How many Arrow batches of edges a task holds in memory at a time.
 BATCHES_AT_A_TIME = 64
+# The more edges a task holds, the further it can follow them. So the tasks get fewer as the graph shrinks.
+EDGES_PER_TASK = 200_000
 
 
 def edges_within(frame: DataFrame, group: str, node: str) -> DataFrame:
@@ -29,12 +31,14 @@ def edges_within(frame: DataFrame, group: str, node: str) -> DataFrame:
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for each node with an edge ``(a, b)`` to another. The least node names a component."""
-    graph = _simple(edges)
+    graph = measure(_simple(edges))
     merges = []
     for done in count():
+        tasks = 1 + graph.rows // EDGES_PER_TASK
+        held = graph.frame.coalesce(tasks)
         # An order is kept for two passes. The first gives a hub the best name around, the second draws in its spokes.
-        merges.append(_merge_targets(graph.frame, seed=done // 2))
-        graph = _simple(_renamed(_renamed(graph.frame, "a", merges[-1]), "b", merges[-1]))
+        merges.append(measure(_merge_targets(held, seed=done // 2).coalesce(tasks)))
+        graph = measure(_simple(_renamed(_renamed(held, "a", merges[-1]), "b", merges[-1])).coalesce(tasks))
         if graph.rows == 0:
             break
 
@@ -46,12 +50,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return lookup(final.frame, names, ["target"], "inner").select("node", "component")
 
 
-def _simple(edges: DataFrame) -> Measured:
+def _simple(edges: DataFrame) -> DataFrame:
     """The edges without loops and repeats."""
-    return measure(edges.where("a != b").selectExpr("least(a, b) as a", "greatest(a, b) as b").distinct())
+    return edges.where("a != b").selectExpr("least(a, b) as a", "greatest(a, b) as b").distinct()
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> Measured:
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the first in this pass's order of the nodes that some task finds it connected with."""
 
     def first_connected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,7 +76,7 @@ def _merge_targets(edges: DataFrame, seed: int) -> Measured:
     kind = edges.schema["a"].dataType.simpleString()
     drawn = edges.selectExpr("a", "b", f"xxhash64({seed}, a) as draw_a", f"xxhash64({seed}, b) as draw_b")
     offers = drawn.mapInArrow(first_connected, f"node {kind}, draw bigint, target {kind}")
-    return measure(offers.groupBy("node").agg(F.min(F.struct("draw", "target"))["target"].alias("target")))
+    return offers.groupBy("node").agg(F.min(F.struct("draw", "target"))["target"].alias("target"))
 
 
 def _renamed(frame: DataFrame, column: str, merges: Measured) -> DataFrame:

@@ -1,6 +1,6 @@
 """Choosing a plan from the measured size of the data, not from a guess."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -16,6 +16,8 @@ HEAP_PER_BROADCAST = 64
 # not among them holds less than a thousandth of all rows.
 HOT_KEY_ROWS = 500_000
 HOTTEST_KEYS = 1000
+# Starting a task costs more than reading this much.
+LEAST_TASK_BYTES = 1 << 20
 
 
 class Measured(NamedTuple):
@@ -31,8 +33,8 @@ class Measured(NamedTuple):
         return self.bytes <= min(BROADCAST_BYTES, heap // HEAP_PER_BROADCAST)
 
 
-def measure(frame: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint) -> Measured:
-    """Checkpoint a frame, or store it in another way, and take its size on the way, without a second pass."""
+def measure(frame: DataFrame) -> Measured:
+    """Checkpoint a frame and take its size on the way. It is then read by no more tasks than that size is worth."""
     widths = [str(16 * (1 + len(frame.columns)))]
     for field in frame.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
@@ -40,9 +42,9 @@ def measure(frame: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoi
         elif not isinstance(field.dataType, AtomicType):
             widths.append(f"coalesce(octet_length(cast(`{field.name}` as string)), 0L)")
     size = Observation()
-    stored = store(frame.observe(size, F.expr("count(1) as rows"), F.expr(f"sum({'+'.join(widths)}) as bytes")))
-    figures = size.get
-    return Measured(stored, figures["rows"], figures["bytes"] or 0)
+    stored = checkpoint(frame.observe(size, F.expr("count(1) as rows"), F.expr(f"sum({'+'.join(widths)}) as bytes")))
+    rows, total = size.get["rows"], size.get["bytes"] or 0
+    return Measured(stored.coalesce(1 + total // LEAST_TASK_BYTES), rows, total)
 
 
 def lookup(rows: DataFrame, table: DataFrame | Measured, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from platbook.operators import quantiles, similarity, sizing
+from platbook.operators import components, quantiles, similarity, sizing
 from platbook.pages import captures
 from platbook.session import build_session, default_settings
 from tests.support.awkward import write_awkward_tables
@@ -44,6 +44,8 @@ def as_if_large(spark, monkeypatch):
     """Make small tables take the plans that very large ones take."""
     monkeypatch.setattr(sizing, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(sizing, "HOT_KEY_ROWS", 10)
+    monkeypatch.setattr(sizing, "LEAST_TASK_BYTES", 64)
+    monkeypatch.setattr(components, "EDGES_PER_TASK", 10)
     monkeypatch.setattr(captures, "BROADCAST_URLS", 0)
     monkeypatch.setattr(quantiles, "DIRECT_ROWS", 0)
     monkeypatch.setattr(similarity, "CROWDED_SEGMENT", 2)
