@@ -28,7 +28,7 @@ from platbook.operators.sizing import Measured, lookup, measure
 from platbook.sources.workspace import checkpoint
 
 # A block holds about so many short documents, or so many shingles of long ones. A tile holds two blocks at most.
-BLOCK_DOCUMENTS = 400
+BLOCK_DOCUMENTS = 200
 BLOCK_SHINGLES = 1_000_000
 
 # These find a text again even if its id is not unique.
@@ -148,7 +148,7 @@ class _Search:
         first = F.min(F.struct(*_TEXT_KEY, "n_shingles", "registers")).alias("first")
         classes = sketches.where("fingerprint is not null").groupBy("fingerprint")
         distinct = classes.agg(first, F.count("*").alias("copies")).select("fingerprint", "copies", "first.*")
-        nodes = checkpoint(distinct.withColumn("node", F.monotonically_increasing_id()))
+        nodes = measure(distinct.withColumn("node", F.monotonically_increasing_id())).frame
 
         grouped = lookup(nodes, self._components(self._cells(nodes)), ["node"])
         grouped = grouped.where("copies > 1 or component is not null")
