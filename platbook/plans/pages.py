@@ -30,7 +30,7 @@ def extract_panels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every cell of every titled table of every capture, with its position, its header and its clean text."""
-    return panels.list_cells(Tables(spark, data_dir).captures())
+    return panels.list_cells(Tables(spark, data_dir).pages())
 
 
 def page_layout_census(spark: SparkSession, data_dir: str) -> DataFrame:
