@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from platbook.functions.keys import parse_year
 
+# Urls that differ only in so many last characters share an entry of the state, since each entry costs a Python call.
+_LOT_AND_YEAR = len("001/2024")
 # How many of a url's rows in one township each count takes, given whether its page is readable; null before a capture.
 _COUNTS = {
     "listed": "n",
@@ -37,18 +39,26 @@ def after_changes(totals: DataFrame, changes: DataFrame) -> DataFrame:
 
 def newer_verdicts(verdicts: DataFrame) -> DataFrame:
     """Of a stream of verdicts, those that displace the latest of their url so far, with what that ``was_readable``."""
-    verdict = "micros bigint, capture_id bigint, readable boolean"
-    change = StructType.fromDDL(f"url string, {verdict}, was_readable boolean")
-
-    def displace(url: tuple[str], arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        newest = max(max(zip(some["micros"], some["capture_id"], some["readable"])) for some in arrivals)
-        before = state.getOption
-        if before is None or newest > tuple(before):
-            state.update(newest)
-            yield pd.DataFrame([(*url, *newest, before and before[2])], columns=change.names)
-
-    by_url = verdicts.selectExpr("url", "unix_micros(fetched_at) as micros", "capture_id", "readable").groupBy("url")
-    changes = by_url.applyInPandasWithState(displace, change, verdict, "update", GroupStateTimeout.NoTimeout)
+    verdict = "url string, micros bigint, capture_id bigint, readable boolean"
+    change = StructType.fromDDL(f"{verdict}, was_readable boolean")
+
+    def displace(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        before = {standing[0]: tuple(standing) for standing in (state.get[0] if state.exists else ())}
+        newer = {}
+        for some in arrivals:
+            for arrival in zip(*(some[name] for name in change.names[:-1])):
+                if arrival > newer.get(arrival[0], before.get(arrival[0], ())):
+                    newer[arrival[0]] = arrival
+        if newer:
+            state.update((list((before | newer).values()),))
+            rows = [(*arrival, before[url][-1] if url in before else None) for url, arrival in newer.items()]
+            yield pd.DataFrame(rows, columns=change.names)
+
+    block = f"left(url, length(url) - {_LOT_AND_YEAR}) as block"
+    timed = verdicts.selectExpr(block, "url", "unix_micros(fetched_at) as micros", "capture_id", "readable")
+    changes = timed.groupBy("block").applyInPandasWithState(
+        displace, change, f"standing array<struct<{verdict}>>", "update", GroupStateTimeout.NoTimeout
+    )
     return changes.withColumn("fetched_at", F.timestamp_micros("micros"))
 
 
