@@ -16,10 +16,20 @@ from platbook.schema import PAGE_FIELDS, RAW_RECORD_SCHEMA, REJECT_SCHEMA
 from platbook.sources.outputs import CsvOutput, Output
 from platbook.sources.workspace import checkpoint
 
+WRITES_AT_A_TIME = 8
+
 _PLAN = ", ".join([REJECT_SCHEMA, *(f"{name} string" for name in PAGE_FIELDS), "slices int, batch_no int"])
 _VALUE_COUNTS = "dataset string, column_name string, value string, n bigint"
 
 
+def _add_side_by_side(parts: Sequence[tuple[Output, DataFrame, int]]) -> None:
+    in_session = inheritable_thread_target(parts[0][0].spark)
+    with ThreadPoolExecutor(WRITES_AT_A_TIME) as writers:
+        writes = [writers.submit(in_session(output.add), rows, number) for output, rows, number in parts]
+    for write in writes:
+        write.result()
+
+
 class RunOutputs:
     """The two CSV outputs that extraction appends to: ``records`` and ``rejects``."""
 
@@ -41,11 +51,7 @@ class RunOutputs:
 
     def save(self, outcomes: DataFrame, part: int) -> None:
         """Write stored outcomes as this part of both outputs, side by side."""
-        with ThreadPoolExecutor(1) as background:
-            add_rejects = inheritable_thread_target(outcomes.sparkSession)(self.rejects.add)
-            rejects = background.submit(add_rejects, rejects_of(outcomes), part)
-            self.records.add(records_of(outcomes), part)
-        rejects.result()
+        _add_side_by_side([(self.records, records_of(outcomes), part), (self.rejects, rejects_of(outcomes), part)])
 
     def profile(self, parts: Sequence[int]) -> DataFrame:
         """Statistics of every column of these parts of both outputs, as read back from their files."""
@@ -110,8 +116,7 @@ class SlicedRun:
         counts = measure(summed(so_far, ["batch_no"]))
 
         profiles = checkpoint(describe(counts, ["batch_no"]).coalesce(1))
-        for number in pending:
-            self.profiles.add(profiles.where(f"batch_no = {number}"), number)
+        _add_side_by_side([(self.profiles, profiles.where(f"batch_no = {number}"), number) for number in pending])
         self.value_counts.add(counts.frame.where(f"batch_no = {last}").drop("batch_no"), last)
         log.info("Finished %d of %d slices.", last, self.slices)
 
