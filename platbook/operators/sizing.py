@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
@@ -29,8 +29,12 @@ class Measured(NamedTuple):
 
     def fits_broadcast(self) -> bool:
         """Whether every executor can be sent a copy."""
-        heap = self.frame.sparkSession._jvm.java.lang.Runtime.getRuntime().maxMemory()
-        return self.bytes <= min(BROADCAST_BYTES, heap // HEAP_PER_BROADCAST)
+        return self.bytes <= broadcast_limit(self.frame.sparkSession)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that one broadcast may hold."""
+    return min(BROADCAST_BYTES, spark._jvm.java.lang.Runtime.getRuntime().maxMemory() // HEAP_PER_BROADCAST)
 
 
 def measure(frame: DataFrame) -> Measured:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platbook.operators.bloom import bloom_filter
 from platbook.operators.ordering import latest
 from platbook.operators.sizing import lookup
 
@@ -22,13 +23,16 @@ def latest_per_url(captures: DataFrame) -> DataFrame:
 def narrow_to(pages: DataFrame, wanted: DataFrame) -> DataFrame:
     """Drop the captures of urls that are not in ``wanted``, if that is cheaper than reading them.
 
-    It is if the urls can be broadcast, or if they are few enough to repay a shuffle of all the HTML. Otherwise all
-    pages stay. So this only saves work: at every size, the caller must still join to the urls that it wants.
+    It is if the urls or a Bloom filter of them can be broadcast, or if they are few enough to repay a shuffle of all
+    the HTML. Otherwise all pages stay. So this only saves work: at every size, the caller must still join to the urls
+    that it wants.
     """
     urls = wanted.count()
     if urls <= BROADCAST_URLS:
         hashes = F.broadcast(wanted.select(F.xxhash64("url").alias("url_hash")))
         return pages.join(hashes, F.xxhash64("url") == F.col("url_hash"), "left_semi")
+    if known := bloom_filter(wanted, ["url"], urls):
+        return known.possible(pages)
     if not pages.isStreaming and urls < SHARE_WORTH_A_SHUFFLE * pages.count():
         return lookup(pages, wanted.select("url").distinct(), ["url"], "left_semi")
     return pages

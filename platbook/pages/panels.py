@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from platbook.functions.cells import column_count, one_row_per_position, row_count
+from platbook.operators.bloom import bloom_filter
 from platbook.operators.sizing import lookup, measure
 from platbook.pages import layout, markup
 
@@ -88,14 +89,17 @@ def list_panels(pages: DataFrame) -> DataFrame:
 def _distinct_panels(pages: DataFrame) -> DataFrame:
     """The ``panels`` of each ``capture_id``, once however often the capture was delivered.
 
-    The ids alone tell which captures are repeated, and only those are shuffled. Should their ids be too many to
-    broadcast, all pages are read where they lie and their grids are shuffled, still not their HTML.
+    The ids alone tell which captures are repeated, and only those are shuffled. Should their ids be too many even
+    for a Bloom filter, all pages are read where they lie and their grids are shuffled, still not their HTML.
     """
     captures = pages.select("capture_id", "fetched_at", "html").where("html is not null")
     repeated = measure(pages.groupBy("capture_id").count().where("count > 1").drop("count"))
-    if not repeated.fits_broadcast():
+    if repeated.fits_broadcast():
+        once, again = (lookup(captures, repeated, ["capture_id"], how) for how in ("left_anti", "left_semi"))
+    elif ids := bloom_filter(repeated.frame, ["capture_id"], repeated.rows):
+        once, again = ids.ruled_out(captures), ids.possible(captures)
+    else:
         return with_panels(captures, thin_by="capture_id").dropDuplicates(["capture_id"])
-    once, again = (lookup(captures, repeated, ["capture_id"], how) for how in ("left_anti", "left_semi"))
     return with_panels(once.union(again.dropDuplicates(["capture_id"])))
 
 

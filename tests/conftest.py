@@ -54,6 +54,15 @@ def as_if_large(spark, monkeypatch):
         yield
 
 
+@pytest.fixture
+def as_if_midsized(spark, monkeypatch):
+    """Make tables too large to broadcast, but not the Bloom filters of their keys."""
+    monkeypatch.setattr(sizing.Measured, "fits_broadcast", lambda table: False)
+    monkeypatch.setattr(captures, "BROADCAST_URLS", 0)
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def data_dir(request) -> str:
     """Each kind of input in turn. The awkward tables, with their hot keys, are treated as if they were large."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from platbook.catalog import JOBS
 from platbook.listing.worklist import DEFAULT_TOWNSHIPS, worklist_for
+from platbook.operators import bloom
 from platbook.pages import captures
 from platbook.pages.outcomes import worklist_outcomes
 from platbook.records.cleaning import current
@@ -88,8 +89,24 @@ def test_no_html_of_a_large_store_is_shuffled_for_its_cells(spark, tables, plan_
     assert "html" not in columns
 
 
+def test_a_bloom_filter_picks_the_redelivered_pages_when_their_ids_are_too_many(spark, awkward_dir, plan_of, request):
+    expected = rows_of(JOBS["extract_cells"](spark, awkward_dir))
+    request.getfixturevalue("as_if_midsized")
+    cells = JOBS["extract_cells"](spark, awkward_dir)
+    assert "_bitmap" in (plan := plan_of(cells)) and operators_in(plan).count("Exchange") == 1
+    assert_same_rows(cells, expected)
+
+
+def test_a_bloom_filter_narrows_the_pages_without_a_shuffle(tables, plan_of, as_if_midsized):
+    wanted = worklist_for(tables.listing(), DEFAULT_TOWNSHIPS)
+    narrowed, needed = captures.narrow_to(tables.captures(), wanted), tables.captures().join(wanted, "url", "left_semi")
+    assert shuffled_columns(plan_of(narrowed)) == []
+    assert narrowed.join(wanted, "url", "left_semi").count() == needed.count() > 0.99 * narrowed.count()
+
+
 def test_a_large_extraction_stores_nothing_on_the_way_and_shuffles_each_side_once(tables, plan_of, monkeypatch):
     monkeypatch.setattr(captures, "BROADCAST_URLS", 0)
+    monkeypatch.setattr(bloom, "broadcast_limit", lambda spark: 0)
     with default_settings(tables.spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plan_of(worklist_outcomes(worklist_for(tables.listing(), DEFAULT_TOWNSHIPS), tables.pages()))
     assert "ExistingRDD" not in plan

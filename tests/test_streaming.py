@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from platbook.catalog import JOBS
+from platbook.operators import bloom
 from platbook.pages import captures
 from platbook.schema import TABLE_SCHEMAS
 from platbook.sources.outputs import Output
@@ -71,12 +72,13 @@ def test_a_stream_that_dies_after_storing_a_batch_counts_nothing_twice(spark, aw
         assert list(Output(spark, tmp_path / "out/progress").parts()) == [0, 1, 2, 3]
 
 
-@pytest.mark.parametrize("broadcast_urls", [0, 1_000_000])
+@pytest.mark.parametrize(("broadcast_urls", "filter_bytes"), [(0, 0), (0, 1 << 20), (1_000_000, 0)])
 def test_only_listed_urls_get_a_verdict_and_no_batch_reads_the_earlier_ones(
-    spark, awkward_dir, tmp_path, monkeypatch, broadcast_urls
+    spark, awkward_dir, tmp_path, monkeypatch, broadcast_urls, filter_bytes
 ):
     with monkeypatch.context() as patched:
         patched.setattr(captures, "BROADCAST_URLS", broadcast_urls)
+        patched.setattr(bloom, "broadcast_limit", lambda spark: filter_bytes)
         patched.delattr(sinks.KeyedTable, "read")
         JOBS["stream_worklist_progress"](spark, awkward_dir, output_dir=tmp_path)
     listed = {row["url"] for row in run_sql(statement("township_worklist"), awkward_dir)}
