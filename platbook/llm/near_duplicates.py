@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from platbook.llm.corpus import packed, unpacked
 from platbook.llm.hyperminhash import BUCKETS, band_width, densify, plausible, shingle_sets, sketch
 from platbook.llm.words import bounds_of, in_portions
+from platbook.operators.bloom import sparse_lookup
 from platbook.operators.components import connected_components, edges_within
 from platbook.operators.sizing import Measured, lookup, measure
 from platbook.sources.workspace import checkpoint
@@ -56,7 +57,7 @@ def drop_near_duplicates(docs: DataFrame, *, threshold: float = 0.8, shingle_wor
     fates = groups.groupBy(*_TEXT_KEY).agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
     exceptions = measure(fates.where("not kept or rows > 1").drop("rows"))
     keyed = packed(docs, doc_id=F.col("doc_id").cast("long"), text_hash=F.xxhash64("text"))
-    marked = lookup(keyed, exceptions, _TEXT_KEY)
+    marked = sparse_lookup(keyed, exceptions, _TEXT_KEY)
     staying = marked.where("kept is null")
     if not exceptions.frame.where("kept").isEmpty():
         staying = staying.unionByName(marked.where("kept").dropDuplicates(_TEXT_KEY))
@@ -163,7 +164,7 @@ class _Search:
 
     def _texts_of(self, wanted: DataFrame) -> DataFrame:
         """Add the text to each of some distinct keys."""
-        return lookup(self._texts(), wanted, _TEXT_KEY, "inner").dropDuplicates(_TEXT_KEY)
+        return sparse_lookup(self._texts(), wanted, _TEXT_KEY, "inner").dropDuplicates(_TEXT_KEY)
 
     def _sketches(self) -> DataFrame:
         """Each row's sketch, and a 128-bit fingerprint of its whole set; null if it cannot be linked."""

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platbook.operators.bloom import sparse_lookup
 from platbook.operators.columns import with_columns_once
 from platbook.operators.sizing import lookup, measure
 from platbook.sources.files import literally, matching_paths, rename
@@ -94,7 +95,7 @@ def deduplicate(records: DataFrame, *, min_bytes: int = 0) -> DataFrame:
         "refers_to_date": F.col("original.date"),
         "payload": F.lit(None).cast("binary"),
     })
-    unchanged = lookup(records, repeats.frame.select("record_id").distinct(), ["record_id"], "left_anti")
+    unchanged = sparse_lookup(records, repeats.frame.select("record_id").distinct(), ["record_id"], "left_anti")
     return unchanged.select(*RECORD).unionByName(revisits.select(*RECORD))
 
 

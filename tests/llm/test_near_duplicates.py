@@ -76,6 +76,11 @@ def test_no_link_is_lost_when_cells_are_cut_into_blocks(spark, corpus, monkeypat
     assert sorted(found.collect()) == plain_groups(corpus, 85)
 
 
+def test_the_same_documents_stay_when_their_texts_are_picked_by_bloom_filters(spark, corpus, as_if_midsized):
+    kept = drop_near_duplicates(table(spark, DOCUMENTS, [*corpus, *corpus[:9]]))
+    assert sorted(row.doc_id for row in kept.collect()) == [row[0] for row in plain_groups(corpus, 80) if row[3]]
+
+
 def test_the_threshold_is_exact_and_whole_texts_count(spark):
     text, start = words(104, 1), prose(60_000, 2)
     texts = [" ".join(text), " ".join(text[:89]), " ".join(text[16:]), f"{start} {prose(20_000, 3)}"]

@@ -50,7 +50,9 @@ def responses(spark, rows):
     return warc.response_records(pages, date=F.lit("2025-03-04T05:06:07Z"))
 
 
-def test_archives_are_well_formed_and_hold_each_payload_once(spark, tmp_path, as_if_large):
+@pytest.mark.parametrize("size", ["as_if_midsized", "as_if_large"])
+def test_archives_are_well_formed_and_hold_each_payload_once(spark, tmp_path, request, size):
+    request.getfixturevalue(size)
     records = warc.deduplicate(responses(spark, ROWS))
     warc.write_archives(records, str(tmp_path / "warc"))
     stored = plain_records(tmp_path / "warc")
