@@ -8,7 +8,8 @@ dictionaries in question have not seen.
 Abuse is a few words among hundreds, and two choices keep it from drowning. Text is compressed as a stream of 8-byte
 codes, one for each word and one for its stem, so that a short word saves as much as a long one and shared syllables
 save nothing. And a dictionary is filled with what sets its class apart: Zstandard's own trainer takes what is most
-frequent, which is the same in both classes.
+frequent, which is the same in both classes. A text counts once for each of its words, and for a stem as often as it
+has different words with it, so that an insult is learnt from few examples even if each inflects it differently.
 """
 
 from collections import defaultdict
@@ -110,6 +111,12 @@ def _encode(texts: pa.Array) -> list[np.ndarray]:
     return [codes[start:end] for start, end in pairwise(words.bounds)]
 
 
+def _vocabulary(codes: np.ndarray) -> np.ndarray:
+    """Both codes of each distinct word of a text."""
+    _, firsts = np.unique(codes[:, 0], return_index=True)
+    return codes[firsts].view(np.int64).ravel()
+
+
 def _compressors(dictionaries: Dictionaries) -> list[zstandard.ZstdCompressor]:
     # The faster strategies skip positions, and with them one in ten known words.
     search = zstandard.ZstdCompressionParameters(
@@ -148,7 +155,7 @@ def _examples(labelled: DataFrame) -> DataFrame:
                 "toxic": batch["toxic"],
                 "family": pa.array([hashes.min() if len(hashes) else None for hashes in shingles], pa.int64()),
                 "codes": pa.array([codes.tobytes() for codes in coded], pa.binary()),
-                "vocabulary": pa.array([np.unique(codes.view(np.int64)) for codes in coded], pa.list_(pa.int64())),
+                "vocabulary": pa.array([_vocabulary(codes) for codes in coded], pa.list_(pa.int64())),
             })
 
     schema = "toxic int, family bigint, codes binary, vocabulary array<bigint>"
@@ -164,12 +171,15 @@ def _train_dictionaries(sample: DataFrame, size: int) -> list[Dictionaries]:
     counts = uses.agg(*(F.expr(f"count_if(fold = {f} and toxic = {label}) as n_{f}_{label}") for f, label in cells))
 
     def contrast(left_out: int, label: int) -> str:
-        own, other = (" + ".join(f"n_{f}_{at}" for f in range(FOLDS) if f != left_out) for at in (label, 1 - label))
+        own, other = ([f"n_{f}_{at}" for f in range(FOLDS) if f != left_out] for at in (label, 1 - label))
         words = [1 + sum(n for f, toxic, n in totals if f != left_out and toxic == at) for at in (0, 1)]
-        return f"{left_out}, {label}, {own}, {other}, {words[label] / sum(words)}D"
+        tallies = f"{' + '.join(own)}, greatest({', '.join(own)}), {' + '.join(other)}"
+        return f"{left_out}, {label}, {tallies}, {words[label] / sum(words)}D"
 
     rows = [contrast(left_out, label) for left_out in range(FOLDS + 1) for label in (0, 1)]
-    contrasts = counts.selectExpr("code", f"stack({len(rows)}, {', '.join(rows)}) as (fold, label, own, other, share)")
+    stacked = f"stack({len(rows)}, {', '.join(rows)}) as (fold, label, own, in_one_fold, other, share)"
+    # What a single fold has may come from a single text, and tell only of its subject.
+    contrasts = counts.selectExpr("code", stacked).where("own > in_one_fold")
     ratio = F.expr(
         "2 * own * ln(own / (own + other) / share) + 2 * coalesce(other * ln(other / (own + other) / (1 - share)), 0)"
     )

@@ -62,6 +62,16 @@ def test_many_copies_of_one_document_do_not_make_its_words_abusive(spark, traini
     assert scores(spark, model, ["gardens tulips"])[0] < 0.5
 
 
+def test_a_stem_is_learnt_from_its_forms_in_a_few_texts_but_not_in_one(spark, training):
+    docs, labels = training[0].select("doc_id", "text"), training[1].select("doc_id", "toxic")
+    texts = [f"{prose(40, at)} " + " ".join(f"quabb{at}{ending}" for ending in "aeiou") for at in range(500, 504)]
+    texts.append(f"{document(505)} " + " ".join(f"tulip{ending}" for ending in range(30)))
+    added = table(spark, DOCUMENTS, enumerate(texts, 500))
+    model = fit_toxicity(docs.union(added), labels.union(added.selectExpr("doc_id", "1")))
+    insults, flowers = scores(spark, model, ["quabbish quabbers quabbing quabbed", "tulips tulipe tulip1 tulip2"])
+    assert flowers < 0.5 <= insults
+
+
 def test_dropping_keeps_all_other_rows_as_they_are(spark, model):
     rows = [(1, document(1001)), (1, document(1001)), (2, document(1005)), (3, None), (None, "")]
     docs = with_clashing_columns(table(spark, DOCUMENTS, rows))
