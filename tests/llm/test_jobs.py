@@ -61,7 +61,7 @@ def test_toxicity_is_predicted_on_held_out_labels(spark, sample_dir, texts):
     result = jobs.toxicity_scores(spark, sample_dir).collect()
     assert {row.doc_id: row.held_out for row in result} == {at: zlib.crc32(b"%d" % at) % 5 == 0 for at in texts}
     judged = Counter((labels.get(row.doc_id), row.predicted) for row in result if row.held_out)
-    assert judged[1, 1] >= judged[1, 0] and judged[0, 1] <= 0.02 * judged[0, 0]
+    assert judged[1, 1] >= 4 * judged[1, 0] and judged[0, 1] <= 0.02 * judged[0, 0]
 
 
 def test_secret_report(spark, sample_dir, texts):
