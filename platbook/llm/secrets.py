@@ -50,7 +50,10 @@ RULES = (
 PLACEHOLDER = r"(?i)example|sample|change_?me|placeholder|dummy|redacted|your[_-]|xxxx|_test_|^[0-9]+$"
 LIVE_ENTROPY = 2.8
 
-_FOUND = "kind string, start long, end long, secret_hash string, entropy double, placeholder boolean"
+_FOUND = (
+    "kind string, start long, end long, secret_hash string, entropy double, placeholder boolean, "
+    "match_start long, match_end long"
+)
 
 
 def find_secrets(
@@ -64,7 +67,8 @@ def find_secrets(
 ) -> DataFrame:
     """A row for each candidate in ``docs`` (``doc_id``, ``text``), with how widely its value is spread.
 
-    ``start`` and ``end`` count code points, the end being exclusive. The matches of one rule do not overlap; those of
+    ``start`` and ``end`` mark the value, and ``match_start`` and ``match_end`` all that the rule matched, such as a
+    whole assignment. They count code points, the end being exclusive. The matches of one rule do not overlap; those of
     different rules may. ``occurrences``, ``repositories`` and ``owners`` are exact counts over the whole corpus, and
     ``verdict`` is the first of these that applies:
 
@@ -110,7 +114,7 @@ def _matches(texts: pa.Array, rule: SecretRule) -> Iterator[tuple]:
         for match in pattern.finditer(texts[row].as_py()):
             if len(value := match[pattern.groups]) >= rule.min_length:
                 digest, made_up = hashlib.sha256(value.encode()).hexdigest(), bool(re.search(PLACEHOLDER, value))
-                yield row, rule.kind, *match.span(pattern.groups), digest, _entropy(value), made_up
+                yield row, rule.kind, *match.span(pattern.groups), digest, _entropy(value), made_up, *match.span()
 
 
 def _candidates(docs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:

@@ -70,7 +70,7 @@ def test_secret_report(spark, sample_dir, texts):
     expected = []
     for doc_id, text in texts.items():
         found = sorted(
-            (match.start(1), order, f"{kind}:{match.start(1)}:{match.end(1)}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, pattern, least) in enumerate(kinds)
             for match in re.finditer(pattern, text)
             if len(match[1]) >= least
@@ -80,6 +80,20 @@ def test_secret_report(spark, sample_dir, texts):
     assert sorted(row[:5] for row in jobs.secret_report(spark, sample_dir).collect()) == sorted(expected)
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    # The credentials are made up for the test.
+    spans = {
+        "é😀 Token = '0123456789abcdef'": "assign:3:28,hex:12:28",
+        "api_key:AKIAQQQQWWWWEEEERR token=short": "assign:0:26,access:8:26",
+        None: "",
+    }
+    rows = [(number, "one", text) for number, text in enumerate(spans)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = [(row.spans, row.base_sha256) for row in sorted(jobs.secret_report(spark, tmp_path).collect())]
+    assert found == [(joined, hashlib.sha256(joined.encode()).hexdigest()) for joined in spans.values()]
+
+
 def test_benchmark_leaks(spark, sample_dir, texts):
     items = column_by_id(sample_dir, "benchmark", "text")
     verbatim = {(doc_id, item_id) for doc_id, text in texts.items() for item_id, item in items.items() if item in text}
