@@ -8,6 +8,7 @@ from platbook.functions.csv_text import csv_problem, csv_values
 from platbook.functions.keys import DEFAULT_SITE, parcel_url, url_parcel, url_year
 from platbook.operators.columns import with_columns_once
 from platbook.schema import LISTING_HEADINGS
+from platbook.sources.file_trees import whole_files
 from platbook.sources.files import qualified
 
 
@@ -22,10 +23,10 @@ def small_file_settings(spark: SparkSession) -> dict[str, str]:
 def read_pages(spark: SparkSession, folder: str, site: str = DEFAULT_SITE) -> DataFrame:
     """Each file ``<parcel>/<year>.html`` as a capture, with its key and its size, fetched when it was last written.
 
-    ``folder`` may be a pattern such as ``pages/02*``, to take in a very large tree a township at a time.
+    ``folder`` may be a pattern such as ``pages/02*``, to take in just one township.
     """
     parcel, year = url_parcel("path"), F.regexp_replace(url_year("path"), r"\.html\z", "")
-    return spark.read.load(str(folder), "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.html").select(
+    return whole_files(spark, str(folder), ".html").select(
         "path",
         F.xxhash64("path").alias("capture_id"),
         F.col("modificationTime").alias("fetched_at"),
