@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from platbook.pages.runs import RunOutputs
 from platbook.plans import extraction, files, listing, records
@@ -26,6 +27,20 @@ def save(path, text, modified=1000):
     os.utime(path, (modified, modified))
 
 
+@pytest.fixture
+def centrally_listed(monkeypatch) -> list[str]:
+    """The names of the files that Spark's own source comes to list, which it does in one process."""
+    names, load = [], DataFrameReader.load
+
+    def noting(*args, **options):
+        frame = load(*args, **options)
+        names.extend(map(os.path.basename, frame.inputFiles()))
+        return frame
+
+    monkeypatch.setattr(DataFrameReader, "load", noting)
+    return names
+
+
 def test_saved_pages_are_read_whole_and_keyed_by_their_path(spark, tmp_path):
     saved = {("007X", "2023"): "\ufeff <p>É\r\n\r</p>\n", ("007X", "02024"): "x", ("1", "2023"): "y" * 100_000}
     for (parcel, year), html in saved.items():
@@ -59,6 +74,13 @@ def test_extraction_from_a_download_and_two_crawls(spark, tmp_path):
     assert sorted(rejects) == [("011", "2023", "page_missing"), ("012", "soon", "bad_year")]
 
 
+def test_extraction_leaves_listing_the_pages_to_tasks(spark, tmp_path, centrally_listed):
+    save(tmp_path / "listing/search.csv", "Year,Account\n2024,1\n")
+    save(tmp_path / "pages/1/2024.html", page())
+    assert_same_rows(files.extract_from_files(spark, tmp_path), [{"parcel_number": "1", "year": 2024, **USUAL_FIELDS}])
+    assert "search.csv" in centrally_listed and "2024.html" not in centrally_listed
+
+
 def test_archived_outputs_make_the_later_run_current(spark, tmp_path):
     save(tmp_path / "listing/search.csv", "Year,Account\n2024,1\n2024,2\n")
     for owner in ("ZED FIRST", "ABE SECOND"):
