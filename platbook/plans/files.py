@@ -86,8 +86,10 @@ def load_input_tables(
     with default_settings(spark, small_file_settings(spark)):
         loading.load_pages(read_pages(spark, _within(data_dir, page_folder), site), tables)
 
-    size = F.max_by(F.octet_length("html").cast("bigint"), F.struct(*CAPTURE_ORDER))
-    captured = tables.captures().groupBy("url").agg(F.count("*").alias("captures"), size.alias("html_bytes"))
+    # The grouping sorts its input, so the pages are reduced to their sizes before it.
+    sizes = tables.captures().select("url", *CAPTURE_ORDER, F.octet_length("html").cast("bigint").alias("size"))
+    size = F.max_by("size", F.struct(*CAPTURE_ORDER))
+    captured = sizes.groupBy("url").agg(F.count("*").alias("captures"), size.alias("html_bytes"))
     listing = tables.listing()
     keyed = with_key(listing.withColumn("listed", F.struct("*")), site).select("listed.*", "url")
     return lookup(keyed, captured, ["url"]).fillna(0, "captures").select(*listing.columns, *captured.columns)

@@ -163,6 +163,14 @@ def test_from_files_to_tables_a_run_the_archive_and_a_second_run(spark, tmp_path
     assert sorted(archive.collect()) == [(1, "FIRST OWNER"), (2, "FIRST OWNER"), (3, "SECOND OWNER")]
 
 
+def test_loading_leaves_listing_the_pages_to_tasks(spark, tmp_path, centrally_listed):
+    save(tmp_path / "listing/search.csv", "Year,Account\n2024,1\n2024,2\n")
+    save(tmp_path / "pages/1/2024.html", "<p>É")
+    loaded = files.load_input_tables(spark, tmp_path).select("line_no", "captures", "html_bytes")
+    assert sorted(loaded.collect()) == [(1, 1, 5), (2, 0, None)]
+    assert "search.csv" in centrally_listed and "2024.html" not in centrally_listed
+
+
 def test_flat_result_files_are_loaded_as_they_grow(spark, tmp_path):
     def loaded() -> list:
         stored = files.load_result_files(spark, tmp_path / "saved", output_dir=tmp_path / "data")
