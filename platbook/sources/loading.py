@@ -17,6 +17,7 @@ from platbook.operators.ordering import with_position
 from platbook.operators.sizing import lookup
 from platbook.reporting import log
 from platbook.schema import RECORD_COLUMNS, REJECT_COLUMNS, TABLE_SCHEMAS
+from platbook.session import COMPILABLE_CODE, default_settings
 from platbook.sources.files import literally, matching_paths
 from platbook.sources.saved_files import listing_of
 from platbook.sources.tables import Tables
@@ -46,6 +47,15 @@ class GrowingTable:
         """A positive number above all that the column holds."""
         return max(self.read().agg(F.max(column)).first()[0] or 0, 0) + 1
 
+    def missing(self, rows: DataFrame) -> DataFrame:
+        """The rows of an origin that is not there yet."""
+        return rows.join(self.read(), ORIGIN, "left_anti")
+
+    def numbered(self, rows: DataFrame, number: str) -> DataFrame:
+        """The rows, with ``number`` counting on in their order. They are read twice, so should be a checkpoint."""
+        rows, _ = with_position(rows.select(self.read().drop(number).columns), ORIGIN, number)
+        return rows.withColumn(number, F.col(number) + self.next_number(number))
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, which have the table's columns and an origin."""
         added = Observation()
@@ -54,16 +64,13 @@ class GrowingTable:
 
     def append_new(self, rows: DataFrame, number: str | None = None) -> None:
         """Add the rows of an origin that is not there yet, with any ``number`` counting on in their order."""
-        new = rows.join(self.read(), ORIGIN, "left_anti")
-        if number:
-            new, _ = with_position(checkpoint(new), ORIGIN, number)
-            new = new.withColumn(number, F.col(number) + self.next_number(number))
-        self.append(new)
+        new = self.missing(rows)
+        self.append(self.numbered(checkpoint(new), number) if number else new)
 
 
 def load_listing(records: DataFrame, tables: Tables) -> None:
     """Add the new records of downloads to ``parcel_listing``. A malformed one is added as it is, and also reported."""
-    rows = _with_origin(listing_of(records))
+    rows = checkpoint(_with_origin(listing_of(records)))
     GrowingTable(tables, MALFORMED).append_new(rows.where("problem is not null"))
     GrowingTable(tables, "parcel_listing").append_new(rows, "line_no")
 
@@ -85,29 +92,42 @@ def load_pages(pages: DataFrame, tables: Tables) -> None:
 
 def load_records(records: DataFrame, tables: Tables) -> None:
     """Add the new rows of record files to ``record_archive``, numbered in the order of their paths and lines."""
-    rows = _by_heading(records, RECORD_COLUMNS).withColumn("year", parse_year("year"))
+    archive = GrowingTable(tables, "record_archive")
+    rows = _by_heading(archive.missing(_with_origin(records)), RECORD_COLUMNS).withColumn("year", parse_year("year"))
     rows = rows.withColumn("problem", F.coalesce("problem", F.when(F.isnull("year"), "bad_year")))
-    GrowingTable(tables, MALFORMED).append_new(rows.where("problem is not null"))
-    GrowingTable(tables, "record_archive").append_new(rows.where("problem is null"), "record_no")
+    archive.append(archive.numbered(_set_aside_malformed(rows, tables), "record_no"))
 
 
 def load_rejects(records: DataFrame, tables: Tables) -> None:
     """Add the new rows of reject files to ``reject_archive``."""
-    rows = _by_heading(records, REJECT_COLUMNS)
-    GrowingTable(tables, MALFORMED).append_new(rows.where("problem is not null"))
-    GrowingTable(tables, "reject_archive").append_new(rows.where("problem is null"))
+    archive = GrowingTable(tables, "reject_archive")
+    archive.append(_set_aside_malformed(_by_heading(archive.missing(_with_origin(records)), REJECT_COLUMNS), tables))
 
 
 def _with_origin(records: DataFrame) -> DataFrame:
     origin = {"origin": F.col("file"), "origin_row": F.col("row_no"), "origin_hash": F.xxhash64("record")}
-    return checkpoint(records.withColumns(origin))
+    return records.withColumns(origin).drop("file", "row_no")
+
+
+def _set_aside_malformed(rows: DataFrame, tables: Tables) -> DataFrame:
+    """Report the rows that have a ``problem``, and return the others. All are computed only once."""
+    with default_settings(tables.spark, COMPILABLE_CODE):
+        rows = checkpoint(rows.withColumn("record", F.when(F.isnotnull("problem"), F.col("record"))))
+    GrowingTable(tables, MALFORMED).append_new(rows.where("problem is not null"))
+    return rows.where("problem is null")
 
 
 def _by_heading(records: DataFrame, headings: Sequence[str]) -> DataFrame:
     """The values under these headings, and any ``problem``. A header is no data, even where it is repeated."""
     data = with_columns_once(records, {"values": csv_values(F.col("record"))}).where("values != header")
-    places = {name: position_of("header", name) for name in headings}
-    lacking = F.when(F.exists(F.array(*places.values()), F.isnull), "column_missing")
-    values = {name: F.nullif(F.get("values", place), F.lit("")) for name, place in places.items()}
-    problem = F.coalesce(lacking, csv_problem("record", "values", "header"))
-    return _with_origin(data.withColumns({**values, "problem": problem}).drop("values", "header"))
+    # Searching the header for each heading costs more than reading the record, so it is done only where needed.
+    wanted = F.lit(list(headings))
+    unusual = F.col("header") != wanted
+    rearranged = F.transform(wanted, lambda name: F.get("values", position_of("header", name)))
+    lacking = F.when(unusual & (F.size(F.array_except(wanted, "header")) > 0), "column_missing")
+    data = with_columns_once(data, {
+        "in_order": F.when(unusual, rearranged).otherwise(F.col("values")),
+        "problem": F.coalesce(lacking, csv_problem("record", "values", "header")),
+    })
+    values = {name: F.nullif(F.get("in_order", at), F.lit("")) for at, name in enumerate(headings)}
+    return data.withColumns(values).drop("values", "header", "in_order")

@@ -9,12 +9,14 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrameReader
+from pyspark.sql import functions as F
 
+from platbook.functions.csv_text import csv_values
 from platbook.pages.runs import RunOutputs
 from platbook.plans import extraction, files, listing, records
-from platbook.schema import MISSING_MARKERS, RECORD_COLUMNS
+from platbook.schema import MISSING_MARKERS, RECORD_COLUMNS, REJECT_COLUMNS
 from platbook.session import default_settings
-from platbook.sources import csv_files
+from platbook.sources import csv_files, loading
 from platbook.sources.outputs import read_published
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.plain_jobs import expected_rows, grouped, profile
@@ -193,6 +195,23 @@ def test_flat_result_files_are_loaded_as_they_grow(spark, tmp_path):
     assert sorted(problems) == [(3, "bad_year"), (4, "short_record")]
 
 
+def test_a_later_load_does_not_cut_up_the_rows_that_are_stored_already(spark, tmp_path, monkeypatch):
+    def loaded(*parcels: str) -> list:
+        for name, columns in {"parcel_records.csv": RECORD_COLUMNS, "missed_records.csv": REJECT_COLUMNS}.items():
+            lines = [",".join(columns), *(f"{parcel},2024" + "," * (len(columns) - 2) for parcel in parcels)]
+            save(tmp_path / "saved" / name, "\r\n".join(lines))
+        stored = files.load_result_files(spark, tmp_path / "saved", output_dir=tmp_path / "data")
+        return sorted(stored.select("dataset", "parcel_number", "record_no").collect())
+
+    def unless_stored(record):
+        return csv_values(F.when(record.startswith("007"), F.raise_error("Cut up again.")).otherwise(record))
+
+    earlier = loaded("007")
+    monkeypatch.setattr(loading, "csv_values", unless_stored)
+    assert earlier == [("records", "007", 1), ("rejects", "007", None)]
+    assert loaded("007", "008") == sorted([*earlier, ("records", "008", 2), ("rejects", "008", None)])
+
+
 def test_downloads_are_inspected_file_by_file(spark, data_dir):
     def inferred(values: list) -> str:
         known = [value.strip() for value in values if value is not None]
