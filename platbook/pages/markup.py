@@ -8,8 +8,6 @@ and putting the texts in their cells, are array operations over the whole batch.
 import re
 from collections.abc import Callable, Collection
 from html import unescape
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +31,14 @@ _INERT_TAG = "<!>"
 _UNTIDY_SPACE = r"[\t-\r\x{85}\p{Z}]{2,}|[\t-\r\x{85}]|[^ \P{Z}]"
 
 
+def decoded(contents: pa.Array) -> pa.Array:
+    """Bytes as UTF-8 text. As with Spark's ``make_valid_utf8``, a broken sequence becomes a replacement character."""
+    try:
+        return contents.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([content.decode(errors="replace") for content in contents.to_pylist()], pa.string())
+
+
 def _regular_token(token: re.Match) -> str:
     """Escape brackets that open or close no tag, and reduce comments, scripts and a cut-off tag to an inert one."""
     if token["end"]:
@@ -61,6 +67,13 @@ def _lists(values: pa.Array, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(_offsets(sizes), values)
 
 
+def _picked(sizes: list[int], chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of lists with these sizes laid end to end, where the items of the chosen ones lie, and how many each has."""
+    counts = np.array(sizes, np.int64)[chosen]
+    begins = _offsets(counts)
+    return np.arange(begins[-1]) + np.repeat(_offsets(sizes)[chosen] - begins[:-1], counts), counts
+
+
 def _buffers(strings: pa.Array) -> tuple[np.ndarray, memoryview]:
     _, offsets, data = strings.buffers()
     return np.frombuffer(offsets, np.int32, len(strings) + 1), memoryview(data)
@@ -86,35 +99,52 @@ def _pieces(html: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pieces, np.searchsorted(opening, bounds[1:])
 
 
-def _find_panels(pieces: pa.Array, page_ends: np.ndarray, layouts_of: Callable) -> tuple[np.ndarray, list[Layout]]:
-    """For every usable panel in order, the tag from which its slots are numbered, and its layout."""
+def _distinct_runs(tags: pa.Array, starts: np.ndarray, stops: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+    """The distinct ones among consecutive runs of tags, and which of them each run is."""
+    bounds, data = _buffers(tags)
+    cuts = bounds[np.append(np.column_stack([starts, stops]), len(tags))]
+    with_gaps = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+    runs = with_gaps.take(np.arange(0, len(with_gaps), 2)).dictionary_encode()
+    return runs.dictionary.to_pylist(), runs.indices.to_numpy()
+
+
+def _find_panels(
+    pieces: pa.Array, page_ends: np.ndarray, layouts_of: Callable
+) -> tuple[list[Layout], np.ndarray, np.ndarray]:
+    """The layouts met, and for every usable panel in order, which it has and the tag that numbers its slots."""
     written = pieces.take(np.arange(0, len(pieces), 2, dtype=np.int32)).dictionary_encode()
     essential = _rewrite(written.dictionary, written.dictionary.is_valid(), essential_tag)
     tags = essential.take(written.indices)
-    bounds, data = _buffers(tags)
     starts = np.flatnonzero(pc.match_substring(essential, PANEL_CLASS).take(written.indices))
     pages = np.searchsorted(page_ends, starts, side="right")
-    stops = np.minimum(np.append(starts, len(tags))[1:], page_ends[pages])
-    runs = zip(pages.tolist(), starts.tolist(), bounds[starts].tolist(), bounds[stops].tolist())
-    found = []
-    for page, page_runs in groupby(runs, itemgetter(0)):
-        # Runs from one panel to the next recur far more often than whole pages, which are the fallback.
-        readings = [(first, *layouts_of(bytes(data[start:stop]))) for _, first, start, stop in page_runs]
-        if not all(map(itemgetter(2), readings)):
-            first = page_ends[page - 1] if page else 0
-            readings = [(first, *layouts_of(bytes(data[bounds[first] : bounds[page_ends[page]]])))]
-        found += [(first, layout) for first, layouts, _ in readings for layout in layouts]
-    return np.array([first for first, _ in found], dtype=np.int64), [layout for _, layout in found]
-
-
-def _texts(pieces: pa.Array, starts: np.ndarray, places: list[Slots], separator: str) -> pa.DictionaryArray:
-    """The texts at these places, each numbered from its tag in ``starts``, with entities decoded."""
+    runs, run_of = _distinct_runs(tags, starts, np.minimum(np.append(starts, len(tags))[1:], page_ends[pages]))
+    readings = list(map(layouts_of, runs))
+
+    # Runs from one panel to the next recur far more often than whole pages, which are the fallback.
+    whole = np.unique(pages[~np.array([stands_alone for _, stands_alone in readings], bool)[run_of]])
+    tops, by_panel = np.append(0, page_ends)[whole], ~np.isin(pages, whole)
+    page_runs, page_run_of = _distinct_runs(tags, tops, page_ends[whole])
+    readings += map(layouts_of, page_runs)
+    starts, run_of = np.append(starts[by_panel], tops), np.append(run_of[by_panel], len(runs) + page_run_of)
+
+    in_order = np.argsort(starts)
+    kinds, counts = _picked([len(layouts) for layouts, _ in readings], run_of[in_order])
+    return [layout for layouts, _ in readings for layout in layouts], kinds, np.repeat(starts[in_order], counts)
+
+
+def _texts(
+    pieces: pa.Array, places: list[Slots], kinds: np.ndarray, starts: np.ndarray, separator: str
+) -> pa.DictionaryArray:
+    """For each panel, the texts at the places of its kind, numbered from its start, with entities decoded."""
     nothing = [np.empty(0, np.int64)]
-    slots = np.concatenate([place.numbers for place in places] or nothing)
-    after_tag = 2 * (slots + np.repeat(starts, [len(place.numbers) for place in places])) + 1
+    slots_at, counts = _picked([len(place.numbers) for place in places], kinds)
+    texts_at, _ = _picked([len(place.per_text) for place in places], kinds)
+    slots = np.concatenate([place.numbers for place in places] or nothing)[slots_at]
+    per_text = np.concatenate([place.per_text for place in places] or nothing)[texts_at]
+    after_tag = 2 * (slots + np.repeat(starts, counts)) + 1
     cuts, _ = _buffers(pieces)
     filled = cuts[after_tag + 1] > cuts[after_tag]
-    bounds = _offsets(filled)[_offsets(np.concatenate([place.per_text for place in places] or nothing))]
+    bounds = _offsets(filled)[_offsets(per_text)]
     parts = pa.ListArray.from_arrays(bounds, pieces.take(after_tag[filled]))
     texts = pc.binary_join(parts, separator).dictionary_encode()
     decoded = _rewrite(texts.dictionary, pc.match_substring(texts.dictionary, "&"), _decode_entities)
@@ -132,20 +162,21 @@ def read_panels(html: pa.Array, layouts_of: Callable, titles: Collection[str] |
     ``layouts_of`` is ``layout.panel_layouts``, normally behind a cache that outlives the batch.
     """
     pieces, page_ends = _pieces(html)
-    starts, layouts = _find_panels(pieces, page_ends, layouts_of)
-    names = _texts(pieces, starts, [layout.title for layout in layouts], "").dictionary_decode()
+    layouts, kinds, starts = _find_panels(pieces, page_ends, layouts_of)
+    names = _texts(pieces, [layout.title for layout in layouts], kinds, starts, "").dictionary_decode()
     if titles is not None:
         wanted = pc.indices_nonzero(pc.is_in(names, pa.array(titles, pa.string()))).to_numpy()
-        starts, layouts, names = starts[wanted], [layouts[at] for at in wanted.tolist()], names.take(wanted)
+        kinds, starts, names = kinds[wanted], starts[wanted], names.take(wanted)
 
-    heights = np.array([layout.height for layout in layouts], dtype=np.int64)
-    headed = np.array([layout.has_header for layout in layouts], dtype=bool)
-    cells = _cleaned(_texts(pieces, starts, [layout.cells for layout in layouts], " "))
-    rows = _lists(cells, np.repeat([layout.width for layout in layouts], heights))
+    heights = np.array([layout.height for layout in layouts], dtype=np.int64)[kinds]
+    widths = np.array([layout.width for layout in layouts], dtype=np.int64)[kinds]
+    headed = np.array([layout.has_header for layout in layouts], dtype=bool)[kinds]
+    cells = _cleaned(_texts(pieces, [layout.cells for layout in layouts], kinds, starts, " "))
+    rows = _lists(cells, np.repeat(widths, heights))
     first_rows = _offsets(heights)[:-1]
     in_body = np.ones(len(rows), dtype=bool)
     in_body[first_rows[headed]] = False
     headers, bodies = rows.take(pa.array(first_rows, mask=~headed)), _lists(rows.filter(in_body), heights - headed)
-    bounds = pa.array([layout.bounds for layout in layouts], pa.list_(pa.int32()))
+    bounds = pa.array([layout.bounds for layout in layouts], pa.list_(pa.int32())).take(kinds)
     panels = pa.StructArray.from_arrays([names, headers, bodies, bounds], ["title", "header", "rows", "bounds"])
     return pa.ListArray.from_arrays(np.searchsorted(starts, np.append(0, page_ends)), panels, mask=html.is_null())

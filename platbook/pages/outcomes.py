@@ -16,7 +16,7 @@ from platbook.operators.profiling import commonest
 from platbook.operators.sizing import salted_join
 from platbook.pages.captures import CAPTURE_ORDER, latest_per_url, narrow_to
 from platbook.pages.fields import RECORD_PANELS, read_record
-from platbook.pages.panels import with_panels
+from platbook.pages.panels import markup_source, with_panels
 from platbook.schema import PAGE_FIELDS, REJECT_COLUMNS
 
 
@@ -26,7 +26,7 @@ def worklist_outcomes(worklist: DataFrame, pages: DataFrame) -> DataFrame:
     Pages are read before the latest of each url is chosen, so that their fields are shuffled and not their HTML.
     The join makes use of the same shuffle, and nothing is stored on the way.
     """
-    wanted = narrow_to(pages, worklist).select("url", *CAPTURE_ORDER, "html")
+    wanted = narrow_to(pages, worklist).select("url", *CAPTURE_ORDER, markup_source(pages))
     current = latest_per_url(read_record(with_panels(wanted, RECORD_PANELS, thin_by="url")))
     joined = salted_join(worklist, current.selectExpr("url", *PAGE_FIELDS, "error", "true as found"), ["url"], "left")
     return _judged(joined.withColumn("error", F.expr("if(found, error, 'page_missing')")).drop("found"))

@@ -13,6 +13,7 @@ from platbook.functions.cells import column_count, one_row_per_position, row_cou
 from platbook.operators.bloom import bloom_filter
 from platbook.operators.sizing import lookup, measure
 from platbook.pages import layout, markup
+from platbook.sources.file_trees import content_reader
 
 # The kernel travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(layout)
@@ -28,6 +29,11 @@ _PANEL = StructType().add("title", StringType()).add("header", _TEXTS).add("rows
 _PANEL.add("bounds", ArrayType(IntegerType()))
 
 
+def markup_source(pages: DataFrame) -> str:
+    """The column that gives a page's markup: its ``html``, or else the ``path`` of a saved page that is yet unread."""
+    return "html" if "html" in pages.columns else "path"
+
+
 def with_panels(pages: DataFrame, titles: Collection[str] | None = None, *, thin_by: str | None = None) -> DataFrame:
     """Replace ``html`` by ``panels``, the page's usable panels in order; null for null HTML. Works on streams too.
 
@@ -38,9 +44,16 @@ def with_panels(pages: DataFrame, titles: Collection[str] | None = None, *, thin
     With ``thin_by``, of the captures in one Arrow batch that are equal in that column only the latest is read and
     kept. Ask for it if one capture per url or per id is all that is wanted in the end: a page that is polled or
     redelivered all day is then read once per batch.
+
+    Pages without ``html`` are read from their ``path``, which is then the column replaced. Their markup never leaves
+    the process that parses it.
     """
-    kept = [field for field in pages.schema if field.name != "html"]
+    source = markup_source(pages)
+    read_files = content_reader() if source == "path" else None
+    kept = [field for field in pages.schema if field.name != source]
     names = [field.name for field in kept]
+    # A worker keeps its copy of a broadcast from one task to the next, and with it the layouts that it has worked out.
+    memory = pages.sparkSession.sparkContext.broadcast({})
 
     def newest_in(batch: pa.RecordBatch) -> pa.RecordBatch:
         numbered = pa.table(batch.select(names)).append_column("at", [range(len(batch))])
@@ -48,12 +61,16 @@ def with_panels(pages: DataFrame, titles: Collection[str] | None = None, *, thin
         newest = in_order.group_by(thin_by, use_threads=False).aggregate([("at", "last")])
         return batch.take(newest["at_last"].combine_chunks())
 
+    def html_of(batch: pa.RecordBatch) -> pa.Array:
+        return markup.decoded(batch["content"]) if read_files else batch["html"]
+
     def add_panels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        layouts_of = lru_cache(LAYOUTS_REMEMBERED)(layout.panel_layouts)
-        for batch in map(newest_in, batches) if thin_by else batches:
+        layouts_of = memory.value.setdefault("layouts", lru_cache(LAYOUTS_REMEMBERED)(layout.panel_layouts))
+        batches = map(newest_in, batches) if thin_by else batches
+        for batch in read_files(batches) if read_files else batches:
             for start in range(0, len(batch), PAGES_AT_A_TIME):
                 some = batch.slice(start, PAGES_AT_A_TIME)
-                panels = markup.read_panels(some["html"], layouts_of, titles)
+                panels = markup.read_panels(html_of(some), layouts_of, titles)
                 yield pa.record_batch([*some.select(names).columns, panels], [*names, "panels"])
 
     return pages.mapInArrow(add_panels, StructType([*kept, StructField("panels", ArrayType(_PANEL))]))

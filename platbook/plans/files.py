@@ -58,12 +58,15 @@ def extract_from_files(
     the download that are cut off or have the wrong number of fields are also published as ``malformed_records``.
     """
     folder = output_folder(spark, output_dir)
-    listed = checkpoint(listing_of(file_records(spark, _within(data_dir, download))))
-    malformed = listed.where("problem is not null").select("file", "row_no", "record", "problem")
+    keyed = with_key(listing_of(file_records(spark, _within(data_dir, download))), DEFAULT_SITE)
+    # The rows are read several times, so a sound one is stored as its finished key alone.
+    fault = F.when(F.isnotnull("problem"), F.struct("file", "row_no", "record", "problem"))
+    listed = checkpoint(keyed.select("parcel", "year", "url", fault.alias("fault")))
+    malformed = listed.where("fault is not null").select("fault.*")
     log.info("The download has %d malformed records.", publish(malformed, f"{folder}/{loading.MALFORMED}").count())
     with default_settings(spark, small_file_settings(spark)):
-        worklist = with_key(listed, DEFAULT_SITE).select("parcel", "year", "url")
-        outcomes = worklist_outcomes(worklist, read_pages(spark, _within(data_dir, page_folder)))
+        pages = read_pages(spark, _within(data_dir, page_folder), deferred=True)
+        outcomes = worklist_outcomes(listed.drop("fault"), pages)
         return records_of(RunOutputs(spark, folder).append(outcomes))
 
 

@@ -6,7 +6,8 @@ overwhelm. Here the listing is a table: tasks list one level of folders at a tim
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from functools import reduce
 from itertools import batched
 from math import ceil
@@ -26,48 +27,79 @@ MOST_BYTES = 64 << 20
 # What a task holds at a time, unless one file alone is larger.
 BATCH_ENTRIES = 10_000
 BATCH_BYTES = 4 << 20
+# So many files are requested before the first of them is waited for.
+FILES_AHEAD = 64
 
 _ENTRY = "path string, is_folder boolean, length long, modified long"
+_FILE = "path string, modificationTime timestamp, length long, content binary"
 _Batches = Iterator[pa.RecordBatch]
 
 
-def whole_files(spark: SparkSession, pattern: str, suffix: str) -> DataFrame:
+def whole_files(spark: SparkSession, pattern: str, suffix: str, *, deferred: bool = False) -> DataFrame:
     """The files with this suffix at or under the paths that match a pattern, as Spark's ``binaryFile`` gives them.
 
     The columns are ``path``, ``modificationTime``, ``length`` and ``content``. Like Spark, this passes over empty
-    files and hidden names. A store that Arrow cannot open is left to Spark's own source, with its one listing.
+    files and hidden names. If ``deferred``, there is no ``content`` yet: a later Arrow step is to get it from a
+    ``content_reader``. A store that Arrow cannot open is left to Spark's own source, with its one listing, and always
+    comes with its content.
     """
     roots = matching_paths(spark, pattern)
     if not roots or not (store := _open_store(roots[0])):
         return spark.read.load(pattern, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
     file_system, prefix = store
+    files = _listing(spark, file_system, [root.removeprefix(prefix) for root in roots], suffix).select(
+        F.concat(F.lit(prefix), "path").alias("path"),
+        F.timestamp_millis("modified").alias("modificationTime"),
+        "length",
+    )
+    return files if deferred else files.mapInArrow(content_reader(), _FILE)
+
+
+def content_reader() -> Callable[[_Batches], _Batches]:
+    """A function for tasks that adds the ``content`` of each ``path`` to batches of files from one store."""
 
     def read(batches: _Batches) -> _Batches:
-        for batch in batches:
+        for batch in filter(len, batches):
             contents, held = [], 0
-            for done, path in enumerate(batch["path"].to_pylist(), 1):
-                with file_system.open_input_file(path) as file:
-                    contents.append(file.read())
-                held += len(contents[-1])
+            for done, content in enumerate(_contents(batch["path"].to_pylist()), 1):
+                contents.append(content)
+                held += len(content)
                 if held >= BATCH_BYTES or done == len(batch):
                     yield batch[done - len(contents) : done].append_column("content", pa.array(contents, pa.binary()))
                     contents, held = [], 0
 
-    files = _listing(spark, file_system, [root.removeprefix(prefix) for root in roots], suffix)
-    return files.mapInArrow(read, f"{_ENTRY}, content binary").select(
-        F.concat(F.lit(prefix), "path").alias("path"),
-        F.timestamp_millis("modified").alias("modificationTime"),
-        "length",
-        "content",
-    )
+    return read
 
 
-def _open_store(path: str) -> tuple[fs.FileSystem, str] | None:
-    """Arrow's file system for a qualified path and the start of the path that Arrow omits, if Arrow can reach it."""
+def _contents(paths: list[str]) -> Iterator[bytes]:
+    """The bytes at each qualified path. A mounted store is told of the next files, so that the waits overlap."""
+    file_system, prefix = _store_of(paths[0])
+    within = (path.removeprefix(prefix) for path in paths)
+    if not (isinstance(file_system, fs.LocalFileSystem) and hasattr(os, "posix_fadvise")):
+        for path in within:
+            with file_system.open_input_file(path) as file:
+                yield file.read()
+        return
+    for some in batched(within, FILES_AHEAD):
+        with ExitStack() as opened:
+            files = [opened.enter_context(open(path, "rb", buffering=0)) for path in some]
+            for file in files:
+                os.posix_fadvise(file.fileno(), 0, BATCH_BYTES // FILES_AHEAD, os.POSIX_FADV_WILLNEED)
+            for file in files:
+                yield file.read()
+
+
+def _store_of(path: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a qualified path, and the start of the path that Arrow omits."""
     store = re.match(r"[^:]+:(//[^/]*)?", path)[0]
+    file_system, top = fs.FileSystem.from_uri(f"{store}/")
+    return file_system, store.removesuffix(top.rstrip("/"))
+
+
+def _open_store(path: str) -> tuple[fs.FileSystem, str] | None:
+    """The store of a qualified path, if Arrow can reach it."""
     try:
-        file_system, top = fs.FileSystem.from_uri(f"{store}/")
-        prefix = store.removesuffix(top.rstrip("/"))
+        file_system, prefix = _store_of(path)
         found = file_system.get_file_info(path.removeprefix(prefix))
     except (OSError, pa.ArrowException):
         return None

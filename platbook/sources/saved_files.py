@@ -20,20 +20,23 @@ def small_file_settings(spark: SparkSession) -> dict[str, str]:
     }
 
 
-def read_pages(spark: SparkSession, folder: str, site: str = DEFAULT_SITE) -> DataFrame:
+def read_pages(spark: SparkSession, folder: str, site: str = DEFAULT_SITE, *, deferred: bool = False) -> DataFrame:
     """Each file ``<parcel>/<year>.html`` as a capture, with its key and its size, fetched when it was last written.
 
-    ``folder`` may be a pattern such as ``pages/02*``, to take in just one township.
+    ``folder`` may be a pattern such as ``pages/02*``, to take in just one township. If ``deferred``, ``html`` is left
+    out where the store allows it, and ``with_panels`` reads each file in the very process that parses it.
     """
     parcel, year = url_parcel("path"), F.regexp_replace(url_year("path"), r"\.html\z", "")
-    return whole_files(spark, str(folder), ".html").select(
+    files = whole_files(spark, str(folder), ".html", deferred=deferred)
+    html = [F.make_valid_utf8(F.col("content").cast("string")).alias("html")] if "content" in files.columns else []
+    return files.select(
         "path",
         F.xxhash64("path").alias("capture_id"),
         F.col("modificationTime").alias("fetched_at"),
         parcel.alias("parcel"),
         year.alias("year"),
         parcel_url(parcel, year, site).alias("url"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("html"),
+        *html,
         F.col("length").alias("html_bytes"),
     )
 

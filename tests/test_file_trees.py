@@ -1,11 +1,15 @@
 """Folder trees that tasks list and read. The files are made up for the tests."""
 
+import random
+
 import pytest
 from pyarrow import fs
 from pyspark.errors import AnalysisException
 
+from platbook.pages.panels import with_panels
 from platbook.sources import file_trees
 from platbook.sources.saved_files import read_pages
+from tests.support.tables import panel
 
 SHOWN = ["top.html", "01/2024.html", "01/2023.html", "02/a+b %20é/deep/2024.html", "_year=3/1.html", "x.html/1.html"]
 PASSED_OVER = ["01/notes.txt", "01/.2024.html", "01/_2024.html", "_temporary/1.html", ".trash/1.html"]
@@ -47,6 +51,27 @@ def test_a_store_that_only_spark_can_open_is_read_too(spark, tree):
     assert sorted(row.year for row in read_pages(spark, "viewfs://saved/pages/01").collect()) == ["2023", "2024"]
 
 
+def test_a_store_that_only_spark_can_open_is_never_deferred(spark, tree):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.later.link./pages", tree.as_uri())
+    pages = read_pages(spark, "viewfs://later/pages/01", deferred=True)
+    assert sorted(row.html for row in pages.collect()) == ["01/2023.html" * 3, "01/2024.html" * 3]
+
+
+def test_deferred_pages_give_the_same_panels_whatever_their_bytes(spark, tmp_path):
+    # Made-up cells, most of them deliberately not UTF-8, in more files than are requested at a time.
+    chance, count = random.Random(7), 5 * file_trees.FILES_AHEAD + 1
+    (folder := tmp_path / "a+b %20é").mkdir()
+    for year in range(count):
+        cell = bytes(chance.choices(b"a\x80\x90\xa0\xa9\xbf\xc0\xc3\xe0\xe2\xed\xf0\xf4\xff", k=12))
+        (folder / f"{year}.html").write_bytes(panel("T", "<tr><td>?").encode().replace(b"?", cell))
+
+    def panels(deferred: bool) -> dict:
+        return dict(with_panels(read_pages(spark, tmp_path, deferred=deferred)).select("url", "panels").collect())
+
+    assert len(expected := panels(False)) == count
+    assert panels(True) == expected
+
+
 def test_a_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_pages(spark, tmp_path / "absent")

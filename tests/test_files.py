@@ -83,6 +83,21 @@ def test_extraction_leaves_listing_the_pages_to_tasks(spark, tmp_path, centrally
     assert "search.csv" in centrally_listed and "2024.html" not in centrally_listed
 
 
+def test_extraction_reads_a_page_in_the_process_that_parses_it(spark, tmp_path, monkeypatch, capsys):
+    save(tmp_path / "listing/search.csv", "Year,Account\n2024,1\n")
+    save(tmp_path / "pages/1/2024.html", page())
+    append = RunOutputs.append
+
+    def explaining(outputs, outcomes):
+        outcomes.explain()
+        return append(outputs, outcomes)
+
+    monkeypatch.setattr(RunOutputs, "append", explaining)
+    assert_same_rows(files.extract_from_files(spark, tmp_path), [{"parcel_number": "1", "year": 2024, **USUAL_FIELDS}])
+    plan = capsys.readouterr().out
+    assert plan.count("MapInArrow") == 1 and "content#" not in plan and "html#" not in plan
+
+
 def test_archived_outputs_make_the_later_run_current(spark, tmp_path):
     save(tmp_path / "listing/search.csv", "Year,Account\n2024,1\n2024,2\n")
     for owner in ("ZED FIRST", "ABE SECOND"):

@@ -1,15 +1,18 @@
 """Panels and grids from markup. All pages here are made up for the tests, and their defects are deliberate."""
 
+import os
 from functools import cache
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from platbook.catalog import JOBS
 from platbook.pages.layout import panel_layouts
 from platbook.pages.markup import read_panels
+from platbook.pages.panels import with_panels
 from tests.support.compare import assert_same_rows
 from tests.support.plain_jobs import expected_rows
 from tests.support.plain_markup import panels_of
@@ -137,6 +140,24 @@ def test_ids_and_links_do_not_make_a_template_look_new():
     assert misses(marked) == misses([plain] * 50)
 
 
+def test_a_batch_looks_up_each_distinct_run_of_tags_once():
+    layouts_of, pages = cache(panel_layouts), [page(), page()[:900], None] * 20
+    assert read_panels(pa.array(pages), layouts_of).to_pylist() == [read(html)[0] for html in pages]
+    assert layouts_of.cache_info().hits == 0
+
+
+def test_a_worker_keeps_its_layouts_from_one_task_to_the_next(spark, tmp_path, monkeypatch):
+    def noting(tags):
+        with open(tmp_path / str(os.getpid()), "a") as walked:
+            walked.write("x")
+        return [], True
+
+    monkeypatch.setattr("platbook.pages.layout.panel_layouts", noting)
+    pages = spark.range(60, numPartitions=60).select(F.lit(panel("T", ONE_CELL)).alias("html"))
+    assert len(with_panels(pages).collect()) == 60
+    assert {walked.read_text() for walked in tmp_path.iterdir()} == {"x"}
+
+
 def test_a_slash_after_an_unquoted_value_does_not_close_the_tag():
     assert read(panel("T", '<tr><td class=a/>x<td class="a"/>y<td>z'))[0][0]["rows"] == [["x", None, "z"]]
 
