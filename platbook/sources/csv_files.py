@@ -64,13 +64,16 @@ def read_csv(spark: SparkSession, folders: list[str], schema: StructType | str |
     return with_columns_once(records, {"values": csv_values(F.col("col"))}).selectExpr(*values, *files.columns[1:])
 
 
-def cut_up(texts: DataFrame, into_rows: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Turn each ``csv_text`` into rows with a ``row_no``, and share those of a very long one among the tasks."""
-    is_long = F.octet_length("csv_text") > DEALT_OUT_BYTES
+def cut_up(texts: DataFrame, into_rows: Callable[[DataFrame], DataFrame], size: Column | None = None) -> DataFrame:
+    """Turn each ``csv_text`` into rows with a ``row_no``, and share those of a very long one among the tasks.
+
+    Each text is read twice, unless its ``size`` is known without reading it.
+    """
+    is_long = (F.octet_length("csv_text") if size is None else size) > DEALT_OUT_BYTES
     return into_rows(texts.where(~is_long)).union(into_rows(texts.where(is_long)).repartition("row_no"))
 
 
-def text_records(texts: DataFrame) -> DataFrame:
+def text_records(texts: DataFrame, size: Column | None = None) -> DataFrame:
     """Replace each ``csv_text`` by a row for each ``record`` as written, with the values of the file's ``header``.
 
     ``row_no`` is 0 for the header itself. A byte-order mark and empty lines are passed over.
@@ -83,7 +86,7 @@ def text_records(texts: DataFrame) -> DataFrame:
         rows = headed.selectExpr(*files, "header", "posexplode_outer(records) as (row_no, record)")
         return rows.where("row_no is not null").selectExpr(*files, "header", "bigint(row_no)", "record")
 
-    return cut_up(texts, into_rows)
+    return cut_up(texts, into_rows, size)
 
 
 def file_records(spark: SparkSession, paths: str | list[str], name: str = "*.[cC][sS][vV]") -> DataFrame:
@@ -95,11 +98,13 @@ def file_records(spark: SparkSession, paths: str | list[str], name: str = "*.[cC
     files = reader.load(paths, "binaryFile")
     if not files.inputFiles():
         raise FileNotFoundError(f"There is no file named {name} in {paths}.")
-    whole = files.where(F.col("length") <= WHOLE_FILE_BYTES).select(_file(), _text("content").alias("csv_text"))
-    if files.where(F.col("length") > WHOLE_FILE_BYTES).isEmpty():
-        return text_records(whole)
-    lines = reader.text(paths, lineSep="\n").where(F.col("_metadata.file_size") > WHOLE_FILE_BYTES)
-    return text_records(whole).unionByName(_records_of_chunks(_chunks(lines)))
+    # Spark applies a filter on this size to its list of files, so each scan has tasks for its own files only.
+    size = F.col("_metadata.file_size")
+    whole = files.where(size <= WHOLE_FILE_BYTES).select(_file(), _text("content").alias("csv_text"))
+    if files.where(size > WHOLE_FILE_BYTES).rdd.getNumPartitions() == 0:
+        return text_records(whole, size)
+    lines = reader.text(paths, lineSep="\n").where(size > WHOLE_FILE_BYTES)
+    return text_records(whole, size).unionByName(_records_of_chunks(_chunks(lines)))
 
 
 def _file() -> Column:
@@ -152,20 +157,21 @@ def _records_of_chunks(chunks: DataFrame) -> DataFrame:
         .withColumn("flips", flips)
         .withColumn("in_quotes", (F.zeroifnull(settled) + F.col("flips")) % 2 == 1)
         .withColumn("first", F.zeroifnull(F.sum(F.expr("if(in_quotes, inside, outside).begun")).over(before)))
+        .select("file", "place", "in_quotes", "first")
     )
 
-    placed = chunks.select("file", "place", "text").join(states, ["file", "place"])
-    cut = with_columns_once(placed, {"pieces": _pieces(F.col("in_quotes"))}).withColumn("last", F.size("pieces") - 1)
+    placed = lookup(chunks.select("file", "place", "text"), states, ["file", "place"], "inner")
+    # Whole records and broken ones go separate ways from here, so the chunks are stored as they are cut.
+    cut = checkpoint(with_columns_once(placed, {"pieces": _pieces(F.col("in_quotes"))}).drop("text"))
+    cut = cut.withColumn("last", F.size("pieces") - 1)
     pieces = cut.selectExpr("file", "place", "first", "last", "in_quotes", "posexplode(pieces) as (at, piece)")
-    pieces = pieces.where("at < last or piece != 'x'").selectExpr(
-        "file",
-        "first + at - int(in_quotes) as row_no",
-        "in_quotes and at = 0 or at = last as broken",
-        "substring(left(piece, length(piece) - int(at = last)), 1 + int(in_quotes and at = 0)) as record",
-        "place",
-    )
-    mended = pieces.where("broken").groupBy("file", "row_no")
-    mended = mended.agg(F.expr("array_join(sort_array(collect_list(struct(place, record))).record, '') as record"))
-    records = checkpoint(pieces.where("not broken").select(mended.columns).union(mended))
+    pieces = pieces.where("at < last or piece != 'x'").selectExpr("*", "first + at - int(in_quotes) as row_no")
+
+    # Headers go with the few broken records, so that they can be found without reading all the others again.
+    broken = F.expr("in_quotes and at = 0 or at = last or row_no = 0")
+    unpadded = F.expr("substring(left(piece, length(piece) - int(at = last)), 1 + int(in_quotes and at = 0))")
+    joined = F.expr("array_join(sort_array(collect_list(struct(place, piece))).piece, '') as record")
+    mended = checkpoint(pieces.where(broken).withColumn("piece", unpadded).groupBy("file", "row_no").agg(joined))
+    records = pieces.where(~broken).selectExpr("file", "row_no", "piece as record").union(mended)
     header = csv_values(F.regexp_replace("record", _BYTE_ORDER_MARK, "")).alias("header")
-    return lookup(records, records.where("row_no = 0").select("file", header), ["file"])
+    return lookup(records, mended.where("row_no = 0").select("file", header), ["file"])

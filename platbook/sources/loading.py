@@ -37,24 +37,40 @@ class GrowingTable:
         self.spark, self.name, self.path = tables.spark, name, tables.path(name)
         self.schema = f"{_SCHEMAS[name]}, origin string, origin_row bigint, origin_hash bigint"
 
+    def exists(self) -> bool:
+        """Whether the table has been written yet, with or without rows."""
+        return bool(matching_paths(self.spark, literally(self.path)))
+
     def read(self) -> DataFrame:
         """The stored rows with their origin; none if the table does not exist yet."""
-        if matching_paths(self.spark, literally(self.path)):
+        if self.exists():
             return self.spark.read.schema(self.schema).parquet(literally(self.path))
         return self.spark.createDataFrame([], self.schema).limit(0)
 
-    def next_number(self, column: str) -> int:
-        """A positive number above all that the column holds."""
-        return max(self.read().agg(F.max(column)).first()[0] or 0, 0) + 1
-
-    def missing(self, rows: DataFrame) -> DataFrame:
-        """The rows of an origin that is not there yet."""
-        return rows.join(self.read(), ORIGIN, "left_anti")
-
-    def numbered(self, rows: DataFrame, number: str) -> DataFrame:
+    def origins_noting_highest(self, column: str) -> tuple[DataFrame, Observation | None]:
+        """The stored origins, and an observation that holds the column's highest value once they have been read."""
+        origins, noted = self.read().select(*ORIGIN, column), Observation()
+        return (origins.observe(noted, F.max(column).alias(column)), noted) if self.exists() else (origins, None)
+
+    def next_number(self, column: str, noted: Observation | None = None) -> int:
+        """A positive number above all that the column holds. It is read unless its highest value has been ``noted``."""
+        # Nothing is noted where Spark has skipped a join because one of its sides is empty.
+        if noted is not None and noted._jo.getRow().length():
+            highest = noted.get[column]
+        else:
+            highest = self.read().agg(F.max(column)).first()[0]
+        return max(highest or 0, 0) + 1
+
+    def missing(self, rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+        """The rows of an origin that is not yet in the table, or in the given scan of it."""
+        origins = (self.read() if stored is None else stored).select(*ORIGIN, F.lit(True).alias("_stored"))
+        # Rows from files are a union, and Spark would repeat an anti join, with all origins, for each part of it.
+        return rows.join(origins, ORIGIN, "left").where("_stored is null").drop("_stored")
+
+    def numbered(self, rows: DataFrame, number: str, noted: Observation | None = None) -> DataFrame:
         """The rows, with ``number`` counting on in their order. They are read twice, so should be a checkpoint."""
         rows, _ = with_position(rows.select(self.read().drop(number).columns), ORIGIN, number)
-        return rows.withColumn(number, F.col(number) + self.next_number(number))
+        return rows.withColumn(number, F.col(number) + self.next_number(number, noted))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, which have the table's columns and an origin."""
@@ -93,9 +109,11 @@ def load_pages(pages: DataFrame, tables: Tables) -> None:
 def load_records(records: DataFrame, tables: Tables) -> None:
     """Add the new rows of record files to ``record_archive``, numbered in the order of their paths and lines."""
     archive = GrowingTable(tables, "record_archive")
-    rows = _by_heading(archive.missing(_with_origin(records)), RECORD_COLUMNS).withColumn("year", parse_year("year"))
+    stored, noted = archive.origins_noting_highest("record_no")
+    new = archive.missing(_with_origin(records), stored)
+    rows = _by_heading(new, RECORD_COLUMNS).withColumn("year", parse_year("year"))
     rows = rows.withColumn("problem", F.coalesce("problem", F.when(F.isnull("year"), "bad_year")))
-    archive.append(archive.numbered(_set_aside_malformed(rows, tables), "record_no"))
+    archive.append(archive.numbered(_set_aside_malformed(rows, tables), "record_no", noted))
 
 
 def load_rejects(records: DataFrame, tables: Tables) -> None:
@@ -111,9 +129,12 @@ def _with_origin(records: DataFrame) -> DataFrame:
 
 def _set_aside_malformed(rows: DataFrame, tables: Tables) -> DataFrame:
     """Report the rows that have a ``problem``, and return the others. All are computed only once."""
+    rows, found = rows.withColumn("record", F.when(F.isnotnull("problem"), F.col("record"))), Observation()
     with default_settings(tables.spark, COMPILABLE_CODE):
-        rows = checkpoint(rows.withColumn("record", F.when(F.isnotnull("problem"), F.col("record"))))
-    GrowingTable(tables, MALFORMED).append_new(rows.where("problem is not null"))
+        rows = checkpoint(rows.observe(found, F.count("problem").alias("problems")))
+    # Without any problem the report is still made, but neither it nor the rows are read for that.
+    malformed = rows.where("problem is not null") if found.get["problems"] else rows.limit(0)
+    GrowingTable(tables, MALFORMED).append_new(malformed)
     return rows.where("problem is null")
 
 

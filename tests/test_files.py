@@ -11,10 +11,10 @@ import pytest
 from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
-from platbook.functions.csv_text import csv_values
+from platbook.functions.csv_text import csv_records, csv_values
 from platbook.pages.runs import RunOutputs
 from platbook.plans import extraction, files, listing, records
-from platbook.schema import MISSING_MARKERS, RECORD_COLUMNS, REJECT_COLUMNS
+from platbook.schema import MISSING_MARKERS, RECORD_COLUMNS, REJECT_COLUMNS, TABLE_SCHEMAS
 from platbook.session import default_settings
 from platbook.sources import csv_files, loading
 from platbook.sources.outputs import read_published
@@ -142,6 +142,43 @@ def test_downloads_of_one_name_stay_apart(spark, tmp_path):
     assert sorted(row.file for row in found) == ["a+p r%20/Export.csv", "mar/Export.csv"]
 
 
+def test_a_small_file_is_read_once(spark, tmp_path):
+    def bytes_read() -> int:
+        return sum(each.getBytesRead() for each in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    save(tmp_path / "table.csv", text := f"{'x' * 99}\n" * 5000)
+    before = bytes_read()
+    assert csv_files.file_records(spark, str(tmp_path)).count() == 5000
+    assert len(text) <= bytes_read() - before < 1.5 * len(text)
+
+
+def test_the_chunks_of_a_large_file_are_cut_once_when_their_quoting_is_settled(spark, tmp_path, monkeypatch):
+    cuts = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        cuts.add(text.count("middle"))
+        return text
+
+    save(tmp_path / "table.csv", "h\n" + "a\n" * 9 + "middle\n" + "a\n" * 9 + '"1\n2\n3\n4"\n')
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 10)
+    monkeypatch.setattr(csv_files, "LINES_PER_CHUNK", 3)
+    monkeypatch.setattr(csv_files, "csv_records", lambda text: csv_records(counted(text)))
+    assert len(csv_files.file_records(spark, str(tmp_path)).collect()) == 21
+    # Both ways to settle whether the chunk begins inside quotes, and then the right way.
+    assert cuts.value == 3
+
+
+def test_odd_files_read_the_same_in_chunks_when_nothing_can_be_broadcast(spark, tmp_path, monkeypatch, as_if_large):
+    texts = ["", "\n" * 9, "h,i\n", "\n" * 7 + '"h\n\n\n\n1",i\nx\nx\n,\n', 'h\nx\n"a\nb\nc","d\ne\nf\ng"\nx\n']
+    for number, text in enumerate(texts):
+        save(tmp_path / f"{number}.csv", text)
+    whole = rows_of(csv_files.file_records(spark, str(tmp_path)))
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 0)
+    monkeypatch.setattr(csv_files, "LINES_PER_CHUNK", 2)
+    assert_same_rows(csv_files.file_records(spark, str(tmp_path)), whole)
+
+
 def test_a_large_file_is_read_by_many_tasks_just_like_a_small_one(spark, tmp_path, monkeypatch):
     chance = random.Random(8)
     for name, weights in {"a": [9, 3, 3, 3, 1, 1], "b": [40, 9, 1, 20, 9, 2]}.items():
@@ -227,6 +264,45 @@ def test_a_later_load_does_not_cut_up_the_rows_that_are_stored_already(spark, tm
     assert loaded("007", "008") == sorted([*earlier, ("records", "008", 2), ("rejects", "008", None)])
 
 
+def load_parcels(spark, folder, *parcels: str) -> list:
+    """Load result files that hold these parcels, and return the number and parcel of every stored record."""
+    for name, columns in {"parcel_records.csv": RECORD_COLUMNS, "missed_records.csv": REJECT_COLUMNS}.items():
+        lines = [",".join(columns), *(f"{parcel},2024" + "," * (len(columns) - 2) for parcel in parcels)]
+        save(folder / "saved" / name, "\r\n".join(lines))
+    stored = files.load_result_files(spark, folder / "saved", output_dir=folder / "data")
+    return sorted(stored.where("dataset = 'records'").select("record_no", "parcel_number").collect())
+
+
+def test_a_later_load_reads_each_archive_once(spark, tmp_path, monkeypatch, capsys):
+    def explaining(action):
+        def run(frame):
+            frame.explain("formatted")
+            return action(frame)
+
+        return run
+
+    load_parcels(spark, tmp_path, "007")
+    frames = type(spark.range(0))
+    for action in ("checkpoint", "first"):
+        monkeypatch.setattr(frames, action, explaining(getattr(frames, action)))
+    assert load_parcels(spark, tmp_path, "007", "008") == [(1, "007"), (2, "008")]
+    assert re.findall(r"Location: .*/(\w+)\.parquet", capsys.readouterr().out) == ["record_archive", "reject_archive"]
+
+
+def test_numbers_count_on_from_stored_records_that_have_no_origin(spark, tmp_path, as_if_large):
+    load_parcels(spark, tmp_path, "007")
+    others = spark.createDataFrame([(40, None, 2023, *[None] * 16)] * 2, TABLE_SCHEMAS["record_archive"])
+    others.write.parquet(f"{tmp_path}/data/record_archive.parquet", "append")
+    expected = [(1, "007"), (40, None), (40, None), (41, "007"), (42, None)]
+    assert load_parcels(spark, tmp_path, "007", "007", "") == expected
+
+
+def test_loads_without_new_or_malformed_rows_still_make_every_table(spark, tmp_path):
+    assert load_parcels(spark, tmp_path) == []
+    assert spark.read.parquet(f"{tmp_path}/data/malformed_records.parquet").select("record", "problem").isEmpty()
+    assert load_parcels(spark, tmp_path, "007") == load_parcels(spark, tmp_path, "007") == [(1, "007")]
+
+
 def test_downloads_are_inspected_file_by_file(spark, data_dir):
     def inferred(values: list) -> str:
         known = [value.strip() for value in values if value is not None]
