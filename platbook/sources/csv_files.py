@@ -107,8 +107,8 @@ def file_records(spark: SparkSession, paths: str | list[str], name: str = "*.[cC
     return text_records(whole, size).unionByName(_records_of_chunks(_chunks(lines)))
 
 
-def _file() -> Column:
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+def _file(url: str = "_metadata.file_path") -> Column:
+    path = F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
     return F.regexp_replace(path, r"\A(\w+):///", "$1:/").alias("file")
 
 
@@ -119,13 +119,14 @@ def _text(content: str) -> Column:
 def _chunks(lines: DataFrame) -> DataFrame:
     """Runs of consecutive lines of a file, each as one ``text``, with a ``place`` that puts them in order."""
     numbered = lines.select(
-        _file(),
+        "_metadata.file_path",
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
         F.concat(_text("value"), F.lit("\n")).alias("text"),
     )
-    chunks = numbered.groupBy("file", F.expr(f"struct(block, line div {LINES_PER_CHUNK}) as place"))
-    return chunks.agg(F.expr("array_join(sort_array(collect_list(struct(line, text))).text, '') as text"))
+    chunks = numbered.groupBy("file_path", F.expr(f"struct(block, line div {LINES_PER_CHUNK}) as place"))
+    text = F.expr("array_join(sort_array(collect_list(struct(line, text))).text, '') as text")
+    return chunks.agg(text).select(_file("file_path"), "place", "text")
 
 
 def _pieces(in_quotes: Column) -> Column:

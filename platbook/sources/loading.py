@@ -58,7 +58,7 @@ class GrowingTable:
         if noted is not None and noted._jo.getRow().length():
             highest = noted.get[column]
         else:
-            highest = self.read().agg(F.max(column)).first()[0]
+            highest = self.read().agg(F.max(column)).first()[0] if self.exists() else None
         return max(highest or 0, 0) + 1
 
     def missing(self, rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
@@ -132,9 +132,12 @@ def _set_aside_malformed(rows: DataFrame, tables: Tables) -> DataFrame:
     rows, found = rows.withColumn("record", F.when(F.isnotnull("problem"), F.col("record"))), Observation()
     with default_settings(tables.spark, COMPILABLE_CODE):
         rows = checkpoint(rows.observe(found, F.count("problem").alias("problems")))
-    # Without any problem the report is still made, but neither it nor the rows are read for that.
-    malformed = rows.where("problem is not null") if found.get["problems"] else rows.limit(0)
-    GrowingTable(tables, MALFORMED).append_new(malformed)
+    report = GrowingTable(tables, MALFORMED)
+    if found.get["problems"]:
+        report.append_new(rows.where("problem is not null"))
+    elif not report.exists():
+        # Without any problem the report is still made, but the rows are not read for that.
+        report.append_new(rows.limit(0))
     return rows.where("problem is null")
 
 

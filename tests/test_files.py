@@ -192,6 +192,14 @@ def test_a_large_file_is_read_by_many_tasks_just_like_a_small_one(spark, tmp_pat
     assert len(whole) > 1000
 
 
+def test_the_path_of_a_large_file_is_decoded_for_each_chunk_and_not_for_each_line(spark, tmp_path, capsys):
+    save(tmp_path / "a+b c.csv", "n\n1\n2\n")
+    chunks = csv_files._chunks(spark.read.text(str(tmp_path)))
+    chunks.explain()
+    assert "UrlCodec" not in capsys.readouterr().out.partition("partial_collect_list")[2]
+    assert chunks.select("file", "text").collect() == [(f"file:{tmp_path}/a+b c.csv", "n\n1\n2\n")]
+
+
 def test_from_files_to_tables_a_run_the_archive_and_a_second_run(spark, tmp_path):
     data_dir, header = tmp_path / "data", "Year,Property Account Number,Township,Name,Site Address\r\n"
     save(tmp_path / "Export.csv", f'{header}2024,01-1,01,N/A,"1 A\nST"\n2024,01-2,01,,\r2024,01-3,01,,\r\n')
@@ -303,6 +311,24 @@ def test_loads_without_new_or_malformed_rows_still_make_every_table(spark, tmp_p
     assert load_parcels(spark, tmp_path, "007") == load_parcels(spark, tmp_path, "007") == [(1, "007")]
 
 
+def test_a_load_without_malformed_rows_leaves_the_report_alone(spark, tmp_path):
+    report = tmp_path / "data/malformed_records.parquet"
+    load_parcels(spark, tmp_path, "007")
+    made = set(report.iterdir())
+    assert load_parcels(spark, tmp_path, "007", "008") == [(1, "007"), (2, "008")]
+    assert set(report.iterdir()) == made
+
+
+def test_large_result_files_keep_repeated_keyless_and_broken_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 0)
+    monkeypatch.setattr(csv_files, "LINES_PER_CHUNK", 2)
+    folder, parcels = tmp_path / "a+b é%20", ["007", "007", "", '"0\n\n\n\n8"', "\r\n009", '"cut off']
+    expected = [(1, "007"), (2, "007"), (3, None), (4, "0\n\n\n\n8"), (5, "009")]
+    assert load_parcels(spark, folder, *parcels) == expected
+    reported = {(row["origin"], row["problem"]) for row in read_rows(folder / "data", "malformed_records")}
+    assert reported == {(f"file:{path}", "unclosed_quote") for path in (folder / "saved").iterdir()}
+
+
 def test_downloads_are_inspected_file_by_file(spark, data_dir):
     def inferred(values: list) -> str:
         known = [value.strip() for value in values if value is not None]
