Shuffle only the values near a quartile in profile_numeric

Symptom: profile_numeric wrote and read 158 MB of shuffle for a 29 MB archive.
Evidence: Amounts rarely repeat, so counting them left 2.6 million rows, and counting, ranging and ranking them took 129 of the 158 MB.
Fix: Sum up the values in logarithmic bands first. The bands' sizes give the exact place of every quartile, so only the values in those bands and in the outermost ones are counted and ranked.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 388 -> 328 s, shuffle 1.08 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 386 -> 105 MB; at 6 GB of input CPU 1099 -> 800 s, shuffle 5.07 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.23 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 671 -> 235 MB; with hot keys, at 1 GB of input CPU 403 -> 298 s, shuffle 1.06 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 319 -> 105 MB.

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from platbook.functions.numbers import is_numeral, parse_integer, parse_numeral, total
 from platbook.functions.text import null_if_missing
 from platbook.operators.columns import constant, quoted
-from platbook.operators.quantiles import count_values, numeric_summary
+from platbook.operators.quantiles import numeric_summary, pooled_summary
 from platbook.operators.sizing import Measured, measure
+from platbook.sources.workspace import checkpoint
 
 COLUMN = "column_name"
 
@@ -46,8 +47,8 @@ def _categorical_statistics() -> list[Column]:
 
 def profile_numeric(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Count, mean, standard deviation, extremes and exact quartiles of numeric columns, per group."""
-    keys = [*by, COLUMN]
-    return numeric_summary(count_values(column_values(frame, columns, "double", by), keys), keys)
+    numbers = checkpoint(frame.select(*by, *(F.col(quoted(name)).cast("double") for name in columns)))
+    return pooled_summary(column_values(numbers, columns, "double", by), [*by, COLUMN])
 
 
 def profile_categorical(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

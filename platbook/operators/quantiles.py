@@ -2,6 +2,7 @@
 
 Spark's ``percentile`` holds all distinct values of a group in the memory of one task. Here equal values are first
 counted, and the counts are then ranked range by range, so that no task sees more than one range of a large group.
+Where few values are equal, ``pooled_summary`` first sums up those that lie far from every quartile.
 """
 
 from collections.abc import Sequence
@@ -11,9 +12,12 @@ from pyspark.sql import functions as F
 
 from platbook.operators.ordering import RANGE, in_ranges
 from platbook.operators.sizing import Measured, lookup, measure
+from platbook.sources.workspace import checkpoint
 
 # Up to this many distinct values in all groups together, cutting them into ranges costs more than it saves.
 DIRECT_ROWS = 1_000_000
+# How wide a band of values is on a logarithmic scale. Narrower bands leave fewer values but more sums to shuffle.
+BAND_WIDTH = 0.1
 
 QUARTILES = ("p25", "p50", "p75")
 
@@ -24,20 +28,27 @@ def count_values(frame: DataFrame, keys: Sequence[str], value: Column | str = "v
     return measure(frame.groupBy(*keys, value.alias("value")).agg(F.count("*").alias("n")))
 
 
-def numeric_summary(counts: Measured, keys: Sequence[str]) -> DataFrame:
+def numeric_summary(counts: Measured, keys: Sequence[str], pools: DataFrame | None = None) -> DataFrame:
     """For each group of counted values: ``count``, ``mean``, sample ``std``, ``min``, the quartiles and ``max``.
 
     Nulls are ignored. Quartiles are interpolated linearly at the 0-based sorted position ``p * (count - 1)``,
     in the arithmetic of the values' own type, so those of decimals are exact.
+
+    Each row of ``pools`` stands for ``n`` further values of a ``group`` that decide no quartile or extreme. It has
+    their mean as ``value``, their sum as ``mass`` and the sum of their squared deviations as ``scatter``.
     """
     weight = F.expr("if(value is null, 0, n)")
     values = counts.frame.select(F.struct(*keys).alias("group"), "value", weight.alias("n"))
     values = values.withColumn("mass", F.expr("n * double(value)"))
+    squares = "sum(n * pow(double(value) - mean, 2))"
+    if pools is not None:
+        values = values.unionByName(pools, allowMissingColumns=True)
+        squares += " + coalesce(sum(scatter), 0)"
     ranked = _ranked(values, "value") if counts.rows <= DIRECT_ROWS else _ranked_by_range(values)
     summary = ranked.groupBy("group").agg(
         F.expr("sum(n) as count"),
         F.expr("max(mean) as mean"),
-        F.expr("sqrt(try_divide(sum(n * pow(double(value) - mean, 2)), sum(n) - 1)) as std"),
+        F.expr(f"sqrt(try_divide({squares}, sum(n) - 1)) as std"),
         F.expr("min(value) as min"),
         *(_quartile(quarters).alias(name) for quarters, name in enumerate(QUARTILES, 1)),
         F.expr("max(value) as max"),
@@ -45,6 +56,33 @@ def numeric_summary(counts: Measured, keys: Sequence[str]) -> DataFrame:
     return summary.select("group.*", *summary.columns[1:])
 
 
+def pooled_summary(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``numeric_summary`` of the doubles in ``value``, shuffling only those near a quartile or an extreme.
+
+    Values fall into bands, whose sizes tell exactly which of them hold those positions. Of any other band only the
+    sums are needed. The frame is read twice, so it should be a scan or a checkpoint.
+    """
+    place = ["group", "band"]
+    values = frame.select(F.struct(*keys).alias("group"), _band("value").alias("band"), "value")
+    sums = values.groupBy(*place).agg(
+        F.expr("count(value) as n"), F.expr("sum(value) as mass"), F.expr("count(value) * var_pop(value) as scatter")
+    )
+    # A position between two values needs both, and they may lie in different bands.
+    holds = " or ".join(f"{at} * (size - 1) between 4 * before - 3 and 4 * (before + n) - 1" for at in range(5))
+    # A mean that was rounded out of its own band would be ranked in the wrong place.
+    pooled = F.isnull("band") | (~F.expr(holds) & (_band("value") == F.col("band")))
+    bands = _ranked(sums, "band").withColumn("value", F.try_divide("mass", "n")).withColumn("pooled", pooled)
+    bands = checkpoint(bands)
+    near = lookup(values, bands.where("not pooled").select(*place), place, "left_semi")
+    pools = bands.where("pooled").select("group", "value", "n", "mass", "scatter")
+    return numeric_summary(count_values(near.select("group.*", "value"), keys), keys, pools)
+
+
+def _band(value: str) -> Column:
+    """A number that neighbouring values share. It never falls as the value rises, up to infinity and NaN."""
+    return F.signum(value) * F.rint(F.log1p(F.abs(value)) / BAND_WIDTH)
+
+
 def _ranked(parts: DataFrame, order: str) -> DataFrame:
     """Add the number of the group's values that come ``before`` each part, and the group's ``size`` and ``mean``."""
     group = Window.partitionBy("group").orderBy(order)
