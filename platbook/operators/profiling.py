@@ -51,10 +51,27 @@ def profile_numeric(frame: DataFrame, columns: Sequence[str], by: Sequence[str]
     return pooled_summary(column_values(numbers, columns, "double", by), [*by, COLUMN])
 
 
-def profile_categorical(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Count, distinct count, commonest value and its frequency of text columns, per group."""
-    counts = column_values(frame, columns, "string", by).groupBy(*by, COLUMN, "value").agg(F.count("*").alias("n"))
-    return counts.groupBy(*by, COLUMN).agg(*_categorical_statistics())
+def profile_categorical(
+    frame: DataFrame, columns: Sequence[str], by: Sequence[str] = (), identifier: str | None = None
+) -> DataFrame:
+    """Count, distinct count, commonest value and its frequency of text columns, per group.
+
+    ``identifier`` may name a column that holds no value twice in a group, so that its values need not meet to be
+    counted. Of those that are plain digits, only their number and the smallest of each length are shuffled.
+    """
+    # Spark sorts all rows to find the smallest text, but not to find the smallest number.
+    in_digits = (F.col(COLUMN) == identifier) & F.col("value").rlike(r"\A[0-9]{1,18}\z")
+    number = F.when(in_digits, F.col("value").cast("bigint"))
+    cells = column_values(frame, columns, "string", by).withColumn("_number", number)
+    # Digits of one length are in the same order as their numbers. They are counted together, under as many zeros.
+    alike = cells.groupBy(COLUMN, *by, F.expr("if(_number is null, value, repeat('0', length(value))) as value"))
+    counts = alike.agg(F.count("*").alias("n"), F.min("_number").alias("_smallest")).withColumns({
+        "value": F.expr("if(_smallest is null, value, lpad(_smallest, length(value), '0'))"),
+        "n": F.expr("if(_smallest is null, n, 1)"),
+        "_others": F.expr("if(_smallest is null, 0, n - 1)"),
+    })
+    summary = counts.groupBy(*by, COLUMN).agg(*_categorical_statistics(), F.sum("_others").alias("_others"))
+    return summary.withColumns({name: F.col(name) + F.col("_others") for name in ("count", "unique")}).drop("_others")
 
 
 def text_cells(datasets: dict[str, DataFrame], by: Sequence[str] = ()) -> DataFrame:

@@ -54,7 +54,8 @@ def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the count, distinct count and commonest value of every text column of the current records, per tax year."""
-    return profiling.profile_categorical(cleaning.current(Tables(spark, data_dir).records()), TEXT_COLUMNS, ["year"])
+    records = cleaning.current(Tables(spark, data_dir).records())
+    return profiling.profile_categorical(records, TEXT_COLUMNS, ["year"], identifier="parcel_number")
 
 
 def approx_quartiles(spark: SparkSession, data_dir: str, *, rank_error: float = 0.001) -> DataFrame:

@@ -3,10 +3,14 @@
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from platbook.operators import profiling, quantiles
-from tests.support.compare import assert_same_rows, rows_of
+from platbook.plans import profiles
+from platbook.statements import statement
+from tests.support.compare import assert_same_rows, rows_of, run_sql
+from tests.support.tables import add_file
 
 
 def shuffled_rows(spark, action) -> int:
@@ -46,3 +50,27 @@ def test_pooling_changes_no_statistic_of_odd_groups(spark, request):
     assert quantiles.pooled_summary(frame.where("name = 'absent'"), ["name"]).isEmpty()
     request.getfixturevalue("as_if_large")
     assert_same_rows(comparable(quantiles.pooled_summary(frame, ["name"])), expected)
+
+
+def test_parcel_numbers_are_shuffled_only_to_find_the_current_records(spark, tmp_path):
+    records = [{"record_no": number, "parcel_number": f"{number:011d}", "year": 2024} for number in range(5000)]
+    add_file(tmp_path, "record_archive", records)
+    assert 5000 <= shuffled_rows(spark, profiles.profile_categorical(spark, str(tmp_path)).collect) < 5500
+
+
+@pytest.mark.parametrize("job", ["profile_categorical", "profile_numeric"])
+def test_profiles_of_odd_repeated_and_missing_keys(spark, tmp_path, job):
+    parcels = {
+        2019: ["007", "007", " 007 ", "07", "7", "008", "010"],
+        2020: ["9", "10", "100", "11"],
+        2021: ["000", "0", "00", "001"],
+        2022: ["012", "011X", "013", "X"],
+        2023: ["9" * 18, "9" * 19, "9" * 17 + "8", "0" * 30],
+        2024: ["+1", "-1", "1", "1.0", "1 2", "١٢"],
+        2025: [None, "", "N/A"],
+        None: ["5", "5", "3", None],
+    }
+    keys = [{"year": year, "parcel_number": parcel} for year, some in parcels.items() for parcel in some]
+    fields = [{"owner": "12", "total_tax": "12"}, {"owner": "", "total_tax": "-3.50"}, {}]
+    add_file(tmp_path, "record_archive", [{"record_no": at, **key, **fields[at % 3]} for at, key in enumerate(keys)])
+    assert_same_rows(getattr(profiles, job)(spark, str(tmp_path)), run_sql(statement(job), tmp_path))
